@@ -1,0 +1,37 @@
+"""The whole batch refresh as one job: ingest, build the warehouse, and test it."""
+
+from datetime import date, datetime
+
+from pyspark.sql import SparkSession
+
+from tallyhouse.ingest.lake import Lake, SourceReader
+from tallyhouse.quality.column_tests import quality_report
+from tallyhouse.quality.warehouse_rules import WAREHOUSE_RULES
+from tallyhouse.sources.table import Table
+from tallyhouse.warehouse.build import Warehouse, build_warehouse
+from tallyhouse.warehouse.staging import staging_views
+
+
+def quality_table(spark: SparkSession, root: str) -> Table:
+    """The outcome of the column tests in the last refresh under ``root``."""
+    return Table(spark, f"{root}/quality_report")
+
+
+def refresh(
+    spark: SparkSession,
+    read: SourceReader,
+    root: str,
+    run_date: date,
+    loaded_at: datetime | None = None,
+) -> Warehouse:
+    """Bring ``lake/``, ``warehouse/`` and ``quality_report/`` under ``root`` up to date.
+
+    Every step resumes from stored state, so after a stop the whole job is simply run again.
+    """
+    lake = Lake(spark, f"{root}/lake")
+    lake.ingest(read, run_date)
+    stage_tables = lake.stage_tables()
+    warehouse = build_warehouse(spark, stage_tables, f"{root}/warehouse", loaded_at)
+    models = {**staging_views(stage_tables), **warehouse.models()}
+    quality_table(spark, root).replace(quality_report(spark, models, WAREHOUSE_RULES))
+    return warehouse
