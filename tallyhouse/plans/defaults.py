@@ -1,0 +1,39 @@
+"""The times that the named queries use by default, and looking at a table as of one of them."""
+
+from collections.abc import Mapping
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallyhouse.sources.schemas import OperationalTable, operational_table
+from tallyhouse.sources.scratch import new_folder
+
+# Queries that replay an incremental job end its first load here, and run the last one at LOAD_TIME.
+CUTOVER = datetime(2025, 6, 1, tzinfo=UTC)
+LOAD_TIME = datetime(2025, 8, 1, tzinfo=UTC)
+
+# The end of the trading history: features are served, and exposure is reported, as of this time.
+AS_OF = datetime(2025, 7, 1, tzinfo=UTC)
+
+
+def output_folder(spark: SparkSession, output_dir: str | None) -> str:
+    """The folder that a query stores its tables in: the given one, or else a fresh one."""
+    return output_dir or new_folder(spark, "output")
+
+
+def known_before(source: OperationalTable, rows: DataFrame, instant: datetime) -> DataFrame:
+    """The rows that existed just before ``instant``. Those without a change time always did."""
+    changed = F.col(source.change_time)
+    return rows.where(changed.isNull() | (changed < instant))
+
+
+def known_at(source: OperationalTable, rows: DataFrame, instant: datetime) -> DataFrame:
+    """The rows that existed at ``instant``, those changed right then included."""
+    changed = F.col(source.change_time)
+    return rows.where(changed.isNull() | (changed <= instant))
+
+
+def tables_before(tables: Mapping[str, DataFrame], instant: datetime) -> dict[str, DataFrame]:
+    """``known_before`` for each of some operational tables."""
+    return {name: known_before(operational_table(name), rows, instant) for name, rows in tables.items()}
