@@ -75,7 +75,8 @@ class FeatureStore:
         """
         selections = {service: self.catalog.resolve(service) for service in services}
         joined = _attach(requests, selections.values(), partial(self._row_as_of, requests))
-        absent = {name: F.lit(None).alias(name) for each in selections.values() for name in each}
+        widest_first = sorted(selections.values(), key=len, reverse=True)
+        absent = {name: F.lit(None).alias(name) for each in widest_first for name in each}
         per_service = [
             F.struct(F.lit(service).alias("service"), *(absent | _feature_columns(each)).values())
             for service, each in selections.items()

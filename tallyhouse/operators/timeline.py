@@ -162,7 +162,7 @@ class Timeline:
     ) -> DataFrame:
         """Add to ``rows`` the ``values`` of ``sliced``, combined over the key's earlier slices."""
         per_slice = (
-            sliced.where(F.col("_cut_count").isNotNull())
+            sliced.where(F.col("_cut_count").isNotNull() & ~self._is_unplaced())
             .groupBy(*self.keys, "_slice", "_cut_count")
             .agg(*(combine(value).alias(name) for name, value in values.items()))
         )

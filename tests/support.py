@@ -1,9 +1,13 @@
 """Building small tables, and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
+from io import StringIO
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -72,6 +76,31 @@ def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str | Path, state
     """The same columns, types and rows as the statement gives."""
     actual = result.toArrow() if isinstance(result, DataFrame) else result
     expected = run_sql(data_dir, statement)
-    assert actual.column_names == expected.column_names
-    assert actual.schema.types == expected.schema.types
+    assert actual.column_names == expected.column_names, actual.column_names
+    assert actual.schema.types == expected.schema.types, f"{actual.schema}\n{expected.schema}"
     assert_rows(actual, rows_of(expected))
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The formatted physical plan, as finally executed if ``rows`` has been collected."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping(owner: type, method: str, after: int = 0) -> Iterator[None]:
+    """Let ``after`` calls of a method through, and raise ``Stopped`` instead of any later one."""
+    original, calls = getattr(owner, method), count()
+
+    def guarded(*arguments, **keywords):
+        if next(calls) >= after:
+            raise Stopped
+        return original(*arguments, **keywords)
+
+    with patch.object(owner, method, guarded):
+        yield
