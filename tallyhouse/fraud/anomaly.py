@@ -1,72 +1,39 @@
 """The unsupervised anomaly model: a histogram-based outlier score (Goldstein and Dengel, 2012).
 
-The model is one histogram per trait. A transaction's score adds up how much rarer each of its bins
+The model is one histogram per trait. A transaction's score adds up how much rarer each of its values
 is than the trait's most common one, so the most ordinary transaction possible scores 0.
 """
 
 import math
 from collections.abc import Mapping
-from dataclasses import asdict, dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.fraud.scorecard import Scorecard, Trait, frequent_values, trait_values
 from tallyhouse.fraud.traits import TRANSACTION_TRAITS
 from tallyhouse.operators.numbering import number_rows
-from tallyhouse.sources.files import Journal
 
-# Values are hashed into this many bins per trait, which bounds the size of the model.
-BINS = 1024
 OUTLIER_SHARE = Fraction(1, 100)
 
 _RANK_ERROR = 0.001
 
 
-def _bin(trait: str) -> Column:
-    return F.expr(f"pmod(hash(CAST({trait} AS string)), {BINS})")
+def fit(transactions: DataFrame, traits: Mapping[str, str] = TRANSACTION_TRAITS) -> Scorecard:
+    """Count all histograms in one pass, and give each value points for its rarity."""
+    histograms = frequent_values(transactions.withColumns(trait_values(traits)), list(traits))
+    scored = {}
+    for name, counts in histograms.items():
+        usual = max(counts.values(), default=0) + 1
+        rarity = {value: math.log(usual / (count + 1)) for value, count in counts.items()}
+        scored[name] = Trait(traits[name], rarity, other_points=math.log(usual))
+    return Scorecard(scored)
 
 
-@dataclass(frozen=True)
-class AnomalyModel:
-    """Per trait, its SQL expression and the number of transactions in each of its bins."""
-
-    traits: dict[str, str]
-    histograms: dict[str, list[int]]
-
-    @classmethod
-    def fit(
-        cls, transactions: DataFrame, traits: Mapping[str, str] = TRANSACTION_TRAITS
-    ) -> "AnomalyModel":
-        """Count all histograms in one pass."""
-        bins = transactions.select(*(_bin(sql).alias(name) for name, sql in traits.items()))
-        counts = bins.unpivot([], list(traits), "trait", "bin").groupBy("trait", "bin").count()
-        histograms = {name: [0] * BINS for name in traits}
-        for name, index, count in counts.collect():
-            histograms[name][index] = count
-        return cls(dict(traits), histograms)
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "AnomalyModel":
-        """The model last saved at ``path``."""
-        releases = Journal(spark, path)
-        if not (number := releases.last_number()):
-            raise FileNotFoundError(f"no model has been saved at {path}")
-        return cls(**releases.read(number))
-
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Make this the model in force at ``path``. Earlier ones are kept."""
-        releases = Journal(spark, path)
-        releases.write(releases.last_number() + 1, asdict(self))
-
-    def score(self, transactions: DataFrame) -> DataFrame:
-        """Add ``anomaly_score``, which is finite and at least 0 even for values never seen."""
-        total = F.lit(0.0)
-        for name, sql in self.traits.items():
-            counts = self.histograms[name]
-            count = F.from_json(F.lit(str(counts)), "array<bigint>")[_bin(sql)]
-            total += F.ln((max(counts) + 1) / (count + 1))
-        return transactions.withColumn("anomaly_score", total)
+def score(model: Scorecard, transactions: DataFrame) -> DataFrame:
+    """Add ``anomaly_score``, which is finite and at least 0 even for values never seen."""
+    return transactions.withColumn("anomaly_score", model.total())
 
 
 def flag_outliers(scored: DataFrame, share: Fraction = OUTLIER_SHARE) -> DataFrame:
@@ -78,10 +45,10 @@ def flag_outliers(scored: DataFrame, share: Fraction = OUTLIER_SHARE) -> DataFra
     wanted = math.ceil(scored.count() * share)
     if not wanted:
         return scored.withColumn("is_outlier", F.lit(False))
-    score, identity = F.col("anomaly_score"), F.col("transaction_id")
+    points, identity = F.col("anomaly_score"), F.col("transaction_id")
     safe_quantile = max(0.0, 1 - share - 2 * _RANK_ERROR)
     [floor] = scored.approxQuantile("anomaly_score", [safe_quantile], _RANK_ERROR)
-    ranked = number_rows(scored.where(score >= floor), [score.desc(), identity], "_rank")
+    ranked = number_rows(scored.where(points >= floor), [points.desc(), identity], "_rank")
     last = ranked.where(F.col("_rank") == wanted).first()
-    wins_tie = (score == last.anomaly_score) & (identity <= last.transaction_id)
-    return scored.withColumn("is_outlier", (score > last.anomaly_score) | wins_tie)
+    wins_tie = (points == last.anomaly_score) & (identity <= last.transaction_id)
+    return scored.withColumn("is_outlier", (points > last.anomaly_score) | wins_tie)

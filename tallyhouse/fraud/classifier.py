@@ -3,28 +3,24 @@
 from collections.abc import Mapping, Sequence
 from datetime import UTC, date, datetime, time
 from functools import partial
-from uuid import uuid4
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, SQLTransformer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.fraud.scorecard import Scorecard, Trait, frequent_values, trait_values
 from tallyhouse.fraud.traits import CONTEXT_TRAITS, MODEL_INPUTS, TRANSACTION_TRAITS
 from tallyhouse.functions.times import utc_month
 from tallyhouse.operators.stacking import stack
 from tallyhouse.operators.timeline import Timeline
 from tallyhouse.session import run_together
-from tallyhouse.sources.files import Journal
 from tallyhouse.sources.schemas import IP_ADDRESSES, MERCHANTS, TRANSACTIONS
 from tallyhouse.sources.scratch import pin, temporary_pins
 from tallyhouse.warehouse.history import with_attributes_in_force
 from tallyhouse.warehouse.staging import current_verdicts
 
 ALL_TRAITS = {**TRANSACTION_TRAITS, **CONTEXT_TRAITS}
-HASH_BUCKETS = 2**12
 REGULARIZATION = 0.001
 MAX_ITERATIONS = 30
 
@@ -57,44 +53,34 @@ def training_set(transactions: DataFrame, labels: DataFrame, cutoff: datetime) -
 
 
 @temporary_pins()
-def train(examples: DataFrame, traits: Mapping[str, str] = ALL_TRAITS) -> PipelineModel:
-    """A logistic regression over the hashed ``traits``, together with their preparation.
+def train(examples: DataFrame, traits: Mapping[str, str] = ALL_TRAITS) -> Scorecard:
+    """A logistic regression on the values of ``traits``, as a scorecard of log odds.
 
     If the examples lack a class there is nothing to learn, and the model scores everything 0.5.
     """
-    tokens = {f"trait_{name}": f"coalesce(CAST({sql} AS string), '?')" for name, sql in traits.items()}
-    projection = ", ".join(f"{sql} AS {name}" for name, sql in tokens.items())
-    categories = SQLTransformer(statement=f"SELECT *, {projection} FROM __THIS__")
-    hasher = FeatureHasher(inputCols=list(tokens), outputCol="features", numFeatures=HASH_BUCKETS)
+    prepared = pin(examples.withColumns(trait_values(traits)).select("is_fraud", *traits))
+    counts = frequent_values(prepared.withColumn("is_fraud", F.expr("string(is_fraud)")), prepared.columns)
+    if len(counts.pop("is_fraud")) < 2:
+        return Scorecard({})
+
+    vocabulary = [f"{name}={value}" for name, values in counts.items() for value in values]
+    tokens = F.array(*(F.concat(F.lit(f"{name}="), name) for name in traits)).alias("tokens")
+    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features")
     regression = LogisticRegression(
         labelCol="is_fraud", regParam=REGULARIZATION, maxIter=MAX_ITERATIONS, standardization=False
-    )
-    prepared = pin(categories.transform(examples).select("is_fraud", *tokens))
-    if prepared.select("is_fraud").distinct().count() < 2:
-        blanks = (F.lit(None).cast("string").alias(name) for name in tokens)
-        prepared = examples.sparkSession.range(2).select(F.col("id").alias("is_fraud"), *blanks)
-    return PipelineModel([categories, *Pipeline(stages=[hasher, regression]).fit(prepared).stages])
-
-
-def score(model: PipelineModel, transactions: DataFrame) -> DataFrame:
-    """Add ``fraud_score``, from 0 to 1, to a batch or stream of transactions."""
-    probability = vector_to_array(F.col("probability"))[1]
-    return model.transform(transactions).select(*transactions.columns, probability.alias("fraud_score"))
-
+    ).fit(encoder.transform(prepared.select("is_fraud", tokens)))
 
-def save_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
-    """Make ``model`` the one in force at ``path``. Earlier ones are kept."""
-    releases, folder = Journal(spark, f"{path}/_releases"), f"model-{uuid4().hex}"
-    model.save(f"{path}/{folder}")
-    releases.write(releases.last_number() + 1, {"folder": folder})
+    weights = dict(zip(vocabulary, regression.coefficients.toArray().tolist()))
+    scored = {
+        name: Trait(sql, {value: weights[f"{name}={value}"] for value in counts[name]})
+        for name, sql in traits.items()
+    }
+    return Scorecard(scored, base_points=regression.intercept)
 
 
-def load_model(spark: SparkSession, path: str) -> PipelineModel:
-    """The model last saved at ``path``."""
-    releases = Journal(spark, f"{path}/_releases")
-    if not (number := releases.last_number()):
-        raise FileNotFoundError(f"no model has been saved at {path}")
-    return PipelineModel.load(f"{path}/{releases.read(number)['folder']}")
+def score(model: Scorecard, transactions: DataFrame) -> DataFrame:
+    """Add ``fraud_score``, from 0 to 1, to a batch or stream of transactions."""
+    return transactions.withColumn("fraud_score", 1 / (1 + F.exp(-model.total())))
 
 
 def backtest(transactions: DataFrame, labels: DataFrame, months: Sequence[date]) -> DataFrame:

@@ -44,7 +44,8 @@ class Timeline:
         A plain scan is cheaper to sample than its deduplicated or joined form, and does as well.
         """
         spark = rows.sparkSession
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+        partitions = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
         smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
         count = rows.count()
         slice_rows = max(smallest, count / min(partitions * SLICES_PER_PARTITION, MAX_SLICES))

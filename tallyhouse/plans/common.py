@@ -1,12 +1,14 @@
-"""The times that the named queries use by default, and looking at a table as of one of them."""
+"""What the named queries share: default times, output folders, and tables as of an earlier time."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.schemas import OperationalTable, operational_table
+from tallyhouse.features.catalog import ADJUSTED_RATES
+from tallyhouse.features.store import FeatureStore
+from tallyhouse.sources.schemas import DRIVER_STATS, OperationalTable, Source, operational_table, read_tables
 from tallyhouse.sources.scratch import new_folder
 
 # Queries that replay an incremental job end its first load here, and run the last one at LOAD_TIME.
@@ -16,12 +18,29 @@ LOAD_TIME = datetime(2025, 8, 1, tzinfo=UTC)
 # The end of the trading history: features are served, and exposure is reported, as of this time.
 AS_OF = datetime(2025, 7, 1, tzinfo=UTC)
 
+REQUEST_VALUES = tuple(ADJUSTED_RATES.request_fields)
+
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """The folder that a query stores its tables in: the given one, or else a fresh one."""
     return output_dir or new_folder(spark, "output")
 
 
+def open_store(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    sources: Sequence[Source] = (DRIVER_STATS,),
+) -> FeatureStore:
+    """A feature store over some tables of ``data_dir``, by default the drivers' statistics."""
+    return FeatureStore(spark, output_folder(spark, output_dir), read_tables(spark, data_dir, sources))
+
+
+def serving_request(requests: DataFrame) -> DataFrame:
+    """The columns of a request that serving needs: its id, its entity and its own values."""
+    return requests.select("request_id", "driver_id", *REQUEST_VALUES)
+
+
 def known_before(source: OperationalTable, rows: DataFrame, instant: datetime) -> DataFrame:
     """The rows that existed just before ``instant``. Those without a change time always did."""
     changed = F.col(source.change_time)

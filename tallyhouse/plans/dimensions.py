@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators import merge
 from tallyhouse.operators.stacking import stack
-from tallyhouse.plans.defaults import CUTOVER, known_at, known_before, output_folder
+from tallyhouse.plans.common import CUTOVER, known_at, known_before, output_folder
 from tallyhouse.sources.schemas import ACCOUNTS, IP_ADDRESSES, TRANSACTIONS
 from tallyhouse.sources.table import Table
 from tallyhouse.warehouse.conformed import CHANNEL, DEVICE, LOCATION, PAYMENT_METHOD, ConformedDimension

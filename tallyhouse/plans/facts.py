@@ -5,10 +5,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.deployment import Deployment
 from tallyhouse.ingest.lake import folder_reader
 from tallyhouse.operators.stacking import count_rows
-from tallyhouse.plans.defaults import CUTOVER, LOAD_TIME, output_folder, tables_before
-from tallyhouse.refresh import refresh
+from tallyhouse.plans.common import CUTOVER, LOAD_TIME, output_folder, tables_before
 from tallyhouse.reports.losses import monthly_summary
 from tallyhouse.sources.literals import literal_frame
 from tallyhouse.sources.schemas import (
@@ -140,7 +140,7 @@ def attributes_at_transaction_time(spark: SparkSession, data_dir: str) -> DataFr
 
 def end_to_end_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest, build and test in one job; returns spend and fraud by month and customer segment."""
-    root = output_folder(spark, output_dir)
-    warehouse = refresh(spark, folder_reader(spark, data_dir), root, LOAD_TIME.date(), LOAD_TIME)
-    verdicts = current_verdicts(FRAUD_LABELS.read(spark, data_dir))
+    deployment = Deployment(spark, output_folder(spark, output_dir))
+    deployment.refresh(folder_reader(spark, data_dir), LOAD_TIME.date(), LOAD_TIME)
+    warehouse, verdicts = deployment.warehouse(), current_verdicts(FRAUD_LABELS.read(spark, data_dir))
     return monthly_summary(warehouse.model(FACT), warehouse.model(CUSTOMER.name), verdicts)

@@ -20,10 +20,10 @@ from tallyhouse.features.catalog import (
     features_of,
 )
 from tallyhouse.features.definitions import FEATURE_TIME
-from tallyhouse.features.store import FeatureStore, Wanted
+from tallyhouse.features.store import Wanted
 from tallyhouse.functions.times import DAY
 from tallyhouse.operators.stacking import stack
-from tallyhouse.plans.defaults import AS_OF, CUTOVER, output_folder
+from tallyhouse.plans.common import AS_OF, CUTOVER, REQUEST_VALUES, open_store, serving_request
 from tallyhouse.sources.schemas import (
     DRIVER_PUSHES,
     DRIVER_REQUESTS,
@@ -31,30 +31,12 @@ from tallyhouse.sources.schemas import (
     FRAUD_LABELS,
     FRAUD_OBSERVATIONS,
     TRANSACTIONS,
-    Source,
-    read_tables,
 )
 
 FRAUD_FEATURES = features_of(TRANSACTION_FEATURES) + features_of(LABEL_FEATURES)
 SERVED_FEATURES = features_of(HOURLY_STATS, "acc_rate") + features_of(ADJUSTED_RATES)
 SERVICES = (ACTIVITY_V1.name, ACTIVITY_V2.name, ACTIVITY_V3.name)
 MATERIALIZATION_ENDS = (AS_OF - 3 * DAY, AS_OF - 2 * DAY, AS_OF)
-REQUEST_VALUES = tuple(ADJUSTED_RATES.request_fields)
-
-
-def open_store(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None,
-    sources: Sequence[Source] = (DRIVER_STATS,),
-) -> FeatureStore:
-    """A feature store over some tables of ``data_dir``, by default the drivers' statistics."""
-    return FeatureStore(spark, output_folder(spark, output_dir), read_tables(spark, data_dir, sources))
-
-
-def serving_request(requests: DataFrame) -> DataFrame:
-    """The columns of a request that serving needs: its id, its entity and its own values."""
-    return requests.select("request_id", "driver_id", *REQUEST_VALUES)
 
 
 def fraud_training_set(spark: SparkSession, data_dir: str) -> DataFrame:

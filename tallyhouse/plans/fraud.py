@@ -6,10 +6,10 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.fraud import classifier, network, signals
-from tallyhouse.fraud.anomaly import AnomalyModel, flag_outliers
+from tallyhouse.fraud import anomaly, classifier, network, signals
+from tallyhouse.fraud.scorecard import Scorecard
 from tallyhouse.fraud.traits import MODEL_INPUTS
-from tallyhouse.plans.defaults import CUTOVER, output_folder
+from tallyhouse.plans.common import CUTOVER, output_folder
 from tallyhouse.sources.schemas import ACCOUNTS, FRAUD_LABELS, IP_ADDRESSES, MERCHANTS, TRANSACTIONS
 from tallyhouse.sources.scratch import pin, temporary_pins
 from tallyhouse.sources.table import Table
@@ -73,9 +73,9 @@ def fraud_score_model(
     root = output_folder(spark, output_dir)
     transactions = _pinned_in_context(spark, data_dir)
     examples = classifier.training_set(transactions, FRAUD_LABELS.read(spark, data_dir), cutoff)
-    classifier.save_model(spark, classifier.train(examples), f"{root}/model")
+    classifier.train(examples).save(spark, f"{root}/model")
 
-    scored = classifier.score(classifier.load_model(spark, f"{root}/model"), transactions)
+    scored = classifier.score(Scorecard.load(spark, f"{root}/model"), transactions)
     marked = scored.join(examples.select("transaction_id", "is_fraud"), "transaction_id", "left")
     scores = marked.select("transaction_id", F.isnotnull("is_fraud").alias("in_training"), "fraud_score")
     return Table(spark, f"{root}/scores").replace(scores)
@@ -102,7 +102,7 @@ def anomaly_score_model(spark: SparkSession, data_dir: str, output_dir: str | No
     """Learn what is usual, save the model and store the scores; returns them with the top 1% flagged."""
     root = output_folder(spark, output_dir)
     transactions = pin(TRANSACTIONS.read_current(spark, data_dir).select(*MODEL_INPUTS))
-    AnomalyModel.fit(transactions).save(spark, f"{root}/model")
-    scored = AnomalyModel.load(spark, f"{root}/model").score(transactions)
+    anomaly.fit(transactions).save(spark, f"{root}/model")
+    scored = anomaly.score(Scorecard.load(spark, f"{root}/model"), transactions)
     scores = Table(spark, f"{root}/scores").replace(scored.select("transaction_id", "anomaly_score"))
-    return flag_outliers(scores)
+    return anomaly.flag_outliers(scores)

@@ -10,7 +10,7 @@ from tallyhouse.ingest.compaction import compact_versions
 from tallyhouse.ingest.labels import quarantine_lines
 from tallyhouse.ingest.lake import Lake, folder_reader, frame_reader
 from tallyhouse.operators.stacking import stack
-from tallyhouse.plans.defaults import CUTOVER, LOAD_TIME, known_at, output_folder
+from tallyhouse.plans.common import CUTOVER, LOAD_TIME, known_at, output_folder
 from tallyhouse.sources.schemas import FRAUD_LABELS, LABEL_LINES, OPERATIONAL_TABLES, TRANSACTIONS
 from tallyhouse.sources.table import Table
 from tallyhouse.warehouse.staging import STAGING_VIEWS, current_labels, staging_view
@@ -29,7 +29,7 @@ def extract_table_to_raw(
     """Land one table's changes; returns its raw zone, with the cursor stored for the next run."""
     lake = Lake(spark, output_folder(spark, output_dir))
     lake.extract(table, folder_reader(spark, data_dir), run_date, since)
-    return lake.raw.read_all(table).withColumn("next_cursor", F.lit(lake.cursor(table)))
+    return lake.raw.read_all(table).withColumn("next_cursor", F.lit(lake.cursor(table)).cast("timestamp"))
 
 
 def hourly_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

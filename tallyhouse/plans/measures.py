@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.plans.defaults import CUTOVER, known_before, output_folder
+from tallyhouse.plans.common import CUTOVER, known_before, output_folder
 from tallyhouse.sources.schemas import TRANSACTIONS
 from tallyhouse.warehouse.measure_store import MeasureStore
 from tallyhouse.warehouse.measures import (

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.stacking import stack
-from tallyhouse.plans.defaults import LOAD_TIME, output_folder
+from tallyhouse.plans.common import LOAD_TIME, output_folder
 from tallyhouse.plans.facts import fact_transactions
 from tallyhouse.quality import audits, profiles
 from tallyhouse.quality.column_tests import null_cells, quality_report, repeated_values

@@ -4,7 +4,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.defaults import AS_OF
+from tallyhouse.plans.common import AS_OF
 from tallyhouse.reports import losses, spend
 from tallyhouse.sources.schemas import (
     ACCOUNTS,

@@ -9,11 +9,11 @@ from tallyhouse.features.catalog import ADJUSTED_RATES, FRESH_HOURLY_STATS, HOUR
 from tallyhouse.features.definitions import FEATURE_TIME
 from tallyhouse.features.store import PUSH_ID
 from tallyhouse.fraud import classifier
+from tallyhouse.fraud.scorecard import Scorecard
 from tallyhouse.fraud.traits import TRANSACTION_TRAITS
 from tallyhouse.ingest.lake import Lake
 from tallyhouse.operators.stacking import stack
-from tallyhouse.plans.defaults import AS_OF, CUTOVER, output_folder
-from tallyhouse.plans.features import REQUEST_VALUES, open_store, serving_request
+from tallyhouse.plans.common import AS_OF, CUTOVER, REQUEST_VALUES, open_store, output_folder, serving_request
 from tallyhouse.sources.schemas import (
     DRIVER_PUSHES,
     DRIVER_REQUESTS,
@@ -117,9 +117,9 @@ def stream_fraud_scoring(spark: SparkSession, data_dir: str, output_dir: str | N
     root, run = _workplace(spark, output_dir)
     labels, transactions = FRAUD_LABELS.read(spark, data_dir), TRANSACTIONS.read_current(spark, data_dir)
     examples = classifier.training_set(transactions, labels, CUTOVER)
-    classifier.save_model(spark, classifier.train(examples, TRANSACTION_TRAITS), f"{root}/model")
+    classifier.train(examples, TRANSACTION_TRAITS).save(spark, f"{root}/model")
 
-    model, scores = classifier.load_model(spark, f"{root}/model"), Table(spark, f"{root}/scores")
+    model, scores = Scorecard.load(spark, f"{root}/model"), Table(spark, f"{root}/scores")
     score_transactions(_stream(spark, data_dir), model, scores, run).awaitTermination()
     return scores.read()
 

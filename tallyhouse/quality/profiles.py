@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructField
 
+from tallyhouse.functions.money import AMOUNT
+from tallyhouse.sources.literals import literal_frame
+
 # 2**14 registers give a standard error of 0.8% in 16 KB per column.
 DISTINCT_SKETCH_BITS = 14
 
@@ -19,35 +22,42 @@ HEAVY_HITTER_SHARE = 0.005
 def column_profile(rows: DataFrame) -> DataFrame:
     """Per column, in one scan: the exact rows and nulls, and an estimate of the distinct values."""
 
-    def profile(column: StructField) -> Column:
-        value = F.col(f"`{column.name}`")
+    def profile(column: StructField) -> str:
+        value = f"`{column.name}`"
         # The hash of a list ignores null elements, so nested values are hashed as text.
-        hashable = value if isinstance(column.dataType, AtomicType) else F.to_json(value)
-        digest = F.when(value.isNotNull(), F.xxhash64(hashable))
-        sketch = F.hll_sketch_agg(digest, DISTINCT_SKETCH_BITS)
-        return F.struct(
-            F.lit(column.name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count(value)).alias("null_count"),
-            F.hll_sketch_estimate(sketch).alias("distinct_estimate"),
+        hashable = value if isinstance(column.dataType, AtomicType) else f"to_json({value})"
+        sketch = f"hll_sketch_agg(nvl2({value}, xxhash64({hashable}), NULL), {DISTINCT_SKETCH_BITS})"
+        return (
+            f"struct(count(*) AS row_count, count(*) - count({value}) AS null_count, "
+            f"hll_sketch_estimate({sketch}) AS distinct_estimate) AS {value}"
         )
 
-    return rows.agg(F.array(*map(profile, rows.schema)).alias("columns")).select(F.inline("columns"))
+    profiles = rows.selectExpr(*map(profile, rows.schema))
+    return profiles.unpivot([], None, "column_name", "profile").select("column_name", "profile.*")
 
 
 def amount_quantiles(
     transactions: DataFrame, by: Sequence[str], quantiles: Mapping[str, float] = AMOUNT_QUANTILES
 ) -> DataFrame:
-    """Per group, the exact count and extremes of the non-null amounts, and estimated quantiles."""
-    estimates = F.percentile_approx("amount", list(quantiles.values()), QUANTILE_ACCURACY)
+    """Per group, the exact count and extremes of the non-null amounts, and estimated quantiles.
+
+    The sketch holds doubles, so an estimate is one of the group's amounts to 15 digits.
+    """
+    estimates = F.percentile_approx(F.expr("double(amount)"), list(quantiles.values()), QUANTILE_ACCURACY)
+    least, greatest = F.min("amount"), F.max("amount")
+
+    def as_amount(estimate: Column) -> Column:
+        extreme = F.when(estimate <= least, least).when(estimate >= greatest, greatest)
+        return extreme.otherwise(estimate.cast(AMOUNT))
+
     return (
         transactions.where(F.isnotnull("amount"))
         .groupBy(*by)
         .agg(
             F.count("*").alias("amount_count"),
-            F.min("amount").alias("min_amount"),
-            *(estimates[index].alias(name) for index, name in enumerate(quantiles)),
-            F.max("amount").alias("max_amount"),
+            least.alias("min_amount"),
+            *(as_amount(estimates[index]).alias(name) for index, name in enumerate(quantiles)),
+            greatest.alias("max_amount"),
         )
     )
 
@@ -62,18 +72,13 @@ def heavy_hitters(
     """
     texts = rows.select(*(F.col(column).cast("string") for column in columns))
     candidates = texts.freqItems(list(columns), share / 2).first()
-    total_rows = rows.count()
-    shortlisted = texts.select(
-        *(
-            F.when(F.col(column).isin(values), F.col(column)).alias(column)
-            for column, values in zip(columns, candidates)
-        )
-    )
+    pairs = [(column, value) for column, values in zip(columns, candidates) for value in values]
+    shortlist = literal_frame(rows.sparkSession, pairs, "column_name string, id_value string")
     return (
-        shortlisted.unpivot([], list(columns), "column_name", "id_value")
-        .where(F.isnotnull("id_value"))
+        texts.unpivot([], list(columns), "column_name", "id_value")
+        .join(F.broadcast(shortlist), ["column_name", "id_value"], "left_semi")
         .groupBy("column_name", "id_value")
         .agg(F.count("*").alias("row_estimate"))
-        .withColumn("total_rows", F.lit(total_rows).cast("bigint"))
+        .withColumn("total_rows", F.lit(rows.count()).cast("bigint"))
         .where(F.col("row_estimate") / F.col("total_rows") >= share)
     )

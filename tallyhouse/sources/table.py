@@ -41,7 +41,9 @@ class Version:
 class Table:
     """A stored table at ``path``.
 
-    With a ``time_column`` it is partitioned by that column's month and clustered by its day.
+    With a ``time_column`` it is partitioned by that column's month. Rows that may be replaced later
+    are also clustered by day, so that a correction rewrites few files. Appended rows are not
+    shuffled for that: they come in order of time anyway.
     """
 
     def __init__(self, spark: SparkSession, path: str, time_column: str | None = None):
@@ -116,7 +118,7 @@ class Table:
         """Add ``rows``, and return them as stored. Older rows are null in any new column."""
         base = self.version()
         schema = _widened(base.schema, rows.schema)
-        return self._commit(base, schema, base.paths, self._write(rows), notes)
+        return self._commit(base, schema, base.paths, self._write(rows, cluster=False), notes)
 
     def swap(
         self, rows: DataFrame, keys: Sequence[str], obsolete: DataFrame | None = None, **notes
@@ -158,17 +160,15 @@ class Table:
         locations = [f"{self._data}/{path}" for path in paths]
         return reader.option("basePath", self._data).parquet(*locations)
 
-    def _write(self, rows: DataFrame) -> str:
+    def _write(self, rows: DataFrame, cluster: bool = True) -> str:
         folder = f"{WRITE_ID}={uuid4().hex}"
         if self.time_column:
             is_date = isinstance(rows.schema[self.time_column].dataType, DateType)
             day = F.col(self.time_column) if is_date else utc_date(self.time_column)
-            rows = (
-                rows.withColumns({"_day": day, MONTH: F.trunc(day, "month")})
-                .hint("rebalance", "_day")
-                .sortWithinPartitions(MONTH, self.time_column)
-                .drop("_day")
-            )
+            if cluster:
+                rows = rows.withColumn("_day", day).hint("rebalance", "_day").drop("_day")
+            rows = rows.withColumn(MONTH, F.trunc(day, "month"))
+            rows = rows.sortWithinPartitions(MONTH, self.time_column)
         write_parquet(rows, f"{self._data}/{folder}", MONTH if self.time_column else None)
         return folder
 

@@ -3,13 +3,13 @@
 from datetime import timedelta
 from functools import partial
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.features.catalog import LABEL_FEATURES
 from tallyhouse.fraud.classifier import score
+from tallyhouse.fraud.scorecard import Scorecard
 from tallyhouse.functions.times import period_number, span_micros
 from tallyhouse.operators.merge import append_missing
 from tallyhouse.session import run_together
@@ -23,7 +23,7 @@ DETAILS = ["transaction_timestamp", "amount", "channel"]
 
 
 def score_transactions(
-    stream: DataFrame, model: PipelineModel, scores: Table, run: StreamRun
+    stream: DataFrame, model: Scorecard, scores: Table, run: StreamRun
 ) -> StreamingQuery:
     """Append the ``fraud_score`` of each transaction version to ``scores``, once."""
     scored = score(model, stream).select(*TRANSACTIONS.version, "fraud_score")

@@ -12,14 +12,14 @@ HEADER = ",".join(NAMES)
 
 def split(line: str) -> list[str | None] | None:
     """The ten values of a line, or None if it has another shape."""
-    fields, state = [""], "start"
+    fields, state = [[]], "start"
     for character in line:
         if state == "quoted" and character == '"':
             state = "closed"
         elif state == "quoted":
             fields[-1] += character
         elif character == ",":
-            fields.append("")
+            fields.append([])
             state = "start"
         elif character == '"' and state != "plain":
             fields[-1] += '"' if state == "closed" else ""
@@ -30,7 +30,7 @@ def split(line: str) -> list[str | None] | None:
             fields[-1] += character
             state = "plain"
     is_whole = state != "quoted" and len(fields) == len(NAMES)
-    return [field or None for field in fields] if is_whole else None
+    return ["".join(field) or None for field in fields] if is_whole else None
 
 
 def typed(text: str, kind: str):

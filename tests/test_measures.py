@@ -7,7 +7,7 @@ from statistics import mean, variance
 
 import pytest
 
-from tallyhouse.plans.defaults import CUTOVER, known_at
+from tallyhouse.plans.common import CUTOVER, known_at
 from tallyhouse.plans.statements import statement
 from tallyhouse.sources.schemas import TRANSACTIONS
 from tallyhouse.warehouse.measure_store import MeasureStore

@@ -6,8 +6,8 @@ from math import ceil, isfinite
 
 import pytest
 
-from tallyhouse.fraud import classifier
-from tallyhouse.fraud.anomaly import AnomalyModel, flag_outliers
+from tallyhouse.fraud import anomaly, classifier
+from tallyhouse.fraud.scorecard import Scorecard
 from tallyhouse.fraud.traits import TRANSACTION_TRAITS
 from tallyhouse.plans import fraud, streams
 from tallyhouse.plans.statements import with_current_rows
@@ -69,7 +69,7 @@ def test_backtest_trains_on_the_past_and_stores_exact_metrics(spark, large_dir,
 
 def test_streamed_scores_equal_batch_scores_and_separate_later_fraud(spark, large_dir, tmp_path):
     streamed = streams.stream_fraud_scoring(spark, large_dir, str(tmp_path))
-    model = classifier.load_model(spark, str(tmp_path / "model"))
+    model = Scorecard.load(spark, str(tmp_path / "model"))
     batch = classifier.score(model, TRANSACTIONS.read(spark, large_dir)).select(*streamed.columns)
     assert_rows(streamed, rows_of(batch.distinct()))
     scores = dict(rows_of(TRANSACTIONS.current(streamed), "transaction_id", "fraud_score"))
@@ -119,8 +119,8 @@ def test_an_amount_never_seen_is_more_anomalous_than_a_usual_one(spark):
     def payments(*amounts):
         return table_of(spark, TRANSACTIONS, [{"amount": Decimal(amount)} for amount in amounts])
 
-    model = AnomalyModel.fit(payments(20, 21, 22, 500))
-    scores = dict(rows_of(model.score(payments(20, 500, 10**9)), "amount", "anomaly_score"))
+    model = anomaly.fit(payments(20, 21, 22, 500))
+    scores = dict(rows_of(anomaly.score(model, payments(20, 500, 10**9)), "amount", "anomaly_score"))
     assert 0 == scores[20] < scores[500] < scores[10**9] < 10
 
 
@@ -128,4 +128,4 @@ def test_an_amount_never_seen_is_more_anomalous_than_a_usual_one(spark):
 def test_tied_outliers_go_to_the_smaller_ids(spark, count):
     scored = spark.range(count).selectExpr("id AS transaction_id", "double(id % 2) AS anomaly_score")
     expected = sorted(range(count), key=lambda key: -(key % 2))[: ceil(count / 100)]
-    assert_rows(flag_outliers(scored).where("is_outlier").select("transaction_id"), zip(expected))
+    assert_rows(anomaly.flag_outliers(scored).where("is_outlier").select("transaction_id"), zip(expected))

@@ -2,13 +2,14 @@
 
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from decimal import Decimal
 
 import pytest
 
 from tallyhouse.plans.quality import approx_amount_quantiles, approx_column_profile
 from tallyhouse.quality.audits import orphan_references
 from tallyhouse.quality.column_tests import NOT_NULL, UNIQUE, Rule, quality_report
-from tallyhouse.quality.profiles import heavy_hitters
+from tallyhouse.quality.profiles import amount_quantiles, heavy_hitters
 from tallyhouse.quality.warehouse_rules import WAREHOUSE_RULES
 from tallyhouse.sources.literals import literal_frame
 from tallyhouse.sources.schemas import FRAUD_LABELS, OPERATIONAL_TABLES, TRANSACTIONS
@@ -72,6 +73,12 @@ def test_amount_quantiles_are_amounts_near_the_right_position(spark, folder):
             assert first <= last and first - slack <= q * count <= last + slack
 
 
+def test_quantiles_of_the_largest_amounts_stay_in_range(spark):
+    largest = Decimal("9999999999999999.99")
+    amounts = table_of(spark, TRANSACTIONS, [{"amount": largest * sign} for sign in (-1, -1, 1)])
+    assert_rows(amount_quantiles(amounts, []), [(3, -largest, -largest, largest, largest, largest)])
+
+
 def test_heavy_hitters_survive_a_flood_of_rare_values(spark):
     value = "CASE WHEN id % 200 = 0 THEN -1 WHEN id % 250 = 1 THEN -2 WHEN id % 3 > 0 THEN id END"
     rows = spark.range(0, 100_000, numPartitions=7).selectExpr(f"{value} AS value")

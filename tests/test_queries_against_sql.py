@@ -1,30 +1,12 @@
 """Every named query that has a SQL statement returns what that statement does."""
 
-import inspect
-
 import pytest
 
-from tallyhouse.plans import (
-    dimensions,
-    facts,
-    features,
-    fraud,
-    ingestion,
-    measures,
-    quality,
-    reports,
-    streams,
-)
+from tallyhouse.plans.registry import named_queries
 from tallyhouse.plans.statements import statements
 from tests.support import assert_matches_sql
 
-MODULES = (dimensions, facts, features, fraud, ingestion, measures, quality, reports, streams)
-QUERIES = {
-    name: function
-    for module in MODULES
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__
-}
+QUERIES = named_queries()
 STATEMENTS = statements()
 
 
