@@ -1,6 +1,6 @@
-"""Checks on a feature view: whether requests find it live, and whether its two stores agree."""
+"""Checks on a feature view: whether requests find it live, its stores agree and its values drift."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.features.definitions import FeatureView
@@ -10,6 +10,7 @@ from tallyhouse.operators.asof import as_of_join
 from tallyhouse.operators.latest import latest_per_key
 
 COVERAGE_CLASSES = ("served", "expired", "unseen", "invalid")
+DRIFT_BINS = 10
 
 
 def coverage_by_day(store: FeatureStore, view: FeatureView, requests: DataFrame) -> DataFrame:
@@ -57,3 +58,41 @@ def online_offline_skew(store: FeatureStore, view: FeatureView) -> DataFrame:
     )
     both = online.join(offline, list(view.keys), "full")
     return both.select(*view.keys, "online_time", "offline_time", status.alias("status"))
+
+
+def drift_by_day(store: FeatureStore, view: FeatureView, bins: int = DRIFT_BINS) -> DataFrame:
+    """Per numeric feature and day, the population stability index against the whole history.
+
+    Values fall into ``bins`` of equal width, and missing ones into one more. Every bin is given
+    half a row extra, so that an empty one doesn't make the index infinite.
+    """
+    numeric = [name for name, kind in view.fields.items() if kind != "string"]
+    values = (
+        view.feature_rows(store.history(view))
+        .select(utc_date(view.event_time).alias("event_date"), *(F.col(n).cast("double") for n in numeric))
+        .unpivot("event_date", numeric, "feature", "value")
+        .withColumn("value", F.when(F.abs("value") < float("inf"), F.col("value")))
+    )
+    ranges = values.groupBy("feature").agg(F.min("value").alias("low"), F.max("value").alias("high"))
+    scaled = F.try_divide((F.col("value") - F.col("low")) * bins, F.col("high") - F.col("low"))
+    index = F.when(F.isnull("value"), bins).otherwise(F.least(F.floor(scaled), F.lit(bins - 1)))
+    names = [f"_bin_{number}" for number in range(bins + 1)]
+    # The ranges are one row per declared feature.
+    histograms = (
+        values.join(F.broadcast(ranges), "feature")
+        .withColumn("_bin", index)
+        .groupBy("feature", "event_date")
+        .agg(
+            F.count("*").alias("row_count"),
+            *(F.count_if(F.col("_bin") == number).alias(name) for number, name in enumerate(names)),
+        )
+    )
+
+    def divergence(name: str) -> Column:
+        all_days, extra = Window.partitionBy("feature"), len(names) / 2
+        today = (F.col(name) + 0.5) / (F.col("row_count") + extra)
+        usual = (F.sum(name).over(all_days) + 0.5) / (F.sum("row_count").over(all_days) + extra)
+        return (today - usual) * F.ln(today / usual)
+
+    stability = sum(map(divergence, names)).alias("stability_index")
+    return histograms.select("feature", "event_date", "row_count", stability)

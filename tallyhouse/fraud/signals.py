@@ -11,8 +11,7 @@ from tallyhouse.operators.latest import first_per_key
 from tallyhouse.operators.timeline import Timeline
 from tallyhouse.operators.trailing import Term, frame_changes
 from tallyhouse.sources.schemas import APPROVED
-
-TIME = "transaction_timestamp"
+from tallyhouse.warehouse.measures import TIME, Measure, compute_measures
 
 # An airliner's speed, and a distance that inaccurate positions alone don't produce.
 FASTEST_TRAVEL_KMH = 900
@@ -20,6 +19,10 @@ SHORTEST_TRAVEL_KM = 100
 
 VERDICT_MEMORY = timedelta(days=90)
 
+CARDS_TRIED = Measure("cards_1h", "device_id", HOUR, ("card_number_masked",), counts_distinct=True)
+DEVICE_VELOCITY = Measure("attempts_1h", "device_id", HOUR)
+CARD_TESTING_CARDS = 3
+
 
 def _with_previous(rows: DataFrame, key: str, columns: list[str], like: DataFrame) -> DataFrame:
     """Add the struct ``previous`` and the ``gap_seconds`` to it, in order of time and then id."""
@@ -85,6 +88,15 @@ def double_charges(
     )
 
 
+def card_testing_bursts(
+    transactions: DataFrame, cards: int = CARD_TESTING_CARDS, distributed_like: DataFrame | None = None
+) -> DataFrame:
+    """Transactions by which their device has tried at least that many ``cards`` within an hour."""
+    identity = ("transaction_id", "device_id", TIME)
+    counted = compute_measures(transactions, [CARDS_TRIED, DEVICE_VELOCITY], identity, distributed_like)
+    return counted.where(F.col(CARDS_TRIED.name) >= cards)
+
+
 def first_verdicts(labels: DataFrame) -> DataFrame:
     """Each transaction's earliest decided label; of two at the same time, the one for fraud."""
     decided = labels.select("transaction_id", "flagged_timestamp", "is_fraud").dropna()

@@ -106,11 +106,27 @@ def account_upsert(
     return table.read().join(outcomes, key, "left").fillna({"outcome": "kept"})
 
 
+def _history(
+    spark: SparkSession, data_dir: str, dimension: EntityDimension, output_dir: str | None
+) -> DataFrame:
+    history = History(spark, output_folder(spark, output_dir), dimension)
+    history.apply(dimension.source.read(spark, data_dir))
+    return history.read()
+
+
 def customer_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the periods during which each customer's profile stayed the same."""
-    history = History(spark, output_folder(spark, output_dir), CUSTOMER)
-    history.apply(CUSTOMER.source.read(spark, data_dir))
-    return history.read()
+    return _history(spark, data_dir, CUSTOMER, output_dir)
+
+
+def merchant_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the periods during which each merchant's category, country and risk stayed the same."""
+    return _history(spark, data_dir, MERCHANT, output_dir)
+
+
+def ip_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the periods during which each IP address's ratings stayed the same."""
+    return _history(spark, data_dir, IP_ADDRESS, output_dir)
 
 
 def account_history_incremental(

@@ -153,3 +153,8 @@ def feature_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how many requests find live hourly statistics, and why the others don't."""
     requests = DRIVER_REQUESTS.read(spark, data_dir)
     return monitoring.coverage_by_day(open_store(spark, data_dir, None), HOURLY_STATS, requests)
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each day's hourly statistics are distributed differently from all days'."""
+    return monitoring.drift_by_day(open_store(spark, data_dir, None), HOURLY_STATS)

@@ -30,6 +30,12 @@ def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.double_charges(TRANSACTIONS.current(versions), distributed_like=versions)
 
 
+def card_testing_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions on a device that is trying one card after another."""
+    versions = TRANSACTIONS.read(spark, data_dir)
+    return signals.card_testing_bursts(TRANSACTIONS.current(versions), distributed_like=versions)
+
+
 def merchant_known_fraud_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each transaction, its merchant's fraud rate by the verdicts of the 90 days before it."""
     versions, labels = TRANSACTIONS.read(spark, data_dir), FRAUD_LABELS.read(spark, data_dir)

@@ -1,12 +1,16 @@
 """Queries for the fact's behavioural measures."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.plans.common import CUTOVER, known_before, output_folder
+from tallyhouse.plans.facts import fact_transactions
+from tallyhouse.session import run_together
 from tallyhouse.sources.schemas import TRANSACTIONS
+from tallyhouse.warehouse.fact import fill_measures
 from tallyhouse.warehouse.measure_store import MeasureStore
 from tallyhouse.warehouse.measures import (
     DEVICE_USAGE,
@@ -58,6 +62,16 @@ def fact_measures_backfill(
     return store.read()
 
 
+def fact_with_measures(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the fact and its five measures; returns the fact with them in their placeholders."""
+    root = output_folder(spark, output_dir)
+    jobs = [
+        partial(fact_transactions, spark, data_dir, output_dir=f"{root}/warehouse"),
+        partial(fact_measures_backfill, spark, data_dir, output_dir=f"{root}/measures"),
+    ]
+    return fill_measures(*run_together(spark, jobs))
+
+
 def fact_measures_late_refresh(
     spark: SparkSession, data_dir: str, cutover: datetime = CUTOVER, output_dir: str | None = None
 ) -> DataFrame:

@@ -72,6 +72,18 @@ def fraud_loss_and_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     return losses.fraud_loss_and_recovery(labels, TRANSACTIONS.read_current(spark, data_dir))
 
 
+def label_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each month's fraud was known after a week, a month and a quarter."""
+    labels = current_labels(FRAUD_LABELS.read(spark, data_dir))
+    return losses.label_maturity(TRANSACTIONS.read_current(spark, data_dir), labels)
+
+
+def common_points_of_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each merchant's customers who were first defrauded soon after paying there."""
+    verdicts = current_verdicts(FRAUD_LABELS.read(spark, data_dir))
+    return losses.common_points_of_purchase(TRANSACTIONS.read_current(spark, data_dir), verdicts)
+
+
 def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refunds and chargebacks set against the transactions that they undo."""
     return losses.refund_matching(TRANSACTIONS.read_current(spark, data_dir))

@@ -1,15 +1,20 @@
 """Reports on fraud and on money returned. All take current rows: one version or label per record."""
 
+from collections.abc import Sequence
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import TOTAL, total, total_or_zero
-from tallyhouse.functions.times import HOUR, elapsed, utc_month
+from tallyhouse.functions.times import DAY, HOUR, elapsed, utc_month
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.warehouse.fact import FACT_ENTITIES
 
 RISK_FACTORS = ("channel", "payment_method", "kyc_status", "is_high_risk_merchant", "is_proxy", "is_tor")
 RETURN_TYPES = ("refund", "chargeback")
+MATURITY_DAYS = (7, 30, 90)
+COMPROMISE_LOOKBACK = timedelta(days=30)
 
 
 def fraud_rate_by_risk_factor(
@@ -66,6 +71,46 @@ def fraud_loss_and_recovery(labels: DataFrame, transactions: DataFrame) -> DataF
     )
 
 
+def label_maturity(
+    transactions: DataFrame, labels: DataFrame, days: Sequence[int] = MATURITY_DAYS
+) -> DataFrame:
+    """Per transaction month, its confirmed frauds and the share flagged within each number of days.
+
+    This says how long to wait before a month's labels are complete enough to train on.
+    """
+    delay = elapsed("transaction_timestamp", "flagged_timestamp", DAY)
+    shares = [(F.count_if(delay <= n) / F.count("*")).alias(f"known_after_{n}d") for n in days]
+    return (
+        transactions.join(labels.where("is_fraud = 1"), "transaction_id")
+        .groupBy(utc_month("transaction_timestamp").alias("month_start"))
+        .agg(F.count("*").alias("fraud_count"), *shares)
+    )
+
+
+def common_points_of_purchase(
+    transactions: DataFrame, verdicts: DataFrame, lookback: timedelta = COMPROMISE_LOOKBACK
+) -> DataFrame:
+    """Per merchant, its customers and those who came in the span before their first fraud.
+
+    A merchant where an unusual share of later victims paid is where card data may have leaked.
+    """
+    time = F.col("transaction_timestamp")
+    victims = (
+        transactions.join(verdicts.where("is_fraud = 1"), "transaction_id")
+        .groupBy("customer_id")
+        .agg(F.min(time).alias("_first_fraud"))
+    )
+    lead = elapsed(time, "_first_fraud", lookback)
+    return (
+        lookup(transactions.dropna(subset=["merchant_id", "customer_id"]), victims, ["customer_id"])
+        .groupBy("merchant_id", "customer_id")
+        .agg(F.bool_or((lead > 0) & (lead <= 1)).alias("_is_victim"))
+        .groupBy("merchant_id")
+        .agg(F.count("*").alias("customer_count"), F.count_if("_is_victim").alias("victim_count"))
+        .withColumn("victim_share", F.col("victim_count") / F.col("customer_count"))
+    )
+
+
 def refund_matching(transactions: DataFrame) -> DataFrame:
     """Per transaction that refunds or chargebacks refer to: how much of it they have returned."""
     kind, original = F.col("transaction_type"), F.col("reference_transaction_id")

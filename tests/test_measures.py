@@ -8,10 +8,12 @@ from statistics import mean, variance
 import pytest
 
 from tallyhouse.plans.common import CUTOVER, known_at
+from tallyhouse.plans.measures import fact_with_measures
 from tallyhouse.plans.statements import statement
 from tallyhouse.sources.schemas import TRANSACTIONS
+from tallyhouse.warehouse.fact import FACT, FACT_COLUMNS
 from tallyhouse.warehouse.measure_store import MeasureStore
-from tallyhouse.warehouse.measures import SPEND, Z_SCORE, compute_measures
+from tallyhouse.warehouse.measures import MEASURES, SPEND, Z_SCORE, compute_measures
 from tests.support import TICK, assert_matches_sql, assert_rows, at, table_of
 
 LARGEST = Decimal("9999999999999999.99")
@@ -77,6 +79,14 @@ def test_a_correction_changes_the_frames_it_leaves_and_those_it_enters(spark, tm
     assert_rows(store.read(), [(1, 1), (2, 10), (3, 101)])
 
 
+def test_the_fact_with_measures_is_the_fact_and_the_measures(spark, odd_dir):
+    filled, names = fact_with_measures(spark, odd_dir).toArrow(), [measure.name for measure in MEASURES]
+    assert tuple(filled.column_names) == FACT_COLUMNS
+    assert_matches_sql(filled.select(["transaction_id", *names]), odd_dir, statement("fact_measures_backfill"))
+    the_rest = f"SELECT * EXCLUDE ({', '.join(names)}) FROM ({statement(FACT)})"
+    assert_matches_sql(filled.drop_columns(names), odd_dir, the_rest)
+
+
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir"])
 def test_refreshed_measures_equal_a_full_recomputation(spark, tmp_path, request, tables):
     folder = request.getfixturevalue(tables)
