@@ -64,6 +64,10 @@ class Scorecard:
         releases = Journal(spark, path)
         releases.write(releases.last_number() + 1, asdict(self))
 
+    @staticmethod
+    def is_saved(spark: SparkSession, path: str) -> bool:
+        return Journal(spark, path).last_number() > 0
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Scorecard":
         """The model last saved at ``path``."""

@@ -155,5 +155,7 @@ class Lake:
 
     def _load(self, table: str, rows: DataFrame, rows_read: int, **notes) -> StageLoad:
         source, stage = operational_table(table), self.stage(table)
-        appended = append_missing(stage, source.conform(rows), source.version, **notes)
-        return StageLoad(rows_read, appended.count(), stage.read().count())
+        rows_before = stage.version().rows
+        append_missing(stage, source.conform(rows), source.version, **notes)
+        rows_after = stage.version().rows
+        return StageLoad(rows_read, rows_after - rows_before, rows_after)

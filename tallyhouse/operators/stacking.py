@@ -1,25 +1,11 @@
 """Putting several DataFrames under one another."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from tallyhouse.sources.literals import literal_frame
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames that have the same columns."""
     return reduce(lambda stacked, frame: stacked.unionByName(frame), frames)
-
-
-def count_rows(frames: Mapping[str, DataFrame], label: str, count: str) -> DataFrame:
-    """One row per frame with its name in ``label`` and its size in ``count``, in a single job."""
-    spark = next(iter(frames.values())).sparkSession
-    zeros = literal_frame(spark, [(name, 0) for name in frames], f"{label} string, {count} bigint")
-    ones = [
-        frame.select(F.lit(name).alias(label), F.lit(1).alias(count))
-        for name, frame in frames.items()
-    ]
-    return stack([zeros, *ones]).groupBy(label).agg(F.sum(count).alias(count))

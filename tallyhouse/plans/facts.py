@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.deployment import Deployment
 from tallyhouse.ingest.lake import folder_reader
-from tallyhouse.operators.stacking import count_rows
 from tallyhouse.plans.common import CUTOVER, LOAD_TIME, output_folder, tables_before
 from tallyhouse.reports.losses import monthly_summary
 from tallyhouse.sources.literals import literal_frame
@@ -21,13 +20,13 @@ from tallyhouse.sources.schemas import (
     read_tables,
 )
 from tallyhouse.sources.table import Table
-from tallyhouse.warehouse.build import MODEL_KINDS, build_warehouse
+from tallyhouse.warehouse.build import MODEL_KINDS, STORED_MODELS, build_warehouse
 from tallyhouse.warehouse.calendars import date_dimension, time_dimension
 from tallyhouse.warehouse.conformed import FRAUD_TYPE, TRANSACTION_DIMENSIONS
 from tallyhouse.warehouse.entities import CUSTOMER, IP_ADDRESS
 from tallyhouse.warehouse.fact import FACT, FACT_SOURCES, lookup_calendar, lookup_fraud, lookup_ip
 from tallyhouse.warehouse.history import with_attributes_in_force
-from tallyhouse.warehouse.staging import current_labels, current_verdicts, staging_views
+from tallyhouse.warehouse.staging import STAGING_VIEWS, current_labels, current_verdicts
 
 # The master-data columns that matter for judging a transaction, and their names beside it.
 ATTRIBUTES_IN_FORCE = {
@@ -48,8 +47,10 @@ def warehouse_full_build(
     tables = read_tables(spark, data_dir)
     root = output_folder(spark, output_dir)
     warehouse = build_warehouse(spark, tables, root, LOAD_TIME, full_refresh)
-    counts = count_rows({**staging_views(tables), **warehouse.models()}, "model", "row_count")
-    return literal_frame(spark, MODEL_KINDS.items(), "model string, kind string").join(counts, "model")
+    counts = {view: tables[source.name].count() for view, source in STAGING_VIEWS.items()}
+    counts |= {model: warehouse.table(model).version().rows for model in STORED_MODELS}
+    summary = [(model, kind, counts[model]) for model, kind in MODEL_KINDS.items()]
+    return literal_frame(spark, summary, "model string, kind string, row_count bigint")
 
 
 def warehouse_incremental_run(

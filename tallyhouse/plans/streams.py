@@ -113,11 +113,12 @@ def stream_label_join(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def stream_fraud_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Train and save a model on the transactions' own columns, then score the stream with it."""
+    """Score the stream with a model of the transactions' own columns, trained on the first run."""
     root, run = _workplace(spark, output_dir)
-    labels, transactions = FRAUD_LABELS.read(spark, data_dir), TRANSACTIONS.read_current(spark, data_dir)
-    examples = classifier.training_set(transactions, labels, CUTOVER)
-    classifier.train(examples, TRANSACTION_TRAITS).save(spark, f"{root}/model")
+    if not Scorecard.is_saved(spark, f"{root}/model"):
+        transactions = TRANSACTIONS.read_current(spark, data_dir)
+        examples = classifier.training_set(transactions, FRAUD_LABELS.read(spark, data_dir), CUTOVER)
+        classifier.train(examples, TRANSACTION_TRAITS).save(spark, f"{root}/model")
 
     model, scores = Scorecard.load(spark, f"{root}/model"), Table(spark, f"{root}/scores")
     score_transactions(_stream(spark, data_dir), model, scores, run).awaitTermination()

@@ -19,6 +19,10 @@ SESSION_SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording the Python call site of every expression dominates the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A load runs hundreds of short stages. Keep their generated classes, and compile them without
+    # asking a per-session class loader, over the network, about every name in them.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

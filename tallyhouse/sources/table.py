@@ -7,16 +7,17 @@ version in force, and nothing is ever deleted. One job at a time may write to a
 """
 
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date, timedelta
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructType
 
-from tallyhouse.functions.times import span_micros, utc_date, utc_month
+from tallyhouse.functions.times import utc_date
 from tallyhouse.operators.lookup import with_match, without_match
+from tallyhouse.operators.pruning import Footprint, in_key_range
 from tallyhouse.sources.files import Files, Journal, write_parquet
 
 WRITE_ID = "write_id"
@@ -27,14 +28,17 @@ MONTH = "time_month"
 class Version:
     """One state of a table; number 0 is the state before the first write.
 
-    ``paths`` hold its rows and ``added`` the rows that this version brought, both relative to
-    ``data/``. ``notes`` are values, such as a cursor, that were committed together with the rows.
+    ``paths`` hold its ``rows`` and ``added`` those that this version brought, both relative to
+    ``data/``. ``rows_written`` counts all rows added so far, replacements too. ``notes`` are values,
+    such as a cursor, that were committed together with the rows.
     """
 
-    number: int
+    number: int = 0
     schema: dict | None = None
     paths: list[str] = field(default_factory=list)
     added: list[str] = field(default_factory=list)
+    rows: int = 0
+    rows_written: int = 0
     notes: dict = field(default_factory=dict)
 
 
@@ -53,10 +57,9 @@ class Table:
         self._data = f"{path}/data"
         self._journal = Journal(spark, f"{path}/_versions")
 
-    def version(self) -> Version:
-        """The version in force."""
-        number = self._journal.last_number()
-        return Version(number, **self._journal.read(number))
+    def version(self, number: int | None = None) -> Version:
+        """The version in force, or an earlier one."""
+        return Version(**self._journal.read(self._journal.last_number() if number is None else number))
 
     def exists(self) -> bool:
         return self._journal.last_number() > 0
@@ -67,58 +70,35 @@ class Table:
         rows = self._scan(version.schema, version.paths)
         if months is not None:
             wanted = set(months)
-            undated = F.col(MONTH).isNull() & F.lit(None in wanted)
+            undated = F.isnull(MONTH) & F.lit(None in wanted)
             rows = rows.where(F.col(MONTH).isin(sorted(wanted - {None})) | undated)
         return rows.drop(WRITE_ID, MONTH)
 
     def read_version(self, number: int) -> DataFrame:
         """The rows as they were in an earlier version."""
-        paths = self._journal.read(number).get("paths", [])
-        return self._scan(self.version().schema, paths).drop(WRITE_ID, MONTH)
-
-    def read_near(self, rows: DataFrame, margin: timedelta = timedelta(0)) -> DataFrame:
-        """A pruned scan that has every stored row timed within ``margin`` of one of ``rows``."""
-        time = F.col(self.time_column)
-        low, high = F.timestamp_micros("low"), F.timestamp_micros("high")
-        spans = (
-            rows.groupBy(utc_month(time))
-            .agg(
-                (F.unix_micros(F.min(time)) - span_micros(margin)).alias("low"),
-                (F.unix_micros(F.max(time)) + span_micros(margin)).alias("high"),
-            )
-            .withColumn(
-                "months", F.sequence(utc_month(low), utc_month(high), F.expr("interval 1 month"))
-            )
-            .collect()
-        )
-        near = time.isNull()
-        if timed := [span for span in spans if span.months]:
-            first, last = min(span.low for span in timed), max(span.high for span in timed)
-            near |= time.between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
-        return self.read(month for span in spans for month in span.months or [None]).where(near)
+        return self._rows(self.version().schema, self.version(number).paths)
 
-    def read_key_range(self, rows: DataFrame, key: str) -> DataFrame:
-        """A pruned scan that has every stored row that shares its ``key`` with one of ``rows``."""
-        return self.read().where(_in_range_of(rows, key))
+    def read_near(self, batch: DataFrame, margin: timedelta = timedelta(0)) -> DataFrame:
+        """A pruned scan that has every stored row timed within ``margin`` of one in ``batch``."""
+        time = self.time_column
+        footprint = Footprint.of(batch, time, margin)
+        return self.read(footprint.months).where(footprint.overlaps(time, time) | F.isnull(time))
 
     def added_since(self, number: int) -> DataFrame:
         """The rows written after version ``number``, for jobs that follow a table's changes."""
-        version = self.version()
-        later = range(number + 1, version.number + 1)
-        paths = [path for each in later for path in self._journal.read(each)["added"]]
-        return self._scan(version.schema, paths).drop(WRITE_ID, MONTH)
+        newest = self.version()
+        later = map(self.version, range(number + 1, newest.number + 1))
+        return self._rows(newest.schema, [path for version in later for path in version.added])
 
     def replace(self, rows: DataFrame, **notes) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        number = self._journal.last_number()
-        folder = self._write(rows)
-        return self._commit(Version(number), rows.schema.jsonValue(), [], folder, notes)
+        emptied = _accepting(Version(self._journal.last_number()), rows.schema)
+        return self._commit(emptied, self._write(rows), notes)
 
     def append(self, rows: DataFrame, **notes) -> DataFrame:
         """Add ``rows``, and return them as stored. Older rows are null in any new column."""
-        base = self.version()
-        schema = _widened(base.schema, rows.schema)
-        return self._commit(base, schema, base.paths, self._write(rows, cluster=False), notes)
+        base = _accepting(self.version(), rows.schema)
+        return self._commit(base, self._write(rows, cluster=False), notes)
 
     def swap(
         self, rows: DataFrame, keys: Sequence[str], obsolete: DataFrame | None = None, **notes
@@ -128,21 +108,19 @@ class Table:
         With ``obsolete``, its keys say which stored rows go instead. Only the files that hold such
         a row are rewritten. Returns ``rows`` as stored.
         """
-        base = self.version()
-        schema = _widened(base.schema, rows.schema)
+        base = _accepting(self.version(), rows.schema)
         folder = self._write(rows)
-        if obsolete is None:
-            obsolete = self._scan(schema, [folder])
-        kept = self._without(base, obsolete.select(*keys)) if base.paths else []
-        return self._commit(base, schema, kept, folder, notes)
+        if base.rows:
+            leaving = self._rows(base.schema, [folder]) if obsolete is None else obsolete
+            base = self._without(base, leaving, keys)
+        return self._commit(base, folder, notes)
 
     def compact(self) -> None:
         """Rewrite the same rows into well-sized files, after many small appends."""
         base = self.version()
-        rows = self.read()
+        rows = self._rows(base.schema, base.paths)
         folder = self._write(rows if self.time_column else rows.hint("rebalance"))
-        record = {"schema": base.schema, "paths": [folder], "added": [], "notes": base.notes}
-        self._journal.write(base.number + 1, record)
+        self._publish(replace(base, paths=[folder], added=[]))
 
     def unused_folders(self) -> list[str]:
         """Folders that the current version doesn't need, for a retention policy to expire."""
@@ -153,12 +131,14 @@ class Table:
     def _scan(self, schema: dict | None, paths: Iterable[str]) -> DataFrame:
         if schema is None:
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        layout = [StructField(WRITE_ID, StringType())]
+        columns = StructType.fromJson(schema).add(WRITE_ID, StringType())
         if self.time_column:
-            layout.append(StructField(MONTH, DateType()))
-        reader = self.spark.read.schema(StructType(StructType.fromJson(schema).fields + layout))
-        locations = [f"{self._data}/{path}" for path in paths]
-        return reader.option("basePath", self._data).parquet(*locations)
+            columns.add(MONTH, DateType())
+        reader = self.spark.read.schema(columns).option("basePath", self._data)
+        return reader.parquet(*(f"{self._data}/{path}" for path in paths))
+
+    def _rows(self, schema: dict | None, paths: Iterable[str]) -> DataFrame:
+        return self._scan(schema, paths).drop(WRITE_ID, MONTH)
 
     def _write(self, rows: DataFrame, cluster: bool = True) -> str:
         folder = f"{WRITE_ID}={uuid4().hex}"
@@ -172,45 +152,51 @@ class Table:
         write_parquet(rows, f"{self._data}/{folder}", MONTH if self.time_column else None)
         return folder
 
-    def _without(self, base: Version, keys: DataFrame) -> list[str]:
-        """Paths that hold the rows of ``base`` other than those with one of ``keys``."""
-        file = F.regexp_extract("_metadata.file_path", f".*/({WRITE_ID}=.*)", 1).alias("_file")
-        stored = self._scan(base.schema, base.paths).where(_in_range_of(keys, keys.columns[0]))
-        hits = with_match(stored.select(*keys.columns, file), keys, keys.columns)
-        touched = {row[0] for row in hits.select("_file").distinct().collect()}
-        if not touched:
-            return base.paths
-        survivors = self._scan(base.schema, sorted(touched)).drop(WRITE_ID, MONTH)
-        rewritten = self._write(without_match(survivors, keys, keys.columns))
-        opened = {path.split("/")[0] for path in touched}.intersection(base.paths)
-        siblings = self._scan(base.schema, opened).inputFiles() if opened else []
-        listed = {*base.paths, *(uri[uri.rindex(f"{WRITE_ID}=") :] for uri in siblings)}
-        return [*sorted(listed - opened - touched), rewritten]
-
-    def _commit(
-        self, base: Version, schema: dict, kept: list[str], folder: str, notes: dict
-    ) -> DataFrame:
-        record = {
-            "schema": schema,
-            "paths": [*kept, folder],
-            "added": [folder],
-            "notes": {**base.notes, **notes},
-        }
-        self._journal.write(base.number + 1, record)
-        return self._scan(schema, [folder]).drop(WRITE_ID, MONTH)
+    def _without(self, base: Version, leaving: DataFrame, keys: Sequence[str]) -> Version:
+        """``base`` less the rows that share their keys with one of ``leaving``."""
+        candidates = self._scan(base.schema, base.paths).where(in_key_range(leaving, keys[0]))
+        hits = with_match(candidates.select(*keys, "_metadata.file_path"), leaving, keys)
+        hits_per_file = {_relative(uri): n for uri, n in hits.groupBy("file_path").count().collect()}
+        if not hits_per_file:
+            return base
+        survivors = self._write(without_match(self._rows(base.schema, hits_per_file), leaving, keys))
+
+        # A folder that loses a file is from now on listed by the files that it keeps.
+        opened = {path.split("/")[0] for path in hits_per_file}.intersection(base.paths)
+        their_files = set(map(_relative, self._scan(base.schema, opened).inputFiles()))
+        kept = their_files.union(base.paths).difference(opened, hits_per_file)
+        return replace(base, paths=[*sorted(kept), survivors], rows=base.rows - sum(hits_per_file.values()))
+
+    def _commit(self, base: Version, folder: str, notes: dict) -> DataFrame:
+        written = self._rows(base.schema, [folder])
+        count = written.count()
+        added = [folder] if count else []
+        self._publish(
+            replace(
+                base,
+                paths=base.paths + added,
+                added=added,
+                rows=base.rows + count,
+                rows_written=base.rows_written + count,
+                notes=base.notes | notes,
+            )
+        )
+        return written
+
+    def _publish(self, changed: Version) -> None:
+        successor = replace(changed, number=changed.number + 1)
+        self._journal.write(successor.number, asdict(successor))
 
 
-def _in_range_of(rows: DataFrame, key: str) -> Column:
-    """A filter that Parquet statistics can answer and that every ``key`` of ``rows`` passes."""
-    bounds = rows.agg(F.min(key).alias("low"), F.max(key).alias("high")).toArrow().to_pylist()[0]
-    return F.col(key).between(bounds["low"], bounds["high"]) | F.col(key).isNull()
+def _relative(uri: str) -> str:
+    return uri[uri.rindex(f"{WRITE_ID}=") :]
 
 
-def _widened(stored: dict | None, incoming: StructType) -> dict:
-    """The stored schema plus the incoming columns it lacks. A changed type is refused."""
-    columns = {each.name: each for each in StructType.fromJson(stored)} if stored else {}
+def _accepting(version: Version, incoming: StructType) -> Version:
+    """The version with the incoming columns that it lacks. A changed type is refused."""
+    columns = {each.name: each for each in StructType.fromJson(version.schema)} if version.schema else {}
     for column in incoming:
         expected = columns.setdefault(column.name, column).dataType.simpleString()
         if column.dataType.simpleString() != expected:
             raise ValueError(f"cannot store {column.simpleString()} in a column of type {expected}")
-    return StructType(list(columns.values())).jsonValue()
+    return replace(version, schema=StructType(list(columns.values())).jsonValue())

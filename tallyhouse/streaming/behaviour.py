@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.times import period_number, span_micros
 from tallyhouse.operators.lookup import lookup, with_match
 from tallyhouse.operators.merge import append_missing
+from tallyhouse.operators.pruning import Footprint
 from tallyhouse.operators.sessions import merge_sessions, single_event_sessions
 from tallyhouse.sources.scratch import pin, temporary_pins
 from tallyhouse.sources.table import Table
@@ -98,7 +99,8 @@ class CustomerSessions(EventFollower):
             F.timestamp_micros(F.unix_micros(F.min(TIME)) - gap).alias("_from"),
             F.timestamp_micros(F.unix_micros(F.max(TIME)) + gap).alias("_until"),
         )
-        of_customers = lookup(self._result.read(), reach, [CUSTOMER], how="inner")
+        is_near = Footprint.of(events, TIME, self._gap).overlaps("session_start", "session_end")
+        of_customers = lookup(self._result.read().where(is_near), reach, [CUSTOMER], how="inner")
         in_reach = of_customers.where("session_end >= _from AND session_start <= _until")
         reopened = pin(in_reach.drop("_from", "_until"))
         merged = merge_sessions(sessions.unionByName(reopened), CUSTOMER, self._gap)

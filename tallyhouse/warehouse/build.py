@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.merge import newer_than_stored
-from tallyhouse.operators.stacking import count_rows
 from tallyhouse.session import run_together
 from tallyhouse.sources.files import Journal
+from tallyhouse.sources.literals import literal_frame
 from tallyhouse.sources.schemas import TRANSACTIONS
 from tallyhouse.sources.scratch import pin, temporary_pins
-from tallyhouse.sources.table import Table
+from tallyhouse.sources.table import Table, Version
 from tallyhouse.warehouse.calendars import CALENDAR_DIMENSIONS
 from tallyhouse.warehouse.conformed import TRANSACTION_DIMENSIONS, ConformedDimension
 from tallyhouse.warehouse.cursors import pending_rows
@@ -39,6 +39,10 @@ MODEL_KINDS = {
     **dict.fromkeys(_CHANGE_TIMES, "incremental"),
 }
 
+CHANGES_SCHEMA = (
+    "model string, rows_before bigint, rows_added bigint, rows_replaced bigint, rows_after bigint"
+)
+
 
 class Warehouse:
     """The ten dimensions and the fact, stored in one folder. See ``open_warehouse``."""
@@ -108,30 +112,18 @@ class Warehouse:
         ids = repairs.unpivot([TRANSACTIONS.key, "repaired"], keys, "column_name", "resolved_id")
         return ids.where(F.array_contains("repaired", F.col("column_name"))).drop("repaired")
 
-    def versions(self) -> dict[str, int]:
+    def versions(self) -> dict[str, Version]:
         """A marker of the present state, for ``changes_since``."""
-        return {name: self.table(name).version().number for name in LOADED_MODELS}
+        return {name: self.table(name).version() for name in LOADED_MODELS}
 
-    def changes_since(self, versions: Mapping[str, int]) -> DataFrame:
+    def changes_since(self, marker: Mapping[str, Version]) -> DataFrame:
         """Per model: its rows at the marker, those added and replaced since, and its rows now."""
-        readers = {
-            "rows_before": Table.read_version,
-            "rows_written": Table.added_since,
-            "rows_after": lambda table, number: table.read(),
-        }
-        before, written, after = (
-            count_rows({m: read(self.table(m), n) for m, n in versions.items()}, "model", column)
-            for column, read in readers.items()
-        )
-        added = F.col("rows_after") - F.col("rows_before")
-        counts = before.join(written, "model").join(after, "model")
-        return counts.select(
-            "model",
-            "rows_before",
-            added.alias("rows_added"),
-            (F.col("rows_written") - added).alias("rows_replaced"),
-            "rows_after",
-        )
+        changes = []
+        for name, then in marker.items():
+            now = self.table(name).version()
+            added, written = now.rows - then.rows, now.rows_written - then.rows_written
+            changes.append((name, then.rows, added, written - added, now.rows))
+        return literal_frame(self.spark, changes, CHANGES_SCHEMA)
 
     def _store_calendars(self) -> None:
         for name, generate in CALENDAR_DIMENSIONS.items():

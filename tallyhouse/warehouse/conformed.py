@@ -46,11 +46,8 @@ class ConformedDimension:
         """
         if not table.exists():
             return self.rebuild(table, rows)
-        stored = table.read()
-        greatest = stored.agg(F.max(self.key)).first()[0] or 0
-        newcomers = without_match(self.members(rows), stored, list(self.columns.values()))
-        numbered = self._numbered(newcomers, start=greatest + 1)
-        return stored.limit(0) if numbered.isEmpty() else table.append(numbered)
+        newcomers = without_match(self.members(rows), table.read(), list(self.columns.values()))
+        return table.append(self._numbered(newcomers, start=table.version().rows + 1))
 
     def add_key(self, rows: DataFrame, dimension: DataFrame) -> DataFrame:
         """Add each row's surrogate key, null on a miss."""

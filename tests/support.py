@@ -13,6 +13,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.plans.statements import with_current_rows
 from tallyhouse.sources.literals import literal_frame
 from tallyhouse.sources.schemas import Source
 
@@ -72,6 +73,11 @@ def run_sql(data_dir: str | Path, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def select(data_dir: str, statement: str) -> list[tuple]:
+    """The rows of a statement that may use the tables' current rows."""
+    return rows_of(run_sql(data_dir, with_current_rows(statement)))
+
+
 def assert_matches_sql(result: DataFrame | pa.Table, data_dir: str | Path, statement: str) -> None:
     """The same columns, types and rows as the statement gives."""
     actual = result.toArrow() if isinstance(result, DataFrame) else result

@@ -82,7 +82,8 @@ def test_a_correction_changes_the_frames_it_leaves_and_those_it_enters(spark, tm
 def test_the_fact_with_measures_is_the_fact_and_the_measures(spark, odd_dir):
     filled, names = fact_with_measures(spark, odd_dir).toArrow(), [measure.name for measure in MEASURES]
     assert tuple(filled.column_names) == FACT_COLUMNS
-    assert_matches_sql(filled.select(["transaction_id", *names]), odd_dir, statement("fact_measures_backfill"))
+    measures = filled.select(["transaction_id", *names])
+    assert_matches_sql(measures, odd_dir, statement("fact_measures_backfill"))
     the_rest = f"SELECT * EXCLUDE ({', '.join(names)}) FROM ({statement(FACT)})"
     assert_matches_sql(filled.drop_columns(names), odd_dir, the_rest)
 

@@ -10,10 +10,9 @@ from tallyhouse.fraud import anomaly, classifier
 from tallyhouse.fraud.scorecard import Scorecard
 from tallyhouse.fraud.traits import TRANSACTION_TRAITS
 from tallyhouse.plans import fraud, streams
-from tallyhouse.plans.statements import with_current_rows
 from tallyhouse.sources.schemas import FRAUD_LABELS, TRANSACTIONS
 from tallyhouse.sources.table import Table
-from tests.support import TICK, assert_rows, at, rows_of, run_sql, table_of
+from tests.support import TICK, assert_rows, at, rows_of, select, table_of
 
 
 @pytest.fixture(scope="module")
@@ -21,10 +20,6 @@ def large_dir(data_root) -> str:
     return str(data_root / "sf0.1")
 
 
-def select(folder: str, statement: str) -> list[tuple]:
-    return rows_of(run_sql(folder, with_current_rows(statement)))
-
-
 def outcomes_from(folder: str, day: str) -> dict[int, int]:
     joined = "current_transactions JOIN current_labels USING (transaction_id)"
     held_out = f"is_fraud IN (0, 1) AND transaction_timestamp >= '{day}'"
@@ -111,7 +106,8 @@ def test_training_sees_the_label_of_the_time_and_not_the_final_one(spark):
 @pytest.mark.parametrize("examples", [0, 50])
 def test_a_model_that_has_seen_one_class_at_most_scores_everything_alike(spark, odd_dir, examples):
     transactions = TRANSACTIONS.read(spark, odd_dir)
-    model = classifier.train(transactions.limit(examples).selectExpr("*", "1L AS is_fraud"), TRANSACTION_TRAITS)
+    all_fraud = transactions.limit(examples).selectExpr("*", "1L AS is_fraud")
+    model = classifier.train(all_fraud, TRANSACTION_TRAITS)
     assert_rows(classifier.score(model, transactions).select("fraud_score").distinct(), [(0.5,)])
 
 

@@ -8,11 +8,10 @@ import pytest
 
 from tallyhouse.operators.graph import chain_roots, connected_components
 from tallyhouse.plans import fraud
-from tallyhouse.plans.statements import with_current_rows
 from tallyhouse.sources.literals import literal_frame
 from tallyhouse.sources.schemas import ACCOUNTS, FRAUD_LABELS, TRANSACTIONS
 from tests.odd_tables import write_table
-from tests.support import assert_rows, rows_of, run_sql
+from tests.support import assert_rows, select
 
 
 @pytest.fixture(scope="module")
@@ -42,10 +41,6 @@ def folder(request) -> str:
     return request.getfixturevalue(request.param)
 
 
-def select(folder: str, statement: str) -> list[tuple]:
-    return rows_of(run_sql(folder, with_current_rows(statement)))
-
-
 def devices_of_customers(folder: str) -> dict[int, set]:
     devices = defaultdict(set)
     for customer, device in select(folder, "SELECT customer_id, device_id FROM current_transactions"):
@@ -115,7 +110,8 @@ def test_fraud_risk_propagation(spark, folder):
 
 
 def test_transaction_chains(spark, folder):
-    parents = dict(select(folder, "SELECT transaction_id, reference_transaction_id FROM current_transactions"))
+    links = "SELECT transaction_id, reference_transaction_id FROM current_transactions"
+    parents = dict(select(folder, links))
     assert_rows(fraud.reference_chain_roots(spark, folder), [walk(node, parents) for node in parents])
 
 
@@ -129,10 +125,10 @@ def test_long_chains_and_loops(spark):
 def test_components_of_a_long_path_and_a_large_star(spark):
     path = list(range(3000))
     Random(4).shuffle(path)
-    edges = [*zip(path, path[1:]), *((5999, leaf) for leaf in range(3000, 5999))]
-    nodes = spark.range(6002).toDF("node")
+    pairs = [*zip(path, path[1:]), *((5999, leaf) for leaf in range(3000, 5999))]
+    nodes, edges = spark.range(6002).toDF("node"), literal_frame(spark, pairs, "a bigint, b bigint")
     members = defaultdict(set)
-    for node, component in connected_components(nodes, literal_frame(spark, edges, "a long, b long")).collect():
+    for node, component in connected_components(nodes, edges).collect():
         members[component].add(node)
     expected = [set(range(3000)), set(range(3000, 6000)), {6000}, {6001}]
     assert sorted(members.values(), key=min) == expected
