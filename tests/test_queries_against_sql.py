@@ -1,7 +1,11 @@
 """Every named query that has a SQL statement returns what that statement does."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
+from tallyhouse.operators.timeline import MIN_SLICE_ROWS_SETTING
 from tallyhouse.plans.registry import named_queries
 from tallyhouse.plans.statements import statements
 from tests.support import assert_matches_sql
@@ -10,13 +14,30 @@ QUERIES = named_queries()
 STATEMENTS = statements()
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_ordinary_tables(spark, small_dir, name):
-    assert_matches_sql(QUERIES[name](spark, small_dir), small_dir, STATEMENTS[name])
+@pytest.fixture(scope="module", params=["small_dir", "odd_dir"])
+def folder(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, folder, odd_dir) -> Iterator[dict[str, Future]]:
+    """The selected queries, run side by side. On the odd tables even small keys count as hot."""
+
+    def run(name: str):
+        return QUERIES[name](spark, folder).toArrow()
+
+    tests = [item for item in request.session.items if item.module is request.module]
+    selected = dict.fromkeys(test.callspec.params["name"] for test in tests)
+    if folder == odd_dir:
+        spark.conf.set(MIN_SLICE_ROWS_SETTING, "1")
+    pool = ThreadPoolExecutor(6)
+    yield {name: pool.submit(run, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+    spark.conf.unset(MIN_SLICE_ROWS_SETTING)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_tables_with_hot_keys_cut(spark, odd_dir, tiny_slices, name):
-    result = QUERIES[name](spark, odd_dir).toArrow()
-    assert result.num_rows > 0
-    assert_matches_sql(result, odd_dir, STATEMENTS[name])
+def test_query_matches_its_statement(results, folder, odd_dir, name):
+    result = results[name].result()
+    assert_matches_sql(result, folder, STATEMENTS[name])
+    assert result.num_rows > 0 or folder != odd_dir
