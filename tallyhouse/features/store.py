@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.features.catalog import CATALOG
 from tallyhouse.features.definitions import FEATURE_TIME, DerivedView, FeatureCatalog, FeatureView
-from tallyhouse.functions.times import parse_instant, utc_date
+from tallyhouse.functions.times import parse_instant
 from tallyhouse.operators.asof import as_of_join
 from tallyhouse.operators.latest import latest_per_key
 from tallyhouse.operators.lookup import lookup
@@ -112,12 +112,9 @@ class FeatureStore:
         """``online_features`` of a service, appended to the feature log if the service asks for it."""
         served = self.online_features(requests, service)
         if self.catalog.service(service).logged:
-            served = pin(served)
-            entries = served.withColumns(
-                {"service": F.lit(service), "logged_at": F.lit(at or datetime.now(UTC))}
-            )
-            dated = entries.withColumn("log_date", utc_date("logged_at"))
-            write_parquet(dated, self._log_folder(service), "log_date", mode="append")
+            served, at = pin(served), parse_instant(at or datetime.now(UTC))
+            entries = served.withColumns({"service": F.lit(service), "logged_at": F.lit(at)})
+            write_parquet(entries, f"{self._log_folder(service)}/log_date={at.date()}", mode="append")
         return served
 
     def read_log(self, service: str) -> DataFrame:

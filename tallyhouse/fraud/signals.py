@@ -11,6 +11,7 @@ from tallyhouse.operators.latest import first_per_key
 from tallyhouse.operators.timeline import Timeline
 from tallyhouse.operators.trailing import Term, frame_changes
 from tallyhouse.sources.schemas import APPROVED
+from tallyhouse.sources.scratch import pin
 from tallyhouse.warehouse.measures import TIME, Measure, compute_measures
 
 # An airliner's speed, and a distance that inaccurate positions alone don't produce.
@@ -105,16 +106,14 @@ def first_verdicts(labels: DataFrame) -> DataFrame:
 
 
 def merchant_known_fraud_rate(
-    transactions: DataFrame,
-    labels: DataFrame,
-    memory: timedelta = VERDICT_MEMORY,
-    distributed_like: DataFrame | None = None,
+    transactions: DataFrame, labels: DataFrame, memory: timedelta = VERDICT_MEMORY
 ) -> DataFrame:
     """For each transaction, the verdicts on its merchant's others that came in the span before it.
 
     Nothing flagged at or after the transaction counts, so the rate is safe to train on.
     """
-    rows = transactions.join(first_verdicts(labels), "transaction_id", "left")
+    narrow = transactions.select("transaction_id", "merchant_id", TIME)
+    rows = pin(narrow.join(first_verdicts(labels), "transaction_id", "left"))
     at, known_from = F.unix_micros(TIME), F.unix_micros("flagged_timestamp") + 1
     lasts = span_micros(memory) - 1
     tallies = {"known_verdicts": F.lit(1), "known_frauds": F.col("is_fraud")}
@@ -128,11 +127,8 @@ def merchant_known_fraud_rate(
     own_verdict = F.when(at.between(known_from, known_from + lasts), F.col("is_fraud"))
     questions = rows.select("transaction_id", "merchant_id", at.alias("_at"), own_verdict.alias("_own"))
 
-    traffic = (distributed_like or transactions).select("merchant_id", at.alias("_at"))
-    timeline = Timeline.sampled(traffic, ["merchant_id"], "_at")
-    answers = timeline.running_sums(
-        questions.unionByName(changes, allowMissingColumns=True), list(tallies)
-    )
+    mixed = questions.unionByName(changes, allowMissingColumns=True)
+    answers = Timeline.sampled(mixed, ["merchant_id"], "_at").running_sums(mixed, list(tallies))
     return (
         answers.where(F.isnotnull("transaction_id"))
         .selectExpr(

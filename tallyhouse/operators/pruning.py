@@ -5,7 +5,7 @@ keeps the cost of an incremental run in line with its batch rather than with the
 """
 
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,10 +27,10 @@ class Footprint:
     """Where in time a batch lies: the ``months`` it touches, and its extent in microseconds.
 
     There is a span per month, so that one row from a broken clock doesn't stretch it over decades.
-    A month of None stands for rows without a time.
+    Months are ISO dates of first days, and None stands for rows without a time.
     """
 
-    months: set[date | None]
+    months: set[str | None]
     spans: list[tuple[int, int]]
 
     @classmethod
@@ -39,7 +39,7 @@ class Footprint:
         low = F.unix_micros(F.min(time)) - span_micros(margin)
         high = F.unix_micros(F.max(time)) + span_micros(margin)
         first, last = (utc_month(F.timestamp_micros(end)) for end in (low, high))
-        touched = F.sequence(first, last, F.expr("interval 1 month"))
+        touched = F.sequence(first, last, F.expr("interval 1 month")).cast("array<string>")
         extents = (
             batch.groupBy(utc_month(time))
             .agg(low.alias("low"), high.alias("high"), touched.alias("months"))

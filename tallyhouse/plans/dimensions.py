@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators import merge
-from tallyhouse.operators.stacking import stack
 from tallyhouse.plans.common import CUTOVER, known_at, known_before, output_folder
 from tallyhouse.sources.schemas import ACCOUNTS, IP_ADDRESSES, TRANSACTIONS
 from tallyhouse.sources.table import Table
@@ -48,11 +47,10 @@ def dim_device_stable_keys(
     """Load the device dimension twice without renumbering; ``load_no`` is the one that added a row."""
     table = Table(spark, output_folder(spark, output_dir))
     versions = TRANSACTIONS.read(spark, data_dir)
-    loads = (known_before(TRANSACTIONS, versions, cutover), versions)
-    return stack(
-        DEVICE.extend(table, TRANSACTIONS.current(seen)).withColumn("load_no", F.lit(n).cast("bigint"))
-        for n, seen in enumerate(loads, start=1)
-    )
+    for seen in (known_before(TRANSACTIONS, versions, cutover), versions):
+        DEVICE.extend(table, TRANSACTIONS.current(seen))
+    is_later = F.col(DEVICE.key) > table.version(1).rows
+    return table.read().withColumn("load_no", is_later.cast("bigint") + 1)
 
 
 def _upserted(

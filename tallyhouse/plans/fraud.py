@@ -38,9 +38,8 @@ def card_testing_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merchant_known_fraud_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each transaction, its merchant's fraud rate by the verdicts of the 90 days before it."""
-    versions, labels = TRANSACTIONS.read(spark, data_dir), FRAUD_LABELS.read(spark, data_dir)
-    current = TRANSACTIONS.current(versions)
-    return signals.merchant_known_fraud_rate(current, labels, distributed_like=versions)
+    transactions = TRANSACTIONS.read_current(spark, data_dir)
+    return signals.merchant_known_fraud_rate(transactions, FRAUD_LABELS.read(spark, data_dir))
 
 
 def linked_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:

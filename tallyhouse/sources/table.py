@@ -64,14 +64,14 @@ class Table:
     def exists(self) -> bool:
         return self._journal.last_number() > 0
 
-    def read(self, months: Iterable[date | None] | None = None) -> DataFrame:
+    def read(self, months: Iterable[date | str | None] | None = None) -> DataFrame:
         """All rows, or those of the given months: first days, and None for rows without a time."""
         version = self.version()
         rows = self._scan(version.schema, version.paths)
         if months is not None:
-            wanted = set(months)
+            wanted = {month and str(month) for month in months}
             undated = F.isnull(MONTH) & F.lit(None in wanted)
-            rows = rows.where(F.col(MONTH).isin(sorted(wanted - {None})) | undated)
+            rows = rows.where(F.col(MONTH).cast("string").isin(sorted(wanted - {None})) | undated)
         return rows.drop(WRITE_ID, MONTH)
 
     def read_version(self, number: int) -> DataFrame:

@@ -132,3 +132,10 @@ def test_only_a_logged_service_appends_to_the_log(store_of, requests_at, tmp_pat
     folders = sorted(str(path.relative_to(logs)) for path in logs.glob("*/log_date=*"))
     assert folders == [f"{ACTIVITY_V1.name}/log_date=2025-03-0{day}" for day in (1, 2)]
     assert rows_of(store.read_log(ACTIVITY_V1.name), "conv_rate") == [(0.5,), (0.5,)]
+
+
+def test_the_log_of_no_requests_is_empty(store_of, requests_at):
+    store = store_of()
+    store.materialize(HOURLY_STATS, at())
+    store.serve(requests_at(), ACTIVITY_V1.name)
+    assert rows_of(store.read_log(ACTIVITY_V1.name), "conv_rate", "log_date") == []

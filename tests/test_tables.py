@@ -1,6 +1,6 @@
 """Stored tables change all at once or not at all, and only where they have to."""
 
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.times import utc_date
 from tallyhouse.operators.merge import (
     DuplicateKeyError,
     append_missing,
@@ -83,6 +84,7 @@ def test_swap_can_remove_rows_without_replacing_them(table, pairs):
     table.replace(pairs((1, "a"), (1, "b"), (2, "c")))
     table.swap(pairs(), ["key"], obsolete=pairs((1, None)))
     assert_rows(table.read(), [(2, "c")])
+    assert (table.version().rows, table.version().rows_written) == (1, 3)
 
 
 def test_append_missing_treats_nulls_as_equal(table, pairs):
@@ -135,6 +137,14 @@ def test_a_timed_table_reads_only_what_is_near(spark, tmp_path):
     assert_rows(table.read([None, date(2025, 5, 1)]), [(None,), (times[-1],)])
 
 
+def test_a_broken_clock_in_a_batch_does_not_widen_what_is_near(spark, tmp_path):
+    table, year_one = Table(spark, str(tmp_path), time_column="time"), datetime(1, 1, 2, tzinfo=UTC)
+    table.append(literal_frame(spark, [(year_one,), (at(),), (at(days=20),)], "time timestamp"))
+    probe = literal_frame(spark, [(year_one,), (at(days=21),)], "time timestamp")
+    near = table.read_near(probe, timedelta(days=5)).select(utc_date("time"))
+    assert_rows(near, [(date(1, 1, 2),), (date(2025, 3, 21),)])
+
+
 def test_temporary_pins_are_removed_and_others_stay(spark):
     def folder(rows) -> Path:
         return Path(rows.inputFiles()[0].removeprefix("file://")).parent
