@@ -16,10 +16,14 @@ from tallyhouse.plans.registry import named_queries
 from tallyhouse.session import build_session
 from tallyhouse.sources.database import DEFAULT_READERS, read_changes
 from tallyhouse.sources.files import write_parquet
-from tallyhouse.sources.schemas import DRIVER_STATS, OPERATIONAL_TABLES
+from tallyhouse.sources.schemas import DRIVER_STATS, OPERATIONAL_TABLES, TRANSACTIONS
 from tallyhouse.sources.scratch import temporary_pins
+from tallyhouse.streaming.behaviour import CustomerSessions, VelocityAlerts
+from tallyhouse.streaming.loading import HourlySpend, stage_transactions, upsert_fact
+from tallyhouse.streaming.runner import StreamRun, read_stream
 
 PRINTED_ROWS = 100
+STREAMED_RESULTS = {"hourly-spend": HourlySpend, "alerts": VelocityAlerts, "sessions": CustomerSessions}
 
 # A command returns the rows to show, if it has any.
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
@@ -67,6 +71,16 @@ def measures(spark: SparkSession, options: Namespace) -> DataFrame:
     return deployment.measures.refresh(deployment.transactions()).groupBy("outcome").count()
 
 
+def history(spark: SparkSession, options: Namespace) -> None:
+    """Bring the type-2 histories of the entity dimensions up to date."""
+    Deployment(spark, options.root).update_histories()
+
+
+def score(spark: SparkSession, options: Namespace) -> None:
+    """Retrain the fraud and anomaly models, and score every transaction."""
+    Deployment(spark, options.root).score(options.cutoff)
+
+
 def check(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run the warehouse's column tests."""
     return Deployment(spark, options.root).test()
@@ -94,6 +108,26 @@ def features(spark: SparkSession, options: Namespace) -> DataFrame:
     return store.online_features(requests, options.features)
 
 
+def stream(spark: SparkSession, options: Namespace) -> None:
+    """Keep a table current with the transaction files that arrive in a folder."""
+    deployment, folder = Deployment(spark, options.root), f"{options.root}/streams/{options.job}"
+    transactions = read_stream(spark, TRANSACTIONS, options.input)
+    progress = StreamRun(f"{folder}/_checkpoint", options.interval)
+    if options.job == "stage":
+        running = stage_transactions(transactions, deployment.lake.stage(TRANSACTIONS.name), progress)
+    elif options.job == "fact":
+        running = upsert_fact(transactions, deployment.warehouse(), progress)
+    else:
+        running = STREAMED_RESULTS[options.job](spark, folder).start(transactions, progress)
+    running.awaitTermination()
+
+
+def sql(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Run a Spark SQL query over the staging views, dimensions and fact."""
+    Deployment(spark, options.root).create_views()
+    return spark.sql(options.statement)
+
+
 def query(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a named query over a folder of source tables."""
     return named_queries()[options.name](spark, options.data_dir)
@@ -125,41 +159,48 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tallyhouse", description=__doc__)
     parser.set_defaults(output=None, strict=False)
     subcommands, now = parser.add_subparsers(required=True, metavar="command"), datetime.now(UTC)
-    deployed = (extract, load, ingest, labels, build, repair, measures, check, refresh, materialize, features)
-    of: dict[Command, ArgumentParser] = {}
+    loading = (extract, load, ingest, labels, build, repair, history, measures, score, check, refresh)
+    deployed = (*loading, materialize, features, stream, sql)
+    parsers: dict[Command, ArgumentParser] = {}
     for command in (*deployed, query):
-        of[command] = subcommands.add_parser(command.__name__, help=command.__doc__)
-        of[command].set_defaults(command=command)
+        parsers[command] = subcommands.add_parser(command.__name__, help=command.__doc__)
+        parsers[command].set_defaults(command=command)
 
     def option(commands: Sequence[Command], flag: str, **settings) -> None:
         for command in commands:
-            of[command].add_argument(flag, **settings)
+            parsers[command].add_argument(flag, **settings)
 
     option(deployed, "--root", required=True, help="folder that holds the deployment")
-    option((extract, load), "--table", required=True, choices=[table.name for table in OPERATIONAL_TABLES])
-    option((extract, load, ingest, refresh), "--run-date", type=date.fromisoformat, default=now.date())
-    option((extract,), "--since", type=parse_instant, help="start here instead of at the stored cursor")
+    option([extract, load], "--table", required=True, choices=[table.name for table in OPERATIONAL_TABLES])
+    option([extract, load, ingest, refresh], "--run-date", type=date.fromisoformat, default=now.date())
+    option([extract], "--since", type=parse_instant, help="start here instead of at the stored cursor")
     for command in (extract, ingest, refresh):
-        _add_source(of[command], optional_extraction=command is ingest)
-    option((labels,), "--files", required=True, help="a CSV file, or a folder of them")
+        _add_source(parsers[command], optional_extraction=command is ingest)
+    option([labels], "--files", required=True, help="a CSV file, or a folder of them")
 
-    option((build, refresh), "--loaded-at", type=parse_instant, default=now)
-    option((build,), "--full-refresh", action="store_true", help="rebuild instead of updating")
-    option((check, refresh), "--strict", action="store_true", help="exit with 1 if a column test fails")
+    option([build, refresh], "--loaded-at", type=parse_instant, default=now)
+    option([build], "--full-refresh", action="store_true", help="rebuild instead of updating")
+    option([score], "--cutoff", type=parse_instant, default=now, help="train on what was known before this")
+    option([check, refresh], "--strict", action="store_true", help="exit with 1 if a column test fails")
 
     view_names = [view.name for view in CATALOG.stored_views()]
-    option((materialize,), "--views", nargs="+", required=True, choices=view_names)
-    option((materialize,), "--end", type=parse_instant, default=now)
-    option((materialize, features), "--data-dir", help=f"folder that holds {DRIVER_STATS.name}.parquet")
-    option((features,), "--requests", required=True, help="Parquet table of keys, times and values")
-    option((features,), "--online", action="store_true", help="serve from the latest-value tables")
-    wanted = of[features].add_mutually_exclusive_group(required=True)
+    option([materialize], "--views", nargs="+", required=True, choices=view_names)
+    option([materialize], "--end", type=parse_instant, default=now)
+    option([materialize, features], "--data-dir", help=f"folder that holds {DRIVER_STATS.name}.parquet")
+    option([features], "--requests", required=True, help="Parquet table of keys, times and values")
+    option([features], "--online", action="store_true", help="serve from the latest-value tables")
+    wanted = parsers[features].add_mutually_exclusive_group(required=True)
     wanted.add_argument("--service")
     wanted.add_argument("--features", nargs="+", metavar="VIEW:FEATURE")
 
-    option((query,), "name", choices=named_queries(), metavar="name", help="one of: %(choices)s")
-    option((query,), "--data-dir", required=True, help="folder of <table>.parquet source tables")
-    option((features, query), "--output", help="new folder to write the result to, instead of printing")
+    option([stream], "job", choices=["stage", "fact", *STREAMED_RESULTS])
+    option([stream], "--input", required=True, help="folder in which Parquet files of transactions arrive")
+    option([stream], "--interval", help="such as '1 minute'; without it, stop after catching up")
+
+    option([sql], "statement")
+    option([query], "name", choices=named_queries(), metavar="name", help="one of: %(choices)s")
+    option([query], "--data-dir", required=True, help="folder of <table>.parquet source tables")
+    option([features, sql, query], "--output", help="new folder for the result, instead of printing it")
     return parser
 
 

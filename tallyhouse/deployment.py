@@ -1,17 +1,23 @@
 """One installation of the warehouse: where its parts lie under a root, and its scheduled jobs."""
 
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.features.store import FeatureStore
+from tallyhouse.fraud.scoring import Scoring
 from tallyhouse.ingest.labels import ingest_labels
 from tallyhouse.ingest.lake import Lake, SourceReader
 from tallyhouse.quality.column_tests import quality_report
 from tallyhouse.quality.warehouse_rules import WAREHOUSE_RULES
+from tallyhouse.session import run_together
 from tallyhouse.sources.schemas import FRAUD_LABELS, TRANSACTIONS
 from tallyhouse.sources.table import Table
 from tallyhouse.warehouse.build import Warehouse, build_warehouse, open_warehouse
+from tallyhouse.warehouse.entities import ENTITY_DIMENSIONS
+from tallyhouse.warehouse.fact import FACT, fill_measures
+from tallyhouse.warehouse.history import History
 from tallyhouse.warehouse.measure_store import MeasureStore
 from tallyhouse.warehouse.staging import staging_views
 
@@ -27,6 +33,10 @@ class Deployment:
         self.rejected_labels = Table(spark, f"{root}/rejected_labels")
         self.quality_report = Table(spark, f"{root}/quality_report")
         self.measures = MeasureStore(spark, f"{root}/measures")
+        self.histories = {
+            entity: History(spark, f"{root}/history/{entity.name}", entity) for entity in ENTITY_DIMENSIONS
+        }
+        self.scoring = Scoring(spark, f"{root}/scoring")
         self._warehouse_root = f"{root}/warehouse"
 
     def transactions(self) -> DataFrame:
@@ -36,6 +46,21 @@ class Deployment:
     def warehouse(self) -> Warehouse:
         return open_warehouse(self.spark, self._warehouse_root)
 
+    def create_views(self) -> None:
+        """Make the staging views, dimensions, histories and fact available to ``spark.sql``.
+
+        ``fact_transactions_measured`` is the fact with whichever measures and scores are stored.
+        """
+        staging_views(self.lake.stage_tables())
+        views = self.warehouse().models()
+        measures = (self.measures, self.scoring.fraud_scores, self.scoring.anomaly_scores)
+        views[f"{FACT}_measured"] = fill_measures(views[FACT], *(m.read() for m in measures if m.exists()))
+        for entity, history in self.histories.items():
+            if history.exists():
+                views[f"{entity.name}_history"] = history.read()
+        for name, rows in views.items():
+            rows.createOrReplaceTempView(name)
+
     def feature_store(self, **other_sources: DataFrame) -> FeatureStore:
         """The feature store over the staged transactions, the labels and any other tables."""
         stored = {TRANSACTIONS.name: self.lake.stage(TRANSACTIONS.name), FRAUD_LABELS.name: self.labels}
@@ -51,6 +76,20 @@ class Deployment:
         stage_tables = self.lake.stage_tables()
         return build_warehouse(self.spark, stage_tables, self._warehouse_root, loaded_at, full_refresh)
 
+    def update_histories(self) -> None:
+        """Bring the type-2 history of every entity dimension up to date with its stage table."""
+        stage_tables = self.lake.stage_tables()
+        updates = [
+            partial(history.catch_up, stage_tables[entity.source.name])
+            for entity, history in self.histories.items()
+        ]
+        run_together(self.spark, updates)
+
+    def score(self, cutoff: datetime) -> None:
+        """Retrain both models, the fraud model on what was known before ``cutoff``, and rescore."""
+        self.scoring.score_fraud(self.lake.stage_tables(), self.labels.read(), cutoff)
+        self.scoring.score_anomalies(TRANSACTIONS.current(self.transactions()))
+
     def test(self) -> DataFrame:
         """Run the declared column tests, and store and return their report."""
         models = staging_views(self.lake.stage_tables()) | self.warehouse().models()

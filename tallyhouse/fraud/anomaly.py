@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.fraud.scorecard import Scorecard, Trait, frequent_values, trait_values
-from tallyhouse.fraud.traits import TRANSACTION_TRAITS
+from tallyhouse.fraud.traits import CONDUCT_TRAITS
 from tallyhouse.operators.numbering import number_rows
 
 OUTLIER_SHARE = Fraction(1, 100)
@@ -20,7 +20,7 @@ OUTLIER_SHARE = Fraction(1, 100)
 _RANK_ERROR = 0.001
 
 
-def fit(transactions: DataFrame, traits: Mapping[str, str] = TRANSACTION_TRAITS) -> Scorecard:
+def fit(transactions: DataFrame, traits: Mapping[str, str] = CONDUCT_TRAITS) -> Scorecard:
     """Count all histograms in one pass, and give each value points for its rarity."""
     histograms = frequent_values(transactions.withColumns(trait_values(traits)), list(traits))
     scored = {}

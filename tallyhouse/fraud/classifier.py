@@ -15,34 +15,31 @@ from tallyhouse.functions.times import utc_month
 from tallyhouse.operators.stacking import stack
 from tallyhouse.operators.timeline import Timeline
 from tallyhouse.session import run_together
-from tallyhouse.sources.schemas import IP_ADDRESSES, MERCHANTS, TRANSACTIONS
+from tallyhouse.sources.schemas import IP_ADDRESSES, MERCHANTS
 from tallyhouse.sources.scratch import pin, temporary_pins
-from tallyhouse.warehouse.history import with_attributes_in_force
+from tallyhouse.warehouse.history import attributes_in_force
 from tallyhouse.warehouse.staging import current_verdicts
 
 ALL_TRAITS = {**TRANSACTION_TRAITS, **CONTEXT_TRAITS}
 REGULARIZATION = 0.001
 MAX_ITERATIONS = 30
 
-_MERCHANT_CONTEXT = {
-    "is_high_risk_merchant": "high_risk_flag",
-    "merchant_reputation_score": "reputation_score",
-}
-_ADDRESS_CONTEXT = {
-    "is_proxy": "is_proxy",
-    "is_tor": "is_tor",
-    "ip_risk_score": "ip_risk_score",
-    "country_code": "ip_country",
+# The master-data columns that the context traits read, and the names they know them by.
+CONTEXT = {
+    MERCHANTS: {"is_high_risk_merchant": "high_risk_flag", "merchant_reputation_score": "reputation_score"},
+    IP_ADDRESSES: {
+        "is_proxy": "is_proxy",
+        "is_tor": "is_tor",
+        "ip_risk_score": "ip_risk_score",
+        "country_code": "ip_country",
+    },
 }
 
 
-def in_context(versions: DataFrame, merchants: DataFrame, addresses: DataFrame) -> DataFrame:
+def in_context(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The current transactions, with the merchant and address ratings of their own time."""
-    links = ("merchant_id", "customer_ip_address")
-    rows = TRANSACTIONS.current(versions).select(*MODEL_INPUTS, "customer_location_country", *links)
-    rows = with_attributes_in_force(rows, MERCHANTS, merchants, _MERCHANT_CONTEXT, versions)
-    rows = with_attributes_in_force(rows, IP_ADDRESSES, addresses, _ADDRESS_CONTEXT, versions)
-    return rows.drop(*links)
+    ratings = (name for attributes in CONTEXT.values() for name in attributes.values())
+    return attributes_in_force(tables, CONTEXT).select(*MODEL_INPUTS, "customer_location_country", *ratings)
 
 
 def training_set(transactions: DataFrame, labels: DataFrame, cutoff: datetime) -> DataFrame:

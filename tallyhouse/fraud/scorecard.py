@@ -28,10 +28,9 @@ def frequent_values(rows: DataFrame, names: list[str]) -> dict[str, dict[str, in
     """The counts of the ``VALUES_PER_TRAIT`` most frequent values in each of the named columns."""
     rank = F.row_number().over(Window.partitionBy("trait").orderBy(F.desc("count"), "value"))
     counts = rows.unpivot([], names, "trait", "value").groupBy("trait", "value").count()
+    leaders = counts.withColumn("_rank", rank).where(F.col("_rank") <= VALUES_PER_TRAIT).drop("_rank")
     frequent = {name: {} for name in names}
-    for name, value, count, _ in sorted(
-        counts.withColumn("_rank", rank).where(F.col("_rank") <= VALUES_PER_TRAIT).collect()
-    ):
+    for name, value, count in sorted(leaders.collect()):
         frequent[name][value] = count
     return frequent
 
@@ -47,6 +46,8 @@ class Trait:
 
 @dataclass(frozen=True)
 class Scorecard:
+    """Traits by name, and the points that every transaction starts with."""
+
     traits: dict[str, Trait]
     base_points: float = 0.0
 
@@ -59,19 +60,23 @@ class Scorecard:
             total += F.coalesce(points[values[name]], F.lit(trait.other_points))
         return total
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        """Make this the model in force at ``path``. Earlier ones are kept."""
-        releases = Journal(spark, path)
-        releases.write(releases.last_number() + 1, asdict(self))
-
-    @staticmethod
-    def is_saved(spark: SparkSession, path: str) -> bool:
-        return Journal(spark, path).last_number() > 0
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "Scorecard":
-        """The model last saved at ``path``."""
-        releases = Journal(spark, path)
-        if not (saved := releases.read(releases.last_number())):
-            raise FileNotFoundError(f"no model has been saved at {path}")
-        return cls({name: Trait(**trait) for name, trait in saved["traits"].items()}, saved["base_points"])
+
+class SavedModel:
+    """The successive releases of a scorecard at ``path``."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._releases = Journal(spark, path)
+
+    def exists(self) -> bool:
+        return self._releases.last_number() > 0
+
+    def save(self, model: Scorecard) -> None:
+        """Make ``model`` the one in force. Earlier ones are kept."""
+        self._releases.write(self._releases.last_number() + 1, asdict(model))
+
+    def load(self) -> Scorecard:
+        if not (saved := self._releases.read(self._releases.last_number())):
+            raise FileNotFoundError(f"no model has been saved at {self.path}")
+        traits = {name: Trait(**trait) for name, trait in saved["traits"].items()}
+        return Scorecard(traits, saved["base_points"])

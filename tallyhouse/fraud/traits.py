@@ -18,6 +18,9 @@ TRANSACTION_TRAITS = {
     "recurring": "is_recurring",
 }
 
+# The traits in which being rare is being odd. A rare channel or shop is merely a preference.
+CONDUCT_TRAITS = {name: TRANSACTION_TRAITS[name] for name in ("magnitude", "time_of_day", "response")}
+
 # The columns of a transaction that identify it and that those traits read.
 MODEL_INPUTS = (
     "transaction_id",

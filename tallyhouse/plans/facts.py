@@ -25,7 +25,7 @@ from tallyhouse.warehouse.calendars import date_dimension, time_dimension
 from tallyhouse.warehouse.conformed import FRAUD_TYPE, TRANSACTION_DIMENSIONS
 from tallyhouse.warehouse.entities import CUSTOMER, IP_ADDRESS
 from tallyhouse.warehouse.fact import FACT, FACT_SOURCES, lookup_calendar, lookup_fraud, lookup_ip
-from tallyhouse.warehouse.history import with_attributes_in_force
+from tallyhouse.warehouse.history import attributes_in_force
 from tallyhouse.warehouse.staging import STAGING_VIEWS, current_labels, current_verdicts
 
 # The master-data columns that matter for judging a transaction, and their names beside it.
@@ -131,10 +131,7 @@ def fact_fraud_lookup(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def attributes_at_transaction_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction with the master data that was in force when it happened."""
-    versions = TRANSACTIONS.read(spark, data_dir)
-    rows = TRANSACTIONS.current(versions)
-    for source, attributes in ATTRIBUTES_IN_FORCE.items():
-        rows = with_attributes_in_force(rows, source, source.read(spark, data_dir), attributes, versions)
+    rows = attributes_in_force(read_tables(spark, data_dir), ATTRIBUTES_IN_FORCE)
     names = (name for attributes in ATTRIBUTES_IN_FORCE.values() for name in attributes.values())
     return rows.select("transaction_id", *names)
 

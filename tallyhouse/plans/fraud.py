@@ -4,18 +4,17 @@ from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyhouse.fraud import anomaly, classifier, network, signals
-from tallyhouse.fraud.scorecard import Scorecard
-from tallyhouse.fraud.traits import MODEL_INPUTS
+from tallyhouse.fraud import network, signals
+from tallyhouse.fraud.anomaly import flag_outliers
+from tallyhouse.fraud.classifier import CONTEXT
+from tallyhouse.fraud.scoring import Scoring
 from tallyhouse.plans.common import CUTOVER, output_folder
-from tallyhouse.sources.schemas import ACCOUNTS, FRAUD_LABELS, IP_ADDRESSES, MERCHANTS, TRANSACTIONS
-from tallyhouse.sources.scratch import pin, temporary_pins
-from tallyhouse.sources.table import Table
+from tallyhouse.sources.schemas import ACCOUNTS, FRAUD_LABELS, TRANSACTIONS, read_tables
 from tallyhouse.warehouse.staging import current_verdicts
 
 BACKTEST_MONTHS = (date(2025, 4, 1), date(2025, 5, 1), date(2025, 6, 1))
+MODEL_SOURCES = (TRANSACTIONS, *CONTEXT)
 
 
 def impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,28 +64,14 @@ def reference_chain_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.transaction_chains(TRANSACTIONS.read_current(spark, data_dir))
 
 
-def _pinned_in_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    tables = (source.read(spark, data_dir) for source in (TRANSACTIONS, MERCHANTS, IP_ADDRESSES))
-    return pin(classifier.in_context(*tables))
-
-
-@temporary_pins()
 def fraud_score_model(
     spark: SparkSession, data_dir: str, cutoff: datetime = CUTOVER, output_dir: str | None = None
 ) -> DataFrame:
     """Train on what was known before the cutoff, save the model, and store every transaction's score."""
-    root = output_folder(spark, output_dir)
-    transactions = _pinned_in_context(spark, data_dir)
-    examples = classifier.training_set(transactions, FRAUD_LABELS.read(spark, data_dir), cutoff)
-    classifier.train(examples).save(spark, f"{root}/model")
-
-    scored = classifier.score(Scorecard.load(spark, f"{root}/model"), transactions)
-    marked = scored.join(examples.select("transaction_id", "is_fraud"), "transaction_id", "left")
-    scores = marked.select("transaction_id", F.isnotnull("is_fraud").alias("in_training"), "fraud_score")
-    return Table(spark, f"{root}/scores").replace(scores)
+    tables, labels = read_tables(spark, data_dir, MODEL_SOURCES), FRAUD_LABELS.read(spark, data_dir)
+    return Scoring(spark, output_folder(spark, output_dir)).score_fraud(tables, labels, cutoff)
 
 
-@temporary_pins()
 def fraud_model_backtest(
     spark: SparkSession,
     data_dir: str,
@@ -94,20 +79,11 @@ def fraud_model_backtest(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Test the model month by month, storing each month's metrics; returns the held-out scores."""
-    root = output_folder(spark, output_dir)
-    labels = FRAUD_LABELS.read(spark, data_dir)
-    held_out = classifier.backtest(_pinned_in_context(spark, data_dir), labels, months)
-    scores = Table(spark, f"{root}/scores").replace(held_out)
-    Table(spark, f"{root}/metrics").replace(classifier.area_under_roc(scores, "month_start"))
-    return scores
+    tables, labels = read_tables(spark, data_dir, MODEL_SOURCES), FRAUD_LABELS.read(spark, data_dir)
+    return Scoring(spark, output_folder(spark, output_dir)).backtest(tables, labels, months)
 
 
-@temporary_pins()
 def anomaly_score_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn what is usual, save the model and store the scores; returns them with the top 1% flagged."""
-    root = output_folder(spark, output_dir)
-    transactions = pin(TRANSACTIONS.read_current(spark, data_dir).select(*MODEL_INPUTS))
-    anomaly.fit(transactions).save(spark, f"{root}/model")
-    scored = anomaly.score(Scorecard.load(spark, f"{root}/model"), transactions)
-    scores = Table(spark, f"{root}/scores").replace(scored.select("transaction_id", "anomaly_score"))
-    return anomaly.flag_outliers(scores)
+    scoring = Scoring(spark, output_folder(spark, output_dir))
+    return flag_outliers(scoring.score_anomalies(TRANSACTIONS.read_current(spark, data_dir)))

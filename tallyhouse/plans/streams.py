@@ -9,7 +9,7 @@ from tallyhouse.features.catalog import ADJUSTED_RATES, FRESH_HOURLY_STATS, HOUR
 from tallyhouse.features.definitions import FEATURE_TIME
 from tallyhouse.features.store import PUSH_ID
 from tallyhouse.fraud import classifier
-from tallyhouse.fraud.scorecard import Scorecard
+from tallyhouse.fraud.scorecard import SavedModel
 from tallyhouse.fraud.traits import TRANSACTION_TRAITS
 from tallyhouse.ingest.lake import Lake
 from tallyhouse.operators.stacking import stack
@@ -115,13 +115,12 @@ def stream_label_join(spark: SparkSession, data_dir: str, output_dir: str | None
 def stream_fraud_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score the stream with a model of the transactions' own columns, trained on the first run."""
     root, run = _workplace(spark, output_dir)
-    if not Scorecard.is_saved(spark, f"{root}/model"):
+    model, scores = SavedModel(spark, f"{root}/model"), Table(spark, f"{root}/scores")
+    if not model.exists():
         transactions = TRANSACTIONS.read_current(spark, data_dir)
         examples = classifier.training_set(transactions, FRAUD_LABELS.read(spark, data_dir), CUTOVER)
-        classifier.train(examples, TRANSACTION_TRAITS).save(spark, f"{root}/model")
-
-    model, scores = Scorecard.load(spark, f"{root}/model"), Table(spark, f"{root}/scores")
-    score_transactions(_stream(spark, data_dir), model, scores, run).awaitTermination()
+        model.save(classifier.train(examples, TRANSACTION_TRAITS))
+    score_transactions(_stream(spark, data_dir), model.load(), scores, run).awaitTermination()
     return scores.read()
 
 

@@ -48,7 +48,7 @@ def time_attributes(minutes: Column) -> dict[str, Column]:
     }
 
 
-def date_dimension(spark: SparkSession) -> DataFrame:
+def date_dimension(spark: SparkSession, first: date = FIRST_DAY, last: date = LAST_DAY) -> DataFrame:
     """One row per calendar day. Weeks start on Sunday; days before a year's first are week 0."""
     day = F.col("date_key")
     numbers = {
@@ -60,8 +60,8 @@ def date_dimension(spark: SparkSession) -> DataFrame:
         "day_of_week": F.dayofweek(day),
     }
     return (
-        spark.range(0, (LAST_DAY - FIRST_DAY).days + 1, numPartitions=1)
-        .select(F.date_add(F.lit(FIRST_DAY), F.col("id").cast("int")).alias("date_key"))
+        spark.range(0, (last - first).days + 1, numPartitions=1)
+        .select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("date_key"))
         .withColumns({name: number.cast("bigint") for name, number in numbers.items()})
         .withColumn("is_weekend", is_weekend(day))
     )

@@ -9,8 +9,9 @@ from tallyhouse.functions.times import utc_date
 from tallyhouse.operators.asof import as_of_join
 from tallyhouse.operators.lookup import with_match
 from tallyhouse.operators.merge import merge_latest
-from tallyhouse.sources.schemas import IP_ADDRESSES, OperationalTable
+from tallyhouse.sources.schemas import IP_ADDRESSES, TRANSACTIONS, OperationalTable
 from tallyhouse.sources.table import Table
+from tallyhouse.warehouse.cursors import pending_rows
 from tallyhouse.warehouse.entities import BEGINNING, OPEN_END, EntityDimension
 
 
@@ -48,10 +49,18 @@ class History:
         self._days = Table(spark, f"{path}/days")
         self._periods = Table(spark, f"{path}/periods")
 
+    def exists(self) -> bool:
+        return self._periods.exists()
+
     def read(self) -> DataFrame:
         return self._periods.read()
 
-    def apply(self, rows: DataFrame) -> None:
+    def catch_up(self, stage_rows: DataFrame) -> None:
+        """Apply the rows of the stage table from the stored cursor on."""
+        batch, cursor = pending_rows(self._periods, self._dimension.source, stage_rows)
+        self.apply(batch, cursor=cursor)
+
+    def apply(self, rows: DataFrame, **notes) -> None:
         """Take in source rows, recomputing the periods of only the records that they change."""
         key, change_time = self._dimension.source.version
         day = F.coalesce(utc_date(change_time), F.lit(BEGINNING))
@@ -62,27 +71,30 @@ class History:
         if reached := self._periods.version().notes.get("days_version"):
             days = with_match(days, self._days.added_since(reached), [key])
         periods = validity_periods(days, key, list(self._dimension.attributes))
-        self._periods.swap(periods, [key], days_version=self._days.version().number)
+        self._periods.swap(periods, [key], days_version=self._days.version().number, **notes)
 
 
-def with_attributes_in_force(
-    transactions: DataFrame,
-    source: OperationalTable,
-    versions: DataFrame,
-    attributes: Mapping[str, str],
-    distributed_like: DataFrame | None = None,
+def attributes_in_force(
+    tables: Mapping[str, DataFrame], attributes: Mapping[OperationalTable, Mapping[str, str]]
 ) -> DataFrame:
-    """Add master-data columns, renamed by ``attributes``, as they were at transaction time."""
-    foreign_key = "customer_ip_address" if source is IP_ADDRESSES else source.key
-    joined = as_of_join(
-        transactions,
-        versions,
-        {foreign_key: source.key},
-        row_time="transaction_timestamp",
-        state_time=source.change_time,
-        values=list(attributes),
-        name="_in_force",
-        distributed_like=distributed_like,
-    )
-    columns = {name: F.col("_in_force")[column] for column, name in attributes.items()}
-    return joined.withColumns(columns).drop("_in_force")
+    """The current transactions, with master-data columns as they were when each happened.
+
+    ``attributes`` maps each master table's wanted columns to their names in the result.
+    """
+    versions = tables[TRANSACTIONS.name]
+    rows = TRANSACTIONS.current(versions)
+    for source, names in attributes.items():
+        foreign_key = "customer_ip_address" if source is IP_ADDRESSES else source.key
+        joined = as_of_join(
+            rows,
+            tables[source.name],
+            {foreign_key: source.key},
+            row_time="transaction_timestamp",
+            state_time=source.change_time,
+            values=list(names),
+            name="_in_force",
+            distributed_like=versions,
+        )
+        columns = {name: F.col("_in_force")[column] for column, name in names.items()}
+        rows = joined.withColumns(columns).drop("_in_force")
+    return rows

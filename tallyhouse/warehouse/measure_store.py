@@ -28,6 +28,9 @@ class MeasureStore:
         needed = (column for measure in measures for column in (measure.key, *measure.inputs))
         self._inputs = [*TRANSACTIONS.version, TIME, *dict.fromkeys(needed)]
 
+    def exists(self) -> bool:
+        return self._table.exists()
+
     def read(self) -> DataFrame:
         return self._table.read().select(ID, *self._names)
 

@@ -5,6 +5,7 @@ import pytest
 from tallyhouse.cli import main
 from tallyhouse.deployment import Deployment
 from tallyhouse.plans.statements import statement
+from tallyhouse.sources.schemas import TRANSACTIONS
 from tallyhouse.warehouse.fact import FACT
 from tests.label_rules import HEADER
 from tests.support import assert_matches_sql, assert_rows
@@ -37,6 +38,23 @@ def test_a_day_in_the_life_of_a_deployment(spark, small_dir, tmp_path):
     run("features", "--online", *wanted, "--requests", requests, "--output", answers)
     assert_rows(spark.read.parquet(answers), [(0, None), (1, 1)])
 
+    run("score")
+    for _ in range(2):
+        run("history")
+    unscored = "SELECT * FROM fact_transactions_measured WHERE fraud_score + anomaly_score IS NULL"
+    run("sql", unscored, "--output", str(tmp_path / "unscored"))
+    assert_rows(spark.read.parquet(str(tmp_path / "unscored")), [])
+    assert_matches_sql(spark.table("dim_customer_history"), small_dir, statement("customer_history"))
+
+
+def test_the_raw_zone_can_be_streamed_into_the_stage_table(spark, small_dir, tmp_path):
+    root, table = str(tmp_path), TRANSACTIONS.name
+    for run_date in ("2025-07-31", "2025-08-01"):
+        main(["extract", "--root", root, "--table", table, "--data-dir", small_dir, "--run-date", run_date])
+        main(["stream", "stage", "--root", root, "--input", f"{root}/raw/{table}"])
+    staged = Deployment(spark, root).transactions()
+    assert_matches_sql(staged, small_dir, statement("stream_stage_transactions"))
+
 
 def test_a_named_query_writes_its_result(spark, small_dir, tmp_path):
     output = str(tmp_path / "result")

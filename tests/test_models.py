@@ -7,11 +7,11 @@ from math import ceil, isfinite
 import pytest
 
 from tallyhouse.fraud import anomaly, classifier
-from tallyhouse.fraud.scorecard import Scorecard
+from tallyhouse.fraud.scorecard import SavedModel
+from tallyhouse.fraud.scoring import Scoring
 from tallyhouse.fraud.traits import TRANSACTION_TRAITS
 from tallyhouse.plans import fraud, streams
 from tallyhouse.sources.schemas import FRAUD_LABELS, TRANSACTIONS
-from tallyhouse.sources.table import Table
 from tests.support import TICK, assert_rows, at, rows_of, select, table_of
 
 
@@ -59,12 +59,12 @@ def test_backtest_trains_on_the_past_and_stores_exact_metrics(spark, large_dir,
         outcomes = {row[0]: row[3] for row in rows}
         frauds = sum(outcomes.values())
         expected.append((month, frauds, len(rows) - frauds, area(scores, outcomes)))
-    assert_rows(Table(spark, str(tmp_path / "metrics")).read(), expected)
+    assert_rows(Scoring(spark, str(tmp_path)).backtest_metrics.read(), expected)
 
 
 def test_streamed_scores_equal_batch_scores_and_separate_later_fraud(spark, large_dir, tmp_path):
     streamed = streams.stream_fraud_scoring(spark, large_dir, str(tmp_path))
-    model = Scorecard.load(spark, str(tmp_path / "model"))
+    model = SavedModel(spark, str(tmp_path / "model")).load()
     batch = classifier.score(model, TRANSACTIONS.read(spark, large_dir)).select(*streamed.columns)
     assert_rows(streamed, rows_of(batch.distinct()))
     scores = dict(rows_of(TRANSACTIONS.current(streamed), "transaction_id", "fraud_score"))
@@ -76,7 +76,7 @@ def test_anomaly_scores_separate_fraud_without_labels(spark, large_dir):
     ranked = sorted(scored, key=lambda row: (-row[1], row[0]))
     outliers = ceil(len(scored) / 100)
     assert [row[2] for row in ranked] == [True] * outliers + [False] * (len(scored) - outliers)
-    assert area({key: score for key, score, _ in scored}, outcomes_from(large_dir, "1970-01-01")) >= 0.7
+    assert area({key: score for key, score, _ in scored}, outcomes_from(large_dir, "1970-01-01")) >= 0.75
 
 
 def test_every_odd_transaction_gets_scores(spark, odd_dir):
