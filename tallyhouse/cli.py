@@ -67,8 +67,7 @@ def repair(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def measures(spark: SparkSession, options: Namespace) -> DataFrame:
     """Bring the behavioural measures up to date."""
-    deployment = Deployment(spark, options.root)
-    return deployment.measures.refresh(deployment.transactions()).groupBy("outcome").count()
+    return Deployment(spark, options.root).update_measures().groupBy("outcome").count()
 
 
 def history(spark: SparkSession, options: Namespace) -> None:
@@ -92,6 +91,11 @@ def refresh(spark: SparkSession, options: Namespace) -> DataFrame:
     return deployment.refresh(_source(spark, options), options.run_date, options.loaded_at)
 
 
+def compact(spark: SparkSession, options: Namespace) -> None:
+    """Merge small files, and print the folders that a retention policy may expire."""
+    print(*Deployment(spark, options.root).compact(), sep="\n")
+
+
 def materialize(spark: SparkSession, options: Namespace) -> None:
     """Bring the latest-value tables of some feature views up to an end time."""
     views = [view for view in CATALOG.stored_views() if view.name in options.views]
@@ -160,7 +164,7 @@ def _parser() -> ArgumentParser:
     parser.set_defaults(output=None, strict=False)
     subcommands, now = parser.add_subparsers(required=True, metavar="command"), datetime.now(UTC)
     loading = (extract, load, ingest, labels, build, repair, history, measures, score, check, refresh)
-    deployed = (*loading, materialize, features, stream, sql)
+    deployed = (*loading, compact, materialize, features, stream, sql)
     parsers: dict[Command, ArgumentParser] = {}
     for command in (*deployed, query):
         parsers[command] = subcommands.add_parser(command.__name__, help=command.__doc__)

@@ -1,6 +1,6 @@
 """One installation of the warehouse: where its parts lie under a root, and its scheduled jobs."""
 
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +12,7 @@ from tallyhouse.ingest.lake import Lake, SourceReader
 from tallyhouse.quality.column_tests import quality_report
 from tallyhouse.quality.warehouse_rules import WAREHOUSE_RULES
 from tallyhouse.session import run_together
-from tallyhouse.sources.schemas import FRAUD_LABELS, TRANSACTIONS
+from tallyhouse.sources.schemas import FRAUD_LABELS, OPERATIONAL_TABLES, TRANSACTIONS
 from tallyhouse.sources.table import Table
 from tallyhouse.warehouse.build import Warehouse, build_warehouse, open_warehouse
 from tallyhouse.warehouse.entities import ENTITY_DIMENSIONS
@@ -72,18 +72,26 @@ class Deployment:
         return ingest_labels(self.spark, path, self.labels, self.rejected_labels)
 
     def build(self, loaded_at: datetime | None = None, full_refresh: bool = False) -> Warehouse:
-        """Create or update the warehouse from the stage tables."""
-        stage_tables = self.lake.stage_tables()
-        return build_warehouse(self.spark, stage_tables, self._warehouse_root, loaded_at, full_refresh)
+        """Update the warehouse with the rows staged since the last build, or rebuild it from all."""
+        loaded_at = loaded_at or datetime.now(UTC)
+        with self.lake.newly_staged("warehouse") as rows:
+            if full_refresh:
+                everything = self.lake.stage_tables()
+                build_warehouse(self.spark, everything, self._warehouse_root, loaded_at, full_refresh=True)
+            else:
+                self.warehouse().load(rows, loaded_at, from_cursor=False)
+        return self.warehouse()
 
     def update_histories(self) -> None:
         """Bring the type-2 history of every entity dimension up to date with its stage table."""
-        stage_tables = self.lake.stage_tables()
-        updates = [
-            partial(history.catch_up, stage_tables[entity.source.name])
-            for entity, history in self.histories.items()
-        ]
-        run_together(self.spark, updates)
+        with self.lake.newly_staged("histories") as rows:
+            updates = [partial(each.apply, rows[of.source.name]) for of, each in self.histories.items()]
+            run_together(self.spark, updates)
+
+    def update_measures(self) -> DataFrame:
+        """Bring the behavioural measures up to date, and return the rows that changed."""
+        with self.lake.newly_staged("measures") as rows:
+            return self.measures.refresh(rows[TRANSACTIONS.name], from_cursor=False)
 
     def score(self, cutoff: datetime) -> None:
         """Retrain both models, the fraud model on what was known before ``cutoff``, and rescore."""
@@ -95,6 +103,14 @@ class Deployment:
         models = staging_views(self.lake.stage_tables()) | self.warehouse().models()
         return self.quality_report.replace(quality_report(self.spark, models, WAREHOUSE_RULES))
 
+    def compact(self) -> list[str]:
+        """Merge the small files of the stage tables and models, and list the folders now unused."""
+        warehouse = self.warehouse()
+        tables = [self.lake.stage(source.name) for source in OPERATIONAL_TABLES]
+        tables += map(warehouse.table, warehouse.models())
+        run_together(self.spark, [table.compact for table in tables])
+        return [folder for table in tables for folder in table.unused_folders()]
+
     def refresh(self, read: SourceReader, run_date: date, loaded_at: datetime | None = None) -> DataFrame:
         """Ingest, build and test in one go, and return the tests' report."""
         self.lake.ingest(read, run_date)

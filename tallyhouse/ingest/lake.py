@@ -6,7 +6,8 @@ run again: the cursor moves only after the rows have landed, and a stage table r
 same commit as the rows, which batch it has reached.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date, datetime
 from functools import partial
 from typing import NamedTuple
@@ -77,6 +78,24 @@ class Lake:
         """The rows of all five stage tables, by name."""
         return {table.name: self.stage(table.name).read() for table in OPERATIONAL_TABLES}
 
+    @contextmanager
+    def newly_staged(self, consumer: str) -> Iterator[dict[str, DataFrame]]:
+        """Per table, the rows staged since ``consumer`` last got through this block.
+
+        Unlike a cursor on change time this finds old versions that were staged late, by a repair
+        or a stream, and it doesn't even list the files that came before.
+        """
+        progress = Journal(self.spark, f"{self.root}/consumers/{consumer}")
+        runs = progress.last_number()
+        reached = progress.read(runs)
+        stages = {table.name: self.stage(table.name) for table in OPERATIONAL_TABLES}
+        newest = {name: stage.version().number for name, stage in stages.items()}
+        yield {
+            name: stage.added_since(reached[name]) if runs else stage.read()
+            for name, stage in stages.items()
+        }
+        progress.write(runs + 1, newest)
+
     def cursor(self, table: str) -> datetime | None:
         """Where the table's next extraction starts; None before the first."""
         batch = self._cursors(table).last_number()

@@ -6,7 +6,7 @@ So every write goes to a new folder under ``data/``, and only then does a small
 version in force, and nothing is ever deleted. One job at a time may write to a table.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date, timedelta
 from uuid import uuid4
@@ -22,6 +22,7 @@ from tallyhouse.sources.files import Files, Journal, write_parquet
 
 WRITE_ID = "write_id"
 MONTH = "time_month"
+SMALL_FILE_BYTES = 16 * 2**20
 
 
 @dataclass(frozen=True)
@@ -115,12 +116,15 @@ class Table:
             base = self._without(base, leaving, keys)
         return self._commit(base, folder, notes)
 
-    def compact(self) -> None:
-        """Rewrite the same rows into well-sized files, after many small appends."""
+    def compact(self, small_bytes: int = SMALL_FILE_BYTES) -> None:
+        """Merge the small files that frequent loads leave. Larger files are not read."""
         base = self.version()
-        rows = self._rows(base.schema, base.paths)
-        folder = self._write(rows if self.time_column else rows.hint("rebalance"))
-        self._publish(replace(base, paths=[folder], added=[]))
+        small = self._scan(base.schema, base.paths).where(F.col("_metadata.file_size") < small_bytes)
+        files = {_relative(uri) for (uri,) in small.select("_metadata.file_path").distinct().collect()}
+        if len(files) > 1:
+            rows = self._rows(base.schema, files)
+            merged = self._write(rows if self.time_column else rows.hint("rebalance"))
+            self._publish(replace(base, paths=[*self._paths_except(base, files), merged], added=[]))
 
     def unused_folders(self) -> list[str]:
         """Folders that the current version doesn't need, for a retention policy to expire."""
@@ -160,12 +164,14 @@ class Table:
         if not hits_per_file:
             return base
         survivors = self._write(without_match(self._rows(base.schema, hits_per_file), leaving, keys))
-
-        # A folder that loses a file is from now on listed by the files that it keeps.
-        opened = {path.split("/")[0] for path in hits_per_file}.intersection(base.paths)
-        their_files = set(map(_relative, self._scan(base.schema, opened).inputFiles()))
-        kept = their_files.union(base.paths).difference(opened, hits_per_file)
-        return replace(base, paths=[*sorted(kept), survivors], rows=base.rows - sum(hits_per_file.values()))
+        paths = [*self._paths_except(base, hits_per_file), survivors]
+        return replace(base, paths=paths, rows=base.rows - sum(hits_per_file.values()))
+
+    def _paths_except(self, base: Version, files: Collection[str]) -> list[str]:
+        """A folder that loses one of ``files`` is from then on listed by the files that it keeps."""
+        opened = {file.split("/")[0] for file in files}.intersection(base.paths)
+        their_files = map(_relative, self._scan(base.schema, opened).inputFiles())
+        return sorted({*base.paths, *their_files}.difference(opened, files))
 
     def _commit(self, base: Version, folder: str, notes: dict) -> DataFrame:
         written = self._rows(base.schema, [folder])

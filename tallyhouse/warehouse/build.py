@@ -70,26 +70,29 @@ class Warehouse:
         return rows
 
     @temporary_pins()
-    def load(self, stage_tables: Mapping[str, DataFrame], loaded_at: datetime) -> None:
-        """Bring all models up to date with the stage rows from their cursors on.
+    def load(
+        self, stage_tables: Mapping[str, DataFrame], loaded_at: datetime, from_cursor: bool = True
+    ) -> None:
+        """Bring all models up to date with the stage rows from their cursors on, or with all given.
 
         The dimensions are committed before the fact, so the fact never holds an unknown key.
         """
-        batch, cursor = pending_rows(self.table(FACT), TRANSACTIONS, stage_tables[TRANSACTIONS.name])
+        transactions = stage_tables[TRANSACTIONS.name]
+        batch, cursor = pending_rows(self.table(FACT), TRANSACTIONS, transactions, from_cursor)
         admitted, *_ = run_together(
             self.spark,
             [
                 partial(self._admit, batch),
-                partial(self.load_entities, stage_tables),
+                partial(self.load_entities, stage_tables, from_cursor),
                 self._store_calendars,
             ],
         )
         self._store_fact(admitted, loaded_at, cursor=cursor)
 
-    def load_entities(self, stage_tables: Mapping[str, DataFrame]) -> None:
+    def load_entities(self, stage_tables: Mapping[str, DataFrame], from_cursor: bool = True) -> None:
         """Upsert the entity dimensions whose stage tables are given."""
         loads = [
-            partial(entity.load, self.table(entity.name), stage_tables[entity.source.name])
+            partial(entity.load, self.table(entity.name), stage_tables[entity.source.name], from_cursor)
             for entity in ENTITY_DIMENSIONS
             if entity.source.name in stage_tables
         ]

@@ -15,12 +15,14 @@ def cursor_after(source: OperationalTable, rows: DataFrame) -> str | None:
 
 
 def pending_rows(
-    table: Table, source: OperationalTable, rows: DataFrame
+    table: Table, source: OperationalTable, rows: DataFrame, from_cursor: bool = True
 ) -> tuple[DataFrame, str | None]:
     """The rows changed at or after the table's cursor, and the cursor that follows them.
 
     Commit the latter as the ``cursor`` note together with the rows, so that it can't run ahead.
+    Turn ``from_cursor`` off for rows that are all known to be new, however old their change times.
     """
     cursor = table.version().notes.get("cursor")
-    batch = source.changed_since(rows, cursor and parse_instant(cursor))
-    return batch, cursor_after(source, batch) or cursor
+    batch = source.changed_since(rows, parse_instant(cursor)) if cursor and from_cursor else rows
+    candidates = filter(None, (cursor, cursor_after(source, batch)))
+    return batch, max(candidates, key=parse_instant, default=None)

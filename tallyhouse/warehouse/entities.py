@@ -44,9 +44,9 @@ class EntityDimension:
         """The id and attributes of each record's latest version."""
         return self.source.current(self.versions(rows)).drop(self.source.change_time)
 
-    def load(self, table: Table, rows: DataFrame) -> None:
+    def load(self, table: Table, rows: DataFrame, from_cursor: bool = True) -> None:
         """Upsert by id the versions that are newer than the stored ones."""
-        batch, cursor = pending_rows(table, self.source, rows)
+        batch, cursor = pending_rows(table, self.source, rows, from_cursor)
         validity = {"effective_from": BEGINNING, "effective_to": OPEN_END, "current_flag": True}
         dated = self.versions(batch).withColumns({name: F.lit(v) for name, v in validity.items()})
         merge_latest(table, dated, [self.key], [self.source.change_time], cursor=cursor)

@@ -41,15 +41,15 @@ class MeasureStore:
         measured = current.join(compute_measures(current, self._measures), ID)
         self._table.replace(measured, cursor=cursor_after(TRANSACTIONS, current))
 
-    def refresh(self, transactions: DataFrame) -> DataFrame:
-        """Take in the rows from the cursor on, and recompute just the frames that they touch.
+    def refresh(self, transactions: DataFrame, from_cursor: bool = True) -> DataFrame:
+        """Take in the rows from the cursor on, or all, and recompute just the frames that they touch.
 
         Returns the transactions that are new or whose measures changed: their measures, the former
         ones in the struct ``old``, and an ``outcome`` of "inserted" or "updated".
         """
         before = self._table.version().number
         if before:
-            self._apply(transactions)
+            self._apply(*pending_rows(self._table, TRANSACTIONS, transactions, from_cursor))
         else:
             self.backfill(transactions)
         written, values = self._table.added_since(before), F.struct(*self._names)
@@ -62,10 +62,9 @@ class MeasureStore:
         )
 
     @temporary_pins()
-    def _apply(self, transactions: DataFrame) -> None:
-        table = self._table
-        batch, cursor = pending_rows(table, TRANSACTIONS, transactions.select(*self._inputs))
-        arrivals = pin(newer_than_stored(table, batch, [ID], [TRANSACTIONS.change_time]))
+    def _apply(self, batch: DataFrame, cursor: str | None) -> None:
+        table, versions = self._table, batch.select(*self._inputs)
+        arrivals = pin(newer_than_stored(table, versions, [ID], [TRANSACTIONS.change_time]))
         rows = pin(self._neighbourhood(arrivals))
 
         refreshed, is_altered = rows, F.col("_arrived")

@@ -5,6 +5,8 @@ from decimal import Decimal
 
 import pytest
 
+from tallyhouse.deployment import Deployment
+from tallyhouse.ingest.lake import frame_reader
 from tallyhouse.plans.statements import statement
 from tallyhouse.sources.files import Journal
 from tallyhouse.sources.literals import literal_frame
@@ -156,3 +158,15 @@ def test_history_is_the_same_in_whatever_order_versions_come(spark, tmp_path):
 
     apply((at(days=4, hours=1), 100), (at(days=4), None))
     assert periods() == [(MARCH, OPEN_END, 100)]
+
+
+def test_an_old_version_that_is_staged_late_still_reaches_the_fact(spark, stage, tmp_path):
+    deployment = Deployment(spark, str(tmp_path))
+    deployment.refresh(frame_reader(stage([payment(1, at())])), MAY, FIRST_LOAD)
+    overlooked = stage([payment(1, at(days=-9), "atm"), payment(2, at(days=-9))])[TRANSACTIONS.name]
+    deployment.lake.stage(TRANSACTIONS.name).append(overlooked)
+    assert deployment.compact()
+
+    fact = deployment.build(SECOND_LOAD).model(FACT)
+    expected = [(1, 1, FIRST_LOAD), (2, 1, SECOND_LOAD)]
+    assert rows_of(fact, "transaction_id", "channel_key", "ingestion_ts") == expected
