@@ -102,7 +102,7 @@ class FeatureStore:
         """Add the snapshots' current features, however old, to a batch or stream of requests."""
 
         def current_row(rows: DataFrame, view: FeatureView) -> DataFrame:
-            return _lookup_row(rows, view, self.snapshot(view).read())
+            return _lookup_row(rows, view, self.snapshot(view).read_matching(requests, view.keys))
 
         selection = self.catalog.resolve(wanted)
         joined = _attach(requests, [selection], current_row)

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.latest import improvements, latest_per_key
-from tallyhouse.operators.pruning import in_key_range
 from tallyhouse.sources.scratch import pin, temporary_pins
 from tallyhouse.sources.table import Table
 
@@ -32,17 +31,14 @@ def newer_than_stored(
     """Each key's latest row by ``order``, if the table has no row for it that is as late."""
     if not table.exists():
         return latest_per_key(rows, keys, order)
-    return improvements(rows, table.read().where(in_key_range(rows, keys[0])), keys, order)
+    return improvements(rows, table.read_matching(rows, keys), keys, order)
 
 
 def append_missing(table: Table, rows: DataFrame, keys: Sequence[str], **notes) -> DataFrame:
     """Append, once each, the rows whose ``keys`` the table lacks (nulls equal); return them."""
     if not table.exists():
         return table.append(latest_per_key(rows, keys, order=keys), **notes)
-    if table.time_column in keys:
-        stored = table.read_near(rows)
-    else:
-        stored = table.read().where(in_key_range(rows, keys[0]))
+    stored = table.read_near(rows) if table.time_column in keys else table.read_matching(rows, keys)
     return table.append(improvements(rows, stored, keys), **notes)
 
 

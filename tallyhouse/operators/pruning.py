@@ -1,9 +1,10 @@
-"""Filters that narrow a large stored table to the part that a batch can concern.
+"""Narrowing a large stored table to the part that a batch can concern, without shuffling it.
 
-They compare with plain values, so Parquet statistics answer them without reading any rows. That
-keeps the cost of an incremental run in line with its batch rather than with the table's age.
+That keeps the cost of an incremental run in line with its batch rather than with the table's age.
+Narrowing may keep rows that turn out not to match, but never loses one that does.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -11,15 +12,46 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import span_micros, utc_month
+from tallyhouse.operators.lookup import JoinColumns, column_pairs
+
+# The most 64-bit words in a sieve, whatever the size of the batch: 32 MB of bits.
+SIEVE_WORDS = 2**22
+
+# A sieve pays off when the stored rows outnumber the batch's by at least this factor.
+SIEVE_RATIO = 8
 
 # A batch spread over more months than this is treated as one span.
 MAX_SPANS = 24
 
 
-def in_key_range(batch: DataFrame, key: str) -> Column:
-    """A filter that passes every row whose ``key`` occurs in ``batch``, nulls equal."""
-    [bounds] = batch.agg(F.min(key).alias("low"), F.max(key).alias("high")).toArrow().to_pylist()
-    return F.col(key).between(bounds["low"], bounds["high"]) | F.isnull(key)
+def possible_matches(stored: DataFrame, stored_rows: int, batch: DataFrame, on: JoinColumns) -> DataFrame:
+    """The rows of ``stored`` that may equal one of ``batch`` in the ``on`` columns, nulls equal.
+
+    The range of the first column skips whole files by their statistics. If the batch is much
+    smaller than the table, the remaining rows are also put through a ``sieve``.
+    """
+    pairs = column_pairs(on)
+    types = {name: stored.schema[name].dataType for name in pairs.values()}
+    keys = batch.select(*(F.col(source).cast(types[name]).alias(name) for source, name in pairs.items()))
+    first = F.col(keys.columns[0])
+    extent = keys.agg(F.count("*"), F.min(first), F.max(first)).toArrow()
+    batch_rows, low, high = (column[0].as_py() for column in extent.columns)
+    in_range = stored.where(first.between(low, high) | first.isNull())
+    return sieve(in_range, keys) if stored_rows >= SIEVE_RATIO * batch_rows else in_range
+
+
+def sieve(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Pass ``rows`` through a one-hash Bloom filter of ``keys``, whose columns they share."""
+    word, bit = _bit_of(keys.columns)
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(words), is_set, "left_semi")
+
+
+def _bit_of(columns: Iterable[str]) -> tuple[Column, Column]:
+    digest = f"xxhash64({', '.join(f'`{column}`' for column in columns)})"
+    word = F.expr(f"pmod(shiftright({digest}, 6), {SIEVE_WORDS})")
+    return word, F.expr(f"shiftleft(1L, int({digest} & 63))")
 
 
 @dataclass(frozen=True)

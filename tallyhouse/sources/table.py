@@ -16,14 +16,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructType
 
 from tallyhouse.functions.times import utc_date
-from tallyhouse.operators.lookup import with_match, without_match
-from tallyhouse.operators.pruning import Footprint, in_key_range
+from tallyhouse.operators.lookup import JoinColumns, with_match, without_match
+from tallyhouse.operators.pruning import Footprint, possible_matches
 from tallyhouse.sources.files import Files, Journal, write_parquet
 
 WRITE_ID = "write_id"
 MONTH = "time_month"
 SMALL_FILE_BYTES = 16 * 2**20
 
+# Below this many rows, reading a table whole is cheaper than working out what a batch needs of it.
+MIN_PRUNED_ROWS_SETTING = "spark.tallyhouse.minPrunedRows"
+DEFAULT_MIN_PRUNED_ROWS = 250_000
+
 
 @dataclass(frozen=True)
 class Version:
@@ -79,6 +83,11 @@ class Table:
         """The rows as they were in an earlier version."""
         return self._rows(self.version().schema, self.version(number).paths)
 
+    def read_matching(self, batch: DataFrame, on: JoinColumns, number: int | None = None) -> DataFrame:
+        """A pruned scan, of version ``number`` if given, that has every row ``batch`` joins with."""
+        version = self.version(number)
+        return self._narrowed(self.read_version(version.number), version, batch, on)
+
     def read_near(self, batch: DataFrame, margin: timedelta = timedelta(0)) -> DataFrame:
         """A pruned scan that has every stored row timed within ``margin`` of one in ``batch``."""
         time = self.time_column
@@ -144,6 +153,12 @@ class Table:
     def _rows(self, schema: dict | None, paths: Iterable[str]) -> DataFrame:
         return self._scan(schema, paths).drop(WRITE_ID, MONTH)
 
+    def _narrowed(self, scan: DataFrame, version: Version, batch: DataFrame, on: JoinColumns) -> DataFrame:
+        smallest = int(self.spark.conf.get(MIN_PRUNED_ROWS_SETTING, str(DEFAULT_MIN_PRUNED_ROWS)))
+        if version.rows < smallest or batch.isStreaming:
+            return scan
+        return possible_matches(scan, version.rows, batch, on)
+
     def _write(self, rows: DataFrame, cluster: bool = True) -> str:
         folder = f"{WRITE_ID}={uuid4().hex}"
         if self.time_column:
@@ -158,8 +173,8 @@ class Table:
 
     def _without(self, base: Version, leaving: DataFrame, keys: Sequence[str]) -> Version:
         """``base`` less the rows that share their keys with one of ``leaving``."""
-        candidates = self._scan(base.schema, base.paths).where(in_key_range(leaving, keys[0]))
-        hits = with_match(candidates.select(*keys, "_metadata.file_path"), leaving, keys)
+        located = self._scan(base.schema, base.paths).select(*keys, "_metadata.file_path")
+        hits = with_match(self._narrowed(located, base, leaving, keys), leaving, keys)
         hits_per_file = {_relative(uri): n for uri, n in hits.groupBy("file_path").count().collect()}
         if not hits_per_file:
             return base

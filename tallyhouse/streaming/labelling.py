@@ -12,7 +12,6 @@ from tallyhouse.fraud.classifier import score
 from tallyhouse.fraud.scorecard import Scorecard
 from tallyhouse.functions.times import period_number, span_micros
 from tallyhouse.operators.merge import append_missing
-from tallyhouse.operators.pruning import in_key_range
 from tallyhouse.session import run_together
 from tallyhouse.sources.schemas import TRANSACTIONS
 from tallyhouse.sources.table import Table
@@ -68,10 +67,9 @@ class LabelledTransactions:
         covered = self._pairs.version().notes
         new_versions = self._versions.added_since(covered.get("versions", 0))
         new_verdicts = self._verdicts.added_since(covered.get("verdicts", 0))
-        pairs = self._paired(self._versions.read().where(in_key_range(new_verdicts, ID)), new_verdicts)
+        pairs = self._paired(self._versions.read_matching(new_verdicts, [ID]), new_verdicts)
         if covered:
-            old_verdicts = self._verdicts.read_version(covered["verdicts"])
-            old_verdicts = old_verdicts.where(in_key_range(new_versions, ID))
+            old_verdicts = self._verdicts.read_matching(new_versions, [ID], covered["verdicts"])
             pairs = pairs.unionByName(self._paired(new_versions, old_verdicts))
         self._pairs.append(
             pairs, versions=self._versions.version().number, verdicts=self._verdicts.version().number

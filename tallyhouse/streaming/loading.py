@@ -10,7 +10,6 @@ from tallyhouse.functions.money import total_or_zero
 from tallyhouse.functions.times import HOUR, period_start
 from tallyhouse.operators.lookup import with_match
 from tallyhouse.operators.merge import append_missing, merge_latest
-from tallyhouse.operators.pruning import in_key_range
 from tallyhouse.sources.schemas import TRANSACTIONS
 from tallyhouse.sources.scratch import pin, temporary_pins
 from tallyhouse.sources.table import Table
@@ -62,8 +61,7 @@ class HourlySpend:
         entered = TRANSACTIONS.current(self._ledger.added_since(reached))
         changes = self._contributions(entered, sign=1)
         if reached:
-            counted = self._ledger.read_version(reached).where(in_key_range(entered, key))
-            withdrawn = counted.join(entered, key, "left_semi")
+            withdrawn = self._ledger.read_matching(entered, [key], reached).join(entered, key, "left_semi")
             changes = pin(self._summed(changes.unionByName(self._contributions(withdrawn, sign=-1))))
             changes = changes.unionByName(with_match(self._totals.read(), changes, self._GROUP))
         groups = pin(self._summed(changes))

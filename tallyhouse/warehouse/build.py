@@ -108,8 +108,8 @@ class Warehouse:
 
         Returns one row per repaired key: ``transaction_id``, ``column_name`` and ``resolved_id``.
         """
-        fact = self.table(FACT)
-        repairs = pin(late_key_repairs(fact.read(), transactions, self._fact_dimensions()))
+        fact, entities = self.table(FACT), {each.name: self.model(each.name) for each in FACT_ENTITIES}
+        repairs = pin(late_key_repairs(fact.read(), transactions, entities))
         fact.swap(repairs.drop("repaired"), [TRANSACTIONS.key])
         keys = [entity.key for entity in FACT_ENTITIES]
         ids = repairs.unpivot([TRANSACTIONS.key, "repaired"], keys, "column_name", "resolved_id")
@@ -145,11 +145,11 @@ class Warehouse:
         run_together(self.spark, extensions)
         return admitted
 
-    def _fact_dimensions(self) -> dict[str, DataFrame]:
-        return {each.name: self.model(each.name) for each in (*TRANSACTION_DIMENSIONS, *FACT_ENTITIES)}
-
     def _store_fact(self, admitted: DataFrame, loaded_at: datetime, **notes) -> None:
-        rows = fact_rows(admitted, self._fact_dimensions(), loaded_at)
+        joins = {dimension.name: dimension.columns for dimension in TRANSACTION_DIMENSIONS}
+        joins |= {entity.name: [entity.key] for entity in FACT_ENTITIES}
+        dimensions = {name: self.table(name).read_matching(admitted, on) for name, on in joins.items()}
+        rows = fact_rows(admitted, dimensions, loaded_at)
         self.table(FACT).swap(rows, [TRANSACTIONS.key], **notes)
 
 

@@ -46,7 +46,8 @@ class ConformedDimension:
         """
         if not table.exists():
             return self.rebuild(table, rows)
-        newcomers = without_match(self.members(rows), table.read(), list(self.columns.values()))
+        known = table.read_matching(rows, self.columns)
+        newcomers = without_match(self.members(rows), known, list(self.columns.values()))
         return table.append(self._numbered(newcomers, start=table.version().rows + 1))
 
     def add_key(self, rows: DataFrame, dimension: DataFrame) -> DataFrame:

@@ -61,9 +61,11 @@ class History:
         versions = self._dimension.versions(rows).withColumn("effective_from", day)
         merge_latest(self._days, versions, [key, "effective_from"], [change_time])
 
-        days = self._days.read()
         if reached := self._periods.version().notes.get("days_version"):
-            days = with_match(days, self._days.added_since(reached), [key])
+            changed = self._days.added_since(reached)
+            days = with_match(self._days.read_matching(changed, [key]), changed, [key])
+        else:
+            days = self._days.read()
         periods = validity_periods(days, key, list(self._dimension.attributes))
         self._periods.swap(periods, [key], days_version=self._days.version().number)
 

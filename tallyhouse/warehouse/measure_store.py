@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import span_micros
 from tallyhouse.operators.lookup import lookup, without_match
 from tallyhouse.operators.merge import newer_than_stored
-from tallyhouse.operators.pruning import in_key_range
 from tallyhouse.sources.schemas import TRANSACTIONS
 from tallyhouse.sources.scratch import pin, temporary_pins
 from tallyhouse.sources.table import Table
@@ -53,7 +52,7 @@ class MeasureStore:
         else:
             self.backfill(transactions)
         written, values = self._table.added_since(before), F.struct(*self._names)
-        former = self._table.read_version(before).where(in_key_range(written, ID))
+        former = self._table.read_matching(written, [ID], before)
         outcome = F.when(F.isnull("old"), "inserted").otherwise("updated").alias("outcome")
         return (
             written.join(former.select(ID, values.alias("old")), ID, "left")
@@ -88,7 +87,7 @@ class MeasureStore:
         ``_context_<key>`` also those up to a span before, which the former need to be recomputed.
         """
         table = self._table
-        superseded = table.read().where(in_key_range(arrivals, ID)).join(arrivals, ID, "left_semi")
+        superseded = table.read_matching(arrivals, [ID]).join(arrivals, ID, "left_semi")
         disturbances = pin(arrivals.unionByName(superseded.select(*self._inputs)))
         nearby = table.read_near(disturbances, max(measure.span for measure in self._measures))
         rows = without_match(nearby, arrivals, [ID]).withColumn("_arrived", F.lit(False))

@@ -20,7 +20,7 @@ from tallyhouse.sources.files import ConcurrentWriteError, Journal
 from tallyhouse.sources.literals import literal_frame
 from tallyhouse.sources.scratch import pin, shared_folder, temporary_pins
 from tallyhouse.sources.table import Table
-from tests.support import assert_rows, at, rows_of
+from tests.support import assert_rows, at, plan_of, rows_of
 
 
 @pytest.fixture
@@ -137,6 +137,21 @@ def test_a_timed_table_reads_only_what_is_near(spark, tmp_path):
     assert_rows(table.read([None, date(2025, 5, 1)]), [(None,), (times[-1],)])
 
 
+def test_a_small_batch_narrows_a_table_to_its_matches_without_shuffling_it(spark, table, pairs):
+    values = "nullif(id, 0) AS key", "nullif(string(id % 3), '0') AS value"
+    table.replace(spark.range(30_000).selectExpr(*values))
+    wanted = [(None, None), (3, None), (29_998, "1")]
+    batch = literal_frame(spark, [*wanted, (5, "other")], "id int, text string")
+    narrowed = table.read_matching(batch, {"id": "key", "text": "value"})
+    assert_rows(narrowed, wanted)
+    assert "LessThanOrEqual(key,29998)" in plan_of(narrowed)
+    assert "hashpartitioning(key" not in plan_of(narrowed)
+
+    merge_latest(table, pairs((None, "z"), (4, "z"), (5, "0"), (40_000, None)), ["key"], ["value"])
+    assert_rows(table.read().where("value = 'z' OR key = 5"), [(None, "z"), (4, "z"), (5, "2")])
+    assert table.read().count() == table.version().rows == 30_001
+
+
 def test_a_broken_clock_in_a_batch_does_not_widen_what_is_near(spark, tmp_path):
     table, year_one = Table(spark, str(tmp_path), time_column="time"), datetime(1, 1, 2, tzinfo=UTC)
     table.append(literal_frame(spark, [(year_one,), (at(),), (at(days=20),)], "time timestamp"))
