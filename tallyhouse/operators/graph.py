@@ -30,7 +30,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     leaders and keeps only the edges between different leaders. The graph shrinks geometrically, so
     the number of passes is logarithmic whatever its diameter.
     """
-    levels = []
+    levels = [nodes.select("node", F.col("node").alias("leader"))]
     edges = pin(_proper(edges))
     while not edges.isEmpty():
         leaders = pin(_leaders(edges, seed=len(levels)))
@@ -38,13 +38,12 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         for end in ("a", "b"):
             edges = lookup(edges, leaders, {end: "node"}).drop(end).withColumnRenamed("leader", end)
         edges = pin(_proper(edges))
-    components = None
-    for leaders in reversed([nodes.select("node", F.col("node").alias("leader")), *levels]):
-        if components is None:
-            components = leaders.withColumnRenamed("leader", "component")
-        else:
-            final = F.coalesce("component", "leader").alias("component")
-            components = lookup(leaders, components, {"leader": "node"}).select("node", final)
+
+    # Resolved from the last and smallest level back, so each level is joined only once.
+    components = levels.pop().withColumnRenamed("leader", "component")
+    for leaders in reversed(levels):
+        final = F.coalesce("component", "leader").alias("component")
+        components = lookup(leaders, components, {"leader": "node"}).select("node", final)
     return components
 
 
@@ -77,15 +76,18 @@ def _shared(links: DataFrame) -> DataFrame:
 def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     """For each node that reaches one of ``sources``: the ``hops`` and smallest nearest ``source``.
 
-    A breadth-first search from all sources at once, one iteration per hop.
+    A breadth-first search from all sources at once, one iteration per hop. Frontiers are pinned so
+    that their size is known, and a small one is joined without shuffling the links.
     """
     links = pin(with_match(links, _shared(links), ["token"]))
+
+    def step(frontier: DataFrame, start: str, end: str) -> DataFrame:
+        followed = lookup(links, frontier, [start], how="inner")
+        return followed.groupBy(end).agg(F.min("source").alias("source"))
+
     layers = [pin(sources.select("node", F.col("node").alias("source")))]
     while not layers[-1].isEmpty():
-        reached = layers[-1]
-        for start, end in (("node", "token"), ("token", "node")):
-            step = lookup(links, reached, [start], how="inner")
-            reached = step.groupBy(end).agg(F.min("source").alias("source"))
+        reached = step(pin(step(layers[-1], "node", "token")), "token", "node")
         # Links go both ways, so a node met again lies in one of the last two layers.
         layers.append(pin(without_match(reached, stack(layers[-2:]), ["node"])))
     return stack(

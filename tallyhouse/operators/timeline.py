@@ -1,7 +1,7 @@
 """Ordered work per key (running sums, as-of joins, previous rows) that no hot key can stall.
 
 A window partitioned by key sorts all of a key's rows in one task. A ``Timeline`` first samples the
-rows to find the keys that exceed a task's share, and cuts their histories into slices of about
+rows to find the keys that would overload a task, and cuts their histories into slices of about
 equal size. Windows then run per key and slice, and what a slice needs to know about the earlier
 ones reaches it as one pre-aggregated row. Other keys are not cut and cost a plain window.
 
@@ -19,6 +19,9 @@ DEFAULT_MIN_SLICE_ROWS = 5_000
 SLICES_PER_PARTITION = 4
 SAMPLES_PER_SLICE = 20
 
+# A key is hot once it fills this many slices, which is half of a shuffle partition.
+HOT_KEY_SLICES = 2
+
 # Bounds the cuts, and so both the broadcast table of cuts and that of carried values.
 MAX_SLICES = 50_000
 
@@ -49,7 +52,7 @@ class Timeline:
         smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
         count = rows.count()
         slice_rows = max(smallest, count / min(partitions * SLICES_PER_PARTITION, MAX_SLICES))
-        if count <= slice_rows:
+        if count < HOT_KEY_SLICES * slice_rows:
             return cls(keys, position)
         sample = (
             rows.sample(min(1.0, SAMPLES_PER_SLICE / slice_rows), seed=0)
@@ -61,7 +64,9 @@ class Timeline:
             sample.withColumn("_rank", rank)
             .where(F.col("_rank") % SAMPLES_PER_SLICE == 0)
             .groupBy("_key_hash")
-            .agg(F.sort_array(F.collect_set(position)).alias("_cuts"))
+            .agg(F.sort_array(F.collect_set(position)).alias("_cuts"), F.count("*").alias("_slices"))
+            .where(F.col("_slices") >= HOT_KEY_SLICES)
+            .drop("_slices")
             .toArrow()
         )
         if not cuts.num_rows:

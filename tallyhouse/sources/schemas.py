@@ -30,6 +30,8 @@ def require_columns(rows: DataFrame, names: Iterable[str], owner: str) -> None:
 def conform(rows: DataFrame, columns: Mapping[str, str], owner: str) -> DataFrame:
     """The declared columns, in order and with their declared types, then any others unchanged."""
     require_columns(rows, columns, owner)
+    if rows.dtypes[: len(columns)] == list(columns.items()):
+        return rows
     actual = dict(rows.dtypes)
 
     def typed(name: str) -> Column | str:

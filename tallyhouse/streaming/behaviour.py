@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.times import period_number, span_micros
 from tallyhouse.operators.lookup import lookup, with_match
 from tallyhouse.operators.merge import append_missing
-from tallyhouse.operators.pruning import Footprint
+from tallyhouse.operators.pruning import Footprint, sieve
 from tallyhouse.operators.sessions import merge_sessions, single_event_sessions
 from tallyhouse.sources.scratch import pin, temporary_pins
 from tallyhouse.sources.table import Table
@@ -65,7 +65,7 @@ class VelocityAlerts(EventFollower):
         if self._result.exists():
             # An event raises counts in its own clock hour and the next, whose frames reach back
             # into the hour before. Counts never fall, so no alert is ever withdrawn.
-            nearby = self._events.read_near(events, 2 * VELOCITY.span)
+            nearby = sieve(self._events.read_near(events, 2 * VELOCITY.span), events.select(CUSTOMER))
             context = pin(_in_hours_around(nearby, events, [-1, 0, 1]))
             counted = _in_hours_around(compute_measures(context, [VELOCITY], EVENT), events, [0, 1])
         else:
@@ -100,7 +100,8 @@ class CustomerSessions(EventFollower):
             F.timestamp_micros(F.unix_micros(F.max(TIME)) + gap).alias("_until"),
         )
         is_near = Footprint.of(events, TIME, self._gap).overlaps("session_start", "session_end")
-        of_customers = lookup(self._result.read().where(is_near), reach, [CUSTOMER], how="inner")
+        nearby = sieve(self._result.read().where(is_near), events.select(CUSTOMER))
+        of_customers = lookup(nearby, reach, [CUSTOMER], how="inner")
         in_reach = of_customers.where("session_end >= _from AND session_start <= _until")
         reopened = pin(in_reach.drop("_from", "_until"))
         merged = merge_sessions(sessions.unionByName(reopened), CUSTOMER, self._gap)

@@ -1,13 +1,16 @@
 """Stored behavioural measures, kept right as new, late and corrected transactions arrive."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import span_micros
-from tallyhouse.operators.lookup import lookup, without_match
+from tallyhouse.functions.times import period_number, span_micros
+from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.merge import newer_than_stored
+from tallyhouse.operators.pruning import sieve
+from tallyhouse.operators.stacking import stack
 from tallyhouse.sources.schemas import TRANSACTIONS
 from tallyhouse.sources.scratch import pin, temporary_pins
 from tallyhouse.sources.table import Table
@@ -68,40 +71,50 @@ class MeasureStore:
 
         refreshed, is_altered = rows, F.col("_arrived")
         for key, measures in by_key(self._measures).items():
-            names = [measure.name for measure in measures]
-            fresh = compute_measures(rows.where(f"_context_{key}"), measures)
-            refreshed = refreshed.join(fresh.select(ID, F.struct(*names).alias(f"_{key}")), ID, "left")
+            values, new = F.struct(*(measure.name for measure in measures)), f"_new_{key}"
+            recomputed = compute_measures(rows.where(f"_context_{key}"), measures)
             is_stale = F.col("_arrived") | F.col(f"_stale_{key}")
-            refreshed = refreshed.withColumn(
-                f"_{key}", F.when(is_stale, F.col(f"_{key}")).otherwise(F.struct(*names))
-            )
-            is_altered |= ~F.col(f"_{key}").eqNullSafe(F.struct(*names))
-        values = [F.col(f"_{each.key}")[each.name].alias(each.name) for each in self._measures]
-        table.swap(refreshed.where(is_altered).select(*self._inputs, *values), [ID], cursor=cursor)
+            refreshed = refreshed.join(recomputed.select(ID, values.alias(new)), ID, "left")
+            refreshed = refreshed.withColumn(new, F.when(is_stale, F.col(new)).otherwise(values))
+            is_altered |= ~F.col(new).eqNullSafe(values)
+        measured = [F.col(f"_new_{each.key}")[each.name].alias(each.name) for each in self._measures]
+        table.swap(refreshed.where(is_altered).select(*self._inputs, *measured), [ID], cursor=cursor)
 
     def _neighbourhood(self, arrivals: DataFrame) -> DataFrame:
-        """The arrivals, and the stored rows that their frames or changed frames reach.
+        """The arrivals, marked ``_arrived``, and the stored rows within reach of what they change.
 
-        An arrival disturbs its key at its new time and, if it is a correction, its old key at its
-        old time. Per key, ``_stale_<key>`` marks the rows up to a span after a disturbance, and
-        ``_context_<key>`` also those up to a span before, which the former need to be recomputed.
+        An arrival disturbs its keys at its time and, if it is a correction, the keys and time of
+        the version that it replaces.
         """
-        table = self._table
-        superseded = table.read_matching(arrivals, [ID]).join(arrivals, ID, "left_semi")
+        superseded = self._table.read_matching(arrivals, [ID]).join(arrivals, ID, "left_semi")
         disturbances = pin(arrivals.unionByName(superseded.select(*self._inputs)))
-        nearby = table.read_near(disturbances, max(measure.span for measure in self._measures))
-        rows = without_match(nearby, arrivals, [ID]).withColumn("_arrived", F.lit(False))
-        rows = rows.unionByName(arrivals.withColumn("_arrived", F.lit(True)), allowMissingColumns=True)
-
-        at, is_needed = F.unix_micros(TIME), F.col("_arrived")
-        for key, measures in by_key(self._measures).items():
-            span = span_micros(max(measure.span for measure in measures))
-            first, last = F.col("_first"), F.col("_last")
-            reach = disturbances.groupBy(key).agg(F.min(at).alias("_first"), F.max(at).alias("_last"))
-            marks = {
-                f"_stale_{key}": at.between(first, last + span),
-                f"_context_{key}": at.between(first - span, last + span),
-            }
-            rows = lookup(rows, reach, [key]).withColumns(marks).drop("_first", "_last")
-            is_needed |= F.col(f"_context_{key}")
-        return rows.where(is_needed)
+        spans = {key: max(each.span for each in group) for key, group in by_key(self._measures).items()}
+
+        nearby = self._table.read_near(disturbances, max(spans.values()))
+        stored = stack(sieve(nearby, disturbances.select(key).dropna()) for key in spans)
+        marked = arrivals.withColumn("_arrived", F.lit(True))
+        rows = TRANSACTIONS.current(stored.unionByName(marked, allowMissingColumns=True))
+        for key, span in spans.items():
+            rows = _with_reach(rows, disturbances, key, span)
+        return rows.where(" OR ".join(["_arrived", *(f"_context_{key}" for key in spans)]))
+
+
+def _with_reach(rows: DataFrame, disturbances: DataFrame, key: str, span: timedelta) -> DataFrame:
+    """Mark the rows whose frame may hold a disturbance of their key, and those in these frames.
+
+    The marks are ``_stale_<key>`` and ``_context_<key>``. Disturbances are summed up per period of
+    one span, so each row meets one summary, and rows between distant disturbances are left alone.
+    """
+    at, period, length = F.unix_micros(TIME), period_number(TIME, span), span_micros(span)
+    not_ahead = F.when(F.col("_offset") >= 0, at)
+    reach = (
+        disturbances.withColumn("_offset", F.explode(F.lit([-1, 0, 1])))
+        .groupBy(key, (period + F.col("_offset")).alias("_period"))
+        .agg(
+            F.array(F.min(not_ahead), F.max(not_ahead) + length).alias(f"_stale_{key}"),
+            F.array(F.min(at) - length, F.max(at) + length).alias(f"_context_{key}"),
+        )
+    )
+    marks = {name: at.between(F.col(name)[0], F.col(name)[1]) for name in reach.columns[2:]}
+    placed = rows.withColumn("_period", period)
+    return lookup(placed, reach, [key, "_period"]).withColumns(marks).drop("_period")

@@ -29,7 +29,8 @@ class Measure:
     """A value computed over each transaction's frame of ``key`` and ``span``.
 
     It is either the ``result`` of the frame's sums of some ``terms``, which read the ``inputs``
-    columns, or the number of different values of its one input, if ``counts_distinct``.
+    columns, or the number of different values of its one input, if ``counts_distinct``. Measures
+    with the same key and span share the terms that they give the same name.
     """
 
     name: str

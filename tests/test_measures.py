@@ -14,7 +14,7 @@ from tallyhouse.sources.schemas import TRANSACTIONS
 from tallyhouse.warehouse.fact import FACT, FACT_COLUMNS
 from tallyhouse.warehouse.measure_store import MeasureStore
 from tallyhouse.warehouse.measures import MEASURES, SPEND, Z_SCORE, compute_measures
-from tests.support import TICK, assert_matches_sql, assert_rows, at, table_of
+from tests.support import TICK, assert_matches_sql, assert_rows, at, rows_of, table_of
 
 LARGEST = Decimal("9999999999999999.99")
 
@@ -79,6 +79,16 @@ def test_a_correction_changes_the_frames_it_leaves_and_those_it_enters(spark, tm
     assert_rows(store.read(), [(1, 1), (2, 10), (3, 101)])
 
 
+def test_arrivals_far_apart_leave_the_frames_between_them_alone(spark, tmp_path):
+    store = MeasureStore(spark, str(tmp_path), [SPEND])
+    steady = [payment(day, at(days=day), 1) for day in range(0, 400, 3)]
+    store.backfill(table_of(spark, TRANSACTIONS, steady))
+    late = [payment(1000 + day, at(days=day), 100, arrived=at()) for day in (20, 95, 140, 300)]
+    everything = table_of(spark, TRANSACTIONS, steady + late)
+    store.refresh(everything)
+    assert_rows(store.read(), rows_of(compute_measures(everything, [SPEND])))
+
+
 def test_the_fact_with_measures_is_the_fact_and_the_measures(spark, odd_dir):
     filled, names = fact_with_measures(spark, odd_dir).toArrow(), [measure.name for measure in MEASURES]
     assert tuple(filled.column_names) == FACT_COLUMNS

@@ -97,3 +97,19 @@ def test_a_correction_empties_the_group_that_it_leaves(spark, tmp_path):
     for version in (first, moved, first):
         totals.apply(table_of(spark, TRANSACTIONS, [version]))
     assert_rows(totals.read(), [(at(), None, 1, None)])
+
+
+@pytest.mark.parametrize(
+    "job, query",
+    [
+        (CustomerSessions, "stream_customer_sessions"),
+        (VelocityAlerts, "stream_velocity_alerts"),
+        (HourlySpend, "stream_hourly_channel_spend"),
+    ],
+)
+def test_a_few_scattered_late_rows_find_all_the_state_they_change(spark, odd_dir, tmp_path, job, query):
+    rows, result = TRANSACTIONS.read(spark, odd_dir), job(spark, str(tmp_path))
+    is_late = "pmod(hash(transaction_id, ingestion_timestamp), 60) = 0"
+    result.apply(rows.where(f"NOT {is_late}"))
+    result.apply(rows.where(is_late))
+    assert_matches_sql(result.read(), odd_dir, statement(query))
