@@ -3,7 +3,6 @@
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +11,7 @@ from tallyhouse.features.catalog import CATALOG
 from tallyhouse.features.store import FeatureStore
 from tallyhouse.functions.times import parse_instant
 from tallyhouse.ingest.lake import SourceReader, folder_reader
+from tallyhouse.ingest.publishing import publish_stage_tables
 from tallyhouse.plans.registry import named_queries
 from tallyhouse.session import build_session
 from tallyhouse.sources.database import DEFAULT_READERS, read_changes
@@ -48,6 +48,11 @@ def ingest(spark: SparkSession, options: Namespace) -> DataFrame:
     return lake.ingest(_source(spark, options), options.run_date)
 
 
+def publish(spark: SparkSession, options: Namespace) -> None:
+    """Append the newly staged rows to tables in a catalog."""
+    publish_stage_tables(Deployment(spark, options.root).lake, options.namespace, options.format)
+
+
 def labels(spark: SparkSession, options: Namespace) -> None:
     """The daily cycle: append the new records of the label CSV files."""
     print(f"{Deployment(spark, options.root).ingest_labels(options.files).count()} labels appended")
@@ -138,9 +143,11 @@ def query(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _source(spark: SparkSession, options: Namespace) -> SourceReader:
-    if options.jdbc_url:
-        return partial(read_changes, spark, options.jdbc_url, readers=options.readers)
-    return folder_reader(spark, options.data_dir)
+    def from_database(table: str, cursor: datetime | None) -> DataFrame:
+        stored_as = dict(options.stored_as).get(table)
+        return read_changes(spark, options.jdbc_url, table, cursor, options.readers, stored_as)
+
+    return from_database if options.jdbc_url else folder_reader(spark, options.data_dir)
 
 
 def _feature_store(spark: SparkSession, options: Namespace) -> FeatureStore:
@@ -157,6 +164,14 @@ def _add_source(parser: ArgumentParser, optional_extraction: bool = False) -> No
     if optional_extraction:
         source.add_argument("--no-extract", action="store_true", help="only stage what has landed")
     parser.add_argument("--readers", type=int, default=DEFAULT_READERS, help="connections per table")
+    parser.add_argument(
+        "--stored-as",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("TABLE", "NAME"),
+        help="a table's name in the database, if it differs",
+    )
 
 
 def _parser() -> ArgumentParser:
@@ -164,7 +179,7 @@ def _parser() -> ArgumentParser:
     parser.set_defaults(output=None, strict=False)
     subcommands, now = parser.add_subparsers(required=True, metavar="command"), datetime.now(UTC)
     loading = (extract, load, ingest, labels, build, repair, history, measures, score, check, refresh)
-    deployed = (*loading, compact, materialize, features, stream, sql)
+    deployed = (*loading, publish, compact, materialize, features, stream, sql)
     parsers: dict[Command, ArgumentParser] = {}
     for command in (*deployed, query):
         parsers[command] = subcommands.add_parser(command.__name__, help=command.__doc__)
@@ -180,6 +195,8 @@ def _parser() -> ArgumentParser:
     option([extract], "--since", type=parse_instant, help="start here instead of at the stored cursor")
     for command in (extract, ingest, refresh):
         _add_source(parsers[command], optional_extraction=command is ingest)
+    option([publish], "--namespace", required=True, help="a database, or catalog.database")
+    option([publish], "--format", default="parquet", help="the Spark data source of the tables")
     option([labels], "--files", required=True, help="a CSV file, or a folder of them")
 
     option([build, refresh], "--loaded-at", type=parse_instant, default=now)

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.times import span_micros, utc_month
 from tallyhouse.operators.lookup import JoinColumns, column_pairs
 
-# The most 64-bit words in a sieve, whatever the size of the batch: 32 MB of bits.
-SIEVE_WORDS = 2**22
+# The most 64-bit words in a sieve, whatever the size of the batch: 16 MB of bits.
+SIEVE_WORDS = 2**21
 
 # A sieve pays off when the stored rows outnumber the batch's by at least this factor.
 SIEVE_RATIO = 8

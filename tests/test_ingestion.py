@@ -7,7 +7,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tallyhouse.cli import main
 from tallyhouse.ingest.lake import Lake, frame_reader
+from tallyhouse.ingest.publishing import publish_stage_tables
 from tallyhouse.sources.database import connection_options, read_changes
 from tallyhouse.sources.files import Journal
 from tallyhouse.sources.schemas import CUSTOMERS, OPERATIONAL_TABLES, TRANSACTIONS
@@ -106,6 +108,20 @@ def test_reloading_touches_neither_sources_nor_cursors(lake, profiles):
         assert_rows(summary, [(TABLE, 2, staged, 1, None), *idle])
 
 
+def test_published_tables_get_each_version_once_despite_a_stop(spark, lake, profiles, tmp_path):
+    spark.sql(f"CREATE DATABASE published LOCATION '{tmp_path}/published'")
+    others = {table.name: table_of(spark, table, []) for table in OPERATIONAL_TABLES}
+    lake.ingest(frame_reader({**others, TABLE: profiles((1, None), (2, at()))}), MONDAY)
+    with stopping(Journal, "write"), pytest.raises(Stopped):
+        publish_stage_tables(lake, "published")
+
+    lake.extract(TABLE, source(profiles((2, at(days=1)))), TUESDAY)
+    lake.load_new_batches(TABLE)
+    publish_stage_tables(lake, "published")
+    versions = spark.table(f"published.{TABLE}").select(*CUSTOMERS.version)
+    assert_rows(versions, [(1, None), (2, at()), (2, at(days=1))])
+
+
 @pytest.fixture(scope="module")
 def database(spark, odd_dir) -> str:
     """An embedded database that lives in the test's own JVM."""
@@ -130,6 +146,14 @@ def test_the_database_does_the_filtering_for_all_readers(spark, database):
     assert "numPartitions=5" in plan_of(extracted)
 
 
+def test_the_command_line_lands_a_database_table_that_has_another_name(spark, odd_dir, database, lake):
+    origin = ["--jdbc-url", database, "--stored-as", TABLE, f"app.{TABLE}"]
+    main(["extract", "--root", lake.root, "--table", TABLE, *origin])
+    assert_rows(lake.raw.read_all(TABLE).drop("dt"), rows_of(CUSTOMERS.read(spark, odd_dir)))
+    with pytest.raises(ValueError, match="not a table name"):
+        read_changes(spark, database, TABLE, stored_as="(SELECT 1)")
+
+
 def test_credentials_come_from_the_environment(monkeypatch):
     # These credentials are made up for the test.
     monkeypatch.setenv("SOURCE_DB_USER", "reader")
