@@ -13,7 +13,7 @@ from tallyhouse.functions.times import parse_instant
 from tallyhouse.ingest.lake import SourceReader, folder_reader
 from tallyhouse.ingest.publishing import publish_stage_tables
 from tallyhouse.plans.registry import named_queries
-from tallyhouse.session import build_session
+from tallyhouse.session import build_session, submitted_settings
 from tallyhouse.sources.database import DEFAULT_READERS, read_changes
 from tallyhouse.sources.files import write_parquet
 from tallyhouse.sources.schemas import DRIVER_STATS, OPERATIONAL_TABLES, TRANSACTIONS
@@ -239,4 +239,4 @@ def run(spark: SparkSession, options: Namespace) -> int:
 def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     name = f"tallyhouse-{options.command.__name__}"
-    return run(SparkSession.getActiveSession() or build_session(name), options)
+    return run(SparkSession.getActiveSession() or build_session(name, submitted_settings()), options)

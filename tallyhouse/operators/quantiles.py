@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookup import lookup
@@ -21,9 +21,10 @@ def exact_quantiles(
     sizes = values.groupBy(key).agg(F.count("*").alias("_size"))
     timeline = Timeline.sampled(values, [key], value)
     ranked = timeline.running_sums(values.withColumn("_rank", F.lit(1)), ["_rank"])
-    picks = [
-        F.min(F.when(F.col("_rank") * q.denominator >= F.col("_size") * q.numerator, F.col(value)))
-        .alias(name)
-        for name, q in quantiles.items()
-    ]
+
+    def quantile(q: Fraction) -> Column:
+        is_reached = F.col("_rank") * q.denominator >= F.col("_size") * q.numerator
+        return F.min(F.when(is_reached, F.col(value)))
+
+    picks = [quantile(q).alias(name) for name, q in quantiles.items()]
     return lookup(ranked, sizes, [key]).groupBy(key).agg(*picks)

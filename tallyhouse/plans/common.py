@@ -32,7 +32,7 @@ def open_store(
     output_dir: str | None,
     sources: Sequence[Source] = (DRIVER_STATS,),
 ) -> FeatureStore:
-    """A feature store over some tables of ``data_dir``, by default the drivers' statistics."""
+    """A feature store over some tables of ``data_dir``, by default the hourly statistics."""
     return FeatureStore(spark, output_folder(spark, output_dir), read_tables(spark, data_dir, sources))
 
 

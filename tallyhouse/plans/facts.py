@@ -9,6 +9,7 @@ from tallyhouse.deployment import Deployment
 from tallyhouse.ingest.lake import folder_reader
 from tallyhouse.plans.common import CUTOVER, LOAD_TIME, output_folder, tables_before
 from tallyhouse.reports.losses import monthly_summary
+from tallyhouse.session import run_together
 from tallyhouse.sources.literals import literal_frame
 from tallyhouse.sources.schemas import (
     ACCOUNTS,
@@ -47,7 +48,8 @@ def warehouse_full_build(
     tables = read_tables(spark, data_dir)
     root = output_folder(spark, output_dir)
     warehouse = build_warehouse(spark, tables, root, LOAD_TIME, full_refresh)
-    counts = {view: tables[source.name].count() for view, source in STAGING_VIEWS.items()}
+    sizes = run_together(spark, [tables[source.name].count for source in STAGING_VIEWS.values()])
+    counts = dict(zip(STAGING_VIEWS, sizes))
     counts |= {model: warehouse.table(model).version().rows for model in STORED_MODELS}
     summary = [(model, kind, counts[model]) for model, kind in MODEL_KINDS.items()]
     return literal_frame(spark, summary, "model string, kind string, row_count bigint")

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
@@ -33,6 +33,11 @@ def build_session(name: str, settings: dict[str, str] | None = None) -> SparkSes
     return SparkSession.builder.appName(name).config(map=combined).getOrCreate()
 
 
+def submitted_settings() -> dict[str, str]:
+    """Those of the recommended settings that ``spark-submit`` or the cluster has given a value."""
+    return {key: value for key in SESSION_SETTINGS if (value := SparkContext.getSystemProperty(key))}
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent jobs at once, so that small ones don't leave the cluster idle.
 

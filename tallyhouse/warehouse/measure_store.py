@@ -15,7 +15,7 @@ from tallyhouse.sources.schemas import TRANSACTIONS
 from tallyhouse.sources.scratch import pin, temporary_pins
 from tallyhouse.sources.table import Table
 from tallyhouse.warehouse.cursors import cursor_after, pending_rows
-from tallyhouse.warehouse.measures import MEASURES, TIME, Measure, by_key, compute_measures
+from tallyhouse.warehouse.measures import MEASURES, TIME, Measure, by_key, compute_measures, input_columns
 
 ID = TRANSACTIONS.key
 
@@ -27,8 +27,7 @@ class MeasureStore:
         self._table = Table(spark, path, time_column=TIME)
         self._measures = measures
         self._names = [measure.name for measure in measures]
-        needed = (column for measure in measures for column in (measure.key, *measure.inputs))
-        self._inputs = [*TRANSACTIONS.version, TIME, *dict.fromkeys(needed)]
+        self._inputs = [*TRANSACTIONS.version, *input_columns(measures)]
 
     def exists(self) -> bool:
         return self._table.exists()

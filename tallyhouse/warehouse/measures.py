@@ -19,6 +19,7 @@ from tallyhouse.functions.money import TOTAL
 from tallyhouse.functions.times import HOUR, span_micros
 from tallyhouse.operators.timeline import Timeline
 from tallyhouse.operators.trailing import Term, distinct_changes, frame_changes
+from tallyhouse.sources.scratch import pin
 
 THIRTY_DAYS = timedelta(days=30)
 TIME = "transaction_timestamp"
@@ -41,6 +42,18 @@ class Measure:
     result: Callable[[Mapping[str, Column]], Column] = lambda sums: sums["rows"]
     counts_distinct: bool = False
 
+    def frame_terms(self) -> dict[str, Term]:
+        """The terms, by the names of the columns that come to hold their sums."""
+        span = span_micros(self.span)
+        return {f"_{name}_{span}": Term(value, span) for name, value in self.terms().items()}
+
+    def value(self) -> Column:
+        """The measure, in a row that holds its frame's sums."""
+        if self.counts_distinct:
+            return F.col(self.name)
+        sums = dict(zip(self.terms(), map(F.col, self.frame_terms())))
+        return self.result(sums).alias(self.name)
+
 
 Z_SCORE = Measure(
     "z_score_amount",
@@ -83,6 +96,11 @@ def by_key(measures: Sequence[Measure]) -> dict[str, list[Measure]]:
     return groups
 
 
+def input_columns(measures: Sequence[Measure]) -> list[str]:
+    """The columns of a transaction that the measures are computed from."""
+    return [TIME, *dict.fromkeys(column for each in measures for column in (each.key, *each.inputs))]
+
+
 def compute_measures(
     transactions: DataFrame,
     measures: Sequence[Measure] = MEASURES,
@@ -93,6 +111,10 @@ def compute_measures(
 
     ``distributed_like`` is a cheaper stand-in for ``transactions`` in which to look for hot keys.
     """
+    if distributed_like and any(measure.counts_distinct for measure in measures):
+        # Distinct counts read other columns than sums do, so Spark would compute the input twice.
+        columns = dict.fromkeys((*identity, *input_columns(measures)))
+        transactions, distributed_like = pin(transactions.select(*columns)), None
     parts = [
         _measures_of_key(transactions, key, group, identity, distributed_like or transactions)
         for key, group in by_key(measures).items()
@@ -109,30 +131,23 @@ def _measures_of_key(
     distributed_like: DataFrame,
 ) -> DataFrame:
     position = F.unix_micros(TIME).alias("_at")
-    terms, results, distinct, keep = {}, [], {}, dict.fromkeys(identity)
-    for measure in measures:
-        span = span_micros(measure.span)
-        if measure.counts_distinct:
-            [member] = measure.inputs
-            sightings = transactions.select(key, member, position)
-            distinct[measure.name] = distinct_changes(sightings, key, member, "_at", span, measure.name)
-            results.append(F.col(measure.name))
-        else:
-            own = {name: f"_{name}_{span}" for name in measure.terms()}
-            terms |= {own[name]: Term(value, span) for name, value in measure.terms().items()}
-            sums = {name: F.col(column) for name, column in own.items()}
-            results.append(measure.result(sums).alias(measure.name))
-            keep |= dict.fromkeys(measure.inputs)
-
-    keep.pop(key, None)
-    changes = frame_changes(transactions.select(key, position, *keep), "_at", terms, list(keep))
+    summed = [measure for measure in measures if not measure.counts_distinct]
+    counted = [measure for measure in measures if measure.counts_distinct]
+
+    terms = {column: term for measure in summed for column, term in measure.frame_terms().items()}
+    inputs = (column for measure in summed for column in measure.inputs)
+    keep = [column for column in dict.fromkeys((*identity, *inputs)) if column != key]
+    changes = frame_changes(transactions.select(key, position, *keep), "_at", terms, keep)
     changes = changes.where(F.col("is_entry") | (F.isnotnull(key) & F.isnotnull("_at")))
-    for steps in distinct.values():
+    for measure in counted:
+        [member], span = measure.inputs, span_micros(measure.span)
+        sightings = transactions.select(key, member, position)
+        steps = distinct_changes(sightings, key, member, "_at", span, measure.name)
         changes = changes.unionByName(steps, allowMissingColumns=True)
 
     # Exits are sampled too, or all those after a hot key's last transaction would share a slice.
-    spans = {f"_{m.name}": Term(F.lit(1), span_micros(m.span)) for m in measures}
+    spans = {measure.name: Term(F.lit(1), span_micros(measure.span)) for measure in measures}
     traffic = frame_changes(distributed_like.select(key, position), "_at", spans)
     timeline = Timeline.sampled(traffic.select(key, "_at"), [key], "_at")
-    summed = timeline.running_sums(changes, [*terms, *distinct])
-    return summed.where("is_entry").select(*identity, *results)
+    frames = timeline.running_sums(changes, [*terms, *(measure.name for measure in counted)])
+    return frames.where("is_entry").select(*identity, *(measure.value() for measure in measures))

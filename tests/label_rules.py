@@ -58,7 +58,7 @@ def holds_record(line: str) -> bool:
     return line != "" and split(line) != NAMES
 
 
-def judge(line: str) -> tuple | str:
+def outcome_of(line: str) -> tuple | str:
     """A line's record, or the reason to reject it."""
     if (texts := split(line)) is None:
         return "shape"
@@ -68,7 +68,8 @@ def judge(line: str) -> tuple | str:
 
 
 def valid_records(lines: list[str]) -> set[tuple]:
-    return {outcome for outcome in map(judge, filter(holds_record, lines)) if isinstance(outcome, tuple)}
+    outcomes = map(outcome_of, filter(holds_record, lines))
+    return {outcome for outcome in outcomes if isinstance(outcome, tuple)}
 
 
 def inferred_types(lines: list[str]) -> list[tuple]:

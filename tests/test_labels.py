@@ -9,7 +9,7 @@ from tallyhouse.plans.ingestion import label_file_rejects
 from tallyhouse.sources.schemas import LABEL_LINES
 from tallyhouse.sources.table import Table
 from tests import label_rules
-from tests.label_rules import HEADER, holds_record, judge
+from tests.label_rules import HEADER, holds_record, outcome_of
 from tests.odd_tables import write_table
 from tests.support import assert_rows, rows_of
 
@@ -49,8 +49,8 @@ def label_files(tmp_path, lines) -> str:
 
 
 def rejects(numbered: list[tuple]) -> list[tuple]:
-    judged = [(*row, judge(row[-1])) for row in numbered if holds_record(row[-1])]
-    return [row for row in judged if isinstance(row[-1], str)]
+    outcomes = [(*row, outcome_of(row[-1])) for row in numbered if holds_record(row[-1])]
+    return [row for row in outcomes if isinstance(row[-1], str)]
 
 
 def test_each_odd_line_is_rejected_for_its_first_fault(spark, tmp_path, lines):

@@ -57,6 +57,19 @@ def test_running_sums_are_exact_with_cuts_from_a_misleading_sample(frame, points
     assert_rows(timeline.running_sums(frame, ["value"]), expected_running_sums(points))
 
 
+def test_running_sums_survive_the_loss_of_shuffle_output_between_tasks(
+    spark, frame, points, tiny_slices, configure
+):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    summed = Timeline.sampled(frame, ["key"], "position").running_sums(frame.distinct(), ["value"])
+    environment, received = spark._jvm.org.apache.spark.SparkEnv.get(), []
+    for row in summed.toLocalIterator():
+        received.append(tuple(row))
+        if len(received) % 400 == 0:
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(received) == list(expected_running_sums(points))
+
+
 def test_previous_row_is_found_across_cuts_and_empty_slices(frame, points, tiny_slices):
     timeline = Timeline.sampled(frame, ["key"], "id")
     kept = frame.where("key IS NOT NULL AND id NOT BETWEEN 300 AND 900")
