@@ -194,7 +194,9 @@ def _attach(
 ) -> DataFrame:
     """Check the requests, then add as a struct one row of every stored view that is needed."""
     needed = {}
-    for view in (view for selection in selections for view in selection.values()):
+    for feature, view in (choice for selection in selections for choice in selection.items()):
+        if feature in requests.columns:
+            raise ValueError(f"the request table already has a column {feature}")
         if isinstance(view, DerivedView):
             require_columns(requests, view.request_fields, "the request table")
             view = view.view

@@ -101,15 +101,7 @@ def diffuse(links: DataFrame, seeds: DataFrame, iterations: int, restart: float)
     In an iteration every token takes the mean score of its nodes, and every linked node then takes
     ``restart`` of its seed and the rest from the mean over its tokens.
     """
-    marked = lookup(links, _shared(links).withColumn("_shared", F.col("token")), ["token"])
-    # The tokens that a node has to itself all just echo its score, so one stands for them all.
-    weighted = marked.groupBy("node", "_shared").agg(
-        F.min("token").alias("token"), F.count("*").alias("weight")
-    )
-    sharers = weighted.where("_shared IS NOT NULL").select("node").distinct()
-    sociable = with_match(weighted, sharers, ["node"])
-    network = pin(lookup(sociable.drop("_shared"), seeds.select("node", "seed"), ["node"]))
-
+    network = _diffusion_network(links, seeds)
     mean_of_tokens = F.sum(F.col("score") * F.col("weight")) / F.sum("weight")
     next_score = restart * F.max("seed") + (1 - restart) * mean_of_tokens
     scores = seeds.select("node", F.col("seed").cast("double").alias("score"))
@@ -123,6 +115,20 @@ def diffuse(links: DataFrame, seeds: DataFrame, iterations: int, restart: float)
     return lookup(seeds, scores, ["node"]).withColumn("score", F.coalesce("score", "seed"))
 
 
+def _diffusion_network(links: DataFrame, seeds: DataFrame) -> DataFrame:
+    """The links that matter for diffusion, with numbers for tokens so that they shuffle cheaply.
+
+    The tokens that a node has to itself only echo its score, so one with their ``weight`` stands
+    for them all, and a node that has no others is left out.
+    """
+    numbers = pin(_shared(links).withColumn("number", F.monotonically_increasing_id()))
+    weights = lookup(links, numbers, ["token"]).groupBy("node", "number").agg(F.count("*").alias("weight"))
+    sharers = weights.where("number IS NOT NULL").select("node").distinct()
+    seeded = lookup(weights, seeds.select("node", "seed").join(sharers, "node"), ["node"], how="inner")
+    token = F.coalesce("number", -1 - F.monotonically_increasing_id()).alias("token")
+    return pin(seeded.select("node", token, "weight", "seed"))
+
+
 def chain_roots(nodes: DataFrame) -> DataFrame:
     """Follow each distinct ``node``'s ``parent`` to the end: its ``root``, ``depth``, ``status``.
 

@@ -16,6 +16,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lets a lookup skip sorting once every partition of its dimension is measured to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     # Above 2,000 shuffle partitions Spark averages block sizes, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Recording the Python call site of every expression dominates the time spent building plans.

@@ -85,6 +85,12 @@ def test_bad_requests_are_refused(store_of, requests_at, wanted, without, compla
         store_of().online_features(requests_at(at()).drop(without), wanted)
 
 
+def test_a_feature_never_shadows_a_column_of_the_request(store_of, requests_at):
+    requests = requests_at(at()).withColumnRenamed("request_id", "conv_rate")
+    with pytest.raises(ValueError, match="already has a column conv_rate"):
+        store_of().historical_features(requests, ACTIVITY_V1.name)
+
+
 @pytest.mark.parametrize("column", ["driver_id", "created", "acc_rate"])
 def test_a_source_must_have_the_declared_columns(spark, column):
     with pytest.raises(ValueError, match=column):
