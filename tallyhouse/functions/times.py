@@ -11,7 +11,9 @@ MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
-_ENDS_WITH_ZONE = r"\d:\d\d(\.\d*)?\s*([A-Za-z]\S*|[+-]\d[\d:]*)\s*$"
+# The date, the hour and minute, the seconds and the zone; and what stands for each if it is absent.
+_ISO_PARTS = r"\A(\d{4}-\d\d-\d\d)(?:([T ]\d\d:\d\d)(:\d\d(?:\.\d+)?)? ?(Z|UTC|[+-]\d\d(?::?\d\d)?)?)?\z"
+_ISO_DEFAULTS = (None, "T00:00", ":00", "Z")
 
 
 def parse_instant(value: str | datetime) -> datetime:
@@ -69,8 +71,10 @@ def wall_clock_as_utc(wall_clock: Column) -> Column:
 
 def text_as_instant(text: Column) -> Column:
     """Parse ISO text, as UTC unless it names an offset. Malformed text fails the job."""
-    parsed = F.when(text.rlike(_ENDS_WITH_ZONE), text.try_cast("timestamp")).otherwise(
-        wall_clock_as_utc(text.try_cast("timestamp_ntz"))
+    parts = (
+        F.coalesce(F.nullif(F.regexp_extract(text, _ISO_PARTS, group), F.lit("")), F.lit(default))
+        for group, default in enumerate(_ISO_DEFAULTS, start=1)
     )
+    parsed = F.concat(*parts).try_cast("timestamp")
     failure = F.raise_error(F.concat(F.lit("malformed timestamp: "), text))
     return F.when(text.isNotNull(), F.coalesce(parsed, failure))

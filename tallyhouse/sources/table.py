@@ -22,6 +22,9 @@ from tallyhouse.sources.files import Files, Journal, write_parquet
 
 WRITE_ID = "write_id"
 MONTH = "time_month"
+
+# Every so many writes the small files are merged, or a stream would pile up a folder per batch.
+VERSIONS_PER_COMPACTION = 30
 SMALL_FILE_BYTES = 16 * 2**20
 
 # Below this many rows, reading a table whole is cheaper than working out what a batch needs of it.
@@ -202,6 +205,8 @@ class Table:
                 notes=base.notes | notes,
             )
         )
+        if (base.number + 1) % VERSIONS_PER_COMPACTION == 0:
+            self.compact()
         return written
 
     def _publish(self, changed: Version) -> None:

@@ -174,6 +174,8 @@ def with_time_as_text(spark, text):
         ("2025-03-01 00:00:00Z", at()),
         ("2025-03-01T05:30:00+05:30", at()),
         ("2025-02-28 23:00:00.5-01", at(seconds=0.5)),
+        ("2025-03-01T01:00+0100", at()),
+        ("2025-03-01 00:00:00 UTC", at()),
         ("2025-03-01", at()),
         (None, None),
     ],
@@ -186,8 +188,16 @@ def test_staging_reads_time_given_as_text(spark, text, expected):
     assert rows_of(view, "transaction_timestamp") == [(expected,)]
 
 
+def test_staging_takes_a_time_without_a_zone_as_utc(spark):
+    rows = with_time_as_text(spark, "2025-03-01 00:00:00.000001")
+    zoneless = rows.withColumn("transaction_timestamp", F.col("transaction_timestamp").cast("timestamp_ntz"))
+    assert rows_of(staging_view("stg_transactions", zoneless), "transaction_timestamp") == [(at() + TICK,)]
+
+
+# These times are corrupted on purpose.
+@pytest.mark.parametrize("text", ["2025-02-30 10:00:00", "10:00:00Z", "2025", ""])
 @pytest.mark.parametrize("ansi", ["true", "false"])
-def test_staging_fails_on_malformed_time(spark, configure, ansi):
+def test_staging_fails_on_malformed_time(spark, configure, ansi, text):
     configure({"spark.sql.ansi.enabled": ansi})
     with pytest.raises(PySparkException, match="malformed timestamp"):
-        staging_view("stg_transactions", with_time_as_text(spark, "2025-02-30 10:00:00")).collect()
+        staging_view("stg_transactions", with_time_as_text(spark, text)).collect()

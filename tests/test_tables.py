@@ -127,6 +127,14 @@ def test_compaction_keeps_rows_notes_and_the_record_of_additions(table, pairs):
     assert len(table.unused_folders()) == 3
 
 
+def test_frequent_writes_do_not_pile_up_files(table, pairs, monkeypatch):
+    monkeypatch.setattr("tallyhouse.sources.table.VERSIONS_PER_COMPACTION", 4)
+    for key in range(8):
+        table.append(pairs((key, "a")))
+    assert len(table.read().inputFiles()) == 2
+    assert rows_of(table.read()) == rows_of(table.added_since(0)) == [(key, "a") for key in range(8)]
+
+
 def test_a_timed_table_reads_only_what_is_near(spark, tmp_path):
     table = Table(spark, str(tmp_path), time_column="time")
     times = [None, at(days=-40), at(hours=-1), at(hours=1), at(days=5), at(days=70)]
