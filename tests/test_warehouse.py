@@ -7,6 +7,7 @@ import pytest
 
 from tallyhouse.deployment import Deployment
 from tallyhouse.ingest.lake import frame_reader
+from tallyhouse.plans.facts import end_to_end_refresh
 from tallyhouse.plans.statements import statement
 from tallyhouse.sources.files import Journal
 from tallyhouse.sources.literals import literal_frame
@@ -170,3 +171,14 @@ def test_an_old_version_that_is_staged_late_still_reaches_the_fact(spark, stage,
     fact = deployment.build(SECOND_LOAD).model(FACT)
     expected = [(1, 1, FIRST_LOAD), (2, 1, SECOND_LOAD)]
     assert rows_of(fact, "transaction_id", "channel_key", "ingestion_ts") == expected
+
+
+def test_a_refresh_stopped_while_landing_staging_and_building_ends_the_same(spark, odd_dir, tmp_path):
+    for commits in (2, 7, 15):
+        with stopping(Journal, "write", after=commits), pytest.raises(Stopped):
+            end_to_end_refresh(spark, odd_dir, str(tmp_path))
+    summary = end_to_end_refresh(spark, odd_dir, str(tmp_path))
+    deployment = Deployment(spark, str(tmp_path))
+    assert_matches_sql(summary, odd_dir, statement("end_to_end_refresh"))
+    assert_matches_sql(deployment.transactions(), odd_dir, statement("stream_stage_transactions"))
+    assert_matches_sql(deployment.warehouse().model(FACT), odd_dir, statement(FACT))
