@@ -237,6 +237,7 @@ def run(spark: SparkSession, options: Namespace) -> int:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run the command in ``arguments``, by default the process's own, and return its exit status."""
     options = _parser().parse_args(arguments)
     name = f"tallyhouse-{options.command.__name__}"
     return run(SparkSession.getActiveSession() or build_session(name, submitted_settings()), options)

@@ -85,7 +85,9 @@ class Deployment:
     def update_histories(self) -> None:
         """Bring the type-2 history of every entity dimension up to date with its stage table."""
         with self.lake.newly_staged("histories") as rows:
-            updates = [partial(each.apply, rows[of.source.name]) for of, each in self.histories.items()]
+            updates = [
+                partial(history.apply, rows[entity.source.name]) for entity, history in self.histories.items()
+            ]
             run_together(self.spark, updates)
 
     def update_measures(self) -> DataFrame:

@@ -44,6 +44,7 @@ RATE_ADJUSTMENTS = {"conv_rate_plus_val1": "val_to_add", "conv_rate_plus_val2":
 
 
 def adjust_conversion_rate(inputs: Column) -> dict[str, Column]:
+    """The stored conversion rate plus each of the request's values, in double precision."""
     rate = inputs["conv_rate"].cast("double")
     return {name: rate + inputs[addend] for name, addend in RATE_ADJUSTMENTS.items()}
 

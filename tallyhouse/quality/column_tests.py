@@ -15,6 +15,8 @@ NOT_NULL = "not_null"
 
 
 class Rule(NamedTuple):
+    """The demand that a model's column be ``UNIQUE`` or ``NOT_NULL``."""
+
     model: str
     column_name: str
     rule: str

@@ -28,6 +28,7 @@ def month_start(day: Column | str) -> Column:
 
 
 def is_weekend(day: Column | str) -> Column:
+    """Whether the day is a Saturday or a Sunday."""
     return F.dayofweek(day).isin(SATURDAY, SUNDAY)
 
 
