@@ -26,6 +26,7 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # Even the tests' tiny tables are pruned as large ones would be.
             MIN_PRUNED_ROWS_SETTING: "30",
             # Far from UTC and not a whole hour away, to expose any result that depends on the zone.
