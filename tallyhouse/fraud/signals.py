@@ -22,7 +22,15 @@ VERDICT_MEMORY = timedelta(days=90)
 
 CARDS_TRIED = Measure("cards_1h", "device_id", HOUR, ("card_number_masked",), counts_distinct=True)
 DEVICE_VELOCITY = Measure("attempts_1h", "device_id", HOUR)
-CARD_TESTING_CARDS = 3
+DEVICE_DECLINES = Measure(
+    "declines_1h",
+    "device_id",
+    HOUR,
+    inputs=("processor_response_code",),
+    terms=lambda: {"declines": (F.col("processor_response_code") != APPROVED).cast("int")},
+    result=lambda sums: sums["declines"],
+)
+CARD_TESTING_TRIES = 3
 
 
 def _with_previous(rows: DataFrame, key: str, columns: list[str], like: DataFrame) -> DataFrame:
@@ -90,12 +98,13 @@ def double_charges(
 
 
 def card_testing_bursts(
-    transactions: DataFrame, cards: int = CARD_TESTING_CARDS, distributed_like: DataFrame | None = None
+    transactions: DataFrame, tries: int = CARD_TESTING_TRIES, distributed_like: DataFrame | None = None
 ) -> DataFrame:
-    """Transactions by which their device has tried at least that many ``cards`` within an hour."""
+    """Transactions by which their device has used ``tries`` cards, or met as many declines, in an hour."""
+    measures = [CARDS_TRIED, DEVICE_DECLINES, DEVICE_VELOCITY]
     identity = ("transaction_id", "device_id", TIME)
-    counted = compute_measures(transactions, [CARDS_TRIED, DEVICE_VELOCITY], identity, distributed_like)
-    return counted.where(F.col(CARDS_TRIED.name) >= cards)
+    counted = compute_measures(transactions, measures, identity, distributed_like)
+    return counted.where(F.greatest(CARDS_TRIED.name, DEVICE_DECLINES.name) >= tries)
 
 
 def first_verdicts(labels: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def card_testing_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transactions on a device that is trying one card after another."""
+    """Transactions on a device that is trying one card after another, or being declined again and again."""
     versions = TRANSACTIONS.read(spark, data_dir)
     return signals.card_testing_bursts(TRANSACTIONS.current(versions), distributed_like=versions)
 
