@@ -21,6 +21,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme, so that it means the same on every machine."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def matching(self, pattern: str) -> list[str]:
         """The paths that match a glob pattern."""
         found = self._system.globStatus(self._path(pattern)) or []
@@ -36,14 +40,17 @@ class Files:
         finally:
             stream.close()
 
-    def write_text(self, path: str, text: str) -> None:
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Create a file; fails if it exists."""
         stream = self._system.create(self._path(path), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_text(self, path: str, text: str) -> None:
+        self.write_bytes(path, text.encode())
+
     def publish(self, draft: str, path: str) -> None:
         """Give a finished file or folder its final name, which must still be free."""
         if self.exists(path) or not self._system.rename(self._path(draft), self._path(path)):
