@@ -1,9 +1,9 @@
 """The point-in-time join: for each row, the state of its key that was in force at its time."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import span_micros
@@ -30,22 +30,27 @@ def as_of_join(
     States with the same time are ranked by ``values`` in order, nulls lowest, and the greatest is
     taken whole, so a null in it never exposes an older value. A state without a time is older than
     any other. The struct is null if the row has no key or time, or if the state is older than
-    ``max_age``. Rows are never dropped or multiplied, and both sides are shuffled once.
+    ``max_age``. Rows are never dropped or multiplied, and both sides are shuffled once. Keys of
+    different types are compared in the wider one.
 
     ``distributed_like`` is a cheaper stand-in for ``rows`` in which to look for hot keys.
     """
     pairs = column_pairs(on)
-    asked_at = F.unix_micros(row_time)
+    keys = [f"_key_{number}" for number in range(len(pairs))]
+    wider = rows.select(*pairs).union(states.select(*pairs.values())).schema
+
+    def placed(columns: Iterable[str], at: Column) -> dict[str, Column]:
+        typed = (F.col(column).cast(common.dataType) for column, common in zip(columns, wider))
+        return {**dict(zip(keys, typed)), "_at": at}
+
     since = F.coalesce(F.unix_micros(state_time), F.lit(_BEFORE_ALL_TIME))
-    states = states.select(
-        *(F.col(right).alias(left) for left, right in pairs.items()),
-        since.alias("_at"),
-        F.struct(since.alias("_since"), *values).alias(name),
-    )
-    asked = (distributed_like or rows).select(*pairs, asked_at.alias("_at"))
-    timeline = Timeline.sampled(asked.unionByName(states.drop(name)), list(pairs), "_at")
-    joined = timeline.latest_state(rows.withColumn("_at", asked_at), states, name)
+    packed = F.struct(since.alias("_since"), *values).alias(name)
+    states = states.withColumns(placed(pairs.values(), since)).select(*keys, "_at", packed)
+    asking = placed(pairs, F.unix_micros(row_time))
+    asked = (distributed_like or rows).withColumns(asking).select(*keys, "_at")
+    timeline = Timeline.sampled(asked.unionByName(states.drop(name)), keys, "_at")
+    joined = timeline.latest_state(rows.withColumns(asking), states, name)
     state = F.col(name).dropFields("_since")
     if max_age is not None:
         state = F.when(F.col(name)["_since"] >= F.col("_at") - span_micros(max_age), state)
-    return joined.withColumn(name, state).drop("_at")
+    return joined.withColumn(name, state).drop(*asking)

@@ -33,6 +33,7 @@ class Timeline:
     """Rows grouped by ``keys``, ordered by the column ``position``, with cuts for the hot keys.
 
     ``cuts`` has a row per hot key with its ascending cut positions, at most ``most_cuts`` of them.
+    It knows a key by its hash, so all rows given to a timeline must have the key types that it sampled.
     """
 
     keys: Sequence[str]
@@ -98,6 +99,8 @@ class Timeline:
 
         ``states`` has the keys, the position and ``column``. Ties are included.
         """
+        if rows.select(*self.keys).dtypes != states.select(*self.keys).dtypes:
+            raise TypeError("the rows and the states must have keys of the same types")
         states = states.select(*self.keys, self.position, column).where(~self._is_unplaced())
         marked = rows.withColumn("_wanted", F.lit(True))
         merged = self._sliced(marked.unionByName(states, allowMissingColumns=True))

@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 from fractions import Fraction
+from itertools import permutations
 from math import ceil
 from random import Random
 
@@ -159,3 +160,14 @@ def test_a_gap_of_exactly_the_limit_does_not_end_a_session(spark):
     events = literal_frame(spark, [(1, time) for time in times], "key bigint, time timestamp")
     sessions = merge_sessions(single_event_sessions(events, "key", "time"), "key", timedelta(minutes=30))
     assert_rows(sessions, [(1, times[0], times[1], 3), (1, times[3], times[3], 1)])
+
+
+@pytest.mark.parametrize("min_slice_rows", ["1", "100000"])
+@pytest.mark.parametrize("row_type, state_type", list(permutations(("int", "bigint", "double"), 2)))
+def test_as_of_join_takes_keys_of_different_types(spark, configure, row_type, state_type, min_slice_rows):
+    configure({MIN_SLICE_ROWS_SETTING: min_slice_rows})
+    rows = spark.range(600).selectExpr("id", f"{row_type}(7) AS key", "timestamp_micros(id) AS time")
+    states = rows.where("id % 200 = 0").withColumn("key", F.col("key").cast(state_type))
+    joined = as_of_join(rows, states, ["key"], row_time="time", state_time="time", values=["id"], name="state")
+    assert joined.dtypes[:3] == rows.dtypes
+    assert_rows(joined.selectExpr("id", "state.id AS found"), [(n, n - n % 200) for n in range(600)])
