@@ -11,16 +11,16 @@ from tallyhouse.operators.timeline import Timeline
 
 
 def exact_quantiles(
-    rows: DataFrame, key: str, value: str, quantiles: Mapping[str, Fraction]
+    rows: DataFrame, key: str, value: str, quantiles: Mapping[str, Fraction], times: str | None = None
 ) -> DataFrame:
     """Per non-null key, the values at the positions ``ceil(q * n)`` of its n non-null values.
 
-    ``rows`` is scanned several times, so pin it first if it is costly to compute.
+    If values have been counted already, ``times`` names the counts. ``rows`` is scanned several
+    times, so pin it first if it is costly to compute.
     """
-    values = rows.select(key, value).dropna()
-    sizes = values.groupBy(key).agg(F.count("*").alias("_size"))
-    timeline = Timeline.sampled(values, [key], value)
-    ranked = timeline.running_sums(values.withColumn("_rank", F.lit(1)), ["_rank"])
+    values = rows.select(key, value, (F.col(times) if times else F.lit(1)).alias("_rank")).dropna()
+    sizes = values.groupBy(key).agg(F.sum("_rank").alias("_size"))
+    ranked = Timeline.sampled(values, [key], value).running_sums(values, ["_rank"])
 
     def quantile(q: Fraction) -> Column:
         is_reached = F.col("_rank") * q.denominator >= F.col("_size") * q.numerator

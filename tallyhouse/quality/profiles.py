@@ -1,21 +1,20 @@
-"""Profiles built on fixed-size sketches, which merge without shuffling the rows themselves."""
+"""Profiles built on sketches and counts, which merge without shuffling the rows themselves."""
 
 from collections.abc import Mapping, Sequence
+from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, StructField
 
-from tallyhouse.functions.money import AMOUNT
+from tallyhouse.operators.quantiles import exact_quantiles
 from tallyhouse.sources.literals import literal_frame
+from tallyhouse.sources.scratch import pin
 
 # 2**14 registers give a standard error of 0.8% in 16 KB per column.
 DISTINCT_SKETCH_BITS = 14
 
-# Positions are off by at most one in this many of a group's rows.
-QUANTILE_ACCURACY = 5_000
-
-AMOUNT_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+AMOUNT_QUANTILES = {f"p{percent}": Fraction(percent, 100) for percent in (50, 90, 99)}
 HEAVY_HITTER_SHARE = 0.005
 
 
@@ -37,29 +36,20 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
 
 def amount_quantiles(
-    transactions: DataFrame, by: Sequence[str], quantiles: Mapping[str, float] = AMOUNT_QUANTILES
+    transactions: DataFrame, by: Sequence[str], quantiles: Mapping[str, Fraction] = AMOUNT_QUANTILES
 ) -> DataFrame:
-    """Per group, the exact count and extremes of the non-null amounts, and estimated quantiles.
+    """Per group, the count, extremes and quantiles of the non-null amounts.
 
-    The sketch holds doubles, so an estimate is one of the group's amounts to 15 digits.
+    They are exact. Spark's quantile sketch holds doubles, which can't tell 18-digit amounts apart, and
+    amounts recur so much that counting them first leaves little to sort.
     """
-    estimates = F.percentile_approx(F.expr("double(amount)"), list(quantiles.values()), QUANTILE_ACCURACY)
-    least, greatest = F.min("amount"), F.max("amount")
-
-    def as_amount(estimate: Column) -> Column:
-        extreme = F.when(estimate <= least, least).when(estimate >= greatest, greatest)
-        return extreme.otherwise(estimate.cast(AMOUNT))
-
-    return (
-        transactions.where(F.isnotnull("amount"))
-        .groupBy(*by)
-        .agg(
-            F.count("*").alias("amount_count"),
-            least.alias("min_amount"),
-            *(as_amount(estimates[index]).alias(name) for index, name in enumerate(quantiles)),
-            greatest.alias("max_amount"),
-        )
-    )
+    # As a struct, a group is never null, whatever its columns are and even if it has none.
+    group = F.struct(F.lit(0).alias("_all"), *by).alias("group")
+    counts = pin(transactions.where(F.isnotnull("amount")).groupBy(group, "amount").count())
+    positions = {"min_amount": Fraction(0), **quantiles, "max_amount": Fraction(1)}
+    sizes = counts.groupBy("group").agg(F.sum("count").alias("amount_count"))
+    found = exact_quantiles(counts, "group", "amount", positions, times="count").join(sizes, "group")
+    return found.select(*(F.col("group")[name].alias(name) for name in by), "amount_count", *positions)
 
 
 def heavy_hitters(

@@ -79,6 +79,13 @@ def test_quantiles_of_the_largest_amounts_stay_in_range(spark):
     assert_rows(amount_quantiles(amounts, []), [(3, -largest, -largest, largest, largest, largest)])
 
 
+def test_quantiles_of_18_digit_amounts_are_amounts_of_the_group(spark):
+    amounts = [Decimal("1234567890123456.01") + step for step in range(100)]
+    rows = table_of(spark, TRANSACTIONS, [{"amount": amount} for amount in amounts])
+    expected = (None, 100, *(amounts[index] for index in (0, 49, 89, 98, 99)))
+    assert_rows(amount_quantiles(rows, ["currency"]), [expected])
+
+
 def test_heavy_hitters_survive_a_flood_of_rare_values(spark):
     value = "CASE WHEN id % 200 = 0 THEN -1 WHEN id % 250 = 1 THEN -2 WHEN id % 3 > 0 THEN id END"
     rows = spark.range(0, 100_000, numPartitions=7).selectExpr(f"{value} AS value")
