@@ -6,9 +6,11 @@ the splitting off. Joining on null-safe equality gives the join hash keys of its
 are always shuffled for it. Nothing here forces a broadcast: Spark chooses one by measured size.
 """
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 JoinColumns = Sequence[str] | Mapping[str, str]
@@ -32,16 +34,28 @@ def lookup(
     on: JoinColumns,
     null_matches: Collection[str] = (),
     how: str = "left",
+    spread_by: str | None = None,
 ) -> DataFrame:
     """Add the other columns of ``dimension``, which has one row per value of ``on``.
 
     A miss gives nulls, or drops the row if ``how`` is "inner". A null matches nothing, except in
-    the dimension columns named by ``null_matches``.
+    the dimension columns named by ``null_matches``. Where nulls are common, name in ``spread_by`` a
+    column of ``rows`` with many values: rows that cannot match are then dealt over all partitions.
     """
-    for column in column_pairs(on).values():
-        if column not in null_matches:
-            dimension = dimension.where(F.col(column).isNotNull())
-    return _join(rows, dimension, on, how)
+    pairs = column_pairs(on)
+    required = {left: right for left, right in pairs.items() if right not in null_matches}
+    for column in required.values():
+        dimension = dimension.where(F.col(column).isNotNull())
+    if spread_by is None:
+        return _join(rows, dimension, on, how)
+    # The dimension's salt is always 0. As a literal, the optimizer would take it out of the join key.
+    rows = rows.withColumn("_salt", _salt(required.keys(), F.hash(spread_by)))
+    dimension = dimension.withColumn("_salt", _salt(required.values(), F.lit(1)))
+    return _join(rows, dimension, {**pairs, "_salt": "_salt"}, how).drop("_salt")
+
+
+def _salt(columns: Iterable[str], if_null: Column) -> Column:
+    return F.when(reduce(or_, map(F.isnull, columns)), if_null).otherwise(0)
 
 
 def with_match(rows: DataFrame, other: DataFrame, on: JoinColumns) -> DataFrame:

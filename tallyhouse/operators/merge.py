@@ -35,10 +35,14 @@ def newer_than_stored(
 
 
 def append_missing(table: Table, rows: DataFrame, keys: Sequence[str], **notes) -> DataFrame:
-    """Append, once each, the rows whose ``keys`` the table lacks (nulls equal); return them."""
+    """Append, once each, the rows whose ``keys`` the table lacks (nulls equal); return them.
+
+    If a time is among the keys, only what is stored for the batch's own span of time is read.
+    """
     if not table.exists():
         return table.append(latest_per_key(rows, keys, order=keys), **notes)
-    stored = table.read_near(rows) if table.time_column in keys else table.read_matching(rows, keys)
+    times = [name for name, data_type in rows.dtypes if name in keys and data_type == "timestamp"]
+    stored = table.read_near(rows, time=times[0]) if times else table.read_matching(rows, keys)
     return table.append(improvements(rows, stored, keys), **notes)
 
 

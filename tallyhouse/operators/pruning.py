@@ -4,7 +4,6 @@ That keeps the cost of an incremental run in line with its batch rather than wit
 Narrowing may keep rows that turn out not to match, but never loses one that does.
 """
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -12,46 +11,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import span_micros, utc_month
-from tallyhouse.operators.lookup import JoinColumns, column_pairs
-
-# The most 64-bit words in a sieve, whatever the size of the batch: 16 MB of bits.
-SIEVE_WORDS = 2**21
-
-# A sieve pays off when the stored rows outnumber the batch's by at least this factor.
-SIEVE_RATIO = 8
 
 # A batch spread over more months than this is treated as one span.
 MAX_SPANS = 24
 
 
-def possible_matches(stored: DataFrame, stored_rows: int, batch: DataFrame, on: JoinColumns) -> DataFrame:
-    """The rows of ``stored`` that may equal one of ``batch`` in the ``on`` columns, nulls equal.
+def key_range(stored: DataFrame, batch: DataFrame, key: str) -> Column:
+    """Whether a row of ``stored`` has a ``key`` that is null or within the range of that in ``batch``.
 
-    The range of the first column skips whole files by their statistics. If the batch is much
-    smaller than the table, the remaining rows are also put through a ``sieve``.
+    The bounds are taken in the type in which a join would compare the two sides. As literals they
+    reach the scan, which skips files and pages by their statistics.
     """
-    pairs = column_pairs(on)
-    types = {name: stored.schema[name].dataType for name in pairs.values()}
-    keys = batch.select(*(F.col(source).cast(types[name]).alias(name) for source, name in pairs.items()))
-    first = F.col(keys.columns[0])
-    extent = keys.agg(F.count("*"), F.min(first), F.max(first)).toArrow()
-    batch_rows, low, high = (column[0].as_py() for column in extent.columns)
-    in_range = stored.where(first.between(low, high) | first.isNull())
-    return sieve(in_range, keys) if stored_rows >= SIEVE_RATIO * batch_rows else in_range
-
-
-def sieve(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Pass ``rows`` through a one-hash Bloom filter of ``keys``, whose columns they share."""
-    word, bit = _bit_of(keys.columns)
-    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return rows.join(F.broadcast(words), is_set, "left_semi")
-
-
-def _bit_of(columns: Iterable[str]) -> tuple[Column, Column]:
-    digest = f"xxhash64({', '.join(f'`{column}`' for column in columns)})"
-    word = F.expr(f"pmod(shiftright({digest}, 6), {SIEVE_WORDS})")
-    return word, F.expr(f"shiftleft(1L, int({digest} & 63))")
+    comparable = batch.select(key).union(stored.select(key).limit(0))
+    low, high = (column[0].as_py() for column in comparable.agg(F.min(key), F.max(key)).toArrow().columns)
+    bounds = (F.lit(value).cast(comparable.schema[key].dataType) for value in (low, high))
+    return F.col(key).between(*bounds) | F.isnull(key)
 
 
 @dataclass(frozen=True)
@@ -89,3 +63,7 @@ class Footprint:
             for low, high in self.spans
         ]
         return F.expr(" OR ".join(meetings) or "false")
+
+    def holds(self, time: str) -> Column:
+        """Whether a row's time lies in one of the spans, or is null as one of the batch is."""
+        return self.overlaps(time, time) | (F.isnull(time) & F.lit(None in self.months))

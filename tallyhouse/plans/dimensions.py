@@ -49,7 +49,7 @@ def dim_device_stable_keys(
     versions = TRANSACTIONS.read(spark, data_dir)
     for seen in (known_before(TRANSACTIONS, versions, cutover), versions):
         DEVICE.extend(table, TRANSACTIONS.current(seen))
-    is_later = F.col(DEVICE.key) > table.version(1).rows
+    is_later = F.col(DEVICE.key) > table.count(1)
     return table.read().withColumn("load_no", is_later.cast("bigint") + 1)
 
 

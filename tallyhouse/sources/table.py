@@ -2,8 +2,8 @@
 
 Plain Parquet has no ``MERGE``, and overwriting a folder destroys it before the new rows exist.
 So every write goes to a new folder under ``data/``, and only then does a small record in
-``_versions/`` name the folders and files that make up the table. A stopped job leaves the previous
-version in force, and nothing is ever deleted. One job at a time may write to a table.
+``_versions/`` name the partitions that make up the table. A stopped job leaves the previous version
+in force, and nothing is ever deleted. One job at a time may write to a table.
 """
 
 from collections.abc import Collection, Iterable, Sequence
@@ -11,51 +11,57 @@ from dataclasses import asdict, dataclass, field, replace
 from datetime import date, timedelta
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructType
 
 from tallyhouse.functions.times import utc_date
-from tallyhouse.operators.lookup import JoinColumns, with_match, without_match
-from tallyhouse.operators.pruning import Footprint, possible_matches
+from tallyhouse.operators.pruning import Footprint, key_range
 from tallyhouse.sources.files import Files, Journal, write_parquet
 
 WRITE_ID = "write_id"
 MONTH = "time_month"
 
-# Every so many writes the small files are merged, or a stream would pile up a folder per batch.
-VERSIONS_PER_COMPACTION = 30
-SMALL_FILE_BYTES = 16 * 2**20
+# Every so many writes the small partitions are merged, or a stream would pile up a folder per batch.
+VERSIONS_PER_TIDYING = 16
+SMALL_PARTITION_ROWS = 1_000_000
 
-# Below this many rows, reading a table whole is cheaper than working out what a batch needs of it.
-MIN_PRUNED_ROWS_SETTING = "spark.tallyhouse.minPrunedRows"
-DEFAULT_MIN_PRUNED_ROWS = 250_000
+# A write is merged with the updates that came after it once it is at most so many times their size.
+MERGE_RATIO = 4
+
+# A write id starts with the number of its version, in so many digits.
+_DIGITS = 10
 
 
 @dataclass(frozen=True)
 class Version:
     """One state of a table; number 0 is the state before the first write.
 
-    ``paths`` hold its ``rows`` and ``added`` those that this version brought, both relative to
-    ``data/``. ``rows_written`` counts all rows added so far, replacements too. ``notes`` are values,
-    such as a cursor, that were committed together with the rows.
+    ``partitions`` are folders under ``data/`` with their row counts, and ``added`` those that this
+    version brought. The ``keys`` found in the ``pending`` folders supersede rows of earlier writes.
+    ``rows_written`` counts all rows added so far, replacements too, and ``cursor`` is the latest
+    change time among them, in microseconds. ``notes`` were committed together with the rows.
     """
 
     number: int = 0
     schema: dict | None = None
-    paths: list[str] = field(default_factory=list)
+    partitions: dict[str, int] = field(default_factory=dict)
     added: list[str] = field(default_factory=list)
-    rows: int = 0
+    keys: list[str] = field(default_factory=list)
+    pending: list[str] = field(default_factory=list)
     rows_written: int = 0
+    cursor: int | None = None
     notes: dict = field(default_factory=dict)
 
 
 class Table:
     """A stored table at ``path``.
 
-    With a ``time_column`` it is partitioned by that column's month. Rows that may be replaced later
-    are also clustered by day, so that a correction rewrites few files. Appended rows are not
-    shuffled for that: they come in order of time anyway.
+    Without a ``time_column``, an update only writes its own rows. Readers leave out the rows that it
+    supersedes until the two are merged, so it costs what its batch costs however its keys are scattered.
+
+    With a ``time_column``, every write is partitioned by that column's month, and an update rewrites
+    the partitions that hold a replaced row. That suits large tables whose changes are mostly recent.
     """
 
     def __init__(self, spark: SparkSession, path: str, time_column: str | None = None):
@@ -72,150 +78,207 @@ class Table:
     def exists(self) -> bool:
         return self._journal.last_number() > 0
 
+    def count(self, number: int | None = None) -> int:
+        """The number of rows, of version ``number`` if given."""
+        version = self.version(number)
+        return self._live(version).count() if version.pending else sum(version.partitions.values())
+
     def read(self, months: Iterable[date | str | None] | None = None) -> DataFrame:
         """All rows, or those of the given months: first days, and None for rows without a time."""
-        version = self.version()
-        rows = self._scan(version.schema, version.paths)
+        rows = self._live(self.version())
         if months is not None:
             wanted = {month and str(month) for month in months}
             undated = F.isnull(MONTH) & F.lit(None in wanted)
             rows = rows.where(F.col(MONTH).cast("string").isin(sorted(wanted - {None})) | undated)
         return rows.drop(WRITE_ID, MONTH)
 
-    def read_version(self, number: int) -> DataFrame:
-        """The rows as they were in an earlier version."""
-        return self._rows(self.version().schema, self.version(number).paths)
-
-    def read_matching(self, batch: DataFrame, on: JoinColumns, number: int | None = None) -> DataFrame:
+    def read_matching(self, batch: DataFrame, keys: Sequence[str], number: int | None = None) -> DataFrame:
         """A pruned scan, of version ``number`` if given, that has every row ``batch`` joins with."""
-        version = self.version(number)
-        return self._narrowed(self.read_version(version.number), version, batch, on)
+        version = replace(self.version(number), schema=self.version().schema)
+        rows = self._live(version).drop(WRITE_ID, MONTH)
+        return rows if batch.isStreaming else rows.where(key_range(rows, batch, keys[0]))
 
-    def read_near(self, batch: DataFrame, margin: timedelta = timedelta(0)) -> DataFrame:
-        """A pruned scan that has every stored row timed within ``margin`` of one in ``batch``."""
-        time = self.time_column
+    def read_near(
+        self, batch: DataFrame, margin: timedelta = timedelta(0), time: str | None = None
+    ) -> DataFrame:
+        """A pruned scan that has every row whose ``time`` is within ``margin`` of one in ``batch``."""
+        time = time or self.time_column
         footprint = Footprint.of(batch, time, margin)
-        return self.read(footprint.months).where(footprint.overlaps(time, time) | F.isnull(time))
+        return self.read(footprint.months if time == self.time_column else None).where(footprint.holds(time))
 
     def added_since(self, number: int) -> DataFrame:
         """The rows written after version ``number``, for jobs that follow a table's changes."""
         newest = self.version()
         later = map(self.version, range(number + 1, newest.number + 1))
-        return self._rows(newest.schema, [path for version in later for path in version.added])
+        return self._scan(newest, [path for each in later for path in each.added]).drop(WRITE_ID, MONTH)
+
+    def replace(self, rows: DataFrame, **commit) -> DataFrame:
+        """Make ``rows`` the whole table, and return them as stored.
 
-    def replace(self, rows: DataFrame, **notes) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as stored."""
+        Like every write it takes notes as keywords, and a ``cursor_column`` to move the cursor by.
+        """
         emptied = _accepting(Version(self._journal.last_number()), rows.schema)
-        return self._commit(emptied, self._write(rows), notes)
+        return self._commit(emptied, self._write(emptied, self._clustered(rows)), **commit)
 
-    def append(self, rows: DataFrame, **notes) -> DataFrame:
-        """Add ``rows``, and return them as stored. Older rows are null in any new column."""
+    def append(self, rows: DataFrame, **commit) -> DataFrame:
+        """Add ``rows`` without shuffling them, and return them as stored. Older rows lack new columns."""
         base = _accepting(self.version(), rows.schema)
-        return self._commit(base, self._write(rows, cluster=False), notes)
+        return self._commit(base, self._write(base, rows), **commit)
 
     def swap(
-        self, rows: DataFrame, keys: Sequence[str], obsolete: DataFrame | None = None, **notes
+        self, rows: DataFrame, keys: Sequence[str], obsolete: DataFrame | None = None, **commit
     ) -> DataFrame:
-        """Put ``rows`` in the place of the stored rows with the same ``keys``.
+        """Put ``rows`` in the place of the stored rows with the same ``keys``, nulls equal.
 
-        With ``obsolete``, its keys say which stored rows go instead. Only the files that hold such
-        a row are rewritten. Returns ``rows`` as stored.
+        With ``obsolete``, its keys say which stored rows go instead. Returns ``rows`` as stored.
         """
         base = _accepting(self.version(), rows.schema)
-        folder = self._write(rows)
-        if base.rows:
-            leaving = self._rows(base.schema, [folder]) if obsolete is None else obsolete
-            base = self._without(base, leaving, keys)
-        return self._commit(base, folder, notes)
-
-    def compact(self, small_bytes: int = SMALL_FILE_BYTES) -> None:
-        """Merge the small files that frequent loads leave. Larger files are not read."""
+        if base.keys != list(keys):
+            base = replace(self._folded(base), keys=list(keys))
+            # Rows written for one version don't supersede each other, so the folded ones get their own.
+            base = self._publish(replace(base, added=[])) if self.version().pending else base
+        leaving = folder = self._write(base, self._clustered(rows))
+        if base.partitions and obsolete is not None:
+            leaving = self._new_folder(base)
+            write_parquet(obsolete.to(rows.select(*keys).schema.toNullable()), f"{self._data}/{leaving}")
+        if base.partitions:
+            base = replace(base, pending=[*base.pending, leaving])
+        return self._commit(self._folded(base) if self.time_column else base, folder, **commit)
+
+    def delete(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Take out the stored rows that share their ``keys`` with one of ``rows``."""
+        self.swap(self.read().limit(0), keys, obsolete=rows)
+
+    def compact(self) -> None:
+        """Fold pending updates into the partitions that they touch, and merge the small partitions."""
         base = self.version()
-        small = self._scan(base.schema, base.paths).where(F.col("_metadata.file_size") < small_bytes)
-        files = {_relative(uri) for (uri,) in small.select("_metadata.file_path").distinct().collect()}
-        if len(files) > 1:
-            rows = self._rows(base.schema, files)
-            merged = self._write(rows if self.time_column else rows.hint("rebalance"))
-            self._publish(replace(base, paths=[*self._paths_except(base, files), merged], added=[]))
+        if (compacted := self._tidied(self._folded(base))) != base:
+            self._publish(replace(compacted, added=[]))
 
     def unused_folders(self) -> list[str]:
         """Folders that the current version doesn't need, for a retention policy to expire."""
-        used = {path.split("/")[0] for path in self.version().paths}
-        folders = Files(self.spark, self.path).matching(f"{self._data}/{WRITE_ID}=*")
-        return [folder for folder in folders if folder.rsplit("/", 1)[1] not in used]
-
-    def _scan(self, schema: dict | None, paths: Iterable[str]) -> DataFrame:
-        if schema is None:
+        version, files = self.version(), Files(self.spark, self.path)
+        used = {*version.partitions, *version.pending}
+        partly_used = {path.split("/")[0] for path in used} - used
+        months = [path for each in partly_used for path in files.matching(f"{self._data}/{each}/{MONTH}=*")]
+        folders = [*files.matching(f"{self._data}/{WRITE_ID}=*"), *months]
+        return [path for path in folders if path[path.rindex(f"{WRITE_ID}=") :] not in used | partly_used]
+
+    def _scan(self, version: Version, paths: Iterable[str]) -> DataFrame:
+        if version.schema is None:
             raise FileNotFoundError(f"no table has been written at {self.path}")
-        columns = StructType.fromJson(schema).add(WRITE_ID, StringType())
+        columns = StructType.fromJson(version.schema).add(WRITE_ID, StringType())
         if self.time_column:
             columns.add(MONTH, DateType())
         reader = self.spark.read.schema(columns).option("basePath", self._data)
         return reader.parquet(*(f"{self._data}/{path}" for path in paths))
 
-    def _rows(self, schema: dict | None, paths: Iterable[str]) -> DataFrame:
-        return self._scan(schema, paths).drop(WRITE_ID, MONTH)
-
-    def _narrowed(self, scan: DataFrame, version: Version, batch: DataFrame, on: JoinColumns) -> DataFrame:
-        smallest = int(self.spark.conf.get(MIN_PRUNED_ROWS_SETTING, str(DEFAULT_MIN_PRUNED_ROWS)))
-        if version.rows < smallest or batch.isStreaming:
-            return scan
-        return possible_matches(scan, version.rows, batch, on)
-
-    def _write(self, rows: DataFrame, cluster: bool = True) -> str:
-        folder = f"{WRITE_ID}={uuid4().hex}"
+    def _against_pending(self, version: Version, rows: DataFrame, how: str) -> DataFrame:
+        """Semi-join or anti-join scanned rows with the keys that later writes superseded."""
+        later = self._scan(version, version.pending).select(F.struct(*version.keys, WRITE_ID).alias("_later"))
+        same = [F.col(key).eqNullSafe(F.col("_later")[key]) for key in version.keys]
+        is_older = F.substring(WRITE_ID, 1, _DIGITS) < F.substring(F.col("_later")[WRITE_ID], 1, _DIGITS)
+        return rows.join(later, [*same, is_older], how)
+
+    def _live(self, version: Version, partitions: Iterable[str] | None = None) -> DataFrame:
+        rows = self._scan(version, version.partitions if partitions is None else partitions)
+        return self._against_pending(version, rows, "left_anti") if version.pending else rows
+
+    def _partition(self) -> Column:
+        """The folder of a scanned row, relative to ``data/``."""
+        write = F.concat(F.lit(f"{WRITE_ID}="), WRITE_ID)
+        month = F.coalesce(F.col(MONTH).cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__"))
+        return F.concat(write, F.lit(f"/{MONTH}="), month) if self.time_column else write
+
+    def _day(self, rows: DataFrame) -> Column:
+        is_date = isinstance(rows.schema[self.time_column].dataType, DateType)
+        return F.col(self.time_column) if is_date else utc_date(self.time_column)
+
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        if not self.time_column:
+            return rows
+        return rows.withColumn("_day", self._day(rows)).hint("rebalance", "_day").drop("_day")
+
+    def _new_folder(self, base: Version) -> str:
+        return f"{WRITE_ID}={base.number + 1:0{_DIGITS}d}-{uuid4().hex}"
+
+    def _write(self, base: Version, rows: DataFrame) -> str:
+        """Write a new folder. Its files are sorted, so that range filters skip most of each."""
+        folder = self._new_folder(base)
         if self.time_column:
-            is_date = isinstance(rows.schema[self.time_column].dataType, DateType)
-            day = F.col(self.time_column) if is_date else utc_date(self.time_column)
-            if cluster:
-                rows = rows.withColumn("_day", day).hint("rebalance", "_day").drop("_day")
-            rows = rows.withColumn(MONTH, F.trunc(day, "month"))
-            rows = rows.sortWithinPartitions(MONTH, self.time_column)
+            rows = rows.withColumn(MONTH, F.trunc(self._day(rows), "month"))
+        order = [MONTH, self.time_column] if self.time_column else base.keys
+        rows = rows.sortWithinPartitions(*order) if order else rows
         write_parquet(rows, f"{self._data}/{folder}", MONTH if self.time_column else None)
         return folder
 
-    def _without(self, base: Version, leaving: DataFrame, keys: Sequence[str]) -> Version:
-        """``base`` less the rows that share their keys with one of ``leaving``."""
-        located = self._scan(base.schema, base.paths).select(*keys, "_metadata.file_path")
-        hits = with_match(self._narrowed(located, base, leaving, keys), leaving, keys)
-        hits_per_file = {_relative(uri): n for uri, n in hits.groupBy("file_path").count().collect()}
-        if not hits_per_file:
+    def _measure(self, base: Version, folder: str, time: str | None = None) -> tuple[dict, list[int]]:
+        """The rows in each partition of a written folder, and the latest ``time`` in each."""
+        latest = F.unix_micros(F.max(time)) if time else F.lit(None)
+        found = self._scan(base, [folder]).groupBy(self._partition()).agg(F.count("*"), latest).collect()
+        return {path: rows for path, rows, _ in found}, [micros for *_, micros in found if micros is not None]
+
+    def _merged(self, base: Version, partitions: Collection[str]) -> Version:
+        """``base`` with the live rows of some partitions rewritten together."""
+        rows = self._clustered(self._live(base, partitions).drop(WRITE_ID, MONTH))
+        if not self.time_column:
+            rows = rows.repartitionByRange(*base.keys) if base.keys else rows.hint("rebalance")
+        written, _ = self._measure(base, self._write(base, rows))
+        kept = {path: count for path, count in base.partitions.items() if path not in partitions}
+        return replace(base, partitions=kept | written)
+
+    def _folded(self, base: Version) -> Version:
+        """``base`` with nothing pending: the partitions that hold a superseded row are rewritten."""
+        if not base.pending:
             return base
-        survivors = self._write(without_match(self._rows(base.schema, hits_per_file), leaving, keys))
-        paths = [*self._paths_except(base, hits_per_file), survivors]
-        return replace(base, paths=paths, rows=base.rows - sum(hits_per_file.values()))
-
-    def _paths_except(self, base: Version, files: Collection[str]) -> list[str]:
-        """A folder that loses one of ``files`` is from then on listed by the files that it keeps."""
-        opened = {file.split("/")[0] for file in files}.intersection(base.paths)
-        their_files = map(_relative, self._scan(base.schema, opened).inputFiles())
-        return sorted({*base.paths, *their_files}.difference(opened, files))
-
-    def _commit(self, base: Version, folder: str, notes: dict) -> DataFrame:
-        written = self._rows(base.schema, [folder])
-        count = written.count()
-        added = [folder] if count else []
-        self._publish(
+        rows = self._scan(base, base.partitions)
+        in_range = rows.where(key_range(rows, self._scan(base, base.pending), base.keys[0]))
+        superseded = self._against_pending(base, in_range, "left_semi")
+        touched = {path for (path,) in superseded.select(self._partition()).distinct().collect()}
+        return replace(self._merged(base, touched) if touched else base, pending=[])
+
+    def _tidied(self, base: Version) -> Version:
+        """``base`` in fewer folders, at a cost in proportion to what has been written lately."""
+        if not base.pending:
+            small = [path for path, rows in base.partitions.items() if rows < SMALL_PARTITION_ROWS]
+            return self._merged(base, small) if len(set(map(_version_of, small))) > 1 else base
+        paths, sizes = zip(*sorted(base.partitions.items()))
+        outgrown = (n for n, rows in enumerate(sizes) if rows <= MERGE_RATIO * sum(sizes[n + 1 :]))
+        if (start := next(outgrown, None)) is None:
+            return self._folded(base)
+        merged = self._merged(base, paths[start:])
+        if not start:
+            return replace(merged, pending=[])
+        recent = [path for path in base.pending if _version_of(path) > _version_of(paths[start - 1])]
+        folder = self._new_folder(base)
+        write_parquet(self._scan(base, recent).select(*base.keys).distinct(), f"{self._data}/{folder}")
+        return replace(merged, pending=[*sorted(set(base.pending).difference(recent)), folder])
+
+    def _commit(self, base: Version, folder: str, cursor_column: str | None = None, **notes) -> DataFrame:
+        written, times = self._measure(base, folder, cursor_column)
+        committed = self._publish(
             replace(
                 base,
-                paths=base.paths + added,
-                added=added,
-                rows=base.rows + count,
-                rows_written=base.rows_written + count,
+                partitions=base.partitions | written,
+                added=list(written),
+                pending=[path for path in base.pending if written or path != folder],
+                rows_written=base.rows_written + sum(written.values()),
+                cursor=max(times if base.cursor is None else [base.cursor, *times], default=None),
                 notes=base.notes | notes,
             )
         )
-        if (base.number + 1) % VERSIONS_PER_COMPACTION == 0:
-            self.compact()
-        return written
+        if committed.number % VERSIONS_PER_TIDYING == 0:
+            self._publish(replace(self._tidied(committed), added=[]))
+        return self._scan(base, [folder]).drop(WRITE_ID, MONTH)
 
-    def _publish(self, changed: Version) -> None:
+    def _publish(self, changed: Version) -> Version:
         successor = replace(changed, number=changed.number + 1)
         self._journal.write(successor.number, asdict(successor))
+        return successor
 
 
-def _relative(uri: str) -> str:
-    return uri[uri.rindex(f"{WRITE_ID}=") :]
+def _version_of(path: str) -> int:
+    return int(path.removeprefix(f"{WRITE_ID}=")[:_DIGITS])
 
 
 def _accepting(version: Version, incoming: StructType) -> Version:

@@ -8,8 +8,9 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.lookup import lookup
+from tallyhouse.operators.lookup import lookup, with_match, without_match
 from tallyhouse.operators.merge import newer_than_stored
+from tallyhouse.operators.stacking import stack
 from tallyhouse.session import run_together
 from tallyhouse.sources.files import Journal
 from tallyhouse.sources.literals import literal_frame
@@ -20,7 +21,17 @@ from tallyhouse.warehouse.calendars import CALENDAR_DIMENSIONS
 from tallyhouse.warehouse.conformed import TRANSACTION_DIMENSIONS, ConformedDimension
 from tallyhouse.warehouse.cursors import pending_rows
 from tallyhouse.warehouse.entities import ENTITY_DIMENSIONS
-from tallyhouse.warehouse.fact import FACT, FACT_ENTITIES, FACT_INPUTS, fact_rows, late_key_repairs
+from tallyhouse.warehouse.fact import (
+    FACT,
+    FACT_ENTITIES,
+    FACT_INPUTS,
+    REFERENCE,
+    as_references,
+    fact_rows,
+    references_of,
+    with_references,
+    without_references,
+)
 from tallyhouse.warehouse.staging import STAGING_VIEWS, staging_views
 
 # The models that are upserted. Each also stores the change time of the source version behind a
@@ -50,6 +61,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._unresolved = Table(spark, f"{folder}/unresolved_references")
 
     def table(self, model: str) -> Table:
         return Table(self.spark, f"{self.folder}/{model}", "date_key" if model == FACT else None)
@@ -78,7 +90,7 @@ class Warehouse:
         The dimensions are committed before the fact, so the fact never holds an unknown key.
         """
         transactions = stage_tables[TRANSACTIONS.name]
-        batch, cursor = pending_rows(self.table(FACT), TRANSACTIONS, transactions, from_cursor)
+        batch = pending_rows(self.table(FACT), TRANSACTIONS, transactions, from_cursor)
         admitted, *_ = run_together(
             self.spark,
             [
@@ -87,7 +99,7 @@ class Warehouse:
                 self._store_calendars,
             ],
         )
-        self._store_fact(admitted, loaded_at, cursor=cursor)
+        self._store_fact(admitted, loaded_at, cursor_column=TRANSACTIONS.change_time)
 
     def load_entities(self, stage_tables: Mapping[str, DataFrame], from_cursor: bool = True) -> None:
         """Upsert the entity dimensions whose stage tables are given."""
@@ -103,17 +115,32 @@ class Warehouse:
         """Upsert transaction versions that come in any order, leaving the cursor alone."""
         self._store_fact(self._admit(transactions), loaded_at)
 
-    def repair_late_keys(self, transactions: DataFrame) -> DataFrame:
+    def repair_late_keys(self) -> DataFrame:
         """Fill in fact keys whose master record arrived after the transaction was loaded.
 
+        Works from the unresolved references that the loads have noted, and reads no stage table.
         Returns one row per repaired key: ``transaction_id``, ``column_name`` and ``resolved_id``.
         """
-        fact, entities = self.table(FACT), {each.name: self.model(each.name) for each in FACT_ENTITIES}
-        repairs = pin(late_key_repairs(fact.read(), transactions, entities))
-        fact.swap(repairs.drop("repaired"), [TRANSACTIONS.key])
-        keys = [entity.key for entity in FACT_ENTITIES]
-        ids = repairs.unpivot([TRANSACTIONS.key, "repaired"], keys, "column_name", "resolved_id")
-        return ids.where(F.array_contains("repaired", F.col("column_name"))).drop("repaired")
+        fact, key = self.table(FACT), TRANSACTIONS.key
+        resolved = pin(with_match(self._unresolved.read(), self._known_ids(), REFERENCE).distinct())
+        # A note is void if its version has been replaced, or if a stopped repair has dealt with it.
+        stored = pin(with_match(fact.read_matching(resolved, [key]), resolved, TRANSACTIONS.version))
+        current = with_match(resolved, stored, TRANSACTIONS.version)
+        repairs = without_match(current, references_of(stored), [key, "column_name"])
+        fact.swap(with_references(stored, repairs), [key])
+        self._unresolved.delete(resolved, resolved.columns)
+        return repairs.select(key, "column_name", F.col("id").alias("resolved_id"))
+
+    @temporary_pins()
+    def clear_references(self, suspects: DataFrame) -> None:
+        """Set to null the fact's references to those of some records that have left their dimensions.
+
+        They are noted as unresolved, so a repair restores them if a record is created again.
+        """
+        fact, key = self.table(FACT), TRANSACTIONS.key
+        gone = pin(without_match(suspects, self._known_ids(), REFERENCE))
+        dangling = self._unresolved.append(with_match(references_of(fact.read()), gone, REFERENCE))
+        fact.swap(without_references(with_match(fact.read(), dangling, [key]), dangling), [key])
 
     def versions(self) -> dict[str, Version]:
         """A marker of the present state, for ``changes_since``."""
@@ -123,9 +150,10 @@ class Warehouse:
         """Per model: its rows at the marker, those added and replaced since, and its rows now."""
         changes = []
         for name, then in marker.items():
-            now = self.table(name).version()
-            added, written = now.rows - then.rows, now.rows_written - then.rows_written
-            changes.append((name, then.rows, added, written - added, now.rows))
+            table = self.table(name)
+            before, after = table.count(then.number), table.count()
+            written = table.version().rows_written - then.rows_written
+            changes.append((name, before, after - before, written - (after - before), after))
         return literal_frame(self.spark, changes, CHANGES_SCHEMA)
 
     def _store_calendars(self) -> None:
@@ -145,12 +173,17 @@ class Warehouse:
         run_together(self.spark, extensions)
         return admitted
 
-    def _store_fact(self, admitted: DataFrame, loaded_at: datetime, **notes) -> None:
-        joins = {dimension.name: dimension.columns for dimension in TRANSACTION_DIMENSIONS}
-        joins |= {entity.name: [entity.key] for entity in FACT_ENTITIES}
-        dimensions = {name: self.table(name).read_matching(admitted, on) for name, on in joins.items()}
-        rows = fact_rows(admitted, dimensions, loaded_at)
-        self.table(FACT).swap(rows, [TRANSACTIONS.key], **notes)
+    def _known_ids(self) -> DataFrame:
+        return stack(as_references(self.model(entity.name), entity.key) for entity in FACT_ENTITIES)
+
+    def _store_fact(self, admitted: DataFrame, loaded_at: datetime, **commit) -> None:
+        """Only distinct ids meet the entity dimensions, and only the few unknown ones meet the rows."""
+        references = references_of(admitted)
+        unknown = pin(references.select(*REFERENCE).distinct().exceptAll(self._known_ids()))
+        unresolved = self._unresolved.append(with_match(references, unknown, REFERENCE))
+        dimensions = {dimension.name: self.model(dimension.name) for dimension in TRANSACTION_DIMENSIONS}
+        rows = fact_rows(admitted, dimensions, unresolved, loaded_at)
+        self.table(FACT).swap(rows, [TRANSACTIONS.key], **commit)
 
 
 def _rebuilds(spark: SparkSession, root: str) -> Journal:

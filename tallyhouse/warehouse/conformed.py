@@ -46,13 +46,12 @@ class ConformedDimension:
         """
         if not table.exists():
             return self.rebuild(table, rows)
-        known = table.read_matching(rows, self.columns)
-        newcomers = without_match(self.members(rows), known, list(self.columns.values()))
-        return table.append(self._numbered(newcomers, start=table.version().rows + 1))
+        newcomers = without_match(self.members(rows), table.read(), list(self.columns.values()))
+        return table.append(self._numbered(newcomers, start=table.version().rows_written + 1))
 
     def add_key(self, rows: DataFrame, dimension: DataFrame) -> DataFrame:
-        """Add each row's surrogate key, null on a miss."""
-        return lookup(rows, dimension, self.columns, self.null_matches)
+        """Add each transaction's surrogate key, null on a miss."""
+        return lookup(rows, dimension, self.columns, self.null_matches, spread_by="transaction_id")
 
     def _numbered(self, members: DataFrame, start: int) -> DataFrame:
         return number_rows(members, list(self.columns.values()), self.key, start)

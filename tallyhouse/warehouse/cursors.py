@@ -1,28 +1,18 @@
 """How an incremental model finds the stage rows that it has not seen yet."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import from_micros, parse_instant
+from tallyhouse.functions.times import from_micros
 from tallyhouse.sources.schemas import OperationalTable
 from tallyhouse.sources.table import Table
 
 
-def cursor_after(source: OperationalTable, rows: DataFrame) -> str | None:
-    """The greatest change time of ``rows`` as ISO text, if they have one."""
-    latest = from_micros(rows.agg(F.unix_micros(F.max(source.change_time))).first()[0])
-    return latest and latest.isoformat()
-
-
 def pending_rows(
     table: Table, source: OperationalTable, rows: DataFrame, from_cursor: bool = True
-) -> tuple[DataFrame, str | None]:
-    """The rows changed at or after the table's cursor, and the cursor that follows them.
+) -> DataFrame:
+    """The rows changed at or after the table's cursor.
 
-    Commit the latter as the ``cursor`` note together with the rows, so that it can't run ahead.
-    Turn ``from_cursor`` off for rows that are all known to be new, however old their change times.
+    Write what comes of them with the change time as ``cursor_column``, which moves the cursor in the
+    same commit. Turn ``from_cursor`` off for rows that are all known to be new, however old they are.
     """
-    cursor = table.version().notes.get("cursor")
-    batch = source.changed_since(rows, parse_instant(cursor)) if cursor and from_cursor else rows
-    candidates = filter(None, (cursor, cursor_after(source, batch)))
-    return batch, max(candidates, key=parse_instant, default=None)
+    return source.changed_since(rows, from_micros(table.version().cursor)) if from_cursor else rows

@@ -46,10 +46,11 @@ class EntityDimension:
 
     def load(self, table: Table, rows: DataFrame, from_cursor: bool = True) -> None:
         """Upsert by id the versions that are newer than the stored ones."""
-        batch, cursor = pending_rows(table, self.source, rows, from_cursor)
+        batch = pending_rows(table, self.source, rows, from_cursor)
         validity = {"effective_from": BEGINNING, "effective_to": OPEN_END, "current_flag": True}
         dated = self.versions(batch).withColumns({name: F.lit(v) for name, v in validity.items()})
-        merge_latest(table, dated, [self.key], [self.source.change_time], cursor=cursor)
+        change_time = self.source.change_time
+        merge_latest(table, dated, [self.key], [change_time], cursor_column=change_time)
 
     def read(self, table: Table) -> DataFrame:
         """The stored dimension, without the change time that it keeps to order its updates."""

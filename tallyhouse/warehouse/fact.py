@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import TOTAL
-from tallyhouse.operators.lookup import lookup, with_match
+from tallyhouse.operators.lookup import lookup
 from tallyhouse.sources.schemas import TRANSACTIONS
 from tallyhouse.warehouse.calendars import date_key, time_key
 from tallyhouse.warehouse.conformed import FRAUD_TYPE, TRANSACTION_DIMENSIONS
@@ -16,6 +16,10 @@ from tallyhouse.warehouse.entities import ACCOUNT, CUSTOMER, MERCHANT
 FACT = "fact_transactions"
 FACT_ENTITIES = (CUSTOMER, ACCOUNT, MERCHANT)
 FACT_SOURCES = (TRANSACTIONS, *(entity.source for entity in FACT_ENTITIES))
+ENTITY_KEYS = tuple(entity.key for entity in FACT_ENTITIES)
+
+# A reference to a master record: which of those keys it is, and its value.
+REFERENCE = ["column_name", "id"]
 
 # Null in the fact itself. Other jobs store them by transaction, and fill_measures brings them in.
 PLACEHOLDER_MEASURES = {
@@ -70,55 +74,48 @@ def lookup_conformed(transactions: DataFrame, dimensions: Mapping[str, DataFrame
     return transactions
 
 
-def lookup_entities(transactions: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
-    """Set to null the customer, account and merchant ids that their dimensions don't know."""
-    for entity in FACT_ENTITIES:
-        known = dimensions[entity.name].select(entity.key, F.col(entity.key).alias("_known"))
-        checked = lookup(transactions, known, [entity.key])
-        transactions = checked.withColumn(entity.key, F.col("_known")).drop("_known")
-    return transactions
+def as_references(rows: DataFrame, key: str) -> DataFrame:
+    """The ids in one column, as ``REFERENCE`` rows."""
+    return rows.select(F.lit(key), key).toDF(*REFERENCE)
+
+
+def references_of(transactions: DataFrame) -> DataFrame:
+    """One row for each customer, account and merchant that a transaction version names."""
+    return transactions.unpivot(TRANSACTIONS.version, list(ENTITY_KEYS), *REFERENCE).dropna(subset=REFERENCE)
+
+
+def without_references(transactions: DataFrame, unresolved: DataFrame) -> DataFrame:
+    """Set to null the ids that ``unresolved``, a few of their ``references_of``, lists.
+
+    One join on the transaction id serves all three columns, and it has no hot key.
+    """
+    names = unresolved.groupBy(TRANSACTIONS.key).agg(F.collect_set("column_name").alias("_names"))
+    kept = {key: F.when(F.array_contains("_names", key), None).otherwise(F.col(key)) for key in ENTITY_KEYS}
+    return transactions.join(names, TRANSACTIONS.key, "left").withColumns(kept).drop("_names")
+
+
+def with_references(fact: DataFrame, resolved: DataFrame) -> DataFrame:
+    """The fact rows of the versions in ``resolved``, with its distinct references filled in."""
+    ids = F.map_from_entries(F.collect_list(F.struct(*REFERENCE))).alias("_ids")
+    version = TRANSACTIONS.version
+    matched = lookup(fact, resolved.groupBy(*version).agg(ids), version, null_matches=version, how="inner")
+    return matched.withColumns({key: F.coalesce(key, F.col("_ids")[key]) for key in ENTITY_KEYS}).drop("_ids")
 
 
 def fact_rows(
-    transactions: DataFrame, dimensions: Mapping[str, DataFrame], loaded_at: datetime
+    transactions: DataFrame, dimensions: Mapping[str, DataFrame], unresolved: DataFrame, loaded_at: datetime
 ) -> DataFrame:
     """The fact's columns for current transactions, and the change time of the version used."""
-    keyed = lookup_entities(lookup_conformed(transactions, dimensions), dimensions)
+    keyed = without_references(lookup_conformed(transactions, dimensions), unresolved)
     constants = {name: F.lit(None).cast(kind) for name, kind in PLACEHOLDER_MEASURES.items()}
     complete = lookup_calendar(keyed).withColumns({**constants, "ingestion_ts": F.lit(loaded_at)})
     return complete.select(*FACT_COLUMNS, TRANSACTIONS.change_time)
 
 
-def late_key_repairs(
-    fact: DataFrame, transactions: DataFrame, dimensions: Mapping[str, DataFrame]
-) -> DataFrame:
-    """The stored fact rows that can now name a customer, account or merchant they had to leave out.
-
-    The ids are filled in from the very version that each row was built from, and ``repaired``
-    lists the columns concerned.
-    """
-    keys = [entity.key for entity in FACT_ENTITIES]
-    incomplete = fact.where(" OR ".join(f"{key} IS NULL" for key in keys))
-    versions = transactions.select(*TRANSACTIONS.version, *keys)
-    origins = with_match(versions, incomplete, TRANSACTIONS.version).distinct()
-    resolved = lookup_entities(origins, dimensions).select(
-        TRANSACTIONS.key, F.struct(*keys).alias("_now")
-    )
-    now = F.col("_now")
-    gains = [F.when(F.col(key).isNull() & now[key].isNotNull(), key) for key in keys]
-    return (
-        incomplete.join(resolved, TRANSACTIONS.key)
-        .withColumn("repaired", F.array_compact(F.array(*gains)))
-        .where(F.size("repaired") > 0)
-        .withColumns({key: F.coalesce(key, now[key]) for key in keys})
-        .drop("_now")
-    )
-
-
 def lookup_ip(transactions: DataFrame, addresses: DataFrame) -> DataFrame:
     """Add the columns of the IP address dimension, all null for an unknown address."""
     keyed = addresses.withColumn("_address", F.col("ip_address"))
-    return lookup(transactions, keyed, {"customer_ip_address": "_address"})
+    return lookup(transactions, keyed, {"customer_ip_address": "_address"}, spread_by=TRANSACTIONS.key)
 
 
 def lookup_fraud(fact: DataFrame, labels: DataFrame, fraud_types: DataFrame) -> DataFrame:

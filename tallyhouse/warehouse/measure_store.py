@@ -7,14 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import period_number, span_micros
-from tallyhouse.operators.lookup import lookup
+from tallyhouse.operators.lookup import lookup, with_match
 from tallyhouse.operators.merge import newer_than_stored
-from tallyhouse.operators.pruning import sieve
 from tallyhouse.operators.stacking import stack
 from tallyhouse.sources.schemas import TRANSACTIONS
 from tallyhouse.sources.scratch import pin, temporary_pins
 from tallyhouse.sources.table import Table
-from tallyhouse.warehouse.cursors import cursor_after, pending_rows
+from tallyhouse.warehouse.cursors import pending_rows
 from tallyhouse.warehouse.measures import MEASURES, TIME, Measure, by_key, compute_measures, input_columns
 
 ID = TRANSACTIONS.key
@@ -40,7 +39,7 @@ class MeasureStore:
         """Compute the measures of the whole history, replacing what is stored."""
         current = pin(TRANSACTIONS.current(transactions.select(*self._inputs)))
         measured = current.join(compute_measures(current, self._measures), ID)
-        self._table.replace(measured, cursor=cursor_after(TRANSACTIONS, current))
+        self._table.replace(measured, cursor_column=TRANSACTIONS.change_time)
 
     def refresh(self, transactions: DataFrame, from_cursor: bool = True) -> DataFrame:
         """Take in the rows from the cursor on, or all, and recompute just the frames that they touch.
@@ -50,7 +49,7 @@ class MeasureStore:
         """
         before = self._table.version().number
         if before:
-            self._apply(*pending_rows(self._table, TRANSACTIONS, transactions, from_cursor))
+            self._apply(pending_rows(self._table, TRANSACTIONS, transactions, from_cursor))
         else:
             self.backfill(transactions)
         written, values = self._table.added_since(before), F.struct(*self._names)
@@ -63,7 +62,7 @@ class MeasureStore:
         )
 
     @temporary_pins()
-    def _apply(self, batch: DataFrame, cursor: str | None) -> None:
+    def _apply(self, batch: DataFrame) -> None:
         table, versions = self._table, batch.select(*self._inputs)
         arrivals = pin(newer_than_stored(table, versions, [ID], [TRANSACTIONS.change_time]))
         rows = pin(self._neighbourhood(arrivals))
@@ -77,7 +76,8 @@ class MeasureStore:
             refreshed = refreshed.withColumn(new, F.when(is_stale, F.col(new)).otherwise(values))
             is_altered |= ~F.col(new).eqNullSafe(values)
         measured = [F.col(f"_new_{each.key}")[each.name].alias(each.name) for each in self._measures]
-        table.swap(refreshed.where(is_altered).select(*self._inputs, *measured), [ID], cursor=cursor)
+        altered = refreshed.where(is_altered).select(*self._inputs, *measured)
+        table.swap(altered, [ID], cursor_column=TRANSACTIONS.change_time)
 
     def _neighbourhood(self, arrivals: DataFrame) -> DataFrame:
         """The arrivals, marked ``_arrived``, and the stored rows within reach of what they change.
@@ -90,7 +90,8 @@ class MeasureStore:
         spans = {key: max(each.span for each in group) for key, group in by_key(self._measures).items()}
 
         nearby = self._table.read_near(disturbances, max(spans.values()))
-        stored = stack(sieve(nearby, disturbances.select(key).dropna()) for key in spans)
+        disturbed = (disturbances.select(key).dropna().distinct() for key in spans)
+        stored = stack(with_match(nearby, keys, keys.columns) for keys in disturbed)
         marked = arrivals.withColumn("_arrived", F.lit(True))
         rows = TRANSACTIONS.current(stored.unionByName(marked, allowMissingColumns=True))
         for key, span in spans.items():

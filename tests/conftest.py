@@ -9,7 +9,6 @@ from pyspark.sql import SparkSession
 
 from tallyhouse.operators.timeline import MIN_SLICE_ROWS_SETTING
 from tallyhouse.session import build_session
-from tallyhouse.sources.table import MIN_PRUNED_ROWS_SETTING
 from tests.odd_tables import write_odd_tables
 
 pytest.register_assert_rewrite("tests.support")
@@ -27,8 +26,6 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-            # Even the tests' tiny tables are pruned as large ones would be.
-            MIN_PRUNED_ROWS_SETTING: "30",
             # Far from UTC and not a whole hour away, to expose any result that depends on the zone.
             "spark.sql.session.timeZone": "Pacific/Chatham",
         },

@@ -1,12 +1,13 @@
 """The physical plans have the shape that large, skewed tables need."""
 
 import re
+from collections import Counter
 
 import pytest
 
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.plans import facts, features, fraud, measures, quality, reports
-from tests.support import plan_of
+from tests.support import plan_of, rows_of
 
 UNWANTED = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas", "SinglePartition")
 
@@ -59,3 +60,12 @@ def test_a_hot_key_is_split_even_when_the_dimension_was_just_grouped_by_it(spark
     joined = lookup(rows, rows.groupBy("key").count(), ["key"])
     assert len(joined.collect()) == 50_000
     assert "skew=true" in plan_of(joined)
+
+
+def test_null_keys_do_not_share_a_partition(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(8000).selectExpr("id", "if(id < 10, id, NULL) AS key")
+    dimension = spark.range(10).selectExpr("nullif(id, 0) AS key", "id AS value")
+    joined = lookup(rows, dimension, ["key"], spread_by="id").selectExpr("spark_partition_id() AS task", "value")
+    sizes = Counter(task for task, _ in rows_of(joined))
+    assert max(sizes.values()) < 1200 and joined.dropna().count() == 9

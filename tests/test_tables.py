@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import utc_date
+from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.merge import (
     DuplicateKeyError,
     append_missing,
@@ -71,20 +72,60 @@ def test_a_write_that_fails_leaves_the_previous_version(spark, table, pairs):
     assert table.version().notes == {"cursor": 1}
 
 
-def test_only_files_with_a_replaced_row_are_rewritten(spark, table, pairs):
+def test_an_update_writes_only_its_own_rows(spark, table, pairs):
     table.replace(spark.range(0, 40, numPartitions=4).selectExpr("id AS key", "'old' AS value"))
     original = set(table.read().inputFiles())
-    for untouched, key in ((3, 5), (2, 35), (2, 6)):
+    for key in (5, 35, 5):
         table.swap(pairs((key, "new")), ["key"])
-        assert len(original & set(table.read().inputFiles())) == untouched
-    assert_rows(table.read(), [(key, "new" if key in (5, 6, 35) else "old") for key in range(40)])
+    assert original < set(table.read().inputFiles())
+    assert sorted(table.version().partitions.values()) == [1, 1, 1, 40]
+    expected = [(key, "new" if key in (5, 35) else "old") for key in range(40)]
+    assert_rows(table.read(), expected)
+
+    table.compact()
+    assert_rows(table.read(), expected)
+    assert list(table.version().partitions.values()) == [40] and "Join" not in plan_of(table.read())
+
+
+def test_frequent_updates_are_merged_with_each_other_and_not_with_the_bulk(table, pairs, monkeypatch):
+    monkeypatch.setattr("tallyhouse.sources.table.VERSIONS_PER_TIDYING", 4)
+    expected = dict.fromkeys(range(200), "old")
+    table.replace(pairs(*expected.items()))
+    [bulk] = table.version().partitions
+    for step, key in enumerate((7, 150, 7, 8, 999, 150, 8)):
+        if step % 3 == 1:
+            table.delete(pairs((key, None)), ["key"])
+            expected.pop(key, None)
+        else:
+            table.swap(pairs((key, str(step))), ["key"])
+            expected[key] = str(step)
+    assert_rows(table.read(), expected.items())
+    assert bulk in table.version().partitions and len(table.version().pending) == 2
+
+
+def test_updates_may_change_the_key_that_they_go_by(table, pairs):
+    table.replace(pairs((1, "a"), (2, "b"), (3, "c")))
+    table.swap(pairs((1, "b")), ["key"])
+    table.swap(pairs((9, "b")), ["value"])
+    assert_rows(table.read(), [(3, "c"), (9, "b")])
+
+
+def test_a_timed_table_rewrites_only_the_partitions_with_a_replaced_row(spark, tmp_path):
+    table, schema = Table(spark, str(tmp_path), time_column="time"), "key int, time timestamp"
+    table.replace(literal_frame(spark, [(1, None), (2, at()), (3, at()), (4, at(days=40))], schema))
+    before = table.version().partitions
+    table.swap(literal_frame(spark, [(2, at(days=70))], schema), ["key"])
+    [gone] = before.keys() - table.version().partitions.keys()
+    assert gone.endswith("2025-03-01") and [folder.endswith(gone) for folder in table.unused_folders()] == [True]
+    assert_rows(table.read(), [(1, None), (2, at(days=70)), (3, at()), (4, at(days=40))])
+    assert "Join" not in plan_of(table.read())
 
 
 def test_swap_can_remove_rows_without_replacing_them(table, pairs):
     table.replace(pairs((1, "a"), (1, "b"), (2, "c")))
     table.swap(pairs(), ["key"], obsolete=pairs((1, None)))
     assert_rows(table.read(), [(2, "c")])
-    assert (table.version().rows, table.version().rows_written) == (1, 3)
+    assert (table.count(), table.version().rows_written) == (1, 3)
 
 
 def test_append_missing_treats_nulls_as_equal(table, pairs):
@@ -122,13 +163,12 @@ def test_compaction_keeps_rows_notes_and_the_record_of_additions(table, pairs):
     assert len(table.read().inputFiles()) == 1
     assert_rows(table.read(), [(0, "a"), (1, "a"), (2, "a")])
     assert_rows(table.added_since(2), [(2, "a")])
-    assert_rows(table.read_version(1), [(0, "a")])
     assert table.version().notes == {"last": 2}
     assert len(table.unused_folders()) == 3
 
 
 def test_frequent_writes_do_not_pile_up_files(table, pairs, monkeypatch):
-    monkeypatch.setattr("tallyhouse.sources.table.VERSIONS_PER_COMPACTION", 4)
+    monkeypatch.setattr("tallyhouse.sources.table.VERSIONS_PER_TIDYING", 4)
     for key in range(8):
         table.append(pairs((key, "a")))
     assert len(table.read().inputFiles()) == 2
@@ -148,16 +188,21 @@ def test_a_timed_table_reads_only_what_is_near(spark, tmp_path):
 def test_a_small_batch_narrows_a_table_to_its_matches_without_shuffling_it(spark, table, pairs):
     values = "nullif(id, 0) AS key", "nullif(string(id % 3), '0') AS value"
     table.replace(spark.range(30_000).selectExpr(*values))
-    wanted = [(None, None), (3, None), (29_998, "1")]
-    batch = literal_frame(spark, [*wanted, (5, "other")], "id int, text string")
-    narrowed = table.read_matching(batch, {"id": "key", "text": "value"})
-    assert_rows(narrowed, wanted)
-    assert "LessThanOrEqual(key,29998)" in plan_of(narrowed)
-    assert "hashpartitioning(key" not in plan_of(narrowed)
+    narrowed = table.read_matching(literal_frame(spark, [(None,), (3,), (5,)], "key int"), ["key"])
+    assert_rows(narrowed, [(None, None), (3, None), (4, "1"), (5, "2")])
+    assert "LessThanOrEqual(key,5)" in plan_of(narrowed) and "Exchange" not in plan_of(narrowed)
 
     merge_latest(table, pairs((None, "z"), (4, "z"), (5, "0"), (40_000, None)), ["key"], ["value"])
     assert_rows(table.read().where("value = 'z' OR key = 5"), [(None, "z"), (4, "z"), (5, "2")])
-    assert table.read().count() == table.version().rows == 30_001
+    assert table.read().count() == table.count() == 30_001
+
+
+@pytest.mark.parametrize("size", [100, 250_000])
+def test_a_key_beyond_the_stored_type_is_a_miss(spark, table, pairs, size):
+    table.replace(spark.range(size).selectExpr("int(id) AS key", "true AS found"))
+    batch = pairs((2**40, "far"), (7, "near"))
+    answers = lookup(batch, table.read_matching(batch, ["key"]), ["key"])
+    assert_rows(answers, [(2**40, "far", None), (7, "near", True)])
 
 
 def test_a_broken_clock_in_a_batch_does_not_widen_what_is_near(spark, tmp_path):
