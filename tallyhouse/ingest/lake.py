@@ -1,9 +1,9 @@
 """Incremental ingestion: operational tables to the raw zone, and from there to stage tables.
 
 Under the lake's root, ``raw/`` keeps every extracted row, ``cursors/`` one record per extraction,
-and ``stage/`` every version of every record exactly once. Each step can stop at any point and be
-run again: the cursor moves only after the rows have landed, and a stage table remembers, in the
-same commit as the rows, which batch it has reached.
+and ``stage/`` every version of every record exactly once, but for those that ``deletions/`` covers.
+Each step can stop at any point and be run again: the cursor moves only after the rows have landed,
+and a stage table remembers, in the same commit as the rows, which batch it has reached.
 """
 
 from collections.abc import Callable, Iterator, Mapping
@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import from_micros, parse_instant
-from tallyhouse.operators.merge import append_missing
+from tallyhouse.operators.merge import append_missing, merge_latest
 from tallyhouse.session import run_together
 from tallyhouse.sources.files import Journal
 from tallyhouse.sources.literals import literal_frame
 from tallyhouse.sources.raw_zone import RawZone
-from tallyhouse.sources.schemas import OPERATIONAL_TABLES, TRANSACTIONS, operational_table
+from tallyhouse.sources.schemas import DELETION_MARKERS, OPERATIONAL_TABLES, TRANSACTIONS, operational_table
 from tallyhouse.sources.table import Table
 
 # Given a table's name and cursor, returns at least its rows changed since then.
@@ -74,6 +74,10 @@ class Lake:
         time_column = source.change_time if source is TRANSACTIONS else None
         return Table(self.spark, f"{self.root}/stage/{table}", time_column)
 
+    def deletions(self, table: str) -> Table:
+        """When each record that the operational database has deleted was last deleted."""
+        return Table(self.spark, f"{self.root}/deletions/{operational_table(table).name}")
+
     def stage_tables(self) -> dict[str, DataFrame]:
         """The rows of all five stage tables, by name."""
         return {table.name: self.stage(table.name).read() for table in OPERATIONAL_TABLES}
@@ -91,7 +95,7 @@ class Lake:
         stages = {table.name: self.stage(table.name) for table in OPERATIONAL_TABLES}
         newest = {name: stage.version().number for name, stage in stages.items()}
         yield {
-            name: stage.added_since(reached[name]) if runs else stage.read()
+            name: self.without_deleted(name, stage.added_since(reached[name])) if runs else stage.read()
             for name, stage in stages.items()
         }
         progress.write(runs + 1, newest)
@@ -131,11 +135,37 @@ class Lake:
 
     def load_day(self, table: str, run_date: date) -> StageLoad:
         """Stage whatever is missing of the rows landed on one run date."""
-        if not self.raw.has_day(operational_table(table).name, run_date):
-            return self._load(table, self._no_rows(table), 0)
-        rows = self.raw.read_day(table, run_date)
+        rows = self.landed_on(table, run_date)
         return self._load(table, rows, rows.count())
 
+    def landed_on(self, table: str, run_date: date) -> DataFrame:
+        """The raw rows of one run date, if any, under the table's declared types."""
+        source = operational_table(table)
+        has_rows = self.raw.has_day(table, run_date)
+        return source.conform(self.raw.read_day(table, run_date)) if has_rows else self._no_rows(table)
+
+    def stage_rows(self, table: str, rows: DataFrame, **notes) -> None:
+        """Append the versions that the stage table lacks, unless they have been deleted."""
+        source = operational_table(table)
+        wanted = self.without_deleted(table, source.conform(rows))
+        append_missing(self.stage(table), wanted, source.version, **notes)
+
+    def delete(self, table: str, markers: DataFrame) -> None:
+        """Record the deletion markers that concern a table, and unstage the versions that they cover."""
+        source, stage = operational_table(table), self.stage(table)
+        own = DELETION_MARKERS.conform(markers).where(F.col("table_name") == table)
+        complete = own.select(source.key, "deleted_at").dropna()
+        merge_latest(self.deletions(table), complete, [source.key], ["deleted_at"])
+        stage.delete(self.deleted_among(table, stage.read()), source.version)
+
+    def deleted_among(self, table: str, rows: DataFrame) -> DataFrame:
+        """The versions that a recorded deletion covers: those no later than it, or without a time."""
+        return self._against_deletions(table, rows, "left_semi")
+
+    def without_deleted(self, table: str, rows: DataFrame) -> DataFrame:
+        """The versions that no recorded deletion covers."""
+        return self._against_deletions(table, rows, "left_anti") if self.deletions(table).exists() else rows
+
     def ingest(self, read: SourceReader | None, run_date: date, extract: bool = True) -> DataFrame:
         """One cycle over all five tables: land them all, then stage them all.
 
@@ -173,8 +203,13 @@ class Lake:
         return literal_frame(self.spark, [], operational_table(table).schema)
 
     def _load(self, table: str, rows: DataFrame, rows_read: int, **notes) -> StageLoad:
-        source, stage = operational_table(table), self.stage(table)
-        rows_before = stage.version().rows
-        append_missing(stage, source.conform(rows), source.version, **notes)
-        rows_after = stage.version().rows
-        return StageLoad(rows_read, rows_after - rows_before, rows_after)
+        stage = self.stage(table)
+        written_before = stage.version().rows_written
+        self.stage_rows(table, rows, **notes)
+        return StageLoad(rows_read, stage.version().rows_written - written_before, stage.count())
+
+    def _against_deletions(self, table: str, rows: DataFrame, how: str) -> DataFrame:
+        key, changed = map(F.col, operational_table(table).version)
+        deletions = self.deletions(table).read().toDF("_deleted_key", "_deleted_at")
+        is_covered = changed.isNull() | (changed <= F.col("_deleted_at"))
+        return rows.join(deletions, (key == F.col("_deleted_key")) & is_covered, how)

@@ -1,5 +1,7 @@
 """Keeping copies of the stage tables in a catalog, such as that of an external warehouse."""
 
+from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,23 +11,53 @@ from tallyhouse.ingest.lake import Lake
 from tallyhouse.operators.latest import improvements
 from tallyhouse.operators.pruning import Footprint
 from tallyhouse.session import run_together
-from tallyhouse.sources.schemas import OPERATIONAL_TABLES, OperationalTable
+from tallyhouse.sources.schemas import operational_table
 
 
-def publish_stage_tables(lake: Lake, namespace: str, data_format: str = "parquet") -> None:
-    """Append the newly staged versions to ``<namespace>.<table>``, which is created if need be."""
-    with lake.newly_staged(f"published-{namespace}") as rows:
-        appends = [
-            partial(_append_versions, source, rows[source.name], f"{namespace}.{source.name}", data_format)
-            for source in OPERATIONAL_TABLES
-        ]
-        run_together(lake.spark, appends)
+@dataclass(frozen=True)
+class CatalogStage:
+    """The tables ``<namespace>.<table>`` that SQL users reach by name, fed from ``lake``.
+
+    Each is created by its first load: in a folder under ``location``, or else where the catalog
+    chooses. A load appends only the versions that the table lacks, so it may be repeated at any time.
+    """
+
+    lake: Lake
+    namespace: str
+    data_format: str = "parquet"
+    location: str | None = None
 
+    def load_day(self, table: str, run_date: date) -> None:
+        """Append what one run date has landed in the raw zone."""
+        self._append(table, self.lake.without_deleted(table, self.lake.landed_on(table, run_date)))
+
+    def load_staged(self) -> None:
+        """Append to all five tables what the lake has staged since the last such load."""
+        with self.lake.newly_staged(f"published-{self.namespace}") as staged:
+            run_together(self.lake.spark, [partial(self._append, *each) for each in staged.items()])
+
+    def describe(self, table: str) -> DataFrame:
+        """A table's columns as the catalog has them, each with the table's rows and its own nulls."""
+        rows = self.lake.spark.table(f"{self.namespace}.{table}")
+        columns = [
+            F.struct(
+                F.lit(table).alias("table_name"),
+                F.lit(name).alias("column_name"),
+                F.lit(number).cast("bigint").alias("column_no"),
+                F.lit(data_type).alias("data_type"),
+                F.count("*").alias("row_count"),
+                F.count_if(F.isnull(f"`{name}`")).alias("null_count"),
+            )
+            for number, (name, data_type) in enumerate(rows.dtypes, start=1)
+        ]
+        return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
-def _append_versions(source: OperationalTable, rows: DataFrame, target: str, data_format: str) -> None:
-    """The target commits on its own, so after a stop it may hold some of these rows already."""
-    spark, time = rows.sparkSession, source.change_time
-    if spark.catalog.tableExists(target):
-        is_near = Footprint.of(rows, time).overlaps(time, time) | F.isnull(time)
-        rows = improvements(rows, spark.table(target).where(is_near), source.version)
-    rows.write.saveAsTable(target, format=data_format, mode="append")
+    def _append(self, table: str, rows: DataFrame) -> None:
+        spark, source, target = self.lake.spark, operational_table(table), f"{self.namespace}.{table}"
+        if spark.catalog.tableExists(target):
+            near = Footprint.of(rows, source.change_time).holds(source.change_time)
+            stored, options = spark.table(target).where(near), {}
+        else:
+            stored, options = rows.limit(0), {"path": f"{self.location}/{table}"} if self.location else {}
+        missing = improvements(rows, stored, source.version)
+        missing.write.saveAsTable(target, self.data_format, mode="append", **options)

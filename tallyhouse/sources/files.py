@@ -30,9 +30,6 @@ class Files:
         found = self._system.globStatus(self._path(pattern)) or []
         return [status.getPath().toString() for status in found]
 
-    def make_folder(self, path: str) -> None:
-        self._system.mkdirs(self._path(path))
-
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:
@@ -52,7 +49,7 @@ class Files:
         self.write_bytes(path, text.encode())
 
     def publish(self, draft: str, path: str) -> None:
-        """Give a finished file or folder its final name, which must still be free."""
+        """Give a finished file its final name, which must still be free."""
         if self.exists(path) or not self._system.rename(self._path(draft), self._path(path)):
             raise ConcurrentWriteError(f"could not publish {path}; is another run writing to it?")
 

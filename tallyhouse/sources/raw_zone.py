@@ -1,10 +1,11 @@
-"""The raw zone: every extracted row, as Parquet under ``<table>/dt=<run date>/batch=<n>``.
+"""The raw zone: every extracted row, as Parquet under ``<table>/dt=<run date>/batch=<n>-<attempt>``.
 
-A table's batches are numbered from 1 across all run dates. A batch is written under a hidden name
-and renamed when complete, so a folder that can be seen is whole, and a restarted run can tell that
-its rows have landed already.
+A table's batches are numbered from 1 across all run dates. Each attempt at a batch writes in place,
+into a folder of its own, and adds an empty marker file last. Readers take only marked folders, so
+no folder is ever renamed and a half-written one is never read. That holds on object stores too.
 """
 
+from collections.abc import Mapping
 from datetime import date
 from uuid import uuid4
 
@@ -12,48 +13,53 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.sources.files import Files, write_parquet
 
+MARKER = "_LANDED"
+
 
 class RawZone:
     """The raw zone at ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._spark = spark
+        self.spark = spark
         self._files = Files(spark, root)
         self._root = root
 
-    def _folder(self, table: str, run_date: date | str) -> str:
-        return f"{self._root}/{table}/dt={run_date}"
+    def attempt_folder(self, table: str, run_date: date, batch: int) -> str:
+        """An unused folder for one attempt at landing a batch."""
+        return f"{self._root}/{table}/dt={run_date}/batch={batch}-{uuid4().hex}"
 
     def land(self, rows: DataFrame, table: str, run_date: date, batch: int) -> DataFrame:
         """Add ``rows`` as the given batch, and return them as landed."""
-        draft = f"{self._root}/{table}/_landing-{uuid4().hex}"
-        folder = self._folder(table, run_date)
-        write_parquet(rows, draft)
-        self._files.make_folder(folder)
-        self._files.publish(draft, f"{folder}/batch={batch}")
-        return self._spark.read.schema(rows.schema).parquet(f"{folder}/batch={batch}")
+        folder = self.attempt_folder(table, run_date, batch)
+        write_parquet(rows, folder)
+        self._files.write_text(f"{folder}/{MARKER}", "")
+        return self.spark.read.schema(rows.schema).parquet(folder)
 
     def run_date_of(self, table: str, batch: int) -> date | None:
         """The run date under which a batch has landed, if it has."""
-        found = self._files.matching(f"{self._folder(table, '*')}/batch={batch}")
+        found = self._landed(table, batch=batch)
         return date.fromisoformat(found[0].split("/")[-2].removeprefix("dt=")) if found else None
 
     def has_day(self, table: str, run_date: date) -> bool:
-        return bool(self._files.matching(f"{self._folder(table, run_date)}/*"))
+        return bool(self._landed(table, run_date))
 
-    def read_batches(self, table: str, run_dates: dict[int, date]) -> DataFrame:
+    def read_batches(self, table: str, run_dates: Mapping[int, date]) -> DataFrame:
         """The rows of some batches, given with their run dates."""
-        return self._read(
-            *(f"{self._folder(table, day)}/batch={batch}" for batch, day in run_dates.items())
-        )
+        folders = [folder for batch, day in run_dates.items() for folder in self._landed(table, day, batch)]
+        return self._read(table, folders).drop("dt")
 
     def read_day(self, table: str, run_date: date) -> DataFrame:
         """The rows landed on one run date. No other folder is even listed."""
-        return self._read(self._folder(table, run_date))
+        return self._read(table, self._landed(table, run_date)).drop("dt")
 
     def read_all(self, table: str) -> DataFrame:
         """Every landed row, with its run date as ``dt``."""
-        return self._spark.read.parquet(f"{self._root}/{table}", mergeSchema=True).drop("batch")
+        return self._read(table, self._landed(table))
+
+    def _landed(self, table: str, run_date: date | str = "*", batch: int | str = "*") -> list[str]:
+        markers = self._files.matching(f"{self._root}/{table}/dt={run_date}/batch={batch}-*/{MARKER}")
+        return [marker.removesuffix(f"/{MARKER}") for marker in markers]
 
-    def _read(self, *folders: str) -> DataFrame:
-        return self._spark.read.parquet(*folders, mergeSchema=True, recursiveFileLookup=True)
+    def _read(self, table: str, folders: list[str]) -> DataFrame:
+        reader = self.spark.read.option("basePath", f"{self._root}/{table}")
+        return reader.parquet(*folders, mergeSchema=True).drop("batch")

@@ -205,6 +205,16 @@ IP_ADDRESSES = OperationalTable(
 
 OPERATIONAL_TABLES = (TRANSACTIONS, CUSTOMERS, ACCOUNTS, MERCHANTS, IP_ADDRESSES)
 
+DELETION_MARKERS = Source(
+    "deletion_markers",
+    {
+        "marker_id": "bigint",
+        "table_name": "string",
+        **{table.key: table.columns[table.key] for table in OPERATIONAL_TABLES},
+        "deleted_at": "timestamp",
+    },
+)
+
 FRAUD_LABELS = Source(
     "fraud_labels",
     {

@@ -8,8 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.money import total_or_zero
 from tallyhouse.functions.times import HOUR, period_start
+from tallyhouse.ingest.lake import Lake
 from tallyhouse.operators.lookup import with_match
-from tallyhouse.operators.merge import append_missing, merge_latest
+from tallyhouse.operators.merge import merge_latest
 from tallyhouse.sources.schemas import TRANSACTIONS
 from tallyhouse.sources.scratch import pin, temporary_pins
 from tallyhouse.sources.table import Table
@@ -17,9 +18,9 @@ from tallyhouse.streaming.runner import StreamRun
 from tallyhouse.warehouse.build import Warehouse
 
 
-def stage_transactions(stream: DataFrame, stage: Table, run: StreamRun) -> StreamingQuery:
+def stage_transactions(stream: DataFrame, lake: Lake, run: StreamRun) -> StreamingQuery:
     """Append each version to the stage table once, however much later it is delivered again."""
-    return run.for_each_batch(stream, lambda rows: append_missing(stage, rows, TRANSACTIONS.version))
+    return run.for_each_batch(stream, lambda rows: lake.stage_rows(TRANSACTIONS.name, rows))
 
 
 def upsert_fact(stream: DataFrame, warehouse: Warehouse, run: StreamRun) -> StreamingQuery:

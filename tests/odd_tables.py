@@ -64,6 +64,7 @@ BY_NAME = {
     "transaction_location_lat": [0.0, 0.5, 48.0, -90.0, 90.5, float("nan")],
     "transaction_location_lon": [0.0, 0.5, 180.0, -180.0, 181.0],
     "is_fraud": [0, 0, 0, 1, 1, 2],
+    "table_name": [table.name for table in OPERATIONAL_TABLES] + ["Customer_profiles", "fraud_labels"],
     "push_mode": ["online", "offline", "online_and_offline", "Online"],
 }
 
@@ -131,6 +132,8 @@ def write_odd_tables(folder: Path, seed: int = 0, parts: int = 3) -> None:
         schemas.DRIVER_PUSHES: _with_repeats(random, pushes),
         schemas.DRIVER_REQUESTS: _numbered(_rows(random, schemas.DRIVER_REQUESTS, 300), "request_id"),
     }
+    markers = _rows(Random(seed), schemas.DELETION_MARKERS, 90, ("table_name",))
+    tables[schemas.DELETION_MARKERS] = _with_repeats(Random(seed), _numbered(markers, "marker_id"))
     for source, rows in tables.items():
         random.shuffle(rows)
         for part in range(parts):

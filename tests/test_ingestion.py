@@ -1,6 +1,8 @@
 """Ingestion loses no row and stages none twice, wherever it is stopped."""
 
+import re
 from datetime import date
+from unittest.mock import patch
 from uuid import uuid4
 
 import pytest
@@ -9,10 +11,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.cli import main
 from tallyhouse.ingest.lake import Lake, frame_reader
-from tallyhouse.ingest.publishing import publish_stage_tables
+from tallyhouse.ingest.publishing import CatalogStage
 from tallyhouse.sources.database import connection_options, read_changes
-from tallyhouse.sources.files import Journal
+from tallyhouse.sources.files import Files, Journal
 from tallyhouse.sources.schemas import CUSTOMERS, OPERATIONAL_TABLES, TRANSACTIONS
+from tallyhouse.sources.table import Table
 from tallyhouse.warehouse.staging import staging_view
 from tests.support import TICK, Stopped, assert_rows, at, plan_of, rows_of, stopping, table_of
 
@@ -75,6 +78,37 @@ def test_a_stop_before_the_cursor_is_stored_lands_nothing_twice(lake, profiles):
     assert lake.cursor(TABLE) == at(hours=1)
 
 
+def test_a_half_landed_batch_is_never_read_and_is_landed_again(lake, profiles, tmp_path):
+    lake.extract(TABLE, source(profiles((1, at()))), MONDAY)
+    with stopping(Files, "write_text"), pytest.raises(Stopped):
+        lake.extract(TABLE, source(profiles((3, at(hours=2)))), MONDAY)
+    assert list(tmp_path.glob(f"raw/{TABLE}/dt={MONDAY}/batch=2-*/*.parquet"))
+    assert (lake.load_day(TABLE, MONDAY), lake.cursor(TABLE)) == ((1, 1, 1), at())
+
+    lake.extract(TABLE, source(profiles((2, at(hours=1)), (3, at(hours=2)))), MONDAY)
+    assert rows_of(lake.raw.read_all(TABLE), "customer_id") == [(1,), (2,), (3,)]
+
+
+@pytest.mark.parametrize("table", OPERATIONAL_TABLES, ids=lambda table: table.name)
+def test_a_load_reads_only_the_staged_rows_of_its_own_time_span(spark, lake, odd_dir, table):
+    rows = table.read(spark, odd_dir)
+    lake.stage_rows(table.name, rows)
+    with patch.object(Table, "append") as append:
+        lake.stage_rows(table.name, rows.where(F.isnotnull(table.change_time)))
+    stage_scan = rf"stage/{table.name}/.*\n(?:.*\n)?PushedFilters: .*GreaterThanOrEqual\({table.change_time}"
+    assert re.search(stage_scan, plan_of(append.call_args.args[0]))
+
+
+def test_a_catalog_table_takes_a_run_date_once(spark, lake, profiles, tmp_path):
+    spark.sql(f"CREATE DATABASE by_day LOCATION '{tmp_path}/by_day'")
+    lake.raw.land(profiles((1, None), (1, None), (2, at())), TABLE, MONDAY, 1)
+    catalog = CatalogStage(lake, "by_day")
+    for day in (MONDAY, TUESDAY, MONDAY):
+        catalog.load_day(TABLE, day)
+    described = catalog.describe(TABLE).where("column_no IN (1, 9)").drop("table_name")
+    assert_rows(described, [("customer_id", 1, "bigint", 2, 0), ("last_profile_update", 9, "timestamp", 2, 1)])
+
+
 def test_rows_left_by_a_stop_are_staged_even_if_the_next_run_is_a_day_later(lake, profiles):
     with stopping(Journal, "write"), pytest.raises(Stopped):
         lake.extract(TABLE, source(profiles((1, None), (2, at()))), MONDAY)
@@ -113,11 +147,11 @@ def test_published_tables_get_each_version_once_despite_a_stop(spark, lake, prof
     others = {table.name: table_of(spark, table, []) for table in OPERATIONAL_TABLES}
     lake.ingest(frame_reader({**others, TABLE: profiles((1, None), (2, at()))}), MONDAY)
     with stopping(Journal, "write"), pytest.raises(Stopped):
-        publish_stage_tables(lake, "published")
+        CatalogStage(lake, "published").load_staged()
 
     lake.extract(TABLE, source(profiles((2, at(days=1)))), TUESDAY)
     lake.load_new_batches(TABLE)
-    publish_stage_tables(lake, "published")
+    CatalogStage(lake, "published").load_staged()
     versions = spark.table(f"published.{TABLE}").select(*CUSTOMERS.version)
     assert_rows(versions, [(1, None), (2, at()), (2, at(days=1))])
 
