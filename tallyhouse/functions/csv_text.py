@@ -21,9 +21,9 @@ NOTATIONS = {
 }
 
 
-def has_fields(line: Column, count: int) -> Column:
-    """Whether the line is exactly ``count`` well-formed, comma-separated fields."""
-    return line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{count - 1}}}\z")
+def is_well_formed(line: Column) -> Column:
+    """Whether the line consists of well-formed, comma-separated fields."""
+    return line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
 
 
 def split_fields(line: Column) -> Column:

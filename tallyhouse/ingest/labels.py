@@ -1,14 +1,20 @@
-"""Fraud labels, which investigators deliver as CSV files with a header and a record per line."""
+"""Fraud labels, which investigators deliver as CSV files. Each file's header says which field is which.
+
+The daily job takes a record per line, with declared types, and gives a reason for every line that it
+rejects. ``ingest_with_inferred_types`` takes records that may span lines, and types them by their values.
+"""
 
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.csv_text import has_fields, parse_value, split_fields
+from tallyhouse.functions.csv_text import is_well_formed, parse_value, split_fields
+from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.merge import append_missing
 from tallyhouse.sources.literals import literal_frame
 from tallyhouse.sources.schemas import FRAUD_LABELS
+from tallyhouse.sources.scratch import pin, temporary_pins
 from tallyhouse.sources.table import Table
 
 LABEL_COLUMNS = tuple(FRAUD_LABELS.columns)
@@ -16,37 +22,79 @@ LABEL_COLUMNS = tuple(FRAUD_LABELS.columns)
 # The types that inference tries, narrowest first, and the column that counts the fitting values.
 INFERRED_TYPES = {"bigint": "whole_count", "double": "number_count", "timestamp": "time_count"}
 
+_FILE = "_metadata.file_path"
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_name`` and ``line_text`` of every line of the CSV files at ``path``."""
+
+def _literal(names: Sequence[str]) -> Column:
+    return F.array(*map(F.lit, names))
+
+
+def _missing(names: Sequence[str]) -> Column:
+    return F.array_except(_literal(names), "header")
+
+
+def _text_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_name").alias("file_name"),
+        _FILE,
+        "_metadata.file_name",
+        "_metadata.file_block_start",
         F.regexp_replace("value", r"\r\z", "").alias("line_text"),
     )
 
 
-def _with_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    """The lines that should hold a record, with their ``_fields``: null if the shape is wrong."""
-    line = F.col("line_text")
-    fields = F.when(has_fields(line, len(names)), split_fields(line))
-    header = F.array(*map(F.lit, names))
+def read_headers(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_path`` of each CSV file at ``path``, and the fields of its first line as ``header``."""
+    heads = _text_lines(spark, path).where("file_block_start = 0 AND line_text <> ''")
+    numbered = heads.withColumn("_place", F.monotonically_increasing_id())
+    firsts = numbered.groupBy("file_path").agg(F.min_by("line_text", "_place").alias("line_text"))
+    return pin(firsts.select("file_path", split_fields(F.col("line_text")).alias("header")))
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_name`` and ``line_text`` of every line of the files at ``path``, with its ``header``.
+
+    A first line that names fewer than two label columns is no header. Such a file is in the usual order.
+    """
+    usual = _literal(LABEL_COLUMNS)
+    header = F.when(F.size(F.array_intersect("header", usual)) > 1, F.col("header")).otherwise(usual)
+    headers = read_headers(spark, path).withColumn("header", header)
+    lines = lookup(_text_lines(spark, path), headers, ["file_path"], how="inner")
+    return lines.select("file_name", "line_text", "header")
+
+
+def _by_header(fields: Column, names: Sequence[str]) -> Column:
+    """A record's fields in the order of ``names``."""
+    return F.array(*(F.get(fields, F.array_position("header", name).cast("int") - 1) for name in names))
+
+
+def _with_values(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The lines that should hold a record, with their ``_values``: null if the shape is wrong.
+
+    Lines that come without a ``header`` column are in the order of ``names``.
+    """
+    if "header" not in lines.columns:
+        lines = lines.withColumn("header", _literal(names))
+    line, fields = F.col("line_text"), F.col("_values")
     # Filters are not pushed through a generator, so every line is split only once.
-    split = lines.where(line != "").withColumn("_fields", F.explode(F.array(fields)))
-    return split.where(~F.col("_fields").eqNullSafe(header))
+    once = F.explode(F.array(F.when(is_well_formed(line), split_fields(line))))
+    split = lines.where(line != "").withColumn("_values", once).where(~fields.eqNullSafe(F.col("header")))
+    fits = (F.size(fields) == F.size("header")) & (F.size(_missing(names)) == 0)
+    return split.withColumn("_values", F.explode(F.array(F.when(fits, _by_header(fields, names)))))
 
 
 def parse_lines(lines: DataFrame, columns: Mapping[str, str] = FRAUD_LABELS.columns) -> DataFrame:
     """Add the typed ``record`` and the ``reason`` to reject it, skipping empty and header lines.
 
-    The reason is "shape", else the first column whose value doesn't fit its type, else null.
+    The reason is "header" if that lacks a column, else "shape", else the first column whose value
+    doesn't fit its type, else null.
     """
-    texts = {name: F.col("_fields")[index] for index, name in enumerate(columns)}
+    texts = {name: F.col("_values")[index] for index, name in enumerate(columns)}
     record = F.struct(*(parse_value(texts[name], kind).alias(name) for name, kind in columns.items()))
-    reason = F.when(F.col("_fields").isNull(), "shape")
+    reason = F.when(F.size(_missing(list(columns))) > 0, "header").when(F.isnull("_values"), "shape")
     for name, text in texts.items():
         reason = reason.when(text.isNotNull() & F.col("record")[name].isNull(), name)
-    typed = _with_fields(lines, list(columns)).withColumn("record", record)
-    return typed.withColumn("reason", reason).drop("_fields")
+    typed = _with_values(lines, list(columns)).withColumn("record", record)
+    return typed.withColumn("reason", reason).drop("_values", "header")
 
 
 def valid_records(lines: DataFrame, columns: Mapping[str, str] = FRAUD_LABELS.columns) -> DataFrame:
@@ -65,28 +113,34 @@ def quarantine_lines(lines: DataFrame, quarantine: Table) -> DataFrame:
     return append_missing(quarantine, rejected, rejected.columns)
 
 
+@temporary_pins()
 def ingest_labels(spark: SparkSession, path: str, labels: Table, quarantine: Table) -> DataFrame:
     """The daily job: append the valid records that ``labels`` lacks, and return them.
 
-    Invalid lines go to ``quarantine`` and never fail the run.
+    Invalid lines, and all lines of a file whose header lacks a column, go to ``quarantine`` and never
+    fail the run.
     """
     lines = read_lines(spark, path)
     quarantine_lines(lines, quarantine)
-    return append_missing(labels, valid_records(lines), LABEL_COLUMNS)
+    return append_missing(labels, pin(valid_records(lines)), LABEL_COLUMNS)
 
 
 def infer_types(lines: DataFrame, names: Sequence[str] = LABEL_COLUMNS) -> DataFrame:
     """Per column, how many of its values fit each type, and the narrowest type that fits all."""
-    values = _with_fields(lines, names).select(F.posexplode("_fields").alias("index", "text"))
+    return _type_evidence(_with_values(lines, names), names)
+
+
+def _type_evidence(records: DataFrame, names: Sequence[str]) -> DataFrame:
+    values = records.select(F.posexplode("_values").alias("index", "text"))
     placeholders = [(index, None) for index in range(len(names))]
-    every_column = literal_frame(lines.sparkSession, placeholders, "index int, text string")
+    every_column = literal_frame(records.sparkSession, placeholders, "index int, text string")
     fits = [F.count(parse_value(F.col("text"), kind)).alias(n) for kind, n in INFERRED_TYPES.items()]
     return (
         values.unionByName(every_column)
         .groupBy("index")
         .agg(F.count("text").alias("value_count"), *fits)
         .select(
-            F.array(*map(F.lit, names))[F.col("index")].alias("column_name"),
+            _literal(names)[F.col("index")].alias("column_name"),
             (F.col("index") + 1).cast("bigint").alias("column_no"),
             "value_count",
             *INFERRED_TYPES.values(),
@@ -102,8 +156,30 @@ def _narrowest_type() -> Column:
     return inferred.otherwise("string")
 
 
-def read_with_inferred_types(spark: SparkSession, path: str) -> DataFrame:
-    """The well-formed records at ``path``, typed by what their values allow."""
-    lines = read_lines(spark, path)
-    inferred = {row.column_name: row.inferred_type for row in infer_types(lines).collect()}
-    return valid_records(lines, {name: inferred[name] for name in LABEL_COLUMNS})
+def _read_records(path: str, headers: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The ``_values`` of each record, of any number of lines, in the files that ``headers`` lists."""
+    width = headers.agg(F.max(F.size("header"))).first()[0] or 1
+    schema = ", ".join(f"field_{index} string" for index in range(width))
+    rows = headers.sparkSession.read.csv(path, schema, escape='"', multiLine=True, recursiveFileLookup=True)
+    placed = lookup(rows.select(_FILE, F.array(*rows.columns).alias("fields")), headers, ["file_path"], how="inner")
+    # The first field is not compared, as a byte order mark may stand before it.
+    rest_of_header, rest = (F.slice(name, 2, F.size("header") - 1) for name in ("header", "fields"))
+    return placed.where(rest != rest_of_header).select(_by_header(F.col("fields"), names).alias("_values"))
+
+
+@temporary_pins()
+def ingest_with_inferred_types(
+    spark: SparkSession, path: str, labels: Table, quarantine: Table, names: Sequence[str] = LABEL_COLUMNS
+) -> DataFrame:
+    """Append every record at ``path`` to ``labels``, typed by what its column's values allow.
+
+    A file whose header lacks one of ``names`` is left out whole and listed in ``quarantine``, with
+    its ``missing_columns``. Returns the appended records, repeats included.
+    """
+    headers = read_headers(spark, path).withColumn("missing_columns", _missing(names))
+    is_complete = F.size("missing_columns") == 0
+    append_missing(quarantine, headers.where(~is_complete), ["file_path"])
+    records = pin(_read_records(path, headers.where(is_complete), names))
+    types = {row.column_name: row.inferred_type for row in _type_evidence(records, names).collect()}
+    typed = (parse_value(F.col("_values")[index], types[name]).alias(name) for index, name in enumerate(names))
+    return labels.append(records.select(*typed))

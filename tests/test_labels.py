@@ -4,7 +4,7 @@ from random import Random
 
 import pytest
 
-from tallyhouse.ingest.labels import infer_types, ingest_labels, read_lines, read_with_inferred_types
+from tallyhouse.ingest.labels import infer_types, ingest_labels, ingest_with_inferred_types, read_lines
 from tallyhouse.plans.ingestion import label_file_rejects
 from tallyhouse.sources.schemas import LABEL_LINES
 from tallyhouse.sources.table import Table
@@ -84,9 +84,44 @@ def test_inference_without_records_gives_strings(spark, label_files):
     assert_rows(infer_types(read_lines(spark, label_files).limit(0)), label_rules.inferred_types([]))
 
 
-def test_reading_with_inferred_types(spark, tmp_path):
-    (tmp_path / "labels.csv").write_text(f"{HEADER}\n{','.join(GOOD)}\n")
-    records = read_with_inferred_types(spark, str(tmp_path))
+@pytest.fixture
+def mixed_layouts(tmp_path) -> str:
+    """The same record in the usual order, reversed beside an extra column, and without one column."""
+    folder, names = tmp_path / "mixed", label_rules.NAMES
+    layouts = {
+        "usual.csv": (names, GOOD),
+        "reversed.csv": (["extra", *reversed(names)], ["x", *reversed(GOOD[1:]), "8"]),
+        "incomplete.csv": (names[:-1], GOOD[:-1]),
+    }
+    folder.mkdir()
+    for name, rows in layouts.items():
+        (folder / name).write_text("".join(",".join(row) + "\r\n" for row in rows), encoding="utf-8-sig")
+    return str(folder)
+
+
+@pytest.fixture
+def tables(spark, tmp_path) -> tuple[Table, Table]:
+    return Table(spark, str(tmp_path / "labels")), Table(spark, str(tmp_path / "quarantine"))
+
+
+def test_the_daily_job_maps_fields_by_each_header(spark, mixed_layouts, tables):
+    records = ingest_labels(spark, mixed_layouts, *tables)
+    amounts = rows_of(records, "transaction_id", "fraud_amount", "recovery_amount")
+    assert amounts == [(7, 12.5, 0), (8, 12.5, 0)]
+    assert rows_of(tables[1].read(), "file_name", "reason") == [("incomplete.csv", "header")]
+
+
+def test_types_are_inferred_across_layouts(spark, mixed_layouts, tables):
+    records = ingest_with_inferred_types(spark, mixed_layouts, *tables)
     kinds = "bigint bigint string string timestamp string string double bigint string".split()
     assert records.dtypes == list(zip(label_rules.NAMES, kinds))
-    assert rows_of(records, "transaction_id", "fraud_amount") == [(7, 12.5)]
+    assert rows_of(records, "transaction_id", "fraud_amount", "notes") == [(7, 12.5, "note"), (8, 12.5, "note")]
+    assert rows_of(tables[1].read(), "missing_columns") == [(["notes"],)]
+
+
+def test_any_text_survives_a_quoted_field(spark, tmp_path, tables):
+    notes = [" a\r\nb\n\nc\r ", '"', 'x\\"y\\', "#,", "\0\U0001f642", "long " * 50_000]
+    records = [",".join([*GOOD[:-1], '"' + note.replace('"', '""') + '"']) for note in notes]
+    (tmp_path / "labels.csv").write_bytes("\n".join([HEADER, *records]).encode())
+    loaded = ingest_with_inferred_types(spark, str(tmp_path / "labels.csv"), *tables)
+    assert_rows(loaded.select("notes"), zip(notes))
