@@ -11,9 +11,11 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.fraud.scorecard import Scorecard, Trait, frequent_values, trait_values
+from tallyhouse.fraud.scorecard import Scorecard, Trait, value_counts
 from tallyhouse.fraud.traits import CONDUCT_TRAITS
+from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.numbering import number_rows
+from tallyhouse.sources.scratch import pin
 
 OUTLIER_SHARE = Fraction(1, 100)
 
@@ -22,18 +24,17 @@ _RANK_ERROR = 0.001
 
 def fit(transactions: DataFrame, traits: Mapping[str, str] = CONDUCT_TRAITS) -> Scorecard:
     """Count all histograms in one pass, and give each value points for its rarity."""
-    histograms = frequent_values(transactions.withColumns(trait_values(traits)), list(traits))
-    scored = {}
-    for name, counts in histograms.items():
-        usual = max(counts.values(), default=0) + 1
-        rarity = {value: math.log(usual / (count + 1)) for value, count in counts.items()}
-        scored[name] = Trait(traits[name], rarity, other_points=math.log(usual))
-    return Scorecard(scored)
+    histograms = pin(value_counts(transactions, traits))
+    peaks = histograms.groupBy("trait").agg(F.max("count").alias("peak"))
+    rarity = F.log((F.col("peak") + 1) / (F.col("count") + 1)).alias("points")
+    unseen = {name: math.log(peak + 1) for name, peak in peaks.collect()}
+    scored = {name: Trait(sql, unseen.get(name, 0.0)) for name, sql in traits.items()}
+    return Scorecard(scored, lookup(histograms, peaks, ["trait"]).select("trait", "value", rarity))
 
 
 def score(model: Scorecard, transactions: DataFrame) -> DataFrame:
     """Add ``anomaly_score``, which is finite and at least 0 even for values never seen."""
-    return transactions.withColumn("anomaly_score", model.total())
+    return model.with_total(transactions, "anomaly_score")
 
 
 def flag_outliers(scored: DataFrame, share: Fraction = OUTLIER_SHARE) -> DataFrame:

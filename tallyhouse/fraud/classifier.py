@@ -5,25 +5,31 @@ from datetime import UTC, date, datetime, time
 from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import HashingTF
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.fraud.scorecard import Scorecard, Trait, frequent_values, trait_values
+from tallyhouse.fraud.scorecard import POINTS_SCHEMA, Scorecard, Trait, term, trait_value, value_counts
 from tallyhouse.fraud.traits import CONTEXT_TRAITS, MODEL_INPUTS, TRANSACTION_TRAITS
 from tallyhouse.functions.times import utc_month
+from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.stacking import stack
 from tallyhouse.operators.timeline import Timeline
 from tallyhouse.session import run_together
+from tallyhouse.sources.literals import literal_frame
 from tallyhouse.sources.schemas import IP_ADDRESSES, MERCHANTS
-from tallyhouse.sources.scratch import pin, temporary_pins
+from tallyhouse.sources.scratch import pin
 from tallyhouse.warehouse.history import attributes_in_force
 from tallyhouse.warehouse.staging import current_verdicts
 
 ALL_TRAITS = {**TRANSACTION_TRAITS, **CONTEXT_TRAITS}
-REGULARIZATION = 0.001
+REGULARIZATION = 0.002
 MAX_ITERATIONS = 30
 
+# A value's weight is the sum of two slots, so values that collide in one can still be told apart.
+WEIGHT_SLOTS = 2**16
+SLOTS_PER_VALUE = 2
+
 # The master-data columns that the context traits read, and the names they know them by.
 CONTEXT = {
     MERCHANTS: {"is_high_risk_merchant": "high_risk_flag", "merchant_reputation_score": "reputation_score"},
@@ -49,35 +55,40 @@ def training_set(transactions: DataFrame, labels: DataFrame, cutoff: datetime) -
     return earlier.join(decided, "transaction_id")
 
 
-@temporary_pins()
 def train(examples: DataFrame, traits: Mapping[str, str] = ALL_TRAITS) -> Scorecard:
     """A logistic regression on the values of ``traits``, as a scorecard of log odds.
 
+    Values are hashed to a fixed number of weights, so each takes part and no vocabulary is collected.
     If the examples lack a class there is nothing to learn, and the model scores everything 0.5.
     """
-    prepared = pin(examples.withColumns(trait_values(traits)).select("is_fraud", *traits))
-    counts = frequent_values(prepared.withColumn("is_fraud", F.expr("string(is_fraud)")), prepared.columns)
-    if len(counts.pop("is_fraud")) < 2:
-        return Scorecard({})
-
-    vocabulary = [f"{name}={value}" for name, values in counts.items() for value in values]
-    tokens = F.array(*(F.concat(F.lit(f"{name}="), name) for name in traits)).alias("tokens")
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, "tokens", "features")
+    spark, examples = examples.sparkSession, pin(examples)
+    if examples.select("is_fraud").distinct().count() < 2:
+        return Scorecard({}, literal_frame(spark, [], POINTS_SCHEMA))
+
+    terms = F.concat(*(_hashes(F.lit(name), trait_value(sql)) for name, sql in traits.items()))
+    hasher = HashingTF(numFeatures=WEIGHT_SLOTS, inputCol="terms", outputCol="features")
     regression = LogisticRegression(
         labelCol="is_fraud", regParam=REGULARIZATION, maxIter=MAX_ITERATIONS, standardization=False
-    ).fit(encoder.transform(prepared.select("is_fraud", tokens)))
+    ).fit(hasher.transform(examples.select("is_fraud", terms.alias("terms"))))
+
+    weights = regression.coefficients.toArray()
+    used = [(slot, weights[slot]) for slot in weights.nonzero()[0]]
+    # HashingTF hashes a number as the SQL function does.
+    slots = F.transform(_hashes(F.col("trait"), F.col("value")), lambda n: F.pmod(F.hash(n), WEIGHT_SLOTS))
+    seen = value_counts(examples, traits).withColumn("slot", F.explode(slots))
+    weighted = lookup(seen, literal_frame(spark, used, "slot int, weight double"), ["slot"], how="inner")
+    points = pin(weighted.groupBy("trait", "value").agg(F.sum("weight").alias("points")))
+    return Scorecard({name: Trait(sql) for name, sql in traits.items()}, points, regression.intercept)
+
 
-    weights = dict(zip(vocabulary, regression.coefficients.toArray().tolist()))
-    scored = {
-        name: Trait(sql, {value: weights[f"{name}={value}"] for value in counts[name]})
-        for name, sql in traits.items()
-    }
-    return Scorecard(scored, base_points=regression.intercept)
+def _hashes(trait: Column, value: Column) -> Column:
+    return F.array(*(F.xxhash64(term(trait, value), F.lit(seed)) for seed in range(SLOTS_PER_VALUE)))
 
 
 def score(model: Scorecard, transactions: DataFrame) -> DataFrame:
     """Add ``fraud_score``, from 0 to 1, to a batch or stream of transactions."""
-    return transactions.withColumn("fraud_score", 1 / (1 + F.exp(-model.total())))
+    log_odds = model.with_total(transactions, "fraud_score")
+    return log_odds.withColumn("fraud_score", 1 / (1 + F.exp(-F.col("fraud_score"))))
 
 
 def backtest(transactions: DataFrame, labels: DataFrame, months: Sequence[date]) -> DataFrame:

@@ -1,64 +1,65 @@
 """The form that both scoring models take: points for each value of each trait, added up.
 
-A scorecard holds its own feature preparation, is saved as readable JSON, and scores with plain
-column expressions. Batches and streams therefore get identical scores, at the speed of a scan.
+A scorecard holds its own feature preparation, so batches and streams get identical scores. Its points
+are a table with a row for every value seen in training, however many, and scoring looks them up.
 """
 
-import json
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.sources.files import Journal
+from tallyhouse.operators.lookup import lookup
+from tallyhouse.sources.files import Journal, write_parquet
 
-# A trait's most frequent values get points of their own. Rarer ones share those of the unseen.
-VALUES_PER_TRAIT = 256
+POINTS_SCHEMA = "trait string, value string, points double"
 
 _NULL = "(null)"
 
 
-def trait_values(traits: Mapping[str, str]) -> dict[str, Column]:
-    """Each trait's value as text that is never null."""
-    return {name: F.expr(f"coalesce(CAST({sql} AS string), '{_NULL}')") for name, sql in traits.items()}
+def trait_value(sql: str) -> Column:
+    """A trait's value as text that is never null."""
+    return F.expr(f"coalesce(CAST({sql} AS string), '{_NULL}')")
 
 
-def frequent_values(rows: DataFrame, names: list[str]) -> dict[str, dict[str, int]]:
-    """The counts of the ``VALUES_PER_TRAIT`` most frequent values in each of the named columns."""
-    rank = F.row_number().over(Window.partitionBy("trait").orderBy(F.desc("count"), "value"))
-    counts = rows.unpivot([], names, "trait", "value").groupBy("trait", "value").count()
-    leaders = counts.withColumn("_rank", rank).where(F.col("_rank") <= VALUES_PER_TRAIT).drop("_rank")
-    frequent = {name: {} for name in names}
-    for name, value, count in sorted(leaders.collect()):
-        frequent[name][value] = count
-    return frequent
+def term(trait: Column, value: Column) -> Column:
+    """A trait and a value as one text."""
+    return F.concat(trait, F.lit("="), value)
+
+
+def value_counts(rows: DataFrame, traits: Mapping[str, str]) -> DataFrame:
+    """The ``count`` of every ``value`` of every ``trait``."""
+    values = rows.select(*(trait_value(sql).alias(name) for name, sql in traits.items()))
+    return values.unpivot([], list(traits), "trait", "value").groupBy("trait", "value").count()
 
 
 @dataclass(frozen=True)
 class Trait:
-    """A SQL expression over a transaction, the points for its values, and those for any other."""
+    """A SQL expression over a transaction, and the points for a value of it that was never seen."""
 
     sql: str
-    points: dict[str, float]
-    other_points: float = 0.0
+    unseen_points: float = 0.0
 
 
 @dataclass(frozen=True)
 class Scorecard:
-    """Traits by name, and the points that every transaction starts with."""
+    """Traits by name, a table of ``POINTS_SCHEMA``, and the points that every transaction starts with."""
 
     traits: dict[str, Trait]
+    points: DataFrame
     base_points: float = 0.0
 
-    def total(self) -> Column:
-        """The points of a transaction."""
-        total = F.lit(self.base_points)
-        values = trait_values({name: trait.sql for name, trait in self.traits.items()})
-        for name, trait in self.traits.items():
-            points = F.from_json(F.lit(json.dumps(trait.points)), "map<string,double>")
-            total += F.coalesce(points[values[name]], F.lit(trait.other_points))
-        return total
+    def with_total(self, transactions: DataFrame, name: str) -> DataFrame:
+        """Add each transaction's points. Every lookup has the same right side, which Spark builds once."""
+        points = self.points.select(term(F.col("trait"), F.col("value")), "points").toDF("_term", "_points")
+        rows = transactions.withColumn(name, F.lit(self.base_points))
+        for trait_name, trait in self.traits.items():
+            asked = rows.withColumn("_term", term(F.lit(trait_name), trait_value(trait.sql)))
+            total = F.col(name) + F.coalesce("_points", F.lit(trait.unseen_points))
+            rows = lookup(asked, points, ["_term"]).withColumn(name, total).drop("_term", "_points")
+        return rows
 
 
 class SavedModel:
@@ -66,6 +67,7 @@ class SavedModel:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
+        self._spark = spark
         self._releases = Journal(spark, path)
 
     def exists(self) -> bool:
@@ -73,10 +75,15 @@ class SavedModel:
 
     def save(self, model: Scorecard) -> None:
         """Make ``model`` the one in force. Earlier ones are kept."""
-        self._releases.write(self._releases.last_number() + 1, asdict(model))
+        folder = f"points-{uuid4().hex}"
+        write_parquet(model.points, f"{self.path}/{folder}")
+        traits = {name: asdict(trait) for name, trait in model.traits.items()}
+        release = {"traits": traits, "points": folder, "base_points": model.base_points}
+        self._releases.write(self._releases.last_number() + 1, release)
 
     def load(self) -> Scorecard:
         if not (saved := self._releases.read(self._releases.last_number())):
             raise FileNotFoundError(f"no model has been saved at {self.path}")
         traits = {name: Trait(**trait) for name, trait in saved["traits"].items()}
-        return Scorecard(traits, saved["base_points"])
+        points = self._spark.read.schema(POINTS_SCHEMA).parquet(f"{self.path}/{saved['points']}")
+        return Scorecard(traits, points, saved["base_points"])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.fraud import anomaly, classifier
 from tallyhouse.fraud.scorecard import SavedModel
+from tallyhouse.fraud.traits import MODEL_INPUTS, TRANSACTION_TRAITS
 from tallyhouse.operators.lookup import with_match
 from tallyhouse.sources.schemas import TRANSACTIONS
 from tallyhouse.sources.scratch import pin, temporary_pins
@@ -24,6 +25,7 @@ class Scoring:
 
     def __init__(self, spark: SparkSession, root: str):
         self.fraud_model = SavedModel(spark, f"{root}/fraud_model")
+        self.stream_model = SavedModel(spark, f"{root}/stream_model")
         self.fraud_scores = Table(spark, f"{root}/fraud_scores")
         self.anomaly_model = SavedModel(spark, f"{root}/anomaly_model")
         self.anomaly_scores = Table(spark, f"{root}/anomaly_scores")
@@ -42,6 +44,12 @@ class Scoring:
         in_training = F.isnotnull("is_fraud").alias("in_training")
         return self.fraud_scores.replace(marked.select(ID, in_training, "fraud_score"))
 
+    @temporary_pins()
+    def train_for_streams(self, transactions: DataFrame, labels: DataFrame, cutoff: datetime) -> None:
+        """Save a fraud model that needs nothing but a transaction's own row."""
+        examples = classifier.training_set(transactions.select(*MODEL_INPUTS), labels, cutoff)
+        self.stream_model.save(classifier.train(examples, TRANSACTION_TRAITS))
+
     @temporary_pins()
     def backtest(
         self, tables: Mapping[str, DataFrame], labels: DataFrame, months: Sequence[date]
@@ -55,6 +63,7 @@ class Scoring:
         self.backtest_metrics.replace(classifier.area_under_roc(scores, "month_start"))
         return scores
 
+    @temporary_pins()
     def score_anomalies(self, transactions: DataFrame) -> DataFrame:
         """Learn what is usual among the current transactions, and score them with the saved model."""
         self.anomaly_model.save(anomaly.fit(transactions))

@@ -8,9 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.features.catalog import ADJUSTED_RATES, FRESH_HOURLY_STATS, HOURLY_STATS, features_of
 from tallyhouse.features.definitions import FEATURE_TIME
 from tallyhouse.features.store import PUSH_ID
-from tallyhouse.fraud import classifier
-from tallyhouse.fraud.scorecard import SavedModel
-from tallyhouse.fraud.traits import TRANSACTION_TRAITS
+from tallyhouse.fraud.scoring import Scoring
 from tallyhouse.ingest.lake import Lake
 from tallyhouse.operators.stacking import stack
 from tallyhouse.plans.common import AS_OF, CUTOVER, REQUEST_VALUES, open_store, output_folder, serving_request
@@ -47,9 +45,9 @@ def stream_stage_transactions(
 ) -> DataFrame:
     """Stream the transactions into their stage table, dropping replays."""
     root, run = _workplace(spark, output_dir)
-    stage = Lake(spark, root).stage(TRANSACTIONS.name)
-    stage_transactions(_stream(spark, data_dir), stage, run).awaitTermination()
-    return stage.read()
+    lake = Lake(spark, root)
+    stage_transactions(_stream(spark, data_dir), lake, run).awaitTermination()
+    return lake.stage(TRANSACTIONS.name).read()
 
 
 def stream_fact_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -115,12 +113,11 @@ def stream_label_join(spark: SparkSession, data_dir: str, output_dir: str | None
 def stream_fraud_scoring(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score the stream with a model of the transactions' own columns, trained on the first run."""
     root, run = _workplace(spark, output_dir)
-    model, scores = SavedModel(spark, f"{root}/model"), Table(spark, f"{root}/scores")
-    if not model.exists():
+    scoring, scores = Scoring(spark, root), Table(spark, f"{root}/scores")
+    if not scoring.stream_model.exists():
         transactions = TRANSACTIONS.read_current(spark, data_dir)
-        examples = classifier.training_set(transactions, FRAUD_LABELS.read(spark, data_dir), CUTOVER)
-        model.save(classifier.train(examples, TRANSACTION_TRAITS))
-    score_transactions(_stream(spark, data_dir), model.load(), scores, run).awaitTermination()
+        scoring.train_for_streams(transactions, FRAUD_LABELS.read(spark, data_dir), CUTOVER)
+    score_transactions(_stream(spark, data_dir), scoring.stream_model.load(), scores, run).awaitTermination()
     return scores.read()
 
 

@@ -10,10 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.features.catalog import LABEL_FEATURES
 from tallyhouse.fraud.classifier import score
 from tallyhouse.fraud.scorecard import Scorecard
+from tallyhouse.fraud.traits import MODEL_INPUTS
 from tallyhouse.functions.times import period_number, span_micros
 from tallyhouse.operators.merge import append_missing
 from tallyhouse.session import run_together
 from tallyhouse.sources.schemas import TRANSACTIONS
+from tallyhouse.sources.scratch import pin
 from tallyhouse.sources.table import Table
 from tallyhouse.streaming.runner import StreamRun
 
@@ -26,8 +28,12 @@ def score_transactions(
     stream: DataFrame, model: Scorecard, scores: Table, run: StreamRun
 ) -> StreamingQuery:
     """Append the ``fraud_score`` of each transaction version to ``scores``, once."""
-    scored = score(model, stream).select(*TRANSACTIONS.version, "fraud_score")
-    return run.for_each_batch(scored, lambda rows: append_missing(scores, rows, TRANSACTIONS.version))
+
+    def append_scores(rows: DataFrame) -> None:
+        scored = score(model, rows).select(*TRANSACTIONS.version, "fraud_score")
+        append_missing(scores, pin(scored), TRANSACTIONS.version)
+
+    return run.for_each_batch(stream.select(*MODEL_INPUTS), append_scores)
 
 
 class LabelledTransactions:

@@ -7,7 +7,6 @@ from math import ceil, isfinite
 import pytest
 
 from tallyhouse.fraud import anomaly, classifier
-from tallyhouse.fraud.scorecard import SavedModel
 from tallyhouse.fraud.scoring import Scoring
 from tallyhouse.fraud.traits import TRANSACTION_TRAITS
 from tallyhouse.plans import fraud, streams
@@ -64,7 +63,7 @@ def test_backtest_trains_on_the_past_and_stores_exact_metrics(spark, large_dir,
 
 def test_streamed_scores_equal_batch_scores_and_separate_later_fraud(spark, large_dir, tmp_path):
     streamed = streams.stream_fraud_scoring(spark, large_dir, str(tmp_path))
-    model = SavedModel(spark, str(tmp_path / "model")).load()
+    model = Scoring(spark, str(tmp_path)).stream_model.load()
     batch = classifier.score(model, TRANSACTIONS.read(spark, large_dir)).select(*streamed.columns)
     assert_rows(streamed, rows_of(batch.distinct()))
     scores = dict(rows_of(TRANSACTIONS.current(streamed), "transaction_id", "fraud_score"))
@@ -111,6 +110,15 @@ def test_a_model_that_has_seen_one_class_at_most_scores_everything_alike(spark,
     assert_rows(classifier.score(model, transactions).select("fraud_score").distinct(), [(0.5,)])
 
 
+def test_every_one_of_many_codes_gets_points_of_its_own(spark):
+    traits = {"category": "code"}
+    rows = spark.range(10_000).selectExpr("id % 1000 AS code", "id % 2 AS is_fraud")
+    scored = rows_of(classifier.score(classifier.train(rows, traits), rows), "is_fraud", "fraud_score")
+    genuine, frauds = ([score for is_fraud, score in scored if is_fraud == kind] for kind in (0, 1))
+    assert max(genuine) < min(frauds)
+    assert_rows(anomaly.score(anomaly.fit(rows, traits), rows).select("anomaly_score").distinct(), [(0.0,)])
+
+
 def test_an_amount_never_seen_is_more_anomalous_than_a_usual_one(spark):
     def payments(*amounts):
         return table_of(spark, TRANSACTIONS, [{"amount": Decimal(amount)} for amount in amounts])

@@ -6,15 +6,17 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tallyhouse.fraud.classifier import score
+from tallyhouse.fraud.scoring import Scoring
+from tallyhouse.ingest.lake import Lake
 from tallyhouse.plans import streams
 from tallyhouse.plans.statements import statement
 from tallyhouse.sources.files import Journal
 from tallyhouse.sources.schemas import DRIVER_PUSHES, DRIVER_REQUESTS, FRAUD_LABELS, TRANSACTIONS
-from tallyhouse.sources.table import Table
 from tallyhouse.streaming.behaviour import CustomerSessions, VelocityAlerts
 from tallyhouse.streaming.loading import HourlySpend, stage_transactions
 from tallyhouse.streaming.runner import StreamRun, read_stream
-from tests.support import assert_matches_sql, assert_rows, at, stopping, table_of
+from tests.support import assert_matches_sql, assert_rows, at, rows_of, stopping, table_of
 
 # Per job: the tables that it streams, and how many commits to allow so that it stops mid-batch.
 JOBS = {
@@ -29,9 +31,8 @@ JOBS = {
 }
 
 
-@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_three_deliveries_with_a_stop_and_a_replay_equal_one_batch(spark, odd_dir, tmp_path, job):
-    sources, commits = JOBS[job]
+def after_three_deliveries(spark, odd_dir, tmp_path, job, sources, commits):
+    """The job's result when it is stopped in its second delivery, and the first comes again at the end."""
     names = [f"{source.name}.parquet" for source in sources]
     inbox, output = tmp_path / "inbox", str(tmp_path / "output")
     shutil.copytree(odd_dir, inbox, ignore=shutil.ignore_patterns(*names))
@@ -48,13 +49,27 @@ def test_three_deliveries_with_a_stop_and_a_replay_equal_one_batch(spark, odd_di
         job(spark, str(inbox), output)
     deliver(1, as_part=2)
     deliver(2, as_part=3)
-    assert_matches_sql(job(spark, str(inbox), output), odd_dir, statement(job.__name__))
+    return job(spark, str(inbox), output)
+
+
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
+def test_three_deliveries_with_a_stop_and_a_replay_equal_one_batch(spark, odd_dir, tmp_path, job):
+    result = after_three_deliveries(spark, odd_dir, tmp_path, job, *JOBS[job])
+    assert_matches_sql(result, odd_dir, statement(job.__name__))
+
+
+def test_scoring_resumes_after_a_stop_with_the_model_of_its_first_run(spark, odd_dir, tmp_path):
+    scores = after_three_deliveries(spark, odd_dir, tmp_path, streams.stream_fraud_scoring, [TRANSACTIONS], 0)
+    model = Scoring(spark, str(tmp_path / "output")).stream_model.load()
+    batch = score(model, TRANSACTIONS.read(spark, odd_dir)).select(*scores.columns)
+    assert_rows(scores, rows_of(batch.distinct()))
 
 
 def test_a_running_stream_takes_one_file_at_a_time(spark, odd_dir, tmp_path):
     stream = read_stream(spark, TRANSACTIONS, f"{odd_dir}/{TRANSACTIONS.name}.parquet", files_per_batch=1)
-    stage = Table(spark, str(tmp_path / "stage"))
-    query = stage_transactions(stream, stage, StreamRun(str(tmp_path / "progress"), "100 milliseconds"))
+    lake = Lake(spark, str(tmp_path))
+    stage = lake.stage(TRANSACTIONS.name)
+    query = stage_transactions(stream, lake, StreamRun(str(tmp_path / "progress"), "100 milliseconds"))
     try:
         query.processAllAvailable()
     finally:
