@@ -11,7 +11,7 @@ from tallyhouse.sources.schemas import DRIVER_STATS, FRAUD_LABELS, TRANSACTIONS
 TRANSACTION_FEATURES = FeatureView(
     "transaction_features",
     source=TRANSACTIONS.name,
-    keys=("transaction_id",),
+    entity={"transaction_id": "bigint"},
     event_time="transaction_timestamp",
     created_time="ingestion_timestamp",
     fields={"amount": "double", "channel": "string"},
@@ -21,7 +21,7 @@ TRANSACTION_FEATURES = FeatureView(
 LABEL_FEATURES = FeatureView(
     "fraud_labels",
     source=FRAUD_LABELS.name,
-    keys=("transaction_id",),
+    entity={"transaction_id": "bigint"},
     event_time="flagged_timestamp",
     fields={"is_fraud": "bigint"},
     ttl=timedelta(days=90),
@@ -30,14 +30,16 @@ LABEL_FEATURES = FeatureView(
 HOURLY_STATS = FeatureView(
     "driver_hourly_stats",
     source=DRIVER_STATS.name,
-    keys=("driver_id",),
+    entity={"driver_id": "bigint"},
     event_time="event_timestamp",
     created_time="created",
     fields={"conv_rate": "float", "acc_rate": "float", "avg_daily_trips": "bigint"},
     ttl=timedelta(days=1),
 )
 
-FRESH_HOURLY_STATS = replace(HOURLY_STATS, name="driver_hourly_stats_fresh", accepts_pushes=True)
+FRESH_HOURLY_STATS = replace(
+    HOURLY_STATS, name="driver_hourly_stats_fresh", push_source="driver_stats_push_source"
+)
 
 # Each adjusted conversion rate, and the request value that is added to the stored rate for it.
 RATE_ADJUSTMENTS = {"conv_rate_plus_val1": "val_to_add", "conv_rate_plus_val2": "val_to_add_2"}

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.latest import latest_per_key
-from tallyhouse.sources.schemas import as_ddl, conform, require_columns
+from tallyhouse.sources.schemas import as_ddl, conform
 
 # Every stored view also offers the event time of the row that was served, under this name.
 FEATURE_TIME = "feature_time"
@@ -22,19 +22,25 @@ Transform = Callable[[Column], Mapping[str, Column] | Column]
 class FeatureView:
     """Typed ``fields`` per entity and event time, read from the table named ``source``.
 
+    ``entity`` gives the key columns with their types.
+
     A row describes its entity for ``ttl`` after its event time. Of two rows with the same event
     time the one created later wins, and then the greater fields, so the choice never depends on
-    the order of the rows. A view that ``accepts_pushes`` also takes rows from outside its source.
+    the order of the rows. A view with a ``push_source`` also takes rows sent under that name.
     """
 
     name: str
     source: str
-    keys: tuple[str, ...]
+    entity: Mapping[str, str]
     event_time: str
     fields: Mapping[str, str]
     ttl: timedelta
     created_time: str | None = None
-    accepts_pushes: bool = False
+    push_source: str | None = None
+
+    @property
+    def keys(self) -> list[str]:
+        return list(self.entity)
 
     @property
     def times(self) -> list[str]:
@@ -51,9 +57,8 @@ class FeatureView:
 
     def project(self, rows: DataFrame, *extra: str) -> DataFrame:
         """The view's columns, typed, for every row with a key and an event time."""
-        require_columns(rows, self.keys, self.name)
-        typed = conform(rows, {**dict.fromkeys(self.times, "timestamp"), **self.fields}, self.name)
-        placed = typed.dropna(subset=[*self.keys, self.event_time])
+        declared = {**self.entity, **dict.fromkeys(self.times, "timestamp"), **self.fields}
+        placed = conform(rows, declared, self.name).dropna(subset=[*self.keys, self.event_time])
         return placed.select(*self.keys, *self.precedence, *extra)
 
     def feature_rows(self, rows: DataFrame) -> DataFrame:
@@ -114,6 +119,12 @@ class FeatureCatalog:
     def stored_views(self) -> list[FeatureView]:
         return [view for view in self._views.values() if isinstance(view, FeatureView)]
 
+    def pushed_views(self, push_source: str) -> list[FeatureView]:
+        """The views that take the rows sent to a push source."""
+        if not (views := [view for view in self.stored_views() if view.push_source == push_source]):
+            raise ValueError(f"unknown push source {push_source!r}")
+        return views
+
     def service(self, name: str) -> FeatureService:
         if name not in self._services:
             raise ValueError(f"unknown feature service {name!r}")

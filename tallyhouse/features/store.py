@@ -28,6 +28,7 @@ REQUEST_TIME = "event_timestamp"
 PUSH_ID, PUSH_MODE = "push_id", "push_mode"
 ONLINE_MODES = ("online", "online_and_offline")
 OFFLINE_MODES = ("offline", "online_and_offline")
+PUSH_MODES = ("online", "offline", "online_and_offline")
 
 # A service's name, or a list of view:feature names.
 Wanted = str | Sequence[str]
@@ -124,16 +125,17 @@ class FeatureStore:
         """Bring the snapshot up to ``end``, reading on from where the last run ended.
 
         The first run reaches back one lifetime, or without limit for the ``whole_history``. The end
-        is committed together with the rows, so a stopped run is simply done again.
+        is committed together with the rows, so a stopped run is simply done again. Only the view's
+        source is read: pushed rows reach the snapshot if they were sent there, and never otherwise.
         """
         snapshot, end = self.snapshot(view), parse_instant(end)
         reached = snapshot.version().notes.get("materialized_until")
         start = parse_instant(reached) if reached else end - view.ttl
-        rows = self.history(view).where(F.col(view.event_time) <= end)
+        rows = view.project(self._sources[view.source]).where(F.col(view.event_time) <= end)
         if reached or not whole_history:
             rows = rows.where(F.col(view.event_time) >= start)
-        if view.accepts_pushes:
-            rows = rows.withColumn(PUSH_ID, F.lit(None).cast("bigint"))
+        if view.push_source:
+            rows = _anonymous(rows)
         self._update_snapshot(view, rows, materialized_until=max(start, end).isoformat())
 
     def materialize_views(self, views: Iterable[FeatureView], end: datetime) -> None:
@@ -146,7 +148,7 @@ class FeatureStore:
         A ``push_id`` enters the history once, and a row never replaces a newer one in the
         snapshot, so pushes may be repeated and come in any order.
         """
-        if not view.accepts_pushes:
+        if not view.push_source:
             raise ValueError(f"the view {view.name} does not accept pushes")
         messages = conform(pushes, {PUSH_ID: "bigint", PUSH_MODE: "string"}, "the pushes")
         offline, online = (
@@ -156,8 +158,24 @@ class FeatureStore:
         to_history = partial(append_missing, self.pushed(view), offline, [PUSH_ID])
         run_together(self.spark, [to_history, partial(self._update_snapshot, view, online)])
 
+    def push_rows(self, push_source: str, rows: DataFrame, target: str) -> None:
+        """Send plain rows to the snapshot, the history or both, as ``target`` says.
+
+        Without a message id they have no identity, so the history takes every one, even a repeat.
+        An unknown target or a missing column raises ``ValueError`` before anything is written.
+        """
+        if target not in PUSH_MODES:
+            raise ValueError(f"unknown target {target!r}; expected one of {', '.join(PUSH_MODES)}")
+        typed = {view: _anonymous(view.project(rows)) for view in self.catalog.pushed_views(push_source)}
+        for view, own in typed.items():
+            # The step that can be repeated comes first, so that a stop in between doubles nothing.
+            if target in ONLINE_MODES:
+                self._update_snapshot(view, own)
+            if target in OFFLINE_MODES:
+                self.pushed(view).append(own)
+
     def _update_snapshot(self, view: FeatureView, rows: DataFrame, **notes) -> None:
-        order = [*view.precedence, PUSH_ID] if view.accepts_pushes else view.precedence
+        order = [*view.precedence, PUSH_ID] if view.push_source else view.precedence
         merge_latest(self.snapshot(view), rows, view.keys, order, **notes)
 
     def _row_as_of(self, requests: DataFrame, rows: DataFrame, view: FeatureView) -> DataFrame:
@@ -178,6 +196,10 @@ class FeatureStore:
         return f"{self.root}/logs/{service}"
 
 
+def _anonymous(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(PUSH_ID, F.lit(None).cast("bigint"))
+
+
 def _row_name(view: FeatureView) -> str:
     return f"_{view.name}_row"
 

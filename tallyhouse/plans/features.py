@@ -20,7 +20,7 @@ from tallyhouse.features.catalog import (
     features_of,
 )
 from tallyhouse.features.definitions import FEATURE_TIME
-from tallyhouse.features.store import Wanted
+from tallyhouse.features.store import PUSH_ID, PUSH_MODE, PUSH_MODES, Wanted
 from tallyhouse.functions.times import DAY
 from tallyhouse.operators.stacking import stack
 from tallyhouse.plans.common import AS_OF, CUTOVER, REQUEST_VALUES, open_store, serving_request
@@ -141,6 +141,19 @@ def feature_refresh_and_serve(
     return store.online_features(served, wanted).drop(*REQUEST_VALUES)
 
 
+def push_feature_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Send the pushes as plain rows, in one call per target; returns the history and the snapshot."""
+    store, view = open_store(spark, data_dir, output_dir), FRESH_HOURLY_STATS
+    store.materialize(view, AS_OF, whole_history=True)
+    for target in PUSH_MODES:
+        rows = DRIVER_PUSHES.read(spark, data_dir).where(F.col(PUSH_MODE) == target)
+        store.push_rows(view.push_source, rows.drop(PUSH_ID, PUSH_MODE), target)
+    stores = {"offline": store.history(view), "online": store.snapshot(view).read()}
+    return stack(
+        rows.select(F.lit(name).alias("store"), *view.keys, *view.precedence) for name, rows in stores.items()
+    )
+
+
 def online_offline_skew(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """After the pushes, how each entity's served row compares with the latest of its history."""
     store, view = open_store(spark, data_dir, output_dir), FRESH_HOURLY_STATS

@@ -124,6 +124,29 @@ def test_pushes_give_the_same_stores_in_any_order(spark, store_of, requests_at):
         assert rows_of(store.history(HOURLY_STATS), "conv_rate") == [(0.5,)]
 
 
+def test_an_offline_push_never_reaches_the_snapshot(spark, store_of):
+    store = store_of(stats(at(hours=-1), 0.5))
+    offline = {"push_id": 1, "push_mode": "offline", **stats(at(), 1.0)}
+    store.materialize(FRESH_HOURLY_STATS, at())
+    store.push(FRESH_HOURLY_STATS, table_of(spark, DRIVER_PUSHES, [offline]))
+    store.materialize(FRESH_HOURLY_STATS, at())
+    assert rows_of(store.snapshot(FRESH_HOURLY_STATS).read(), "conv_rate") == [(0.5,)]
+
+
+def test_plain_rows_go_where_their_target_says_or_nowhere(spark, store_of):
+    store, view = store_of(), FRESH_HOURLY_STATS
+    for entity, target in enumerate(("online", "offline", "online_and_offline")):
+        store.push_rows(view.push_source, table_of(spark, DRIVER_STATS, [stats(at(), 0.5, entity)] * 2), target)
+    rows = table_of(spark, DRIVER_STATS, [stats(at(), 0.5, 9)])
+    for faulty in (("other", rows, "online"), (view.push_source, rows, "both")):
+        with pytest.raises(ValueError, match="unknown"):
+            store.push_rows(*faulty)
+    with pytest.raises(ValueError, match="created"):
+        store.push_rows(view.push_source, rows.drop("created"), "online_and_offline")
+    assert rows_of(store.snapshot(view).read(), "driver_id") == [(0,), (2,)]
+    assert rows_of(store.history(view), "driver_id") == [(1,), (1,), (2,), (2,)]
+
+
 def test_only_a_view_that_accepts_pushes_takes_them(spark, store_of):
     with pytest.raises(ValueError, match="does not accept pushes"):
         store_of().push(HOURLY_STATS, table_of(spark, DRIVER_PUSHES, []))
