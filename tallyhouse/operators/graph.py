@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookup import lookup, with_match, without_match
 from tallyhouse.operators.stacking import stack
-from tallyhouse.sources.scratch import pin
+from tallyhouse.sources.scratch import new_folder, pin, temporary_pins
+from tallyhouse.sources.table import Table
 
 _ITERATIONS_PER_PIN = 5
+_HOPS_PER_PASS = 8
 
 
 def star_edges(links: DataFrame) -> DataFrame:
@@ -76,23 +78,37 @@ def _shared(links: DataFrame) -> DataFrame:
 def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     """For each node that reaches one of ``sources``: the ``hops`` and smallest nearest ``source``.
 
-    A breadth-first search from all sources at once, one iteration per hop. Frontiers are pinned so
-    that their size is known, and a small one is joined without shuffling the links.
+    A breadth-first search from all sources at once. Each pass takes twice as many hops as the last,
+    up to a few, so that neither shallow nor deep graphs waste passes. It appends the nodes that it
+    reached to one table, and drops the links of all but the outermost of them.
     """
-    links = pin(with_match(links, _shared(links), ["token"]))
-
-    def step(frontier: DataFrame, start: str, end: str) -> DataFrame:
-        followed = lookup(links, frontier, [start], how="inner")
-        return followed.groupBy(end).agg(F.min("source").alias("source"))
-
-    layers = [pin(sources.select("node", F.col("node").alias("source")))]
-    while not layers[-1].isEmpty():
-        reached = step(pin(step(layers[-1], "node", "token")), "token", "node")
-        # Links go both ways, so a node met again lies in one of the last two layers.
-        layers.append(pin(without_match(reached, stack(layers[-2:]), ["node"])))
-    return stack(
-        layer.withColumn("hops", F.lit(hops).cast("bigint")) for hops, layer in enumerate(layers)
-    )
+    found = Table(links.sparkSession, new_folder(links.sparkSession, "hops"))
+    frontier = found.append(sources.selectExpr("node", "0L AS hops", "node AS source"))
+    with temporary_pins():
+        links, depth, stride = pin(with_match(links, _shared(links), ["token"])), 0, 1
+        while not frontier.isEmpty():
+            reached = found.append(_spread(links, frontier, stride).where(F.col("hops") > depth))
+            depth, stride = depth + stride, min(2 * stride, _HOPS_PER_PASS)
+            inside = frontier.unionByName(reached.where(F.col("hops") < depth))
+            links, frontier = pin(without_match(links, inside, ["node"])), reached.where(F.col("hops") == depth)
+    return found.read()
+
+
+def _spread(links: DataFrame, labels: DataFrame, hops: int) -> DataFrame:
+    """The best ``(hops, source)`` of each node within so many hops of the labelled ones.
+
+    Labels travel from nodes to tokens and back. A node also has a token of its own, through which it
+    keeps its label at no cost, so every step reads the previous one just once and the plan stays linear.
+    """
+    shared = links.selectExpr("node", "token", "NULL AS owner", "1 AS cost")
+    routes = pin(shared.union(links.selectExpr("node", "NULL", "node", "0").distinct()))
+    via, best = ["token", "owner"], F.min(F.struct("hops", "source")).alias("best")
+    for _ in range(hops):
+        at_tokens = lookup(routes, labels, ["node"], how="inner").groupBy(*via).agg(best)
+        offers = lookup(routes, at_tokens, via, null_matches=via, how="inner")
+        arrived = offers.selectExpr("node", "best.hops + cost AS hops", "best.source")
+        labels = arrived.groupBy("node").agg(best).select("node", "best.*")
+    return labels
 
 
 def diffuse(links: DataFrame, seeds: DataFrame, iterations: int, restart: float) -> DataFrame:

@@ -6,12 +6,12 @@ from statistics import fmean
 
 import pytest
 
-from tallyhouse.operators.graph import chain_roots, connected_components
+from tallyhouse.operators.graph import chain_roots, connected_components, nearest_sources
 from tallyhouse.plans import fraud
 from tallyhouse.sources.literals import literal_frame
 from tallyhouse.sources.schemas import ACCOUNTS, FRAUD_LABELS, TRANSACTIONS
 from tests.odd_tables import write_table
-from tests.support import assert_rows, select
+from tests.support import assert_rows, plan_of, select
 
 
 @pytest.fixture(scope="module")
@@ -93,6 +93,13 @@ def test_hops_to_known_fraud(spark, folder):
     assert_rows(fraud.hops_to_known_fraud(spark, folder), expected)
 
 
+def test_a_path_of_200_hops_is_exact_and_ends_as_one_scan(spark):
+    links = spark.range(400).selectExpr("(id + 1) div 2 AS node", "string(id div 2) AS token")
+    reached = nearest_sources(links, spark.range(1).toDF("node"))
+    assert_rows(reached, [(node, node, 0) for node in range(201)])
+    assert plan_of(reached).count("Location:") == 1
+
+
 def test_fraud_risk_propagation(spark, folder):
     devices, sources = devices_of_customers(folder), fraudulent_customers(folder)
     known = {customer: int(customer in sources) for customer in devices}
