@@ -1,12 +1,14 @@
 """Queries that build, update and enrich the transaction fact and the warehouse around it."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.deployment import Deployment
 from tallyhouse.ingest.lake import folder_reader
+from tallyhouse.operators.stacking import stack
 from tallyhouse.plans.common import CUTOVER, LOAD_TIME, output_folder, tables_before
 from tallyhouse.reports.losses import monthly_summary
 from tallyhouse.session import run_together
@@ -14,9 +16,11 @@ from tallyhouse.sources.literals import literal_frame
 from tallyhouse.sources.schemas import (
     ACCOUNTS,
     CUSTOMERS,
+    DELETION_MARKERS,
     FRAUD_LABELS,
     IP_ADDRESSES,
     MERCHANTS,
+    OPERATIONAL_TABLES,
     TRANSACTIONS,
     read_tables,
 )
@@ -24,6 +28,7 @@ from tallyhouse.sources.table import Table
 from tallyhouse.warehouse.build import MODEL_KINDS, STORED_MODELS, build_warehouse
 from tallyhouse.warehouse.calendars import date_dimension, time_dimension
 from tallyhouse.warehouse.conformed import FRAUD_TYPE, TRANSACTION_DIMENSIONS
+from tallyhouse.warehouse.deletions import apply_deletions, deletion_report
 from tallyhouse.warehouse.entities import CUSTOMER, IP_ADDRESS
 from tallyhouse.warehouse.fact import FACT, FACT_SOURCES, lookup_calendar, lookup_fraud, lookup_ip
 from tallyhouse.warehouse.history import attributes_in_force
@@ -50,7 +55,7 @@ def warehouse_full_build(
     warehouse = build_warehouse(spark, tables, root, LOAD_TIME, full_refresh)
     sizes = run_together(spark, [tables[source.name].count for source in STAGING_VIEWS.values()])
     counts = dict(zip(STAGING_VIEWS, sizes))
-    counts |= {model: warehouse.table(model).version().rows for model in STORED_MODELS}
+    counts |= {model: warehouse.table(model).count() for model in STORED_MODELS}
     summary = [(model, kind, counts[model]) for model, kind in MODEL_KINDS.items()]
     return literal_frame(spark, summary, "model string, kind string, row_count bigint")
 
@@ -103,7 +108,17 @@ def fact_late_dimension_repair(
     earlier = tables_before(tables, cutover)
     warehouse = build_warehouse(spark, earlier, output_folder(spark, output_dir), cutover)
     warehouse.load_entities(tables)
-    return warehouse.repair_late_keys(earlier[TRANSACTIONS.name])
+    return warehouse.repair_late_keys()
+
+
+def source_deletions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Stage and build everything, then apply the deletion markers; returns what is left of each record."""
+    deployment = Deployment(spark, output_folder(spark, output_dir))
+    lake = deployment.lake
+    run_together(spark, [partial(lake.stage_rows, *each) for each in read_tables(spark, data_dir).items()])
+    staged, warehouse = lake.stage_tables(), deployment.build(LOAD_TIME)
+    apply_deletions(lake, warehouse, DELETION_MARKERS.read(spark, data_dir))
+    return stack(deletion_report(each, staged[each.name], lake, warehouse) for each in OPERATIONAL_TABLES)
 
 
 def fact_calendar_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

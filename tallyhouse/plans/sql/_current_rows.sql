@@ -34,6 +34,18 @@ WITH current_transactions AS (
     UNION ALL SELECT 'customer_accounts', account_id::VARCHAR, last_account_update FROM customer_accounts
     UNION ALL SELECT 'merchant_profiles', merchant_id::VARCHAR, last_merchant_update FROM merchant_profiles
     UNION ALL SELECT 'ip_intelligence', ip_address, last_updated FROM ip_intelligence
+), latest_deletions (table_name, id, deleted_at) AS (
+    SELECT table_name,
+        CASE table_name
+            WHEN 'payment_transactions' THEN transaction_id::VARCHAR
+            WHEN 'customer_profiles' THEN customer_id::VARCHAR
+            WHEN 'customer_accounts' THEN account_id::VARCHAR
+            WHEN 'merchant_profiles' THEN merchant_id::VARCHAR
+            WHEN 'ip_intelligence' THEN ip_address
+        END,
+        max(deleted_at)
+    FROM deletion_markers
+    GROUP BY 1, 2
 ), feature_rows AS (
     -- Stored and pushed statistics. Of any set of one entity's rows, the greatest precedence wins.
     SELECT *, row_number() OVER (

@@ -11,9 +11,17 @@ from tallyhouse.plans.facts import end_to_end_refresh
 from tallyhouse.plans.statements import statement
 from tallyhouse.sources.files import Journal
 from tallyhouse.sources.literals import literal_frame
-from tallyhouse.sources.schemas import ACCOUNTS, CUSTOMERS, OPERATIONAL_TABLES, TRANSACTIONS, read_tables
+from tallyhouse.sources.schemas import (
+    ACCOUNTS,
+    CUSTOMERS,
+    DELETION_MARKERS,
+    OPERATIONAL_TABLES,
+    TRANSACTIONS,
+    read_tables,
+)
 from tallyhouse.warehouse.build import build_warehouse, open_warehouse
 from tallyhouse.warehouse.calendars import CALENDAR_DIMENSIONS, date_dimension, time_dimension
+from tallyhouse.warehouse.deletions import apply_deletions
 from tallyhouse.warehouse.entities import ACCOUNT, OPEN_END
 from tallyhouse.warehouse.fact import FACT, fill_measures
 from tallyhouse.warehouse.history import History
@@ -117,10 +125,36 @@ def test_repair_uses_the_stored_version_and_changes_nothing_else(spark, stage, t
     later = stage([*loaded, payment(1, at(days=1), customer=3)], customers=(1, 2, 3))
     warehouse.load_entities(later)
 
-    assert_rows(warehouse.repair_late_keys(later[TRANSACTIONS.name]), [(1, "customer_id", 2)])
+    assert_rows(warehouse.repair_late_keys(), [(1, "customer_id", 2)])
     assert rows_of(warehouse.model(FACT), "transaction_id", "customer_id") == [(1, 2), (2, None), (3, 1)]
     assert rows_of(warehouse.model(FACT).drop("customer_id")) == others
-    assert_rows(warehouse.repair_late_keys(later[TRANSACTIONS.name]), [])
+    assert_rows(warehouse.repair_late_keys(), [])
+
+
+def test_repair_ignores_the_reference_of_a_version_that_was_corrected_since(spark, stage, tmp_path):
+    build_warehouse(spark, stage([payment(1, at(), customer=2)]), str(tmp_path), FIRST_LOAD)
+    corrected = stage([payment(1, at(days=1), customer=None)], customers=(2,))
+    warehouse = build_warehouse(spark, corrected, str(tmp_path), SECOND_LOAD)
+    assert_rows(warehouse.repair_late_keys(), [])
+    assert rows_of(warehouse.model(FACT), "transaction_id", "customer_id") == [(1, None)]
+
+
+def test_deletions_survive_a_stop_and_a_reload_of_old_raw_files(spark, stage, tmp_path):
+    deployment = Deployment(spark, str(tmp_path))
+    versions = [payment(1, None), payment(2, at()), payment(2, at(days=2))]
+    deployment.lake.ingest(frame_reader(stage(versions)), MAY)
+    warehouse = deployment.build(FIRST_LOAD)
+    deleted = [(TRANSACTIONS, 1), (TRANSACTIONS, 2), (CUSTOMERS, 1)]
+    rows = [{"table_name": table.name, table.key: key, "deleted_at": at()} for table, key in deleted]
+    markers = table_of(spark, DELETION_MARKERS, rows)
+    with stopping(Journal, "write", after=8), pytest.raises(Stopped):
+        apply_deletions(deployment.lake, warehouse, markers)
+    apply_deletions(deployment.lake, warehouse, markers)
+
+    deployment.lake.load_day(TRANSACTIONS.name, MAY)
+    assert rows_of(deployment.transactions(), *TRANSACTIONS.version) == [(2, at(days=2))]
+    assert rows_of(warehouse.model(FACT), "transaction_id", "customer_id", "channel_key") == [(2, None, 1)]
+    assert_rows(warehouse.model("dim_customer"), [])
 
 
 def test_an_empty_warehouse_can_be_built_and_then_filled(spark, stage, tmp_path):
