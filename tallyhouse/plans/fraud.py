@@ -9,13 +9,29 @@ from tallyhouse.fraud import network, signals
 from tallyhouse.fraud.anomaly import flag_outliers
 from tallyhouse.fraud.classifier import CONTEXT
 from tallyhouse.fraud.scoring import Scoring
+from tallyhouse.fraud.thresholds import threshold_curves
 from tallyhouse.plans.common import CUTOVER, output_folder
-from tallyhouse.sources.schemas import ACCOUNTS, FRAUD_LABELS, TRANSACTIONS, read_tables
+from tallyhouse.sources.schemas import (
+    ACCOUNTS,
+    FRAUD_LABELS,
+    IP_ADDRESSES,
+    MERCHANTS,
+    TRANSACTIONS,
+    read_tables,
+)
+from tallyhouse.warehouse.history import attributes_in_force
 from tallyhouse.warehouse.staging import current_verdicts
 
 BACKTEST_MONTHS = (date(2025, 4, 1), date(2025, 5, 1), date(2025, 6, 1))
 MODEL_SOURCES = (TRANSACTIONS, *CONTEXT)
 
+# The signals that alerts can be set on, and the ratings that two of them are taken from.
+HIGH_IS_RISKY = {"amount": True, "ip_risk_score": True, "merchant_reputation_score": False}
+ALERT_RATINGS = {
+    IP_ADDRESSES: {"ip_risk_score": "ip_risk_score"},
+    MERCHANTS: {"merchant_reputation_score": "merchant_reputation_score"},
+}
+
 
 def impossible_travel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions made further from the customer's previous one than anyone could have flown."""
@@ -41,6 +57,13 @@ def merchant_known_fraud_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return signals.merchant_known_fraud_rate(transactions, FRAUD_LABELS.read(spark, data_dir))
 
 
+def alert_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each threshold on amount, address risk or merchant reputation, the alerts and the fraud caught."""
+    transactions = attributes_in_force(read_tables(spark, data_dir, MODEL_SOURCES), ALERT_RATINGS)
+    verdicts = current_verdicts(FRAUD_LABELS.read(spark, data_dir))
+    return threshold_curves(transactions, verdicts, HIGH_IS_RISKY)
+
+
 def linked_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The households and rings that shared devices and joint accounts tie customers into."""
     transactions = TRANSACTIONS.read_current(spark, data_dir)

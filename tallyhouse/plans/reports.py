@@ -1,11 +1,11 @@
 """Queries that report on spend, traffic and losses."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.plans.common import AS_OF
-from tallyhouse.reports import losses, spend
+from tallyhouse.plans.common import AS_OF, output_folder
+from tallyhouse.reports import losses, periods, spend
 from tallyhouse.sources.schemas import (
     ACCOUNTS,
     CUSTOMERS,
@@ -14,7 +14,8 @@ from tallyhouse.sources.schemas import (
     MERCHANTS,
     TRANSACTIONS,
 )
-from tallyhouse.warehouse.entities import CUSTOMER, MERCHANT
+from tallyhouse.sources.table import Table
+from tallyhouse.warehouse.entities import BEGINNING, CUSTOMER, MERCHANT
 from tallyhouse.warehouse.staging import current_labels, current_verdicts
 
 
@@ -74,7 +75,7 @@ def fraud_loss_and_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each month's fraud was known after a week, a month and a quarter."""
-    labels = current_labels(FRAUD_LABELS.read(spark, data_dir))
+    labels = FRAUD_LABELS.read(spark, data_dir)
     return losses.label_maturity(TRANSACTIONS.read_current(spark, data_dir), labels)
 
 
@@ -87,3 +88,22 @@ def common_points_of_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
 def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refunds and chargebacks set against the transactions that they undo."""
     return losses.refund_matching(TRANSACTIONS.read_current(spark, data_dir))
+
+
+def month_close_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The adjustments that late and corrected transactions make to months already closed."""
+    return periods.restatements(TRANSACTIONS.read(spark, data_dir))
+
+
+def account_monthly_snapshot(
+    spark: SparkSession,
+    data_dir: str,
+    first_month: date = BEGINNING,
+    last_month: date = AS_OF.date(),
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Store each account's closing state, balances and activity for some months, replacing those only."""
+    accounts, transactions = ACCOUNTS.read(spark, data_dir), TRANSACTIONS.read_current(spark, data_dir)
+    snapshot = periods.account_snapshot(accounts, transactions, first_month, last_month)
+    table = Table(spark, output_folder(spark, output_dir), time_column="month_start")
+    return table.swap(snapshot, ["month_start", "account_id"])

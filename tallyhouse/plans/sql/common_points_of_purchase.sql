@@ -8,4 +8,5 @@ FROM (
     FROM current_transactions LEFT JOIN current_labels USING (transaction_id)
 )
 WHERE merchant_id IS NOT NULL AND customer_id IS NOT NULL
+    AND transaction_type IN ('purchase', 'payment') AND processor_response_code = '00'
 GROUP BY merchant_id

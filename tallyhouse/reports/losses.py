@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import TOTAL, total, total_or_zero
 from tallyhouse.functions.times import DAY, HOUR, elapsed, utc_month
 from tallyhouse.operators.lookup import lookup
+from tallyhouse.sources.schemas import APPROVED
 from tallyhouse.warehouse.fact import FACT_ENTITIES
+from tallyhouse.warehouse.staging import current_verdicts
 
 RISK_FACTORS = ("channel", "payment_method", "kyc_status", "is_high_risk_merchant", "is_proxy", "is_tor")
+PAYING_TYPES = ("purchase", "payment")
 RETURN_TYPES = ("refund", "chargeback")
 MATURITY_DAYS = (7, 30, 90)
 COMPROMISE_LOOKBACK = timedelta(days=30)
@@ -27,9 +30,10 @@ def fraud_rate_by_risk_factor(
     """The share of fraud among the decided transactions, for each value of each risk factor."""
     rows = transactions.join(verdicts, "transaction_id", "left")
     rows = lookup(rows, customers.select("customer_id", "kyc_status"), ["customer_id"])
-    rows = lookup(rows, merchants.select("merchant_id", "is_high_risk_merchant"), ["merchant_id"])
+    risky = merchants.select("merchant_id", "is_high_risk_merchant")
+    rows = lookup(rows, risky, ["merchant_id"], spread_by="transaction_id")
     ratings = addresses.select("ip_address", "is_proxy", "is_tor")
-    rows = lookup(rows, ratings, {"customer_ip_address": "ip_address"})
+    rows = lookup(rows, ratings, {"customer_ip_address": "ip_address"}, spread_by="transaction_id")
     counts = {
         "transaction_count": F.count("*"),
         "labelled_count": F.count_if(F.col("is_fraud").isin(0, 1)),
@@ -74,14 +78,18 @@ def fraud_loss_and_recovery(labels: DataFrame, transactions: DataFrame) -> DataF
 def label_maturity(
     transactions: DataFrame, labels: DataFrame, days: Sequence[int] = MATURITY_DAYS
 ) -> DataFrame:
-    """Per transaction month, its confirmed frauds and the share flagged within each number of days.
+    """Per transaction month, its confirmed frauds and the share first flagged within so many days.
 
-    This says how long to wait before a month's labels are complete enough to train on.
+    This says how long to wait before a month's labels are complete enough to train on. Unlike the
+    other reports it takes all ``labels``: the current one confirms a fraud, and the earliest dates it.
     """
-    delay = elapsed("transaction_timestamp", "flagged_timestamp", DAY)
+    flags = labels.where("is_fraud = 1").groupBy("transaction_id")
+    first_flags = flags.agg(F.min("flagged_timestamp").alias("_first_flagged"))
+    frauds = current_verdicts(labels).where("is_fraud = 1").join(first_flags, "transaction_id")
+    delay = elapsed("transaction_timestamp", "_first_flagged", DAY)
     shares = [(F.count_if(delay <= n) / F.count("*")).alias(f"known_after_{n}d") for n in days]
     return (
-        transactions.join(labels.where("is_fraud = 1"), "transaction_id")
+        transactions.join(frauds, "transaction_id")
         .groupBy(utc_month("transaction_timestamp").alias("month_start"))
         .agg(F.count("*").alias("fraud_count"), *shares)
     )
@@ -90,10 +98,13 @@ def label_maturity(
 def common_points_of_purchase(
     transactions: DataFrame, verdicts: DataFrame, lookback: timedelta = COMPROMISE_LOOKBACK
 ) -> DataFrame:
-    """Per merchant, its customers and those who came in the span before their first fraud.
+    """Per merchant, its paying customers and those who paid in the span before their first fraud.
 
-    A merchant where an unusual share of later victims paid is where card data may have leaked.
+    A merchant where an unusual share of later victims paid is where card data may have leaked. Only
+    approved purchases and payments count, not declines or money returned.
     """
+    is_paid = F.col("transaction_type").isin(*PAYING_TYPES) & (F.col("processor_response_code") == APPROVED)
+    payments = transactions.where(is_paid).dropna(subset=["merchant_id", "customer_id"])
     time = F.col("transaction_timestamp")
     victims = (
         transactions.join(verdicts.where("is_fraud = 1"), "transaction_id")
@@ -102,7 +113,7 @@ def common_points_of_purchase(
     )
     lead = elapsed(time, "_first_fraud", lookback)
     return (
-        lookup(transactions.dropna(subset=["merchant_id", "customer_id"]), victims, ["customer_id"])
+        lookup(payments, victims, ["customer_id"])
         .groupBy("merchant_id", "customer_id")
         .agg(F.bool_or((lead > 0) & (lead <= 1)).alias("_is_victim"))
         .groupBy("merchant_id")
