@@ -7,20 +7,32 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.deployment import Deployment
-from tallyhouse.features.catalog import CATALOG
-from tallyhouse.features.store import FeatureStore
+from tallyhouse.features.catalog import CATALOG, FRESH_HOURLY_STATS
+from tallyhouse.features.store import PUSH_MODES, FeatureStore
 from tallyhouse.functions.times import parse_instant
 from tallyhouse.ingest.lake import SourceReader, folder_reader
-from tallyhouse.ingest.publishing import publish_stage_tables
+from tallyhouse.ingest.publishing import CatalogStage
 from tallyhouse.plans.registry import named_queries
+from tallyhouse.quality.reconciliation import differences
 from tallyhouse.session import build_session, submitted_settings
 from tallyhouse.sources.database import DEFAULT_READERS, read_changes
 from tallyhouse.sources.files import write_parquet
-from tallyhouse.sources.schemas import DRIVER_STATS, OPERATIONAL_TABLES, TRANSACTIONS
+from tallyhouse.sources.schemas import (
+    DRIVER_PUSHES,
+    DRIVER_STATS,
+    FRAUD_LABELS,
+    OPERATIONAL_TABLES,
+    TRANSACTIONS,
+    operational_table,
+)
 from tallyhouse.sources.scratch import temporary_pins
+from tallyhouse.sources.table import Table
 from tallyhouse.streaming.behaviour import CustomerSessions, VelocityAlerts
+from tallyhouse.streaming.features import push_features
+from tallyhouse.streaming.labelling import LabelledTransactions, score_transactions
 from tallyhouse.streaming.loading import HourlySpend, stage_transactions, upsert_fact
 from tallyhouse.streaming.runner import StreamRun, read_stream
+from tallyhouse.warehouse.deletions import apply_deletions
 
 PRINTED_ROWS = 100
 STREAMED_RESULTS = {"hourly-spend": HourlySpend, "alerts": VelocityAlerts, "sessions": CustomerSessions}
@@ -49,8 +61,13 @@ def ingest(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def publish(spark: SparkSession, options: Namespace) -> None:
-    """Append the newly staged rows to tables in a catalog."""
-    publish_stage_tables(Deployment(spark, options.root).lake, options.namespace, options.format)
+    """Append the newly staged rows, or those landed on one run date, to tables in a catalog."""
+    catalog = CatalogStage(Deployment(spark, options.root).lake, options.namespace, options.format)
+    if options.run_date is None:
+        catalog.load_staged()
+    else:
+        for table in OPERATIONAL_TABLES:
+            catalog.load_day(table.name, options.run_date)
 
 
 def labels(spark: SparkSession, options: Namespace) -> None:
@@ -65,9 +82,20 @@ def build(spark: SparkSession, options: Namespace) -> None:
 
 def repair(spark: SparkSession, options: Namespace) -> DataFrame:
     """Fill in fact keys whose master records arrived late."""
+    return Deployment(spark, options.root).warehouse().repair_late_keys().groupBy("column_name").count()
+
+
+def delete(spark: SparkSession, options: Namespace) -> None:
+    """Carry deletions in the operational database through to the stage tables and the warehouse."""
     deployment = Deployment(spark, options.root)
-    repaired = deployment.warehouse().repair_late_keys(deployment.transactions())
-    return repaired.groupBy("column_name").count()
+    apply_deletions(deployment.lake, deployment.warehouse(), spark.read.parquet(options.markers))
+
+
+def reconcile(spark: SparkSession, options: Namespace) -> DataFrame:
+    """List the records in which an operational table and its stage table differ."""
+    table, lake = operational_table(options.table), Deployment(spark, options.root).lake
+    states = table.conform(_source(spark, options)(table.name, None)), lake.stage(table.name).read()
+    return differences(*(table.current(rows.select(*table.columns)) for rows in states), *table.version)
 
 
 def measures(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -117,17 +145,33 @@ def features(spark: SparkSession, options: Namespace) -> DataFrame:
     return store.online_features(requests, options.features)
 
 
+def push(spark: SparkSession, options: Namespace) -> None:
+    """Send a Parquet table of fresh feature rows to the online store, the history or both."""
+    store = Deployment(spark, options.root).feature_store()
+    store.push_rows(options.source, spark.read.parquet(options.rows), options.to)
+
+
 def stream(spark: SparkSession, options: Namespace) -> None:
-    """Keep a table current with the transaction files that arrive in a folder."""
+    """Keep a table current with the files of transactions, or of pushes, that arrive in a folder."""
     deployment, folder = Deployment(spark, options.root), f"{options.root}/streams/{options.job}"
-    transactions = read_stream(spark, TRANSACTIONS, options.input)
+    arrivals = read_stream(spark, DRIVER_PUSHES if options.job == "pushes" else TRANSACTIONS, options.input)
     progress = StreamRun(f"{folder}/_checkpoint", options.interval)
     if options.job == "stage":
-        running = stage_transactions(transactions, deployment.lake.stage(TRANSACTIONS.name), progress)
+        running = stage_transactions(arrivals, deployment.lake, progress)
     elif options.job == "fact":
-        running = upsert_fact(transactions, deployment.warehouse(), progress)
+        running = upsert_fact(arrivals, deployment.warehouse(), progress)
+    elif options.job == "scores":
+        model = deployment.scoring.stream_model.load()
+        running = score_transactions(arrivals, model, Table(spark, f"{folder}/scores"), progress)
+    elif options.job == "labelled":
+        if options.labels is None:
+            raise ValueError("the labelled job needs --labels")
+        verdicts = read_stream(spark, FRAUD_LABELS, options.labels)
+        running = LabelledTransactions(spark, folder).start(arrivals, verdicts, progress)
+    elif options.job == "pushes":
+        running = push_features(arrivals, deployment.feature_store(), FRESH_HOURLY_STATS, progress)
     else:
-        running = STREAMED_RESULTS[options.job](spark, folder).start(transactions, progress)
+        running = STREAMED_RESULTS[options.job](spark, folder).start(arrivals, progress)
     running.awaitTermination()
 
 
@@ -179,7 +223,7 @@ def _parser() -> ArgumentParser:
     parser.set_defaults(output=None, strict=False)
     subcommands, now = parser.add_subparsers(required=True, metavar="command"), datetime.now(UTC)
     loading = (extract, load, ingest, labels, build, repair, history, measures, score, check, refresh)
-    deployed = (*loading, publish, compact, materialize, features, stream, sql)
+    deployed = (*loading, delete, reconcile, publish, compact, materialize, features, push, stream, sql)
     parsers: dict[Command, ArgumentParser] = {}
     for command in (*deployed, query):
         parsers[command] = subcommands.add_parser(command.__name__, help=command.__doc__)
@@ -190,13 +234,16 @@ def _parser() -> ArgumentParser:
             parsers[command].add_argument(flag, **settings)
 
     option(deployed, "--root", required=True, help="folder that holds the deployment")
-    option([extract, load], "--table", required=True, choices=[table.name for table in OPERATIONAL_TABLES])
+    table_names = [table.name for table in OPERATIONAL_TABLES]
+    option([extract, load, reconcile], "--table", required=True, choices=table_names)
     option([extract, load, ingest, refresh], "--run-date", type=date.fromisoformat, default=now.date())
     option([extract], "--since", type=parse_instant, help="start here instead of at the stored cursor")
-    for command in (extract, ingest, refresh):
+    for command in (extract, ingest, refresh, reconcile):
         _add_source(parsers[command], optional_extraction=command is ingest)
     option([publish], "--namespace", required=True, help="a database, or catalog.database")
     option([publish], "--format", default="parquet", help="the Spark data source of the tables")
+    option([publish], "--run-date", type=date.fromisoformat, help="load this date's raw files instead")
+    option([delete], "--markers", required=True, help="Parquet table of deletion markers")
     option([labels], "--files", required=True, help="a CSV file, or a folder of them")
 
     option([build, refresh], "--loaded-at", type=parse_instant, default=now)
@@ -214,14 +261,19 @@ def _parser() -> ArgumentParser:
     wanted.add_argument("--service")
     wanted.add_argument("--features", nargs="+", metavar="VIEW:FEATURE")
 
-    option([stream], "job", choices=["stage", "fact", *STREAMED_RESULTS])
-    option([stream], "--input", required=True, help="folder in which Parquet files of transactions arrive")
+    option([push], "--source", default=FRESH_HOURLY_STATS.push_source, help="name of the push source")
+    option([push], "--rows", required=True, help="Parquet table of the rows to push")
+    option([push], "--to", required=True, choices=PUSH_MODES)
+
+    option([stream], "job", choices=["stage", "fact", "scores", "labelled", "pushes", *STREAMED_RESULTS])
+    option([stream], "--input", required=True, help="folder in which the Parquet files arrive")
+    option([stream], "--labels", help="for the labelled job, the folder in which labels arrive")
     option([stream], "--interval", help="such as '1 minute'; without it, stop after catching up")
 
     option([sql], "statement")
     option([query], "name", choices=named_queries(), metavar="name", help="one of: %(choices)s")
     option([query], "--data-dir", required=True, help="folder of <table>.parquet source tables")
-    option([features, sql, query], "--output", help="new folder for the result, instead of printing it")
+    option([reconcile, features, sql, query], "--output", help="new folder to store the result in")
     return parser
 
 

@@ -96,9 +96,11 @@ class Deployment:
             return self.measures.refresh(rows[TRANSACTIONS.name], from_cursor=False)
 
     def score(self, cutoff: datetime) -> None:
-        """Retrain both models, the fraud model on what was known before ``cutoff``, and rescore."""
+        """Retrain the models, those of fraud on what was known before ``cutoff``, and rescore."""
+        current = TRANSACTIONS.current(self.transactions())
+        self.scoring.train_for_streams(current, self.labels.read(), cutoff)
         self.scoring.score_fraud(self.lake.stage_tables(), self.labels.read(), cutoff)
-        self.scoring.score_anomalies(TRANSACTIONS.current(self.transactions()))
+        self.scoring.score_anomalies(current)
 
     def test(self) -> DataFrame:
         """Run the declared column tests, and store and return their report."""
@@ -106,7 +108,7 @@ class Deployment:
         return self.quality_report.replace(quality_report(self.spark, models, WAREHOUSE_RULES))
 
     def compact(self) -> list[str]:
-        """Merge the small files of the stage tables and models, and list the folders now unused."""
+        """Compact the stage tables and models, and list the folders now unused."""
         warehouse = self.warehouse()
         tables = [self.lake.stage(source.name) for source in OPERATIONAL_TABLES]
         tables += map(warehouse.table, warehouse.models())

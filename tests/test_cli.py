@@ -4,8 +4,9 @@ import pytest
 
 from tallyhouse.cli import main
 from tallyhouse.deployment import Deployment
+from tallyhouse.features.catalog import FRESH_HOURLY_STATS
 from tallyhouse.plans.statements import statement
-from tallyhouse.sources.schemas import TRANSACTIONS
+from tallyhouse.sources.schemas import DRIVER_STATS, TRANSACTIONS
 from tallyhouse.warehouse.fact import FACT
 from tests.label_rules import HEADER
 from tests.support import assert_matches_sql, assert_rows
@@ -46,6 +47,20 @@ def test_a_day_in_the_life_of_a_deployment(spark, small_dir, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "unscored")), [])
     assert_matches_sql(spark.table("dim_customer_history"), small_dir, statement("customer_history"))
 
+    run("delete", "--markers", f"{small_dir}/deletion_markers.parquet")
+    run("reconcile", "--table", TRANSACTIONS.name, "--data-dir", small_dir, "--output", f"{tmp_path}/gaps")
+    assert_rows(spark.read.parquet(f"{tmp_path}/gaps").select("status").distinct(), [("missing",)])
+
+
+def test_plain_rows_and_streamed_messages_are_pushed(spark, small_dir, tmp_path):
+    root, rows = str(tmp_path), f"{small_dir}/{DRIVER_STATS.name}.parquet"
+    main(["push", "--root", root, "--rows", rows, "--to", "offline"])
+    store = Deployment(spark, root).feature_store()
+    assert store.pushed(FRESH_HOURLY_STATS).count() == spark.read.parquet(rows).count()
+    assert not store.snapshot(FRESH_HOURLY_STATS).exists()
+    main(["stream", "pushes", "--root", root, "--input", f"{small_dir}/driver_pushes.parquet"])
+    assert store.snapshot(FRESH_HOURLY_STATS).count() > 0
+
 
 def test_the_raw_zone_can_be_streamed_into_the_stage_table(spark, small_dir, tmp_path):
     root, table = str(tmp_path), TRANSACTIONS.name
