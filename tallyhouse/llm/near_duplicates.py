@@ -6,6 +6,10 @@
    threshold join their nodes into clusters of candidates.
 4. Only the texts of candidates are fetched, once per cluster and not once per pair or band. Exact
    similarity then splits each cluster into its true components.
+
+A template or passage on very many pages fills buckets with documents that are alike but not linked.
+Such a crowd is not compared pair by pair. It stays one cluster, and is split by its members' rarest
+shingles, which loses no link.
 """
 
 from collections.abc import Sequence
@@ -13,12 +17,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from tallyhouse.llm.minhash import MinHash
-from tallyhouse.llm.spanning import Similar, spanning_links
+from tallyhouse.llm.spanning import Similar, Spanner
 from tallyhouse.llm.tasks import settle, text_function, unwrap, wrap
 from tallyhouse.llm.texts import Texts
 from tallyhouse.operators.graph import connected_components
@@ -52,13 +56,11 @@ def near_duplicate_groups(docs: DataFrame, scheme: MinHash = MinHash(), block_si
     copies = settle(same_set.where("a <> doc_id"))
     distinct = without_match(sets, copies, ["doc_id", "digest"])
 
-    clusters = _components(_candidate_links(distinct, scheme, block_size))
-    candidates = lookup(texts, clusters, {"doc_id": "node"}, how="inner")
-    confirmed = spanning_links(
-        settle(candidates.selectExpr("component AS group", "doc_id AS node", "text AS value")),
-        partial(_compare_sets, scheme),
-        1 + F.octet_length("value") / _BYTES_PER_DOCUMENT,
-        block_size,
+    weight = 1 + F.octet_length("value") / _BYTES_PER_DOCUMENT
+    exact = Spanner(partial(_compare_sets, scheme), weight, block_size)
+    candidates = _clustered(texts.toDF("node", "value"), _candidate_links(distinct, scheme, block_size))
+    confirmed = exact.links(
+        candidates, scattered=lambda crowd: exact.links(_clustered(crowd, _rare_shingle_links(crowd, scheme)))
     )
 
     components = _components(confirmed.union(copies.select("a", "doc_id")))
@@ -91,12 +93,38 @@ def _candidate_links(sketches: DataFrame, scheme: MinHash, block_size: int) -> D
     shared = banded.groupBy("group").count().where("count > 1")
     signatures = sketches.selectExpr("doc_id AS node", "signature AS value").distinct()
     members = settle(lookup(with_match(banded, shared, ["group"]), signatures, ["node"], how="inner"))
-    return spanning_links(members, partial(_compare_signatures, scheme), F.lit(1), block_size)
+    estimated = Spanner(partial(_compare_signatures, scheme), F.lit(1), block_size)
+    return estimated.links(members, scattered=lambda crowd: crowd.select("hub", "node"))
+
+
+def _rare_shingle_links(texts: DataFrame, scheme: MinHash) -> DataFrame:
+    """Links that connect all near duplicates among ``(node, value)`` rows, by prefix filtering.
+
+    Take shingles from the rarest on. From the first one that two near duplicates share, both must have
+    as many left as they have in common, which is an even greater part of the smaller set.
+    """
+    listed = text_function(texts.sparkSession, partial(_shingle_lists, scheme), "shingles array<long>")
+    sets = texts.select("node", F.xxhash64("value").alias("content"), listed("value").shingles.alias("all"))
+    held = settle(sets.selectExpr("node", "content", "bigint(size(all)) AS size", "explode(all) AS shingle"))
+    shared = lookup(held, held.groupBy("shingle").count().where("count > 1"), ["shingle"], how="inner")
+    commonest_first = Window.partitionBy("node", "content").orderBy(F.desc("count"), "shingle")
+    left, percent = F.col("left"), scheme.min_percent
+    ranked = shared.withColumn("left", F.dense_rank().over(commonest_first).cast("long"))
+    rare = settle(ranked.where(100 * left >= percent * F.col("size")))
+    suits_smaller = F.bool_or((100 + percent) * left >= 2 * percent * F.col("size")).alias("suits_smaller")
+    hubs = rare.groupBy("shingle").agg(F.min("node").alias("a"), suits_smaller).where("suits_smaller")
+    return lookup(rare, hubs, ["shingle"], how="inner").selectExpr("a", "node AS b")
+
+
+def _clustered(texts: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``(node, value)`` rows that have a link, with their component as ``group``."""
+    linked = lookup(texts, _components(links), ["node"], how="inner")
+    return settle(linked.selectExpr("component AS group", "node", "value"))
 
 
 def _components(links: DataFrame) -> DataFrame:
     """The ``component`` of each ``node`` that has a link."""
-    links = settle(links.distinct())
+    links = settle(links.where("a <> b").distinct())
     nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     return settle(connected_components(nodes, links))
 
@@ -110,6 +138,10 @@ def _sketches(scheme: MinHash, texts: Texts) -> list[tuple]:
     return [sketch(shingles) if len(shingles) else (0, None, None, None) for shingles in sets]
 
 
+def _shingle_lists(scheme: MinHash, texts: Texts) -> list[tuple]:
+    return [(shingles.view(np.int64),) for shingles in scheme.shingle_sets(texts)]
+
+
 def _compare_signatures(scheme: MinHash, signatures: Sequence[bytes]) -> Similar:
     planes = scheme.planes(signatures)
     return lambda one, others: scheme.estimate(planes[one], planes[others]) >= scheme.min_estimate

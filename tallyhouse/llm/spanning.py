@@ -8,6 +8,7 @@ the *loose* rest is compared with the other blocks, tile by tile, so no connecti
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -22,47 +23,66 @@ Similar = Callable[[int, np.ndarray], np.ndarray]
 Comparison = Callable[[Sequence], Similar]
 
 
-def spanning_links(members: DataFrame, compare: Comparison, weight: Column, block_weight: int) -> DataFrame:
-    """Links ``(a, b)`` that connect the same nodes as all similar pairs within groups would.
-
-    ``members`` has the columns ``group``, ``node`` and ``value``. A block holds about
-    ``block_weight`` of their ``weight``.
-    """
-
-    def block_count(name: str) -> Column:
-        return F.ceil(F.sum(weight) / block_weight).alias(name)
-
-    def home(blocks: str) -> Column:
-        return F.pmod(F.xxhash64("node"), F.col(blocks))
-
-    def every(blocks: str) -> Column:
-        return F.sequence(F.lit(0), F.col(blocks) - 1)
-
-    groups = members.groupBy("group").agg(F.min("node").alias("hub"), block_count("blocks"))
-    large = settle(groups.where("blocks > 1"))
-    placed = lookup(members, large, ["group"]).fillna({"blocks": 1})
-    blocks = F.when(F.col("node") == F.col("hub"), every("blocks")).otherwise(F.array(home("blocks")))
-    dealt = placed.select("group", F.explode(blocks).alias("block"), "node", "hub", "value")
-    in_blocks = partial(_link_block, compare)
-    found = settle(map_groups(dealt, ["group", "block"], ["node"], in_blocks, "a long, b long, loose_in long"))
-    links = found.where("a <> b").select("a", "b")
-
-    loose_nodes = found.selectExpr("loose_in AS group", "b AS node").dropna()
-    if loose_nodes.isEmpty():
-        return links
-    crowded = settle(placed.where("blocks > 1"))
-    loose = with_match(crowded, loose_nodes, ["group", "node"])
-    shares = settle(loose.groupBy("group").agg(block_count("shares")))
-
-    def side(rows: DataFrame, share: Column, block: Column, is_loose: bool) -> DataFrame:
-        tiled = lookup(rows, shares, ["group"], how="inner").withColumns({"share": share, "block": block})
-        return tiled.select("group", "share", "block", "node", F.lit(is_loose).alias("is_loose"), "value")
-
-    tiles = side(loose, home("shares"), F.explode(every("blocks")), True).union(
-        side(crowded, F.explode(every("shares")), home("blocks"), False)
-    )
-    across = partial(_link_tile, compare)
-    return links.union(map_groups(tiles, ["group", "share", "block"], ["node"], across, "a long, b long"))
+@dataclass(frozen=True)
+class Spanner:
+    """Links members by ``compare``, in blocks that hold about ``block_weight`` of their ``weight``."""
+
+    compare: Comparison
+    weight: Column
+    block_weight: int
+
+    def links(
+        self, members: DataFrame, scattered: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        """Links ``(a, b)`` that connect the same nodes as all similar pairs within groups would.
+
+        ``members`` has the columns ``group``, ``node`` and ``value``. Tiles grow with the square of a
+        group once its loose members overflow a block. If ``scattered`` is given, it is handed the
+        members of such groups instead, with their ``hub``, and returns their links.
+        """
+        groups = members.groupBy("group").agg(F.min("node").alias("hub"), self._block_count().alias("blocks"))
+        placed = lookup(members, settle(groups.where("blocks > 1")), ["group"]).fillna({"blocks": 1})
+        blocks = F.when(F.col("node") == F.col("hub"), _every("blocks")).otherwise(F.array(_home("blocks")))
+        dealt = placed.select("group", F.explode(blocks).alias("block"), "node", "hub", "value")
+        link = partial(_link_block, self.compare)
+        found = settle(map_groups(dealt, ["group", "block"], ["node"], link, "a long, b long, loose_in long"))
+        links = found.where("a <> b").select("a", "b")
+
+        loose_nodes = found.selectExpr("loose_in AS group", "b AS node").dropna()
+        if loose_nodes.isEmpty():
+            return links
+        crowded = settle(placed.where("blocks > 1"))
+        loose = with_match(crowded, loose_nodes, ["group", "node"])
+        shares = settle(loose.groupBy("group").agg(self._block_count().alias("shares")))
+        overflowing = shares.where("shares > 1")
+        if scattered and not overflowing.isEmpty():
+            links = links.union(scattered(with_match(crowded, overflowing, ["group"])))
+            shares = shares.where("shares = 1")
+        return links.union(self._across_blocks(loose, crowded, shares))
+
+    def _block_count(self) -> Column:
+        return F.least(F.ceil(F.sum(self.weight) / self.block_weight), F.count("*"))
+
+    def _across_blocks(self, loose: DataFrame, members: DataFrame, shares: DataFrame) -> DataFrame:
+        """Compare each of a group's ``shares`` of loose members with each block of all its members."""
+
+        def side(rows: DataFrame, share: Column, block: Column, is_loose: bool) -> DataFrame:
+            tiled = lookup(rows, shares, ["group"], how="inner").withColumns({"share": share, "block": block})
+            return tiled.select("group", "share", "block", "node", F.lit(is_loose).alias("is_loose"), "value")
+
+        tiles = side(loose, _home("shares"), F.explode(_every("blocks")), True).union(
+            side(members, F.explode(_every("shares")), _home("blocks"), False)
+        )
+        link = partial(_link_tile, self.compare)
+        return map_groups(tiles, ["group", "share", "block"], ["node"], link, "a long, b long")
+
+
+def _home(count: str) -> Column:
+    return F.pmod(F.xxhash64("node"), F.col(count))
+
+
+def _every(count: str) -> Column:
+    return F.sequence(F.lit(0), F.col(count) - 1)
 
 
 def _roots(similar: Similar, sides: list[np.ndarray]) -> np.ndarray:

@@ -2,12 +2,14 @@
 
 import random
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
 from tallyhouse.llm.minhash import MinHash
 from tallyhouse.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from tallyhouse.llm.spanning import Spanner
 from tests.llm.corpora import documents, keeps_clashing_columns, prose, records, with_clashing_columns
 from tests.support import assert_rows
 
@@ -39,7 +41,9 @@ def test_estimates_are_unbiased(bits, common):
     estimates = []
     for _ in range(100):
         union, own = chance.integers(0, 1 << 64, 200, np.uint64), (200 - common) // 2
-        planes = scheme.planes([scheme.signature(scheme.minima(part)) for part in (union[own:], union[: 200 - own])])
+        planes = scheme.planes(
+            [scheme.signature(scheme.minima(part)) for part in (union[own:], union[: 200 - own])]
+        )
         estimates.append(scheme.estimate(planes[0], planes[1:])[0])
     assert planes[0].nbytes == 32 * bits
     assert np.mean(estimates) == pytest.approx(common / 200, abs=0.02)
@@ -84,9 +88,17 @@ def test_no_link_is_lost_when_a_group_spans_many_blocks(spark):
     assert_rows(near_duplicate_groups(documents(spark, rows), block_size=8), expected)
 
 
+def test_a_crowd_that_only_shares_a_template_is_not_compared_tile_by_tile(spark):
+    pages = [f"{prose(6, 160)} {prose(100 + seed, 40)}" for seed in range(150)]
+    rows = list(enumerate([*pages, *(edited(page, 1, 3) for page in pages[:20])]))
+    with patch.object(Spanner, "_across_blocks", autospec=True, side_effect=Spanner._across_blocks) as tiling:
+        assert_rows(near_duplicate_groups(documents(spark, rows), block_size=16), brute_force(rows))
+    assert all(call.args[-1].where("shares > 1").isEmpty() for call in tiling.call_args_list)
+
+
 def test_dropping_leaves_one_row_of_each_group(spark):
     text = prose(5, 200)
-    rows = [(4, text), (2, edited(text, 1, 2)), (2, edited(text, 1, 2)), (4, text), (7, None), (None, text), (8, "x")]
+    rows = [*[(4, text), (2, edited(text, 1, 2))] * 2, (7, None), (None, text), (8, "x")]
     kept = records(drop_near_duplicates(with_clashing_columns(documents(spark, rows))))
     assert sorted((row["doc_id"] for row in kept), key=str) == [2, 7, 8, None]
     assert keeps_clashing_columns(kept)
