@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cache
 from itertools import pairwise
 from typing import Self
 
@@ -50,7 +51,12 @@ class Texts:
 
     def is_one_of(self, members: bytes) -> np.ndarray:
         """For each byte of ``data``, whether it is among ``members``."""
-        return np.frombuffer(self.data.translate(bytes(value in members for value in range(256))), bool)
+        return np.frombuffer(self.data.translate(_membership(members)), bool)
+
+
+@cache
+def _membership(members: bytes) -> bytes:
+    return bytes(value in members for value in range(256))
 
 
 @dataclass(frozen=True)

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
+from tallyhouse.llm.tasks import in_slices
 from tallyhouse.llm.texts import ASCII_WHITESPACE, Texts
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -24,7 +25,8 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 CHUNKED_BYTES = 4 << 20
 
 _CACHED_CHUNKS = 300_000
-_ENCODED_AT_ONCE = 1024
+_LONGEST_CACHED = 48
+_ENCODED_AT_ONCE = 1 << 14
 
 
 def split_chunks(texts: Texts) -> tuple[Texts, np.ndarray]:
@@ -41,7 +43,7 @@ def split_chunks(texts: Texts) -> tuple[Texts, np.ndarray]:
 
 
 class ChunkCache:
-    """Maps texts chunk by chunk to bytes, and remembers a bounded number of recent chunks."""
+    """Maps texts chunk by chunk to bytes, and remembers a bounded number of recent short chunks."""
 
     def __init__(self, compute: Callable[[list[str]], Iterable[bytes]]):
         self._compute = compute
@@ -58,7 +60,7 @@ class ChunkCache:
         results.update(zip(missing, self._compute([chunk.decode(errors="replace") for chunk in missing])))
         if len(self._recent) > _CACHED_CHUNKS:
             self._older, self._recent = self._recent, {}
-        self._recent.update(results)
+        self._recent.update(entry for entry in results.items() if len(entry[0]) <= _LONGEST_CACHED)
         laid_out = Texts.of(pa.array(list(results.values()), pa.large_binary()).take(coded.indices))
         return Texts(laid_out.data, laid_out.offsets[firsts])
 
@@ -99,8 +101,7 @@ class Vocabulary:
     @cached_property
     def _ids(self) -> ChunkCache:
         def encode_chunks(chunks: list[str]) -> Iterable[bytes]:
-            for start in range(0, len(chunks), _ENCODED_AT_ONCE):
-                some = chunks[start : start + _ENCODED_AT_ONCE]
+            for some in in_slices(chunks, len, _ENCODED_AT_ONCE):
                 for encoding in self.tokenizer.encode_batch_fast(some, add_special_tokens=False):
                     yield np.array(encoding.ids, self.id_type).tobytes()
 
