@@ -88,7 +88,9 @@ def _cleaned(docs: DataFrame, rule: SpreadRule) -> DataFrame:
 
 def _widespread(index: DataFrame, rule: SpreadRule) -> DataFrame:
     """The hash of each boilerplate ``line``, with the ``first_doc`` that holds it."""
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("site", rule.sketch_bits)).alias("estimate")
+    # A sketch passes over empty strings as it does over nulls.
+    sketch = F.hll_sketch_agg(F.concat("site", F.lit(".")), rule.sketch_bits)
+    estimate = F.hll_sketch_estimate(sketch).alias("estimate")
     sketched = index.groupBy("line").agg(estimate, F.min("doc_id").alias("first_doc"))
     possible = settle(sketched.where(F.col("estimate") >= rule.min_sites - rule.margin))
     is_certain = F.col("estimate") > rule.min_sites + rule.margin
