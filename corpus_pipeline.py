@@ -19,7 +19,7 @@ from tallyhouse.llm.near_duplicates import drop_near_duplicates
 from tallyhouse.llm.packing import pack_sequences, pieces_of
 from tallyhouse.llm.queries import read_table
 from tallyhouse.session import build_session, submitted_settings
-from tallyhouse.sources.scratch import new_folder
+from tallyhouse.sources.scratch import new_folder, temporary_pins
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,7 +69,8 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     folder = output_dir or new_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        with temporary_pins():
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
 
