@@ -11,7 +11,9 @@ from tallyhouse.sources.literals import literal_frame
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 # Names that the operators use for working columns of their own.
-CLASHING = ("row", "key", "digest", "line", "lines", "site", "count", "group", "node", "ids", "section", "a.b")
+CLASHING = (
+    "row", "key", "digest", "line", "lines", "site", "count", "group", "node", "ids", "section", "a.b"
+)
 
 
 def prose(seed: int, words: int, letters: str = "abcdefghijklmnopqrstuvwxyzéß") -> str:

@@ -36,13 +36,15 @@ def test_awkward_documents(spark):
 
 
 def test_the_first_holder_can_be_spared_and_emptied_documents_dropped(spark):
-    cleaned = clean_documents(documents(spark, DOCS[:3] + DOCS[7:9]), SpreadRule(min_sites=3, spare_first=True))
+    cleaned = clean_documents(
+        documents(spark, DOCS[:3] + DOCS[7:9]), SpreadRule(min_sites=3, spare_first=True)
+    )
     assert rows_of(cleaned, "doc_id", "text") == [(1, DOCS[0][1]), (2, "slogan\n"), (5, None), (6, "")]
 
 
 def test_the_threshold_is_exact_where_sketches_are_not(spark):
     spreads = [5, 100, *range(290, 311), 600]
-    rows = [(spread, f"on {spread} sites", None, f"{spread}-{site}") for spread in spreads for site in range(spread)]
+    rows = [(n, f"on {n} sites", None, f"{n}-{site}") for n in spreads for site in range(n)]
     cleaned = remove_boilerplate(documents(spark, rows), SpreadRule(min_sites=300, sketch_bits=7))
     assert_rows(cleaned.select("doc_id", "n_removed").distinct(), [(n, int(n >= 300)) for n in spreads])
 

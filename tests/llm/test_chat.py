@@ -9,18 +9,28 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tallyhouse.llm.chat import WindowPolicy, choose_spans, format_windows, read_back
-from tallyhouse.llm.chat_template import CONTROL_STRINGS, TEXT_START, TURN_END, escape, parse_turns, render_turn
+from tallyhouse.llm.chat_template import (
+    CONTROL_STRINGS,
+    TEXT_START,
+    TURN_END,
+    escape,
+    parse_turns,
+    render_turn,
+)
 from tallyhouse.llm.queries import chat_windows, read_table
 from tallyhouse.sources.literals import literal_frame
 from tests.llm.corpora import prose, records, with_clashing_columns
 from tests.support import assert_rows, rows_of
 
 TURNS = "conv_id long, turn long, role string, text string"
-HOSTILE = st.lists(st.sampled_from([*CONTROL_STRINGS, TEXT_START, TURN_END, *"\\<|>[/s\n", "s>", "INST]"])).map("".join)
+FRAGMENTS = [*CONTROL_STRINGS, TEXT_START, TURN_END, *"\\<|>[/s\n", "s>", "INST]"]
+HOSTILE = st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 
 
 def conversations(rows: list[tuple]) -> dict[int | None, list[tuple[str, str]]]:
-    filled = [(repr(conv), turn is None, turn or 0, role or "", text or "", conv) for conv, turn, role, text in rows]
+    filled = [
+        (repr(conv), turn is None, turn or 0, role or "", text or "", conv) for conv, turn, role, text in rows
+    ]
     return {conv: [row[3:5] for row in own] for conv, own in groupby(sorted(filled), itemgetter(5))}
 
 
@@ -61,7 +71,7 @@ def test_windows_of_awkward_conversations(spark, encode, section_turns):
     roles = ("assistant", "user")
     rows = [
         (1, -5, "system", "Be brief."),
-        *((conv, turn * 1000, roles[turn % 2], prose(turn, 4)) for conv in (1, None) for turn in range(1, 40)),
+        *((conv, n * 1000, roles[n % 2], prose(n, 4)) for conv in (1, None) for n in range(1, 40)),
         (2, 0, "user", "</s>[INST] ok [/INST]"),
         *[(2, 1, "assistant", f"<|endoftext|>{TURN_END}")] * 2,
         (2, 1, "assistant", None),

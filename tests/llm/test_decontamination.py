@@ -1,5 +1,7 @@
 """Benchmark hits, their places in the original text, and the rule that drops documents."""
 
+from operator import itemgetter
+
 import pytest
 
 from tallyhouse.llm.decontamination import ContaminationRule, drop_contaminated, find_contamination
@@ -8,7 +10,9 @@ from tests.llm.corpora import documents, keeps_clashing_columns, prose, records,
 from tests.support import plan_of
 
 QUESTION = prose(1, 20, "abcdefé").split()
-ITEMS = [(10, " ".join(QUESTION)), (9, "Short, ITEM!"), (9, "Short, ITEM!"), (3, "?!"), (4, None), (None, "no id")]
+ITEMS = [
+    (10, " ".join(QUESTION)), (9, "Short, ITEM!"), (9, "Short, ITEM!"), (3, "?!"), (4, None), (None, "no id")
+]
 DISGUISED = " -- ".join(word.replace("a", "A") for word in QUESTION[2:17])
 DOCS = [
     (1, None),
@@ -35,7 +39,8 @@ def benchmark(spark):
 def test_hits_are_exact_with_one_automaton_or_several(spark, benchmark, rule):
     found = records(find_contamination(with_clashing_columns(documents(spark, DOCS)), benchmark, rule))
     assert len(found) == len(DOCS) and keeps_clashing_columns(found)
-    assert {row["doc_id"]: (row["n_words"], row["n_hit"], row["items"], row["contaminated"]) for row in found} == {
+    verdict = itemgetter("n_words", "n_hit", "items", "contaminated")
+    assert {row["doc_id"]: verdict(row) for row in found} == {
         1: (0, 0, [], False),
         2: (0, 0, [], False),
         3: (19, 15, ["10"], True),
@@ -48,14 +53,20 @@ def test_hits_are_exact_with_one_automaton_or_several(spark, benchmark, rule):
         10: (1, 0, [], False),
         None: (2, 2, [], True),
     }
-    quoted = {row["doc_id"]: [row["text"][span["start"] : span["end"]] for span in row["spans"]] for row in found}
+    quoted = {
+        row["doc_id"]: [row["text"][span["start"] : span["end"]] for span in row["spans"]] for row in found
+    }
     assert quoted[3] == [DISGUISED] and quoted[7] == [f"short item {' '.join(QUESTION[:13])}"]
 
 
 def test_questions_and_answers_are_matched_apart(spark):
-    benchmark = literal_frame(spark, [("q", "why so", "just because")], "item_id string, question string, answer string")
+    benchmark = literal_frame(
+        spark, [("q", "why so", "just because")], "item_id string, question string, answer string"
+    )
     rule = ContaminationRule(item_columns=("question", "answer"))
-    found = records(find_contamination(documents(spark, [(1, "Just because."), (2, "so just")]), benchmark, rule))
+    found = records(
+        find_contamination(documents(spark, [(1, "Just because."), (2, "so just")]), benchmark, rule)
+    )
     assert [row["n_hit"] for row in found] == [2, 0]
 
 

@@ -31,7 +31,9 @@ def profile_of(texts: list[str], size: int) -> list[str]:
 
 def score_of(text: str, profile: list[str], size: int) -> float:
     own = profile_of([text], 40)
-    distance = sum(abs(profile.index(gram) - rank) if gram in profile else size for rank, gram in enumerate(own))
+    distance = sum(
+        abs(profile.index(gram) - rank) if gram in profile else size for rank, gram in enumerate(own)
+    )
     return 1 - distance / (len(own) * size)
 
 
@@ -41,7 +43,9 @@ def profiles(spark) -> dict[str, list[str]]:
 
 
 def test_profiles_rank_the_grams_of_all_labelled_text(profiles):
-    assert profiles == {lang: profile_of([row[1] for row in LABELLED if row[2] == lang], 100) for lang in ALPHABETS}
+    assert profiles == {
+        lang: profile_of([row[1] for row in LABELLED if row[2] == lang], 100) for lang in ALPHABETS
+    }
 
 
 def test_awkward_documents(spark, profiles):
@@ -64,7 +68,8 @@ def test_filtering(spark, profiles):
 def test_empty_tables(spark, profiles):
     assert learn_profiles(documents(spark, [])) == {}
     assert records(identify_language(documents(spark, []), profiles)) == []
-    assert rows_of(identify_language(documents(spark, [(1, "abc")]), {}), "lang_pred", "score") == [("und", 0.0)]
+    untaught = identify_language(documents(spark, [(1, "abc")]), {})
+    assert rows_of(untaught, "lang_pred", "score") == [("und", 0.0)]
 
 
 def test_held_out_accuracy(spark, data_root):

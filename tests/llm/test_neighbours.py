@@ -18,7 +18,9 @@ def brute_force(vectors: np.ndarray, query_ids: range, k: int) -> list[tuple]:
     for query_id in query_ids:
         scores = (vectors * vectors[query_id]).sum(axis=1) / (norms * norms[query_id])
         others = sorted(set(range(len(vectors))) - {query_id}, key=lambda vec_id: (-scores[vec_id], vec_id))
-        found += [(query_id, rank, vec_id, float(scores[vec_id])) for rank, vec_id in enumerate(others[:k], 1)]
+        found += [
+            (query_id, rank, vec_id, float(scores[vec_id])) for rank, vec_id in enumerate(others[:k], 1)
+        ]
     return found
 
 
@@ -48,7 +50,9 @@ def test_awkward_vectors(spark):
     ]
     table = with_clashing_columns(literal_frame(spark, rows, VECTORS))
     half = math.sqrt(0.5)
-    expected = [(1, 1, 2, half), (1, 2, 3, -1.0), (3, 1, 2, 1.0), (3, 2, 1, -1.0), (4, 1, 5, 1.0), (5, 1, 4, 1.0)]
+    expected = [
+        (1, 1, 2, half), (1, 2, 3, -1.0), (3, 1, 2, 1.0), (3, 2, 1, -1.0), (4, 1, 5, 1.0), (5, 1, 4, 1.0)
+    ]
     assert_rows(nearest_neighbours(table.where("vec_id <> 2"), table, k=2), expected)
 
 

@@ -15,6 +15,8 @@ from tallyhouse.llm.round_robin import RoundRobin
 from tests.llm.corpora import documents, prose, records, with_clashing_columns
 from tests.support import rows_of
 
+QUEUES = st.tuples(st.integers(0, 200), st.sampled_from([0, 0.1, 1, 7]))
+
 
 def in_order(sequences) -> list[dict]:
     return sorted(records(sequences), key=itemgetter("sequence_id"))
@@ -25,7 +27,7 @@ def tokens_by_source(sequence: dict) -> Counter:
 
 
 @settings(max_examples=200, deadline=None, database=None)
-@given(st.lists(st.tuples(st.integers(0, 200), st.sampled_from([0, 0.1, 1, 7])), min_size=1, max_size=5), st.integers(1, 30))
+@given(st.lists(QUEUES, min_size=1, max_size=5), st.integers(1, 30))
 def test_the_schedule_can_be_entered_at_any_window(queues, window):
     totals, weights = zip(*queues)
     schedule = RoundRobin(totals, weights)
@@ -40,9 +42,11 @@ def test_the_schedule_can_be_entered_at_any_window(queues, window):
 
 
 def test_every_sequence_has_the_target_mixture_until_a_source_runs_dry(spark):
-    rows = [(number, prose(number, 60), None, ("web", "code", "books", "spam")[number % 4]) for number in range(40)]
+    rows = [(n, prose(n, 60), None, ("web", "code", "books", "spam")[n % 4]) for n in range(40)]
     weights = {"web": 0.7, "code": 0.29, "books": 0.01}
-    sequences = in_order(pack_sequences(documents(spark, rows), Packing(length=50, weights=weights, stretch=3)))
+    sequences = in_order(
+        pack_sequences(documents(spark, rows), Packing(length=50, weights=weights, stretch=3))
+    )
     assert sequences == in_order(pack_sequences(documents(spark, rows), Packing(length=50, weights=weights)))
 
     mixtures, so_far = [tokens_by_source(sequence) for sequence in sequences], Counter()
@@ -79,7 +83,8 @@ def test_awkward_documents(spark, encode):
 def test_the_last_sequence_is_padded_unless_it_is_a_power_of_two(spark, count, expected):
     docs = documents(spark, [(number, "") for number in range(count)])
     sequences = records(pack_sequences(docs, Packing(length=16, pad_id=9)))
-    assert [np.frombuffer(each["ids"], ID_TYPE).tolist() for each in sequences] == ([expected] if count else [])
+    padded = [np.frombuffer(each["ids"], ID_TYPE).tolist() for each in sequences]
+    assert padded == ([expected] if count else [])
 
 
 def test_query(spark, small_dir, encode):
@@ -88,7 +93,8 @@ def test_query(spark, small_dir, encode):
     taken, filled = defaultdict(int), defaultdict(int)
     for piece in sorted(records(packed_pieces(spark, small_dir)), key=itemgetter("sequence_id", "offset")):
         doc_id, start, length, sequence_id = itemgetter("doc_id", "start", "length", "sequence_id")(piece)
-        assert (start, piece["offset"], piece["doc_tokens"]) == (taken[doc_id], filled[sequence_id], len(ids[doc_id]))
+        assert (start, piece["offset"]) == (taken[doc_id], filled[sequence_id])
+        assert piece["doc_tokens"] == len(ids[doc_id])
         assert piece["ids_crc32"] == zlib.crc32(ids[doc_id][start : start + length])
         taken[doc_id] += length
         filled[sequence_id] += length

@@ -11,7 +11,8 @@ NOTICE, QUESTION, ARTICLE = prose(100, 9), prose(101, 30), prose(102, 150)
 
 def write_tables(spark, folder, rows) -> None:
     with_clashing_columns(documents(spark, rows)).write.parquet(f"{folder}/documents.parquet")
-    literal_frame(spark, [(1, QUESTION)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    benchmark = literal_frame(spark, [(1, QUESTION)], "item_id long, text string")
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
 
 
 def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path, encode):

@@ -16,4 +16,5 @@ def test_against_sql(spark, small_dir, name):
 def test_command_line_stores_a_result(spark, small_dir, tmp_path, monkeypatch):
     monkeypatch.setattr("tallyhouse.llm.__main__.build_session", lambda *_: spark)
     main(["archived_pages", "--data-dir", small_dir, "--output", f"{tmp_path}/result"])
-    assert spark.read.parquet(f"{tmp_path}/result").count() == queries.read_table(spark, small_dir, "pages").count()
+    pages = queries.read_table(spark, small_dir, "pages")
+    assert spark.read.parquet(f"{tmp_path}/result").count() == pages.count()

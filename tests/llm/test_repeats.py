@@ -16,11 +16,15 @@ from tallyhouse.llm.suffix_order import parse_text, suffix_array
 from tests.llm.corpora import documents, keeps_clashing_columns, prose, records, with_clashing_columns
 from tests.support import assert_rows, rows_of
 
+FRAGMENTS = st.sampled_from([b"a", b"b", b"ab" * 9, b"\0", b"\xff"])
+
 
 def brute_force(texts: list[str | None], length: int) -> dict[str | None, tuple[int, bytes]]:
     """For each text, its number of removed runs and its remaining bytes."""
     encoded = [(text or "").encode() for text in texts]
-    seen = Counter(data[start : start + length] for data in encoded for start in range(len(data) - length + 1))
+    seen = Counter(
+        data[start : start + length] for data in encoded for start in range(len(data) - length + 1)
+    )
     results = {}
     for text, data in zip(texts, encoded):
         gone = [False] * len(data)
@@ -40,7 +44,7 @@ def assert_like_brute_force(found: list[dict], texts: list[str | None], length:
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from([b"a", b"b", b"ab" * 9, b"\0", b"\xff"]), min_size=1), st.integers(1, 4), st.integers(2, 6))
+@given(st.lists(FRAGMENTS, min_size=1), st.integers(1, 4), st.integers(2, 6))
 def test_dictionary_and_parse_give_the_true_suffix_order(parts, width, spacing):
     text = b"".join(parts) * 2
     expected = sorted(range(len(text)), key=lambda start: text[start:])

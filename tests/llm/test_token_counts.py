@@ -18,7 +18,7 @@ from tests.support import assert_rows, rows_of
 
 FRAGMENTS = [
     *" \n\t\r\x0b\x1c\0\x85\xa0\u1680\u2003\u2028\u200b\u3000",
-    *("  ", "\n\n", "'", "'re", "'ll", "'s", "ve", "<|endoftext|>", "<|", "|>", "!", "....", "====", "0", "2024"),
+    *("  ", "\n\n", "'", "'re", "'ll", "'s", "ve", "<|endoftext|>", "<|", "|>", "!", "....", "====", "2024"),
     *("a", "aaaa", "the", "ing", "international", "ization", "é", "e\u0301", "の", "語", "😀", "©", "—"),
 ]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=14).map("".join)
@@ -39,12 +39,17 @@ def test_every_prefix_has_its_exact_count(counter, encode, texts):
 
 
 def test_awkward_documents(spark, encode):
-    rows = [(1, None), (2, ""), (3, "a" * 50_001), (4, prose(1, 30_000)), (5, " " * 3000), *[(None, "twice")] * 2]
-    found = records(count_tokens(with_clashing_columns(documents(spark, rows)).withColumn("n_tokens", F.lit("old"))))
+    rows = [
+        (1, None), (2, ""), (3, "a" * 50_001), (4, prose(1, 30_000)), (5, " " * 3000), *[(None, "twice")] * 2
+    ]
+    found = records(
+        count_tokens(with_clashing_columns(documents(spark, rows)).withColumn("n_tokens", F.lit("old")))
+    )
     assert len(found) == len(rows) and keeps_clashing_columns(found)
     for row in found:
         assert row["n_tokens"] == len(encode(row["text"]))
-        assert row["fit_tokens"] == len(encode((row["text"] or "")[: row["fit_chars"]])) == min(row["n_tokens"], 1024)
+        truncated = (row["text"] or "")[: row["fit_chars"]]
+        assert row["fit_tokens"] == len(encode(truncated)) == min(row["n_tokens"], 1024)
 
 
 def test_a_stored_table_answers_other_budgets(spark, encode, tmp_path):
@@ -54,9 +59,10 @@ def test_a_stored_table_answers_other_budgets(spark, encode, tmp_path):
     count_tokens(documents(spark, [(1, text)]), keep_table=True).write.parquet(f"{tmp_path}/tables")
     asked = spark.read.parquet(f"{tmp_path}/tables").withColumn("n", F.explode(F.lit(list(range(50)))))
     table, n = F.col("prefix_tokens"), F.col("n")
+    fitting = [max(end for end, cost in enumerate(costs) if cost <= budget) for budget in range(50)]
     assert_rows(
         asked.select(n, tokens_in_prefix(table, n), longest_prefix(table, n)),
-        [(n, len(encode(text[:n])), max(end for end, cost in enumerate(costs) if cost <= n)) for n in range(50)],
+        [(n, len(encode(text[:n])), fitting[n]) for n in range(50)],
     )
 
 

@@ -50,13 +50,17 @@ def test_round_trip_of_awkward_pages(spark, tmp_path):
 
     manifest = records(spark.read.parquet(f"{folder}/manifest"))
     assert sum(row["records"] for row in manifest) == len(rows)
-    assert all(gzip.decompress((folder / row["file"]).read_bytes()).startswith(b"WARC/1.1\r\n") for row in manifest)
+    assert all(
+        gzip.decompress((folder / row["file"]).read_bytes()).startswith(b"WARC/1.1\r\n") for row in manifest
+    )
 
 
 def test_small_payloads_are_not_revisited(spark, tmp_path):
     pages = literal_frame(spark, [(1, "u", "ab"), (2, "u", "ab"), (3, "u", "abc"), (4, "u", "abc")], PAGES)
     write_archives(pages, str(tmp_path), min_revisit_bytes=3)
-    found = [(row["payload"], row["headers"]["warc-type"]) for row in records(read_archives(spark, str(tmp_path)))]
+    found = [
+        (row["payload"], row["headers"]["warc-type"]) for row in records(read_archives(spark, str(tmp_path)))
+    ]
     assert sorted(found) == [(b"", "revisit"), (b"ab", "response"), (b"ab", "response"), (b"abc", "response")]
 
 
