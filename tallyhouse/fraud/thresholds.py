@@ -29,7 +29,8 @@ def threshold_curves(transactions: DataFrame, verdicts: DataFrame, signals: Mapp
         .agg(*(count.alias(name) for name, count in zip(_COUNTS, outcomes)))
     )
     high_is_risky = F.col("signal").isin([name for name, is_high in signals.items() if is_high])
-    riskiest_first = per_value.withColumn("_place", F.when(high_is_risky, -1).otherwise(1) * F.col("threshold"))
+    direction = F.when(high_is_risky, -1).otherwise(1)
+    riskiest_first = per_value.withColumn("_place", direction * F.col("threshold"))
     curves = Timeline.sampled(riskiest_first, ["signal"], "_place").running_sums(riskiest_first, _COUNTS)
     totals = per_value.groupBy("signal").sum(*_COUNTS[1:]).toDF("signal", "_frauds", "_genuine")
     return lookup(curves, totals, ["signal"]).select(

@@ -161,7 +161,8 @@ def _read_records(path: str, headers: DataFrame, names: Sequence[str]) -> DataFr
     width = headers.agg(F.max(F.size("header"))).first()[0] or 1
     schema = ", ".join(f"field_{index} string" for index in range(width))
     rows = headers.sparkSession.read.csv(path, schema, escape='"', multiLine=True, recursiveFileLookup=True)
-    placed = lookup(rows.select(_FILE, F.array(*rows.columns).alias("fields")), headers, ["file_path"], how="inner")
+    located = rows.select(_FILE, F.array(*rows.columns).alias("fields"))
+    placed = lookup(located, headers, ["file_path"], how="inner")
     # The first field is not compared, as a byte order mark may stand before it.
     rest_of_header, rest = (F.slice(name, 2, F.size("header") - 1) for name in ("header", "fields"))
     return placed.where(rest != rest_of_header).select(_by_header(F.col("fields"), names).alias("_values"))
@@ -181,5 +182,6 @@ def ingest_with_inferred_types(
     append_missing(quarantine, headers.where(~is_complete), ["file_path"])
     records = pin(_read_records(path, headers.where(is_complete), names))
     types = {row.column_name: row.inferred_type for row in _type_evidence(records, names).collect()}
-    typed = (parse_value(F.col("_values")[index], types[name]).alias(name) for index, name in enumerate(names))
+    texts = {name: F.col("_values")[index] for index, name in enumerate(names)}
+    typed = (parse_value(text, types[name]).alias(name) for name, text in texts.items())
     return labels.append(records.select(*typed))

@@ -90,7 +90,8 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
             reached = found.append(_spread(links, frontier, stride).where(F.col("hops") > depth))
             depth, stride = depth + stride, min(2 * stride, _HOPS_PER_PASS)
             inside = frontier.unionByName(reached.where(F.col("hops") < depth))
-            links, frontier = pin(without_match(links, inside, ["node"])), reached.where(F.col("hops") == depth)
+            links = pin(without_match(links, inside, ["node"]))
+            frontier = reached.where(F.col("hops") == depth)
     return found.read()
 
 

@@ -49,7 +49,7 @@ def deletion_report(
     key = source.key
     before = staged_before.select(key, F.lit(1).alias("removed"), F.lit(0).alias("left"))
     versions = before.union(lake.stage(source.name).read().select(key, F.lit(-1), F.lit(1)))
-    counts = versions.groupBy(key).agg(*(F.sum(name).alias(f"versions_{name}") for name in ("removed", "left")))
+    counts = versions.groupBy(key).sum("removed", "left").toDF(key, "versions_removed", "versions_left")
     references = [F.col(name) if source is TRANSACTIONS else F.lit(None) for name in ENTITY_KEYS]
     held = F.struct(*(value.cast("bigint").alias(name) for name, value in zip(ENTITY_KEYS, references)))
     return counts.join(warehouse.model(MODELS[source]).select(key, held.alias("held")), key, "left").select(

@@ -95,7 +95,9 @@ def test_the_snapshot_weighs_balances_by_days_and_carries_activity_forward(spark
     states = [(1, at(days=day), Decimal(balance), Decimal(50)) for day, balance in ((21, 10), (29, 60))]
     columns = "account_id last_account_update account_balance credit_limit"
     paid = some_columns(spark, TRANSACTIONS, "account_id transaction_date", (1, date(1999, 1, 1)), (1, APRIL))
-    snapshot = account_snapshot(some_columns(spark, ACCOUNTS, columns, *states), paid, date(2025, 1, 1), APRIL)
+    snapshot = account_snapshot(
+        some_columns(spark, ACCOUNTS, columns, *states), paid, date(2025, 1, 1), APRIL
+    )
     figures = snapshot.select("month_start", *snapshot.columns[-5:])
     assert_rows(figures, [(MARCH, 10, 2, 20.0, 0, date(1999, 1, 1)), (APRIL, 30, 30, 60.0, 1, APRIL)])
 
@@ -111,6 +113,8 @@ def test_each_kind_of_difference(spark):
     schema = "id int, score double, tags array<int>, time int"
     source = [(1, nan, [None], 1), (2, 0.0, [], 1), (3, None, None, 2), (4, None, None, None)]
     copy = [(1, nan, [None], 1), (2, 0.0, None, 1), (3, None, None, 1), (5, None, None, 1)]
-    found = differences(literal_frame(spark, source, schema), literal_frame(spark, copy, schema), "id", "time")
+    found = differences(
+        literal_frame(spark, source, schema), literal_frame(spark, copy, schema), "id", "time"
+    )
     expected = [("2", "changed", ["tags"]), ("3", "touched", []), ("4", "missing", []), ("5", "deleted", [])]
     assert_rows(found.select("id_value", "status", "changed_columns"), expected)

@@ -136,7 +136,9 @@ def test_an_offline_push_never_reaches_the_snapshot(spark, store_of):
 def test_plain_rows_go_where_their_target_says_or_nowhere(spark, store_of):
     store, view = store_of(), FRESH_HOURLY_STATS
     for entity, target in enumerate(("online", "offline", "online_and_offline")):
-        store.push_rows(view.push_source, table_of(spark, DRIVER_STATS, [stats(at(), 0.5, entity)] * 2), target)
+        store.push_rows(
+            view.push_source, table_of(spark, DRIVER_STATS, [stats(at(), 0.5, entity)] * 2), target
+        )
     rows = table_of(spark, DRIVER_STATS, [stats(at(), 0.5, 9)])
     for faulty in (("other", rows, "online"), (view.push_source, rows, "both")):
         with pytest.raises(ValueError, match="unknown"):

@@ -106,7 +106,9 @@ def test_a_catalog_table_takes_a_run_date_once(spark, lake, profiles, tmp_path):
     for day in (MONDAY, TUESDAY, MONDAY):
         catalog.load_day(TABLE, day)
     described = catalog.describe(TABLE).where("column_no IN (1, 9)").drop("table_name")
-    assert_rows(described, [("customer_id", 1, "bigint", 2, 0), ("last_profile_update", 9, "timestamp", 2, 1)])
+    assert_rows(
+        described, [("customer_id", 1, "bigint", 2, 0), ("last_profile_update", 9, "timestamp", 2, 1)]
+    )
 
 
 def test_rows_left_by_a_stop_are_staged_even_if_the_next_run_is_a_day_later(lake, profiles):

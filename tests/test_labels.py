@@ -115,7 +115,9 @@ def test_types_are_inferred_across_layouts(spark, mixed_layouts, tables):
     records = ingest_with_inferred_types(spark, mixed_layouts, *tables)
     kinds = "bigint bigint string string timestamp string string double bigint string".split()
     assert records.dtypes == list(zip(label_rules.NAMES, kinds))
-    assert rows_of(records, "transaction_id", "fraud_amount", "notes") == [(7, 12.5, "note"), (8, 12.5, "note")]
+    assert rows_of(
+        records, "transaction_id", "fraud_amount", "notes"
+    ) == [(7, 12.5, "note"), (8, 12.5, "note")]
     assert rows_of(tables[1].read(), "missing_columns") == [(["notes"],)]
 
 

@@ -66,6 +66,8 @@ def test_null_keys_do_not_share_a_partition(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
     rows = spark.range(8000).selectExpr("id", "if(id < 10, id, NULL) AS key")
     dimension = spark.range(10).selectExpr("nullif(id, 0) AS key", "id AS value")
-    joined = lookup(rows, dimension, ["key"], spread_by="id").selectExpr("spark_partition_id() AS task", "value")
+    joined = lookup(
+        rows, dimension, ["key"], spread_by="id"
+    ).selectExpr("spark_partition_id() AS task", "value")
     sizes = Counter(task for task, _ in rows_of(joined))
     assert max(sizes.values()) < 1200 and joined.dropna().count() == 9

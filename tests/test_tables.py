@@ -116,7 +116,8 @@ def test_a_timed_table_rewrites_only_the_partitions_with_a_replaced_row(spark, t
     before = table.version().partitions
     table.swap(literal_frame(spark, [(2, at(days=70))], schema), ["key"])
     [gone] = before.keys() - table.version().partitions.keys()
-    assert gone.endswith("2025-03-01") and [folder.endswith(gone) for folder in table.unused_folders()] == [True]
+    assert gone.endswith("2025-03-01")
+    assert [folder.endswith(gone) for folder in table.unused_folders()] == [True]
     assert_rows(table.read(), [(1, None), (2, at(days=70)), (3, at()), (4, at(days=40))])
     assert "Join" not in plan_of(table.read())
 

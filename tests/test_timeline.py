@@ -168,6 +168,8 @@ def test_as_of_join_takes_keys_of_different_types(spark, configure, row_type, st
     configure({MIN_SLICE_ROWS_SETTING: min_slice_rows})
     rows = spark.range(600).selectExpr("id", f"{row_type}(7) AS key", "timestamp_micros(id) AS time")
     states = rows.where("id % 200 = 0").withColumn("key", F.col("key").cast(state_type))
-    joined = as_of_join(rows, states, ["key"], row_time="time", state_time="time", values=["id"], name="state")
+    joined = as_of_join(
+        rows, states, ["key"], row_time="time", state_time="time", values=["id"], name="state"
+    )
     assert joined.dtypes[:3] == rows.dtypes
     assert_rows(joined.selectExpr("id", "state.id AS found"), [(n, n - n % 200) for n in range(600)])
