@@ -9,16 +9,18 @@ import hashlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.chat_template import parse_turns, render_turn, unescape
-from tallyhouse.llm.tasks import map_groups, settle
+from tallyhouse.llm.tasks import map_groups, settle, text_function
 from tallyhouse.llm.texts import Texts
-from tallyhouse.llm.vocabulary import Vocabulary
+from tallyhouse.llm.vocabulary import CHUNKED_BYTES, Vocabulary
 from tallyhouse.operators.lookup import lookup, with_match, without_match
 from tallyhouse.operators.numbering import number_rows
 
@@ -70,13 +72,10 @@ def format_windows(
     filled = [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
     sections = _sections(turns.select(F.col("conv_id").cast("long"), "turn", *filled), policy)
     vocabulary = turns.sparkSession.sparkContext.broadcast(Vocabulary.load(tokenizer_path))
-    return map_groups(
-        sections,
-        ["conv_id", "section"],
-        _turn_order(),
-        lambda key, rows: _format_section(vocabulary.value, policy, key, rows),
-        _WINDOWS,
-    )
+    count = text_function(turns.sparkSession, partial(_turn_tokens, vocabulary), "tokens long", CHUNKED_BYTES)
+    counted = sections.withColumn("tokens", count("text", "role").tokens)
+    keys = ["conv_id", "section"]
+    return map_groups(counted, keys, _turn_order(), partial(_format_section, policy), _WINDOWS)
 
 
 def read_back(windows: DataFrame) -> DataFrame:
@@ -133,14 +132,16 @@ def _sections(turns: DataFrame, policy: WindowPolicy) -> DataFrame:
     return whole.union(dealt.select(*columns, "section", F.col("copy") > 0))
 
 
-def _format_section(
-    vocabulary: Vocabulary, policy: WindowPolicy, key: tuple, rows: Iterable[tuple]
-) -> Iterator[tuple]:
+def _turn_tokens(vocabulary: Broadcast, texts: Texts, roles: Iterable[str]) -> list[tuple]:
+    """A turn ends with a line break and starts with a mark, so the counts of turns add up exactly."""
+    formatted = [render_turn(role, text.decode())[0] for role, text in zip(roles, texts)]
+    return [(len(ids),) for ids in vocabulary.value.encode(Texts.of(pa.array(formatted, pa.string())))]
+
+
+def _format_section(policy: WindowPolicy, key: tuple, rows: Iterable[tuple]) -> Iterator[tuple]:
     conv_id, section = key
-    _, roles, texts, is_context = zip(*rows)
+    _, roles, texts, is_context, tokens = zip(*rows)
     formatted, text_starts, text_ends = zip(*map(render_turn, roles, texts))
-    # A turn ends with a line break and starts with a mark, so no token spans two turns.
-    tokens = [len(ids) for ids in vocabulary.encode(Texts.of(pa.array(formatted, pa.string())))]
     n_context = sum(is_context)
     has_system = n_context > policy.history_turns if section else roles[0] == SYSTEM_ROLE
     for repeated, new in choose_spans(tokens, n_context, has_system, policy):

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.tasks import settle, text_function, unwrap, wrap
-from tallyhouse.llm.texts import Texts, split_words
+from tallyhouse.llm.texts import CONTINUATION_BYTES, Texts, split_words
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.stacking import stack
 
@@ -134,7 +134,7 @@ class _BenchmarkIndex:
         alphabet, automaton = self._compiled
         words = split_words(texts, SEPARATORS)
         symbols = tuple(pc.index_in(words.values, alphabet).fill_null(len(alphabet)).to_numpy().tolist())
-        continuation_bytes = np.flatnonzero(texts.is_one_of(bytes(range(0x80, 0xC0))))
+        continuation_bytes = np.flatnonzero(texts.is_one_of(CONTINUATION_BYTES))
 
         def characters_before(position: int) -> int:
             return int(position - np.searchsorted(continuation_bytes, position))

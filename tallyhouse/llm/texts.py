@@ -1,6 +1,6 @@
 """A few texts laid end to end, so that NumPy can treat them in one go."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
 from itertools import pairwise
@@ -11,6 +11,9 @@ import pyarrow as pa
 
 ASCII_WHITESPACE = b" \t\n\v\f\r"
 
+# In UTF-8, the bytes that don't start a character.
+CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
+
 
 def offsets_of(sizes: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where each of some consecutive items starts, and where the last one ends."""
@@ -39,6 +42,17 @@ class Texts:
         offsets = np.frombuffer(offsets, np.int64, len(values) + 1, values.offset * 8)
         return cls(bytes(memoryview(data or b"")[offsets[0] : offsets[-1]]), offsets - offsets[0])
 
+    @classmethod
+    def joined(cls, parts: Iterable[Self]) -> Self:
+        """The texts of all parts."""
+        arrays = [part.to_arrow() for part in parts]
+        return cls.of(pa.chunked_array(arrays, pa.large_binary()).combine_chunks())
+
+    def parts(self, size: int) -> Iterator[Self]:
+        """Consecutive texts, about ``size`` bytes of them at a time."""
+        array, firsts = self.to_arrow(), run_starts(self.offsets[:-1] // size).tolist()
+        return (self.of(array[first:stop]) for first, stop in pairwise([*firsts, len(self)]))
+
     def __len__(self) -> int:
         return len(self.offsets) - 1
 

@@ -1,40 +1,24 @@
 """Exact token counts for every prefix of a text, by dynamic programming over the BPE merges.
 
 Cutting a text changes how its last word is tokenized, so the offsets of its own tokens don't tell
-what a prefix costs. But a sequence of tokens is the BPE encoding of its bytes exactly if every two
-neighbours in it would stay apart when encoded alone (Berglund and van der Merwe, 2023). So among
-the tokens that end at a position, just one may follow the last token of the prefix before it, and
-
-    count[position] = count[position - length of that token] + 1.
-
-One pass fills this table. Totals, truncation and budgets are then look-ups, with no encoding.
+what a prefix costs. The dynamic program of ``bpe`` does, for every prefix of every word, and running
+totals over the words make of that one table per text. Totals, truncation and budgets are then
+look-ups in it, with no encoding.
 """
 
-import json
-import math
-import re
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cached_property, lru_cache
-from itertools import pairwise
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.tasks import text_function, unwrap, wrap
-from tallyhouse.llm.texts import Texts
-from tallyhouse.llm.vocabulary import CHUNKED_BYTES, ChunkCache, Vocabulary
+from tallyhouse.llm.texts import Texts, offsets_of
+from tallyhouse.llm.vocabulary import CHUNKED_BYTES, Split, Vocabulary, map_chunks
 
 _COUNTS = "n_tokens long, fit_chars long, fit_tokens long, prefix_tokens array<int>"
 _STEP_TYPE = np.int16
-_CACHED_PAIRS = 1 << 17
-
-# Python also counts four ASCII separator controls as white space, which the tokenizer doesn't.
-_TWO_SPACES = re.compile(r"[^\S\x1c-\x1f]{2}")
-
-# The suffixes that the tokenizer keeps together only once both of their letters are there.
-_LONG_CONTRACTIONS = ("'re", "'ve", "'ll")
 
 
 def count_tokens(
@@ -52,14 +36,15 @@ def count_tokens(
     if budget < 0:
         raise ValueError("the budget can't be negative")
     spark = docs.sparkSession
-    counter = spark.sparkContext.broadcast(PrefixCounter(Vocabulary.load(tokenizer_path)))
+    vocabulary = spark.sparkContext.broadcast(Vocabulary.load(tokenizer_path))
 
     def answer(texts: Texts) -> Iterator[tuple]:
-        for table in counter.value.tables(texts):
+        for table in prefix_tables(vocabulary.value, texts):
             fit = np.flatnonzero(table <= budget)[-1]
             yield table[-1], fit, table[fit], table if keep_table else None
 
-    counted = wrap(docs, counts=text_function(spark, answer, _COUNTS, CHUNKED_BYTES)("text"))
+    count = text_function(spark, answer, _COUNTS, CHUNKED_BYTES)
+    counted = wrap(docs, counts=count(F.make_valid_utf8("text")))
     names = ["n_tokens", "fit_chars", "fit_tokens", *["prefix_tokens"] * keep_table]
     return unwrap(counted, **{name: F.col("counts")[name] for name in names})
 
@@ -74,94 +59,39 @@ def longest_prefix(table: Column, budget: Column) -> Column:
     return F.array_max(F.transform(table, lambda count, chars: F.when(count <= budget, chars)))
 
 
-@dataclass
-class PrefixCounter:
-    """Builds prefix tables. Each worker keeps the steps of the table across the chunks it has seen."""
-
-    vocabulary: Vocabulary
-
-    def tables(self, texts: Texts) -> Iterator[np.ndarray]:
-        """For each text, the token count of its first 0, 1, 2 and so on characters."""
-        for steps in self._steps.apply(texts):
-            yield np.cumulative_sum(np.frombuffer(steps, _STEP_TYPE), dtype=np.int32, include_initial=True)
-
-    @cached_property
-    def _steps(self) -> ChunkCache:
-        program = _PrefixProgram(self.vocabulary)
-
-        def steps(chunk: str) -> bytes:
-            counts = program.chunk_counts(chunk)
-            return np.array([after - before for before, after in pairwise(counts)], _STEP_TYPE).tobytes()
-
-        return ChunkCache(lambda chunks: map(steps, chunks))
-
-
-class _PrefixProgram:
-    """The dynamic program. Tokens and words are in the tokenizer's own spelling, a character per byte."""
-
-    def __init__(self, vocabulary: Vocabulary):
-        definition = json.loads(vocabulary.definition)
-        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in definition["model"]["merges"])
-        self._ranks = {(left, right): rank for rank, (left, right) in enumerate(pairs)}
-        self._origins = {token: (-1, "", "") for token in definition["model"]["vocab"] if len(token) == 1}
-        for (left, right), rank in self._ranks.items():
-            self._origins.setdefault(left + right, (rank, left, right))
-        specials = sorted((token["content"] for token in definition["added_tokens"]), key=len, reverse=True)
-        self._special = re.compile("|".join(map(re.escape, specials)) or "(?!)")
-        self._split = vocabulary.tokenizer.pre_tokenizer.pre_tokenize_str
-        self._may_follow = lru_cache(_CACHED_PAIRS)(self._stay_apart)
-
-    def _stay_apart(self, left: str, right: str) -> bool:
-        """Undo the merges of two tokens, latest first, and see that none was preempted across the seam."""
-        undone = math.inf
-        while self._ranks.get((left, right), math.inf) >= undone:
-            (left_rank, _, left_end), (right_rank, right_start, _) = self._origins[left], self._origins[right]
-            if left_rank > right_rank:
-                left, undone = left_end, left_rank
-            elif right_rank >= 0:
-                # Of equal merges the leftmost is applied first, which is the one across the seam.
-                right, undone = right_start, right_rank + 1
-            else:
-                return True
-        return False
-
-    def _word_counts(self, word: str, before: int) -> list[int]:
-        """The count at every byte of one word that follows ``before`` tokens."""
-        last_tokens, counts = [""], [before]
-        tokens, may_follow = self._origins, self._may_follow
-        for end in range(1, len(word) + 1):
-            start = end - 1
-            token = word[start]
-            while start and not (token in tokens and may_follow(last_tokens[start], token)):
-                start -= 1
-                token = word[start:end]
-            last_tokens.append(token)
-            counts.append(counts[start] + 1)
-        return counts
-
-    def _plain_counts(self, text: str, before: int) -> list[int]:
-        """The count at every character of a text in which special strings mean nothing."""
-        counts, previous_word, before_previous = [before], "", before
-        for word, (start, end) in self._split(text):
-            by_byte = self._word_counts(word, before)
-            if len(word) == end - start:
-                counts += by_byte[1:]
-            else:
-                following = text[start:end].encode()[1:] + b" "
-                counts += [count for count, byte in zip(by_byte[1:], following) if byte & 0xC0 != 0x80]
-            # A prefix splits unlike the whole text: half a contraction parts, and final white space joins.
-            if word in _LONG_CONTRACTIONS:
-                counts[start + 2] = before + 2
-            elif start and _TWO_SPACES.match(text, start - 1):
-                run = previous_word + word[: len(text[start].encode())]
-                counts[start + 1] = self._word_counts(run, before_previous)[-1]
-            previous_word, before_previous, before = word, before, by_byte[-1]
-        return counts
-
-    def chunk_counts(self, chunk: str) -> list[int]:
-        """The count at every character. A special string is plain text until its last one."""
-        counts = [0]
-        for special in self._special.finditer(chunk):
-            counts += self._plain_counts(chunk[len(counts) - 1 : special.end() - 1], counts[-1])[1:]
-            counts.append(counts[special.start()] + 1)
-        return counts + self._plain_counts(chunk[len(counts) - 1 :], counts[-1])[1:]
+def prefix_tables(vocabulary: Vocabulary, texts: Texts) -> Iterator[np.ndarray]:
+    """For each valid UTF-8 text, the token count of its first 0, 1, 2 and so on characters."""
+    cuts = [end for _, end, _ in vocabulary.find_specials(texts)]
+    for steps in map_chunks(texts, cuts, partial(_steps, vocabulary)):
+        yield np.cumulative_sum(np.frombuffer(steps, _STEP_TYPE), dtype=np.int32, include_initial=True)
+
+
+def _steps(vocabulary: Vocabulary, chunks: Texts) -> Texts:
+    """By how much each character of each chunk changes the count."""
+    split = vocabulary.split(chunks)
+    _, in_word = vocabulary.merges.prefixes(split.words)
+    bounds = split.words.offsets
+    before_word = np.repeat(offsets_of(in_word[bounds[1:] - 1])[:-1], np.diff(bounds))
+    table = np.append(0, before_word + in_word)[split.starts]
+
+    # Three kinds of prefix are not split into words as the whole text is. Half a contraction is two
+    # words, white space at the end is one, and a special string is plain text until its last character.
+    table[split.long_contractions + 2] = table[split.long_contractions] + 2
+    firsts, stops, costs = _white_runs(vocabulary, split)
+    table[stops] = table[firsts] + costs
+    steps = np.diff(table).astype(_STEP_TYPE)
+    for start, end, _ in vocabulary.find_specials(chunks):
+        first, stop = np.searchsorted(split.starts, [start, end])
+        steps[stop - 1] = table[first] + 1 - table[stop - 1]
+    return Texts(steps.tobytes(), np.flatnonzero(split.is_first) * steps.itemsize)
+
+
+def _white_runs(vocabulary: Vocabulary, split: Split) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each run of two or more white characters starts and stops, and its tokens as one word."""
+    continues = split.is_white[:-1] & split.is_white[1:] & ~split.is_first[1:]
+    firsts, lasts = np.flatnonzero(np.diff(continues, prepend=False)).reshape(-1, 2).T
+    spans = zip(split.starts[firsts].tolist(), split.starts[lasts + 1].tolist())
+    runs = [split.words.data[start:end] for start, end in spans]
+    bounds = offsets_of([len(run) for run in runs])
+    _, counts = vocabulary.merges.prefixes(Texts(b"".join(runs), bounds))
+    return firsts, lasts + 1, counts[bounds[1:] - 1]

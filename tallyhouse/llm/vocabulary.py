@@ -1,75 +1,74 @@
 """Applying a byte-level BPE tokenizer to many texts, doing the work once per distinct word.
 
 Such a tokenizer never joins white space to the text before it. A text can therefore be cut into
-*chunks*, each some white space and the word after it, whose tokens don't depend on their neighbours.
+*chunks*, each some white space and what follows it, whose tokens don't depend on their neighbours.
 """
 
 import json
 import os
+import re
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 from pathlib import Path
 from typing import Self
 
 import numpy as np
-import pyarrow as pa
-from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from tallyhouse.llm.tasks import in_slices
-from tallyhouse.llm.texts import ASCII_WHITESPACE, Texts
+from tallyhouse.llm.bpe import MergeTable
+from tallyhouse.llm.texts import ASCII_WHITESPACE, CONTINUATION_BYTES, Texts
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # The more text is chunked at once, the fewer of its chunks are distinct.
-CHUNKED_BYTES = 4 << 20
+CHUNKED_BYTES = 12 << 20
+_DISTINCT_BYTES = 1 << 19
 
-_CACHED_CHUNKS = 300_000
-_LONGEST_CACHED = 48
-_ENCODED_AT_ONCE = 1 << 14
+# The tokenizer's words are these suffixes, and runs of letters, digits, other signs or white space.
+CONTRACTIONS = ("'s", "'t", "'m", "'d", "'re", "'ve", "'ll")
+_SAMPLE_OF_KIND = "a1!\n"
+_WHITE_KIND = 3
 
 
-def split_chunks(texts: Texts) -> tuple[Texts, np.ndarray]:
-    """The chunks of all texts, and for each text the number of chunks before it."""
+def map_chunks(texts: Texts, cuts: Iterable[int], function: Callable[[Texts], Texts]) -> Texts:
+    """For each text, what ``function`` makes of its chunks, in a row. ``cuts`` are further boundaries."""
     is_space = texts.is_one_of(ASCII_WHITESPACE)
     begins = np.append(is_space, True)
     begins[1:-1] &= ~is_space[:-1]
     # All white space beyond ASCII is encoded with one of these first bytes. Not cutting is always safe.
     begins[2:-1] &= ~texts.is_one_of(b"\xc2")[:-2]
     begins[3:-1] &= ~texts.is_one_of(b"\xe1\xe2\xe3")[:-3]
-    begins[texts.offsets] = True
+    begins[texts.offsets] = begins[list(cuts)] = True
     offsets = np.flatnonzero(begins)
-    return Texts(texts.data, offsets), np.searchsorted(offsets, texts.offsets)
 
+    coded = Texts(texts.data, offsets).to_arrow().dictionary_encode()
+    results = Texts.joined(map(function, Texts.of(coded.dictionary).parts(_DISTINCT_BYTES)))
+    laid_out = Texts.of(results.to_arrow().take(coded.indices))
+    return Texts(laid_out.data, laid_out.offsets[np.searchsorted(offsets, texts.offsets)])
 
-class ChunkCache:
-    """Maps texts chunk by chunk to bytes, and remembers a bounded number of recent short chunks."""
 
-    def __init__(self, compute: Callable[[list[str]], Iterable[bytes]]):
-        self._compute = compute
-        self._recent: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
+@dataclass(frozen=True)
+class Split:
+    """Chunks cut into the tokenizer's ``words``.
 
-    def apply(self, texts: Texts) -> Texts:
-        """For each text, the results for its chunks in a row."""
-        chunks, firsts = split_chunks(texts)
-        coded = chunks.to_arrow().dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        results = {chunk: self._recent.get(chunk) or self._older.get(chunk) for chunk in distinct}
-        missing = [chunk for chunk, result in results.items() if result is None]
-        results.update(zip(missing, self._compute([chunk.decode(errors="replace") for chunk in missing])))
-        if len(self._recent) > _CACHED_CHUNKS:
-            self._older, self._recent = self._recent, {}
-        self._recent.update(entry for entry in results.items() if len(entry[0]) <= _LONGEST_CACHED)
-        laid_out = Texts.of(pa.array(list(results.values()), pa.large_binary()).take(coded.indices))
-        return Texts(laid_out.data, laid_out.offsets[firsts])
+    The arrays go by character: the byte at which it ``starts``, whether it ``is_white`` space, and
+    whether it ``is_first`` in its chunk. They have one more entry, for the end. ``long_contractions``
+    are the characters at which a suffix of two letters begins.
+    """
+
+    words: Texts
+    starts: np.ndarray
+    is_white: np.ndarray
+    is_first: np.ndarray
+    long_contractions: np.ndarray
 
 
 @dataclass
 class Vocabulary:
     """A tokenizer that travels to executors as the content of its file, and is built there once."""
 
-    definition: str
+    definition: str = field(repr=False)
 
     @classmethod
     def load(cls, path: str | None = None) -> Self:
@@ -81,31 +80,75 @@ class Vocabulary:
         return cls(definition)
 
     @cached_property
-    def tokenizer(self) -> Tokenizer:
-        # Spark runs a task per core already.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self.definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
+    def merges(self) -> MergeTable:
+        return MergeTable(json.loads(self.definition))
 
-    @cached_property
+    @property
     def id_type(self) -> np.dtype:
         """The narrowest type that holds every id."""
-        return np.dtype("<u2" if max(self.tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
+        return np.dtype("<u2" if self.merges.n_ids <= 1 << 16 else "<u4")
 
     def encode(self, texts: Texts) -> list[np.ndarray]:
-        """The ids of each text, as the tokenizer gives them when it adds no special tokens."""
-        return [np.frombuffer(ids, self.id_type) for ids in self._ids.apply(texts)]
+        """The ids of each valid UTF-8 text, as the tokenizer gives them when it adds no special tokens."""
+        cuts = [edge for start, end, _ in self.find_specials(texts) for edge in (start, end)]
+        return [np.frombuffer(ids, self.id_type) for ids in map_chunks(texts, cuts, self._encode_chunks)]
+
+    def find_specials(self, texts: Texts) -> list[tuple[int, int, int]]:
+        """The start, end and id of each special token's string within a text."""
+        specials = self.merges.specials
+        if not (present := sorted(filter(texts.data.__contains__, specials), key=len, reverse=True)):
+            return []
+        pattern, offsets = re.compile(b"|".join(map(re.escape, present))), texts.offsets.tolist()
+        found = (match for span in zip(offsets, offsets[1:]) for match in pattern.finditer(texts.data, *span))
+        return [(*match.span(), specials[match[0]]) for match in found]
+
+    def split(self, chunks: Texts) -> Split:
+        """Cut chunks as the tokenizer does before it merges. Special strings mean nothing here."""
+        points = np.frombuffer((chunks.data.decode() + "\0").encode("utf-32-le"), np.uint32)
+        starts = np.flatnonzero(np.append(~chunks.is_one_of(CONTINUATION_BYTES), True))
+        is_first = np.zeros(len(points), bool)
+        is_first[np.searchsorted(starts, chunks.offsets)] = True
+        kinds = self._kinds(points)
+        is_white, begins = kinds == _WHITE_KIND, is_first.copy()
+        begins[1:] |= kinds[1:] != kinds[:-1]
+
+        # The last white space before a word leaves its run. If it is a blank, it joins that word.
+        leading = np.flatnonzero(is_white[:-1] & ~is_white[1:] & ~is_first[1:])
+        begins[leading], begins[leading + 1] = True, points[leading] != ord(" ")
+        apostrophes, long_contractions = np.flatnonzero(begins & (points == ord("'"))), []
+        for suffix in CONTRACTIONS:
+            found = apostrophes
+            for step, letter in enumerate(suffix[1:], start=1):
+                found = found[(points[found + step] == ord(letter)) & ~is_first[found + step]]
+            begins[found + 1], begins[found + len(suffix)] = False, True
+            long_contractions += [found] * (len(suffix) > 2)
+        words = Texts(chunks.data, starts[begins])
+        return Split(words, starts, is_white, is_first, np.concatenate(long_contractions))
 
     @cached_property
-    def _ids(self) -> ChunkCache:
-        def encode_chunks(chunks: list[str]) -> Iterable[bytes]:
-            for some in in_slices(chunks, len, _ENCODED_AT_ONCE):
-                for encoding in self.tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                    yield np.array(encoding.ids, self.id_type).tobytes()
-
-        return ChunkCache(encode_chunks)
+    def _kind_of_point(self) -> np.ndarray:
+        return np.full(0x110000, -1, np.int8)
+
+    def _kinds(self, points: np.ndarray) -> np.ndarray:
+        """The library is asked about each new character, since Unicode versions disagree on some."""
+        known, cut = self._kind_of_point, ByteLevel(add_prefix_space=False).pre_tokenize_str
+        for point in np.unique(points[known[points] < 0]).tolist():
+            known[point] = [len(cut(sample + chr(point))) for sample in _SAMPLE_OF_KIND].index(1)
+        return known[points]
+
+    def _encode_chunks(self, chunks: Texts) -> Texts:
+        """Follow the last tokens back from the end of each chunk."""
+        last, _ = self.merges.prefixes(self.split(chunks).words)
+        for _, end, special in self.find_specials(chunks):
+            last[end - 1] = special
+        ends_token, starts, ends = np.zeros(len(last), bool), chunks.offsets[:-1], chunks.offsets[1:]
+        while len(ends):
+            ends_token[ends - 1] = True
+            ends = ends - self.merges.sizes[last[ends - 1]]
+            starts, ends = starts[starts < ends], ends[starts < ends]
+        places = np.flatnonzero(ends_token)
+        ids = last[places].astype(self.id_type)
+        return Texts(ids.tobytes(), np.searchsorted(places, chunks.offsets) * ids.itemsize)
 
 
 def _is_plain_byte_level(definition: dict) -> bool:

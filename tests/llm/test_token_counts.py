@@ -2,16 +2,19 @@
 
 import os
 from pathlib import Path
+from unittest.mock import patch
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tallyhouse.llm.queries import read_table, token_counts
 from tallyhouse.llm.texts import Texts
-from tallyhouse.llm.token_counts import PrefixCounter, count_tokens, longest_prefix, tokens_in_prefix
+from tallyhouse.llm.token_counts import count_tokens, longest_prefix, prefix_tables, tokens_in_prefix
 from tallyhouse.llm.vocabulary import Vocabulary
 from tests.llm.corpora import documents, keeps_clashing_columns, prose, records, with_clashing_columns
 from tests.support import assert_rows, rows_of
@@ -25,19 +28,28 @@ TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3), max_size=14).
 
 
 @pytest.fixture(scope="module")
-def counter() -> PrefixCounter:
-    return PrefixCounter(Vocabulary.load())
+def vocabulary() -> Vocabulary:
+    return Vocabulary.load()
 
 
-@settings(max_examples=400, deadline=None, database=None)
-@given(st.lists(TEXTS, min_size=1, max_size=3))
-def test_every_prefix_has_its_exact_count(counter, encode, texts):
+@pytest.mark.parametrize("fewest_together", [1, 4, 400])
+@settings(max_examples=300, deadline=None, database=None)
+@given(texts=st.lists(TEXTS, min_size=1, max_size=3))
+def test_every_prefix_has_its_exact_count(vocabulary, encode, fewest_together, texts):
     batch = Texts.of(pa.array(texts))
-    for text, table, ids in zip(texts, counter.tables(batch), counter.vocabulary.encode(batch), strict=True):
+    with patch("tallyhouse.llm.bpe._FEWEST_TOGETHER", fewest_together):
+        tables, encodings = list(prefix_tables(vocabulary, batch)), vocabulary.encode(batch)
+    for text, table, ids in zip(texts, tables, encodings, strict=True):
         assert table.tolist() == [len(encode(text[:end])) for end in range(len(text) + 1)]
         assert ids.tolist() == encode(text)
 
 
+def test_a_jumble_of_the_whole_vocabulary_is_encoded_as_the_library_does(vocabulary, encode):
+    tokenizer, order = Tokenizer.from_str(vocabulary.definition), np.random.default_rng(0).permutation(50_257)
+    texts = tokenizer.decode_batch([some.tolist() for some in np.array_split(order, 2000)])
+    assert [ids.tolist() for ids in vocabulary.encode(Texts.of(pa.array(texts)))] == list(map(encode, texts))
+
+
 def test_awkward_documents(spark, encode):
     rows = [
         (1, None), (2, ""), (3, "a" * 50_001), (4, prose(1, 30_000)), (5, " " * 3000), *[(None, "twice")] * 2
