@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.tasks import settle, unwrap, wrap
+from tallyhouse.llm.tasks import settle, unbounded, unwrap, wrap
 from tallyhouse.llm.texts import ASCII_WHITESPACE
 from tallyhouse.operators.lookup import lookup
 
@@ -75,7 +75,7 @@ def _cleaned(docs: DataFrame, rule: SpreadRule) -> DataFrame:
         doomed = doomed.where(~F.col("doc_id").eqNullSafe(F.col("first_doc")))
     cuts = settle(doomed.groupBy(*key).agg(F.collect_set("number").alias("cuts")))
 
-    marked = lookup(rows, cuts, key, null_matches=key).select("row", "cuts", split.alias("lines"))
+    marked = lookup(rows, unbounded(cuts), key, null_matches=key).select("row", "cuts", split.alias("lines"))
     staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "cuts")
     rebuilt = F.array_join(F.transform(staying, lambda number: F.col("lines")[number]), "\n")
     return marked.select(

@@ -40,6 +40,14 @@ def settle(rows: DataFrame) -> DataFrame:
             settings.set(key, value)
 
 
+def unbounded(rows: DataFrame) -> DataFrame:
+    """Mark the narrow side of a join with texts as one that grows with the corpus.
+
+    It is then never broadcast, however well its files compress, and the texts are not sorted for it.
+    """
+    return rows.hint("shuffle_hash")
+
+
 def wrap(rows: DataFrame, **columns: Column) -> DataFrame:
     """Working ``columns`` beside a struct ``row`` of the caller's own, whose names then can't clash."""
     return rows.select(F.struct("*").alias("row"), *(value.alias(name) for name, value in columns.items()))
