@@ -9,7 +9,14 @@ from tallyhouse.operators import merge
 from tallyhouse.plans.common import CUTOVER, known_at, known_before, output_folder
 from tallyhouse.sources.schemas import ACCOUNTS, IP_ADDRESSES, TRANSACTIONS
 from tallyhouse.sources.table import Table
-from tallyhouse.warehouse.conformed import CHANNEL, DEVICE, LOCATION, PAYMENT_METHOD, ConformedDimension
+from tallyhouse.warehouse.conformed import (
+    CHANNEL,
+    DEVICE,
+    LOCATION,
+    PAYMENT_METHOD,
+    ConformedDimension,
+    extend_dimensions,
+)
 from tallyhouse.warehouse.entities import ACCOUNT, CUSTOMER, IP_ADDRESS, MERCHANT, EntityDimension
 from tallyhouse.warehouse.history import History
 
@@ -48,7 +55,7 @@ def dim_device_stable_keys(
     table = Table(spark, output_folder(spark, output_dir))
     versions = TRANSACTIONS.read(spark, data_dir)
     for seen in (known_before(TRANSACTIONS, versions, cutover), versions):
-        DEVICE.extend(table, TRANSACTIONS.current(seen))
+        extend_dimensions({DEVICE: table}, TRANSACTIONS.current(seen))
     is_later = F.col(DEVICE.key) > table.count(1)
     return table.read().withColumn("load_no", is_later.cast("bigint") + 1)
 

@@ -18,7 +18,7 @@ from tallyhouse.sources.schemas import TRANSACTIONS
 from tallyhouse.sources.scratch import pin, temporary_pins
 from tallyhouse.sources.table import Table, Version
 from tallyhouse.warehouse.calendars import CALENDAR_DIMENSIONS
-from tallyhouse.warehouse.conformed import TRANSACTION_DIMENSIONS, ConformedDimension
+from tallyhouse.warehouse.conformed import TRANSACTION_DIMENSIONS, ConformedDimension, extend_dimensions
 from tallyhouse.warehouse.cursors import pending_rows
 from tallyhouse.warehouse.entities import ENTITY_DIMENSIONS
 from tallyhouse.warehouse.fact import (
@@ -166,11 +166,7 @@ class Warehouse:
         versions = transactions.select(*FACT_INPUTS)
         key, change_time = TRANSACTIONS.version
         admitted = pin(newer_than_stored(self.table(FACT), versions, [key], [change_time]))
-        extensions = [
-            partial(dimension.extend, self.table(dimension.name), admitted)
-            for dimension in TRANSACTION_DIMENSIONS
-        ]
-        run_together(self.spark, extensions)
+        extend_dimensions({each: self.table(each.name) for each in TRANSACTION_DIMENSIONS}, admitted)
         return admitted
 
     def _known_ids(self) -> DataFrame:

@@ -1,16 +1,22 @@
 """Conformed dimensions: the distinct values of some columns, under consecutive surrogate keys."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookup import lookup, without_match
 from tallyhouse.operators.numbering import number_rows
+from tallyhouse.operators.stacking import stack
+from tallyhouse.session import run_together
 from tallyhouse.sources.scratch import temporary_pins
 from tallyhouse.sources.table import Table
 
+# A member of any dimension: the name of that, and the member's texts as an array.
+_MEMBER = ["dimension", "values"]
+
 
 @dataclass(frozen=True, eq=False)
 class ConformedDimension:
@@ -26,35 +32,54 @@ class ConformedDimension:
     required: str | None = None
     null_matches: tuple[str, ...] = ()
 
-    def members(self, rows: DataFrame) -> DataFrame:
-        """The distinct members that occur in ``rows``."""
-        values = rows.select(*(F.col(source).alias(name) for source, name in self.columns.items()))
-        if self.required:
-            values = values.where(F.col(self.required).isNotNull())
-        return values.distinct()
+    def member(self, names: Iterable[str]) -> Column:
+        """A struct of ``_MEMBER`` from the columns of these names, or null if they make no member."""
+        values = dict(zip(self.columns.values(), map(F.col, names), strict=True))
+        member = F.struct(F.lit(self.name).alias("dimension"), F.array(*values.values()).alias("values"))
+        return F.when(values[self.required].isNotNull(), member) if self.required else member
+
+    def keyed(self, numbered: DataFrame, shift: int = 0) -> DataFrame:
+        """This dimension's rows among numbered members, with ``shift`` added to make their keys."""
+        values = (F.col("values")[index].alias(name) for index, name in enumerate(self.columns.values()))
+        own = numbered.where(F.col("dimension") == self.name)
+        return own.select((F.col("number") + shift).alias(self.key), *values)
 
     @temporary_pins()
     def rebuild(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace the stored dimension by the members of ``rows``, numbered from 1."""
-        return table.replace(self._numbered(self.members(rows), start=1))
-
-    @temporary_pins()
-    def extend(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add the new members of ``rows`` after the greatest key, and return those added.
-
-        Stored members are never renumbered or removed, so keys held by a fact keep their meaning.
-        """
-        if not table.exists():
-            return self.rebuild(table, rows)
-        newcomers = without_match(self.members(rows), table.read(), list(self.columns.values()))
-        return table.append(self._numbered(newcomers, start=table.version().rows_written + 1))
+        members = _members(rows, [self.member(self.columns)]).distinct()
+        return table.replace(self.keyed(number_rows(members, _MEMBER, "number")))
 
     def add_key(self, rows: DataFrame, dimension: DataFrame) -> DataFrame:
         """Add each transaction's surrogate key, null on a miss."""
         return lookup(rows, dimension, self.columns, self.null_matches, spread_by="transaction_id")
 
-    def _numbered(self, members: DataFrame, start: int) -> DataFrame:
-        return number_rows(members, list(self.columns.values()), self.key, start)
+
+@temporary_pins()
+def extend_dimensions(tables: Mapping[ConformedDimension, Table], rows: DataFrame) -> None:
+    """Add to each dimension's table the new members of ``rows``, after its greatest key.
+
+    Stored members are never renumbered or removed, so keys held by a fact keep their meaning. One scan
+    of ``rows`` and one sort serve all the dimensions.
+    """
+    new = _members(rows, [each.member(each.columns) for each in tables]).distinct()
+    stored = {each: table.read() for each, table in tables.items() if table.exists()}
+    if stored:
+        known = stack(_members(own, [each.member(each.columns.values())]) for each, own in stored.items())
+        new = without_match(new, known, _MEMBER)
+    numbered = number_rows(new, _MEMBER, "number")
+    firsts = dict(numbered.groupBy("dimension").min("number").collect())
+
+    def append(dimension: ConformedDimension) -> None:
+        shift = tables[dimension].version().rows_written + 1 - firsts.get(dimension.name, 1)
+        tables[dimension].append(dimension.keyed(numbered, shift))
+
+    changed = [each for each in tables if each.name in firsts or each not in stored]
+    run_together(rows.sparkSession, [partial(append, each) for each in changed])
+
+
+def _members(rows: DataFrame, structs: Iterable[Column]) -> DataFrame:
+    return rows.select(F.inline(F.array(*structs))).where(F.isnotnull("dimension"))
 
 
 CHANNEL = ConformedDimension("dim_channel", "channel_key", {"channel": "channel_name"})
