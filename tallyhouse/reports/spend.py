@@ -59,7 +59,7 @@ def spend_rollup(transactions: DataFrame, customers: DataFrame, merchants: DataF
     """
     categories = merchants.select("merchant_id", "category_code")
     per_customer = (
-        lookup(transactions, categories, ["merchant_id"])
+        lookup(transactions, categories, ["merchant_id"], spread_by="transaction_id")
         .groupBy(month_start("transaction_date").alias("month_start"), "category_code", "customer_id")
         .agg(*_volume())
     )

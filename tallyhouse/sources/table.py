@@ -132,11 +132,10 @@ class Table:
 
         With ``obsolete``, its keys say which stored rows go instead. Returns ``rows`` as stored.
         """
-        base = _accepting(self.version(), rows.schema)
-        if base.keys != list(keys):
-            base = replace(self._folded(base), keys=list(keys))
-            # Rows written for one version don't supersede each other, so the folded ones get their own.
-            base = self._publish(replace(base, added=[])) if self.version().pending else base
+        base = self.version()
+        if base.pending and base.keys != list(keys):
+            base = self._publish(replace(self._folded(base), added=[]))
+        base = replace(_accepting(base, rows.schema), keys=list(keys))
         leaving = folder = self._write(base, self._clustered(rows))
         if base.partitions and obsolete is not None:
             leaving = self._new_folder(base)
