@@ -23,7 +23,7 @@ from xxhash import xxh3_128_digest
 
 from tallyhouse.llm.minhash import MinHash
 from tallyhouse.llm.spanning import Similar, Spanner
-from tallyhouse.llm.tasks import settle, text_function, unwrap, wrap
+from tallyhouse.llm.tasks import settle, text_function, unbounded, unwrap, wrap
 from tallyhouse.llm.texts import Texts
 from tallyhouse.operators.graph import connected_components
 from tallyhouse.operators.lookup import lookup, with_match, without_match
@@ -80,7 +80,7 @@ def drop_near_duplicates(docs: DataFrame, scheme: MinHash = MinHash()) -> DataFr
     rows = wrap(docs, doc_id=F.col("doc_id"))
     dropped = settle(near_duplicate_groups(docs, scheme).where("NOT kept").select("doc_id"))
     recurring = settle(rows.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL").drop("count"))
-    kept = without_match(rows, dropped.union(recurring), ["doc_id"]).select("row")
+    kept = without_match(rows, unbounded(dropped.union(recurring)), ["doc_id"]).select("row")
     if not recurring.isEmpty():
         rivals = without_match(with_match(rows, recurring, ["doc_id"]), dropped, ["doc_id"])
         chosen = F.max_by("row", F.struct("row.text")).alias("row")
@@ -118,7 +118,7 @@ def _rare_shingle_links(texts: DataFrame, scheme: MinHash) -> DataFrame:
 
 def _clustered(texts: DataFrame, links: DataFrame) -> DataFrame:
     """The ``(node, value)`` rows that have a link, with their component as ``group``."""
-    linked = lookup(texts, _components(links), ["node"], how="inner")
+    linked = lookup(texts, unbounded(_components(links)), ["node"], how="inner")
     return settle(linked.selectExpr("component AS group", "node", "value"))
 
 
