@@ -105,7 +105,7 @@ def _write_archive(folder: str, crawl: str, date: str, pages: Iterator[tuple]) -
         return
     task = TaskContext.get()
     system, root = _locate(folder)
-    name, draft = f"pages-{task.partitionId():06d}.warc.gz", f"{root}/_{crawl}-{task.taskAttemptId()}"
+    name, draft = f"{crawl}-{task.partitionId():06d}.warc.gz", f"{root}/_{crawl}-{task.taskAttemptId()}"
     records = 0
     with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
         for page in chain([first], pages):
