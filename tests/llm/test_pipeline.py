@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from tallyhouse.sources.literals import literal_frame
 from tests.llm.corpora import documents, keeps_clashing_columns, prose, records, with_clashing_columns
@@ -41,6 +43,24 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path, encod
     assert packed == {row["doc_id"]: len(encode(row["text"])) + 1 for row in final}
 
 
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("language_id", [3, 3, 4, None]),
+        ("line_dedup", [1, 2, 3, 3, 4, None]),
+        ("near_dedup", [1, 2, 3, None]),
+        ("decontamination", [1, 2, 3, 3, 4, None]),
+        ("packing", [1, 2, 3, 3, 4, None]),
+    ],
+)
+def test_each_stage_takes_odd_rows_by_itself(spark, tmp_path, name, kept):
+    rows = [(1, None), (2, ""), *[(3, NOTICE, "xx")] * 2, (4, NOTICE, None, "site"), (None, NOTICE)]
+    write_tables(spark, tmp_path, rows)
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    result = records(dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path)))
+    assert Counter(row["doc_id"] for row in result) == Counter(kept)
+
+
 def test_empty_corpus(spark, tmp_path):
     write_tables(spark, tmp_path, [])
     assert records(corpus_pipeline.run(spark, str(tmp_path))) == []
