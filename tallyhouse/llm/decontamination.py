@@ -1,13 +1,12 @@
 """Finding benchmark questions and answers in training text, with an Aho-Corasick automaton.
 
 Both sides are normalised to words: runs of digits, ASCII letters in lower case, and anything beyond
-ASCII. The automaton's alphabet is the benchmark's words and its patterns are all windows of
+ASCII. The automaton reads a letter per word, and its patterns are all windows of
 consecutive words of an item. One scan of a document finds every occurrence, and the places of the
 words lead back from each hit to the characters of the original text. Nothing is shuffled.
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -21,12 +20,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.tasks import settle, text_function, unwrap, wrap
-from tallyhouse.llm.texts import CONTINUATION_BYTES, Texts, split_words
+from tallyhouse.llm.texts import CONTINUATION_BYTES, Texts, Words, split_words
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.stacking import stack
 
 SEPARATORS = bytes(value for value in range(128) if not chr(value).isalnum())
 
+# A state's transitions are searched one by one, so words share a small alphabet and hits are confirmed.
+_LETTERS = 64
+
 _SPAN = "struct<first_word int, end_word int, start int, end int>"
 _HITS = f"n_words bigint, spans array<{_SPAN}>, items array<string>"
 
@@ -40,7 +42,7 @@ class ContaminationRule:
     at least one, lie in occurrences of windows.
 
     ``automaton_bytes`` bounds the benchmark text that is broadcast and built into one automaton,
-    which takes about 150 times as much memory. A larger benchmark is searched for in parts, one scan
+    which takes about 100 times as much memory. A larger benchmark is searched for in parts, one scan
     each, with the same result.
     """
 
@@ -106,6 +108,35 @@ def _scanner(items: DataFrame, rule: ContaminationRule) -> Callable[..., Column]
     return text_function(spark, lambda texts, earlier: index.value.scan(texts, earlier), _HITS)
 
 
+class _Matcher:
+    """The windows of some items, and the automaton that finds them."""
+
+    def __init__(self, items: pa.Table, window: int):
+        words = split_words(Texts.of(items["text"].combine_chunks()), SEPARATORS)
+        self._vocabulary = words.values.unique()
+        numbers, letters = self.spell(words)
+        self._owners: dict[tuple, list] = {}
+        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
+        for item, (begin, end) in zip(items["item_id"].to_pylist(), pairwise(words.offsets.tolist())):
+            if width := min(window, end - begin):
+                for start in range(begin, end - width + 1):
+                    self._owners.setdefault(numbers[start : start + width], []).append(item)
+                    self._automaton.add_word(letters[start : start + width], width)
+        self._automaton.make_automaton()
+
+    def spell(self, words: Words) -> tuple[tuple, tuple]:
+        """Each word's number among the benchmark's words, or -1, and its letter in the automaton."""
+        numbers = pc.index_in(words.values, self._vocabulary).fill_null(-1).to_numpy()
+        letters = np.where(numbers < 0, _LETTERS, numbers % _LETTERS)
+        return tuple(numbers.tolist()), tuple(letters.tolist())
+
+    def find(self, numbers: tuple, letters: tuple) -> Iterator[tuple[int, int, list]]:
+        """The first word, end word and items of every window in a spelled text."""
+        for last, width in self._automaton.iter(letters) if self._owners else ():
+            if items := self._owners.get(numbers[last + 1 - width : last + 1]):
+                yield last + 1 - width, last + 1, items
+
+
 @dataclass
 class _BenchmarkIndex:
     """Travels as plain items, from which each worker builds the automaton once."""
@@ -114,40 +145,26 @@ class _BenchmarkIndex:
     window: int
 
     @cached_property
-    def _compiled(self) -> tuple[pa.Array, ahocorasick.Automaton]:
-        words = split_words(Texts.of(self.items["text"].combine_chunks()), SEPARATORS)
-        coded = words.values.dictionary_encode()
-        symbols = tuple(coded.indices.to_pylist())
-        owners = defaultdict(set)
-        for item, (begin, end) in zip(self.items["item_id"].to_pylist(), pairwise(words.offsets.tolist())):
-            if width := min(self.window, end - begin):
-                for start in range(begin, end - width + 1):
-                    owners[symbols[start : start + width]].add(item)
-        automaton = ahocorasick.Automaton(ahocorasick.STORE_ANY, ahocorasick.KEY_SEQUENCE)
-        for pattern, items in owners.items():
-            automaton.add_word(pattern, (len(pattern), items - {None}))
-        automaton.make_automaton()
-        return coded.dictionary, automaton
+    def _matcher(self) -> _Matcher:
+        return _Matcher(self.items, self.window)
 
     def scan(self, texts: Texts, earlier: Iterable[list[dict] | None]) -> Iterator[tuple]:
         """The hits in each text, merged with those that scans for other parts found ``earlier``."""
-        alphabet, automaton = self._compiled
         words = split_words(texts, SEPARATORS)
-        symbols = tuple(pc.index_in(words.values, alphabet).fill_null(len(alphabet)).to_numpy().tolist())
+        numbers, letters = self._matcher.spell(words)
         continuation_bytes = np.flatnonzero(texts.is_one_of(CONTINUATION_BYTES))
 
-        def characters_before(position: int) -> int:
+        def characters(position: int) -> int:
             return int(position - np.searchsorted(continuation_bytes, position))
 
         for origin, (begin, end), known in zip(texts.offsets, pairwise(words.offsets.tolist()), earlier):
             spans = [tuple(span.values()) for hits in known or () for span in hits["spans"]]
             items = {item for hits in known or () for item in hits["items"]}
-            for last, (width, owners) in automaton.iter(symbols[begin:end]) if len(automaton) else ():
-                first, base = last + 1 - width, characters_before(origin)
-                start, stop = map(characters_before, (words.starts[begin + first], words.ends[begin + last]))
-                spans.append((first, last + 1, start - base, stop - base))
-                items |= owners
-            yield end - begin, _maximal_runs(spans), sorted(items)
+            for first, stop, owners in self._matcher.find(numbers[begin:end], letters[begin:end]):
+                places = words.starts[begin + first], words.ends[begin + stop - 1]
+                spans.append((first, stop, *(characters(place) - characters(origin) for place in places)))
+                items.update(owners)
+            yield end - begin, _maximal_runs(spans), sorted(items - {None})
 
 
 def _maximal_runs(spans: Iterable[tuple]) -> list[tuple]:
