@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructType
 
 from tallyhouse.functions.times import utc_date
+from tallyhouse.operators.lookup import with_match
 from tallyhouse.operators.pruning import Footprint, key_range
 from tallyhouse.sources.files import Files, Journal, write_parquet
 
@@ -93,10 +94,15 @@ class Table:
         return rows.drop(WRITE_ID, MONTH)
 
     def read_matching(self, batch: DataFrame, keys: Sequence[str], number: int | None = None) -> DataFrame:
-        """A pruned scan, of version ``number`` if given, that has every row ``batch`` joins with."""
+        """The rows, of version ``number`` if given, whose ``keys`` occur in ``batch``; all for a stream.
+
+        The range of the first key reaches the scan, and Spark broadcasts the keys of a small batch.
+        """
         version = replace(self.version(number), schema=self.version().schema)
         rows = self._live(version).drop(WRITE_ID, MONTH)
-        return rows if batch.isStreaming else rows.where(key_range(rows, batch, keys[0]))
+        if batch.isStreaming:
+            return rows
+        return with_match(rows.where(key_range(rows, batch, keys[0])), batch.select(*keys).distinct(), keys)
 
     def read_near(
         self, batch: DataFrame, margin: timedelta = timedelta(0), time: str | None = None

@@ -62,7 +62,7 @@ class HourlySpend:
         entered = TRANSACTIONS.current(self._ledger.added_since(reached))
         changes = self._contributions(entered, sign=1)
         if reached:
-            withdrawn = self._ledger.read_matching(entered, [key], reached).join(entered, key, "left_semi")
+            withdrawn = self._ledger.read_matching(entered, [key], reached)
             changes = pin(self._summed(changes.unionByName(self._contributions(withdrawn, sign=-1))))
             changes = changes.unionByName(with_match(self._totals.read(), changes, self._GROUP))
         groups = pin(self._summed(changes))

@@ -18,7 +18,12 @@ from tallyhouse.sources.schemas import TRANSACTIONS
 from tallyhouse.sources.scratch import pin, temporary_pins
 from tallyhouse.sources.table import Table, Version
 from tallyhouse.warehouse.calendars import CALENDAR_DIMENSIONS
-from tallyhouse.warehouse.conformed import TRANSACTION_DIMENSIONS, ConformedDimension, extend_dimensions
+from tallyhouse.warehouse.conformed import (
+    DEVICE,
+    TRANSACTION_DIMENSIONS,
+    ConformedDimension,
+    extend_dimensions,
+)
 from tallyhouse.warehouse.cursors import pending_rows
 from tallyhouse.warehouse.entities import ENTITY_DIMENSIONS
 from tallyhouse.warehouse.fact import (
@@ -175,9 +180,11 @@ class Warehouse:
     def _store_fact(self, admitted: DataFrame, loaded_at: datetime, **commit) -> None:
         """Only distinct ids meet the entity dimensions, and only the few unknown ones meet the rows."""
         references = references_of(admitted)
-        unknown = pin(references.select(*REFERENCE).distinct().exceptAll(self._known_ids()))
+        ids = references.select(*REFERENCE).distinct()
+        unknown = pin(without_match(ids, with_match(self._known_ids(), ids, REFERENCE), REFERENCE))
         unresolved = self._unresolved.append(with_match(references, unknown, REFERENCE))
         dimensions = {dimension.name: self.model(dimension.name) for dimension in TRANSACTION_DIMENSIONS}
+        dimensions[DEVICE.name] = DEVICE.used_by(admitted, dimensions[DEVICE.name])
         rows = fact_rows(admitted, dimensions, unresolved, loaded_at)
         self.table(FACT).swap(rows, [TRANSACTIONS.key], **commit)
 

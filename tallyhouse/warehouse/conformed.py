@@ -50,6 +50,11 @@ class ConformedDimension:
         members = _members(rows, [self.member(self.columns)]).distinct()
         return table.replace(self.keyed(number_rows(members, _MEMBER, "number")))
 
+    def used_by(self, rows: DataFrame, dimension: DataFrame) -> DataFrame:
+        """The members that occur in ``rows``. A small batch finds them without shuffling the dimension."""
+        sources = {name: source for source, name in self.columns.items()}
+        return with_match(dimension, rows.select(*self.columns).distinct(), sources)
+
     def add_key(self, rows: DataFrame, dimension: DataFrame) -> DataFrame:
         """Add each transaction's surrogate key, null on a miss."""
         return lookup(rows, dimension, self.columns, self.null_matches, spread_by="transaction_id")
@@ -66,7 +71,7 @@ def extend_dimensions(tables: Mapping[ConformedDimension, Table], rows: DataFram
     stored = {each: table.read() for each, table in tables.items() if table.exists()}
     if stored:
         known = stack(_members(own, [each.member(each.columns.values())]) for each, own in stored.items())
-        new = without_match(new, known, _MEMBER)
+        new = without_match(new, with_match(known, new, _MEMBER), _MEMBER)
     numbered = number_rows(new, _MEMBER, "number")
     firsts = dict(numbered.groupBy("dimension").min("number").collect())
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import utc_date
 from tallyhouse.operators.asof import as_of_join
-from tallyhouse.operators.lookup import with_match
 from tallyhouse.operators.merge import merge_latest
 from tallyhouse.sources.schemas import IP_ADDRESSES, TRANSACTIONS, OperationalTable
 from tallyhouse.sources.table import Table
@@ -62,8 +61,7 @@ class History:
         merge_latest(self._days, versions, [key, "effective_from"], [change_time])
 
         if reached := self._periods.version().notes.get("days_version"):
-            changed = self._days.added_since(reached)
-            days = with_match(self._days.read_matching(changed, [key]), changed, [key])
+            days = self._days.read_matching(self._days.added_since(reached), [key])
         else:
             days = self._days.read()
         periods = validity_periods(days, key, list(self._dimension.attributes))

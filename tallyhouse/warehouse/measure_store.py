@@ -85,7 +85,7 @@ class MeasureStore:
         An arrival disturbs its keys at its time and, if it is a correction, the keys and time of
         the version that it replaces.
         """
-        superseded = self._table.read_matching(arrivals, [ID]).join(arrivals, ID, "left_semi")
+        superseded = self._table.read_matching(arrivals, [ID])
         disturbances = pin(arrivals.unionByName(superseded.select(*self._inputs)))
         spans = {key: max(each.span for each in group) for key, group in by_key(self._measures).items()}
 

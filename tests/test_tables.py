@@ -190,8 +190,8 @@ def test_a_small_batch_narrows_a_table_to_its_matches_without_shuffling_it(spark
     values = "nullif(id, 0) AS key", "nullif(string(id % 3), '0') AS value"
     table.replace(spark.range(30_000).selectExpr(*values))
     narrowed = table.read_matching(literal_frame(spark, [(None,), (3,), (5,)], "key int"), ["key"])
-    assert_rows(narrowed, [(None, None), (3, None), (4, "1"), (5, "2")])
-    assert "LessThanOrEqual(key,5)" in plan_of(narrowed) and "Exchange" not in plan_of(narrowed)
+    assert_rows(narrowed, [(None, None), (3, None), (5, "2")])
+    assert "LessThanOrEqual(key,5)" in plan_of(narrowed) and "BroadcastHashJoin LeftSemi" in plan_of(narrowed)
 
     merge_latest(table, pairs((None, "z"), (4, "z"), (5, "0"), (40_000, None)), ["key"], ["value"])
     assert_rows(table.read().where("value = 'z' OR key = 5"), [(None, "z"), (4, "z"), (5, "2")])
