@@ -18,12 +18,7 @@ from tallyhouse.sources.schemas import TRANSACTIONS
 from tallyhouse.sources.scratch import pin, temporary_pins
 from tallyhouse.sources.table import Table, Version
 from tallyhouse.warehouse.calendars import CALENDAR_DIMENSIONS
-from tallyhouse.warehouse.conformed import (
-    DEVICE,
-    TRANSACTION_DIMENSIONS,
-    ConformedDimension,
-    extend_dimensions,
-)
+from tallyhouse.warehouse.conformed import TRANSACTION_DIMENSIONS, ConformedDimension, extend_dimensions
 from tallyhouse.warehouse.cursors import pending_rows
 from tallyhouse.warehouse.entities import ENTITY_DIMENSIONS
 from tallyhouse.warehouse.fact import (
@@ -96,7 +91,7 @@ class Warehouse:
         """
         transactions = stage_tables[TRANSACTIONS.name]
         batch = pending_rows(self.table(FACT), TRANSACTIONS, transactions, from_cursor)
-        admitted, *_ = run_together(
+        (admitted, dimensions), *_ = run_together(
             self.spark,
             [
                 partial(self._admit, batch),
@@ -104,7 +99,7 @@ class Warehouse:
                 self._store_calendars,
             ],
         )
-        self._store_fact(admitted, loaded_at, cursor_column=TRANSACTIONS.change_time)
+        self._store_fact(admitted, dimensions, loaded_at, cursor_column=TRANSACTIONS.change_time)
 
     def load_entities(self, stage_tables: Mapping[str, DataFrame], from_cursor: bool = True) -> None:
         """Upsert the entity dimensions whose stage tables are given."""
@@ -118,7 +113,7 @@ class Warehouse:
     @temporary_pins()
     def merge_transactions(self, transactions: DataFrame, loaded_at: datetime) -> None:
         """Upsert transaction versions that come in any order, leaving the cursor alone."""
-        self._store_fact(self._admit(transactions), loaded_at)
+        self._store_fact(*self._admit(transactions), loaded_at)
 
     def repair_late_keys(self) -> DataFrame:
         """Fill in fact keys whose master record arrived after the transaction was loaded.
@@ -166,25 +161,26 @@ class Warehouse:
             if not self.table(name).exists():
                 self.table(name).replace(generate(self.spark))
 
-    def _admit(self, transactions: DataFrame) -> DataFrame:
-        """Pin the versions that the fact lacks, and give their values dimension keys."""
+    def _admit(self, transactions: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
+        """The versions that the fact lacks, and the members of the conformed dimensions that they use."""
         versions = transactions.select(*FACT_INPUTS)
         key, change_time = TRANSACTIONS.version
         admitted = pin(newer_than_stored(self.table(FACT), versions, [key], [change_time]))
-        extend_dimensions({each: self.table(each.name) for each in TRANSACTION_DIMENSIONS}, admitted)
-        return admitted
+        tables = {each: self.table(each.name) for each in TRANSACTION_DIMENSIONS}
+        return admitted, extend_dimensions(tables, admitted)
 
     def _known_ids(self) -> DataFrame:
         return stack(as_references(self.model(entity.name), entity.key) for entity in FACT_ENTITIES)
 
-    def _store_fact(self, admitted: DataFrame, loaded_at: datetime, **commit) -> None:
+    def _store_fact(
+        self, admitted: DataFrame, dimensions: Mapping[str, DataFrame], loaded_at: datetime, **commit
+    ) -> None:
         """Only distinct ids meet the entity dimensions, and only the few unknown ones meet the rows."""
         references = references_of(admitted)
         ids = references.select(*REFERENCE).distinct()
-        unknown = pin(without_match(ids, with_match(self._known_ids(), ids, REFERENCE), REFERENCE))
+        # By the id alone, one broadcast of a small batch narrows all three dimensions.
+        unknown = pin(without_match(ids, with_match(self._known_ids(), ids, ["id"]), REFERENCE))
         unresolved = self._unresolved.append(with_match(references, unknown, REFERENCE))
-        dimensions = {dimension.name: self.model(dimension.name) for dimension in TRANSACTION_DIMENSIONS}
-        dimensions[DEVICE.name] = DEVICE.used_by(admitted, dimensions[DEVICE.name])
         rows = fact_rows(admitted, dimensions, unresolved, loaded_at)
         self.table(FACT).swap(rows, [TRANSACTIONS.key], **commit)
 

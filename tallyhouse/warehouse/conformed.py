@@ -11,7 +11,7 @@ from tallyhouse.operators.lookup import lookup, with_match, without_match
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.operators.stacking import stack
 from tallyhouse.session import run_together
-from tallyhouse.sources.scratch import temporary_pins
+from tallyhouse.sources.scratch import pin, temporary_pins
 from tallyhouse.sources.table import Table
 
 # A member of any dimension: the name of that, and the member's texts as an array.
@@ -50,41 +50,39 @@ class ConformedDimension:
         members = _members(rows, [self.member(self.columns)]).distinct()
         return table.replace(self.keyed(number_rows(members, _MEMBER, "number")))
 
-    def used_by(self, rows: DataFrame, dimension: DataFrame) -> DataFrame:
-        """The members that occur in ``rows``. A small batch finds them without shuffling the dimension."""
-        sources = {name: source for source, name in self.columns.items()}
-        return with_match(dimension, rows.select(*self.columns).distinct(), sources)
-
     def add_key(self, rows: DataFrame, dimension: DataFrame) -> DataFrame:
         """Add each transaction's surrogate key, null on a miss."""
         return lookup(rows, dimension, self.columns, self.null_matches, spread_by="transaction_id")
 
 
-@temporary_pins()
-def extend_dimensions(tables: Mapping[ConformedDimension, Table], rows: DataFrame) -> None:
+def extend_dimensions(tables: Mapping[ConformedDimension, Table], rows: DataFrame) -> dict[str, DataFrame]:
     """Add to each dimension's table the new members of ``rows``, after its greatest key.
 
-    Stored members are never renumbered or removed, so keys held by a fact keep their meaning. One scan
-    of ``rows`` and one sort serve all the dimensions.
+    Stored members are never renumbered or removed, so keys held by a fact keep their meaning. One sort
+    serves all the dimensions. Returns, by name, the part of each that ``rows`` uses.
     """
-    new = _members(rows, [each.member(each.columns) for each in tables]).distinct()
+    new, matched = _members(rows, [each.member(each.columns) for each in tables]).distinct(), []
     stored = {each: table.read() for each, table in tables.items() if table.exists()}
     if stored:
-        known = stack(_members(own, [each.member(each.columns.values())]) for each, own in stored.items())
-        new = without_match(new, with_match(known, new, _MEMBER), _MEMBER)
+        known = stack(
+            _members(own, [each.member(each.columns.values())], F.col(each.key).alias("number"))
+            for each, own in stored.items()
+        )
+        matched.append(pin(with_match(known, new, _MEMBER)))
+        new = without_match(new, matched[0], _MEMBER)
     numbered = number_rows(new, _MEMBER, "number")
     firsts = dict(numbered.groupBy("dimension").min("number").collect())
-
-    def append(dimension: ConformedDimension) -> None:
-        shift = tables[dimension].version().rows_written + 1 - firsts.get(dimension.name, 1)
-        tables[dimension].append(dimension.keyed(numbered, shift))
-
+    added = {
+        each: each.keyed(numbered, table.version().rows_written + 1 - firsts.get(each.name, 1))
+        for each, table in tables.items()
+    }
     changed = [each for each in tables if each.name in firsts or each not in stored]
-    run_together(rows.sparkSession, [partial(append, each) for each in changed])
+    run_together(rows.sparkSession, [partial(tables[each].append, added[each]) for each in changed])
+    return {each.name: stack([added[each], *map(each.keyed, matched)]) for each in tables}
 
 
-def _members(rows: DataFrame, structs: Iterable[Column]) -> DataFrame:
-    return rows.select(F.inline(F.array(*structs))).where(F.isnotnull("dimension"))
+def _members(rows: DataFrame, structs: Iterable[Column], *others: Column) -> DataFrame:
+    return rows.select(F.inline(F.array(*structs)), *others).where(F.isnotnull("dimension"))
 
 
 CHANNEL = ConformedDimension("dim_channel", "channel_key", {"channel": "channel_name"})
