@@ -71,7 +71,9 @@ def pack_sequences(
     the end id, and a null source counts as not named. Other columns are ignored, and an empty table
     gives an empty one.
     """
-    docs = docs.select(F.make_valid_utf8("text"), F.col("doc_id").cast("long"), F.col("source").cast("string"))
+    docs = docs.select(
+        F.make_valid_utf8("text"), F.col("doc_id").cast("long"), F.col("source").cast("string")
+    )
     sources = _named_sources(docs, packing)
     numbers = F.create_map(*(F.lit(value) for pair in zip(sources, range(len(sources))) for value in pair))
     queue = F.coalesce(numbers.cast("map<string, int>")[F.col("source")], F.lit(len(sources)))
