@@ -32,6 +32,7 @@ from tallyhouse.llm.tasks import (
     settle,
     text_function,
     text_slices,
+    unbounded,
     unwrap,
     wrap,
 )
@@ -69,7 +70,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, shard_bytes: int = 1 <
     ranges = _repeated_ranges(texts, min_bytes, min_bytes * 5 // 6, shard_bytes)
     by_text = settle(ranges.groupBy("key").agg(F.collect_set(F.array("start", "end")).alias("ranges")))
     cut = text_function(docs.sparkSession, _cut_out, _CUT)
-    done = lookup(rows, by_text, ["key"]).withColumn("cut", cut("row.text", "ranges"))
+    done = lookup(rows, unbounded(by_text), ["key"]).withColumn("cut", cut("row.text", "ranges"))
     return unwrap(done, removed=F.col("cut.removed"), kept=F.col("cut.kept"))
 
 
@@ -108,7 +109,7 @@ def _distinct_segments(segments: DataFrame, texts: DataFrame) -> DataFrame:
     counted = segments.groupBy("segment", "anchor").agg(F.sum("copies").alias("copies"), place)
     request = F.struct("segment", "anchor", "copies", "place.size", "place.start")
     wanted = counted.groupBy("place.key").agg(F.collect_list(request).alias("wanted"))
-    sources = lookup(texts.select("key", "data"), wanted, ["key"], how="inner").select("data", "wanted")
+    sources = lookup(texts, unbounded(wanted), ["key"], how="inner").select("data", "wanted")
     schema = "key binary, anchor bigint, copies bigint, size int, data binary"
     return map_rows(sources, _read_segments, schema).distinct()
 
