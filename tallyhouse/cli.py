@@ -7,6 +7,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.deployment import Deployment
+from tallyhouse.erasure import Erasure
 from tallyhouse.features.catalog import CATALOG, FRESH_HOURLY_STATS
 from tallyhouse.features.store import PUSH_MODES, FeatureStore
 from tallyhouse.functions.times import parse_instant
@@ -91,6 +92,15 @@ def delete(spark: SparkSession, options: Namespace) -> None:
     apply_deletions(deployment.lake, deployment.warehouse(), spark.read.parquet(options.markers))
 
 
+def erase(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Erase customers' personal data, and print the replaced folders that still hold it."""
+    erasure = Erasure(Deployment(spark, options.root))
+    report = erasure.erase(options.customers or spark.read.parquet(options.requests))
+    if folders := erasure.folders_to_expire():
+        print("The erasure is complete only once these folders are deleted:", *folders, sep="\n")
+    return report
+
+
 def reconcile(spark: SparkSession, options: Namespace) -> DataFrame:
     """List the records in which an operational table and its stage table differ."""
     table, lake = operational_table(options.table), Deployment(spark, options.root).lake
@@ -223,7 +233,8 @@ def _parser() -> ArgumentParser:
     parser.set_defaults(output=None, strict=False)
     subcommands, now = parser.add_subparsers(required=True, metavar="command"), datetime.now(UTC)
     loading = (extract, load, ingest, labels, build, repair, history, measures, score, check, refresh)
-    deployed = (*loading, delete, reconcile, publish, compact, materialize, features, push, stream, sql)
+    upkeep = (delete, erase, reconcile, publish, compact)
+    deployed = (*loading, *upkeep, materialize, features, push, stream, sql)
     parsers: dict[Command, ArgumentParser] = {}
     for command in (*deployed, query):
         parsers[command] = subcommands.add_parser(command.__name__, help=command.__doc__)
@@ -244,6 +255,9 @@ def _parser() -> ArgumentParser:
     option([publish], "--format", default="parquet", help="the Spark data source of the tables")
     option([publish], "--run-date", type=date.fromisoformat, help="load this date's raw files instead")
     option([delete], "--markers", required=True, help="Parquet table of deletion markers")
+    erased = parsers[erase].add_mutually_exclusive_group(required=True)
+    erased.add_argument("--customers", nargs="+", type=int, metavar="ID")
+    erased.add_argument("--requests", help="Parquet table with a customer_id column")
     option([labels], "--files", required=True, help="a CSV file, or a folder of them")
 
     option([build, refresh], "--loaded-at", type=parse_instant, default=now)
@@ -273,7 +287,7 @@ def _parser() -> ArgumentParser:
     option([sql], "statement")
     option([query], "name", choices=named_queries(), metavar="name", help="one of: %(choices)s")
     option([query], "--data-dir", required=True, help="folder of <table>.parquet source tables")
-    option([reconcile, features, sql, query], "--output", help="new folder to store the result in")
+    option([erase, reconcile, features, sql, query], "--output", help="new folder to store the result in")
     return parser
 
 

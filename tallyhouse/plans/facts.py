@@ -7,16 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.deployment import Deployment
+from tallyhouse.erasure import PERSONAL_VIEWS, Erasure
 from tallyhouse.ingest.lake import folder_reader
 from tallyhouse.operators.stacking import stack
-from tallyhouse.plans.common import CUTOVER, LOAD_TIME, output_folder, tables_before
+from tallyhouse.plans.common import AS_OF, CUTOVER, LOAD_TIME, output_folder, tables_before
 from tallyhouse.reports.losses import monthly_summary
 from tallyhouse.session import run_together
+from tallyhouse.sources.files import OwnWrites
 from tallyhouse.sources.literals import literal_frame
 from tallyhouse.sources.schemas import (
     ACCOUNTS,
     CUSTOMERS,
     DELETION_MARKERS,
+    ERASURE_REQUESTS,
     FRAUD_LABELS,
     IP_ADDRESSES,
     MERCHANTS,
@@ -121,6 +124,27 @@ def source_deletions(spark: SparkSession, data_dir: str, output_dir: str | None
     return stack(deletion_report(each, staged[each.name], lake, warehouse) for each in OPERATIONAL_TABLES)
 
 
+def customer_erasure(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fill every store, then erase the customers who asked for it; returns what each record lost.
+
+    The replaced folders that this run wrote are removed, so new stores keep no file with erased data.
+    """
+    deployment = Deployment(spark, output_folder(spark, output_dir))
+
+    def fill_snapshots() -> None:
+        deployment.labels.replace(FRAUD_LABELS.read(spark, data_dir))
+        for end in (CUTOVER, AS_OF):
+            deployment.feature_store().materialize_views(PERSONAL_VIEWS, end)
+
+    with OwnWrites(spark) as written:
+        deployment.lake.ingest(folder_reader(spark, data_dir), LOAD_TIME.date())
+        run_together(spark, [partial(deployment.build, LOAD_TIME), fill_snapshots])
+        erasure = Erasure(deployment)
+        report = erasure.erase(ERASURE_REQUESTS.read(spark, data_dir))
+        written.discard(erasure.folders_to_expire())
+    return report
+
+
 def fact_calendar_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each transaction with its row of the date dimension and of the time dimension."""
     keys = lookup_calendar(TRANSACTIONS.read_current(spark, data_dir))

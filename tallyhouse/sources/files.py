@@ -2,10 +2,15 @@
 
 import json
 from bisect import bisect_left
+from collections.abc import Iterable
+from contextvars import ContextVar
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+_created: ContextVar[set[str] | None] = ContextVar("created", default=None)
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer published to the same place first."""
@@ -88,9 +93,32 @@ class Journal:
         self._files.publish(draft, self._record_path(number))
 
 
+class OwnWrites:
+    """As a context, notes the folders that ``write_parquet`` creates: the only ones that a run may remove."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: set[str] = set()
+
+    def __enter__(self) -> Self:
+        self._token = _created.set(self._folders)
+        return self
+
+    def __exit__(self, *failure) -> None:
+        _created.reset(self._token)
+
+    def discard(self, folders: Iterable[str]) -> None:
+        """Remove those of some qualified paths that were created in the context, or are their partitions."""
+        for folder in folders:
+            if folder in self._folders or folder.rpartition("/")[0] in self._folders:
+                Files(self._spark, folder).remove(folder)
+
+
 def write_parquet(
     rows: DataFrame, path: str, partition_by: str | None = None, mode: str = "errorifexists"
 ) -> None:
     """Write Parquet whose timestamps carry the statistics that time filters skip files by."""
     rows.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
     rows.write.parquet(path, mode=mode, partitionBy=partition_by)
+    if mode == "errorifexists" and (created := _created.get()) is not None:
+        created.add(Files(rows.sparkSession, path).qualified(path))

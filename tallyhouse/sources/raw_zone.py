@@ -3,18 +3,26 @@
 A table's batches are numbered from 1 across all run dates. Each attempt at a batch writes in place,
 into a folder of its own, and adds an empty marker file last. Readers take only marked folders, so
 no folder is ever renamed and a half-written one is never read. That holds on object stores too.
+A redacted batch is landed in the same way, under its name plus ``.<revision>.<attempt>``, and readers
+take its latest marked revision.
 """
 
+import re
 from collections.abc import Mapping
 from datetime import date
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators.redaction import Redaction
+from tallyhouse.session import run_together
 from tallyhouse.sources.files import Files, write_parquet
 
 MARKER = "_LANDED"
 
+_REVISED = re.compile(r"(.+)\.(\d+)\.[0-9a-f]+")
+
 
 class RawZone:
     """The raw zone at ``root``."""
@@ -31,15 +39,34 @@ class RawZone:
     def land(self, rows: DataFrame, table: str, run_date: date, batch: int) -> DataFrame:
         """Add ``rows`` as the given batch, and return them as landed."""
         folder = self.attempt_folder(table, run_date, batch)
-        write_parquet(rows, folder)
-        self._files.write_text(f"{folder}/{MARKER}", "")
+        self._write_marked(rows, folder)
         return self.spark.read.schema(rows.schema).parquet(folder)
 
+    def redact(self, table: str, redaction: Redaction) -> None:
+        """Land a new revision of each batch that ``redaction`` affects."""
+
+        def revise(folder: str) -> None:
+            original, revision = _revision_of(folder)
+            remaining = redaction.applied(self.spark.read.parquet(folder))
+            self._write_marked(remaining, f"{original}.{revision + 1}.{uuid4().hex}")
+
+        folders = {folder.rpartition("/batch=")[2]: folder for folder in self._landed(table)}
+        touched = redaction.affected(self._scan(table, list(folders.values()))).select("batch").distinct()
+        run_together(self.spark, [partial(revise, folders[name]) for (name,) in touched.collect()])
+
+    def unused_folders(self, table: str) -> list[str]:
+        """Half-landed attempts and replaced revisions, for a retention policy to expire."""
+        folders = self._files.matching(f"{self._root}/{table}/dt=*/batch=*")
+        return sorted(set(folders).difference(self._landed(table)))
+
     def run_date_of(self, table: str, batch: int) -> date | None:
         """The run date under which a batch has landed, if it has."""
         found = self._landed(table, batch=batch)
         return date.fromisoformat(found[0].split("/")[-2].removeprefix("dt=")) if found else None
 
+    def has_table(self, table: str) -> bool:
+        return bool(self._landed(table))
+
     def has_day(self, table: str, run_date: date) -> bool:
         return bool(self._landed(table, run_date))
 
@@ -58,8 +85,22 @@ class RawZone:
 
     def _landed(self, table: str, run_date: date | str = "*", batch: int | str = "*") -> list[str]:
         markers = self._files.matching(f"{self._root}/{table}/dt={run_date}/batch={batch}-*/{MARKER}")
-        return [marker.removesuffix(f"/{MARKER}") for marker in markers]
+        marked = sorted((marker.removesuffix(f"/{MARKER}") for marker in markers), key=_revision_of)
+        return list({_revision_of(folder)[0]: folder for folder in marked}.values())
 
-    def _read(self, table: str, folders: list[str]) -> DataFrame:
+    def _write_marked(self, rows: DataFrame, folder: str) -> None:
+        write_parquet(rows, folder)
+        self._files.write_text(f"{folder}/{MARKER}", "")
+
+    def _scan(self, table: str, folders: list[str]) -> DataFrame:
         reader = self.spark.read.option("basePath", f"{self._root}/{table}")
-        return reader.parquet(*folders, mergeSchema=True).drop("batch")
+        return reader.parquet(*folders, mergeSchema=True)
+
+    def _read(self, table: str, folders: list[str]) -> DataFrame:
+        return self._scan(table, folders).drop("batch")
+
+
+def _revision_of(folder: str) -> tuple[str, int]:
+    """The folder in which a batch first landed, and which revision of it this one holds."""
+    revised = _REVISED.fullmatch(folder)
+    return (revised[1], int(revised[2])) if revised else (folder, 0)

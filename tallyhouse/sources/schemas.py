@@ -215,6 +215,10 @@ DELETION_MARKERS = Source(
     },
 )
 
+ERASURE_REQUESTS = Source(
+    "erasure_requests", {"erasure_id": "bigint", "customer_id": "bigint", "requested_at": "timestamp"}
+)
+
 FRAUD_LABELS = Source(
     "fraud_labels",
     {

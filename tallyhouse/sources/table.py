@@ -18,6 +18,7 @@ from pyspark.sql.types import DateType, StringType, StructType
 from tallyhouse.functions.times import utc_date
 from tallyhouse.operators.lookup import with_match
 from tallyhouse.operators.pruning import Footprint, key_range
+from tallyhouse.operators.redaction import Redaction
 from tallyhouse.sources.files import Files, Journal, write_parquet
 
 WRITE_ID = "write_id"
@@ -42,6 +43,7 @@ class Version:
     version brought. The ``keys`` found in the ``pending`` folders supersede rows of earlier writes.
     ``rows_written`` counts all rows added so far, replacements too, and ``cursor`` is the latest
     change time among them, in microseconds. ``notes`` were committed together with the rows.
+    What versions before number ``redacted`` brought may hold values that must not be read again.
     """
 
     number: int = 0
@@ -52,6 +54,7 @@ class Version:
     pending: list[str] = field(default_factory=list)
     rows_written: int = 0
     cursor: int | None = None
+    redacted: int = 0
     notes: dict = field(default_factory=dict)
 
 
@@ -113,9 +116,14 @@ class Table:
         return self.read(footprint.months if time == self.time_column else None).where(footprint.holds(time))
 
     def added_since(self, number: int) -> DataFrame:
-        """The rows written after version ``number``, for jobs that follow a table's changes."""
+        """The rows written after version ``number``, for jobs that follow a table's changes.
+
+        A job that had not caught up when the table was redacted is given all rows again.
+        """
         newest = self.version()
-        later = map(self.version, range(number + 1, newest.number + 1))
+        later = [self.version(each) for each in range(number + 1, newest.number + 1)]
+        if any(each.added for each in later if each.number < newest.redacted):
+            return self.read()
         return self._scan(newest, [path for each in later for path in each.added]).drop(WRITE_ID, MONTH)
 
     def replace(self, rows: DataFrame, **commit) -> DataFrame:
@@ -154,6 +162,15 @@ class Table:
         """Take out the stored rows that share their ``keys`` with one of ``rows``."""
         self.swap(self.read().limit(0), keys, obsolete=rows)
 
+    def redact(self, redaction: Redaction) -> None:
+        """Rewrite the partitions, if any, that ``redaction`` affects. Cursor and notes stay as they are."""
+        if not self.exists():
+            return
+        base = self._folded(self.version())
+        if touched := self._partitions_of(redaction.affected(self._live(base))):
+            base = self._merged(base, touched, redaction)
+        self._publish(replace(base, added=[], redacted=base.number + 1))
+
     def compact(self) -> None:
         """Fold pending updates into the partitions that they touch, and merge the small partitions."""
         base = self.version()
@@ -195,6 +212,9 @@ class Table:
         month = F.coalesce(F.col(MONTH).cast("string"), F.lit("__HIVE_DEFAULT_PARTITION__"))
         return F.concat(write, F.lit(f"/{MONTH}="), month) if self.time_column else write
 
+    def _partitions_of(self, scanned: DataFrame) -> set[str]:
+        return {path for (path,) in scanned.select(self._partition()).distinct().collect()}
+
     def _day(self, rows: DataFrame) -> Column:
         is_date = isinstance(rows.schema[self.time_column].dataType, DateType)
         return F.col(self.time_column) if is_date else utc_date(self.time_column)
@@ -223,9 +243,12 @@ class Table:
         found = self._scan(base, [folder]).groupBy(self._partition()).agg(F.count("*"), latest).collect()
         return {path: rows for path, rows, _ in found}, [micros for *_, micros in found if micros is not None]
 
-    def _merged(self, base: Version, partitions: Collection[str]) -> Version:
+    def _merged(
+        self, base: Version, partitions: Collection[str], redaction: Redaction | None = None
+    ) -> Version:
         """``base`` with the live rows of some partitions rewritten together."""
-        rows = self._clustered(self._live(base, partitions).drop(WRITE_ID, MONTH))
+        rows = self._live(base, partitions).drop(WRITE_ID, MONTH)
+        rows = self._clustered(redaction.applied(rows) if redaction else rows)
         if not self.time_column:
             rows = rows.repartitionByRange(*base.keys) if base.keys else rows.hint("rebalance")
         written, _ = self._measure(base, self._write(base, rows))
@@ -238,8 +261,7 @@ class Table:
             return base
         rows = self._scan(base, base.partitions)
         in_range = rows.where(key_range(rows, self._scan(base, base.pending), base.keys[0]))
-        superseded = self._against_pending(base, in_range, "left_semi")
-        touched = {path for (path,) in superseded.select(self._partition()).distinct().collect()}
+        touched = self._partitions_of(self._against_pending(base, in_range, "left_semi"))
         return replace(self._merged(base, touched) if touched else base, pending=[])
 
     def _tidied(self, base: Version) -> Version:

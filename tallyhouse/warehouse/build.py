@@ -12,7 +12,7 @@ from tallyhouse.operators.lookup import lookup, with_match, without_match
 from tallyhouse.operators.merge import newer_than_stored
 from tallyhouse.operators.stacking import stack
 from tallyhouse.session import run_together
-from tallyhouse.sources.files import Journal
+from tallyhouse.sources.files import Files, Journal
 from tallyhouse.sources.literals import literal_frame
 from tallyhouse.sources.schemas import TRANSACTIONS
 from tallyhouse.sources.scratch import pin, temporary_pins
@@ -61,7 +61,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self._unresolved = Table(spark, f"{folder}/unresolved_references")
+        self.unresolved = Table(spark, f"{folder}/unresolved_references")
 
     def table(self, model: str) -> Table:
         return Table(self.spark, f"{self.folder}/{model}", "date_key" if model == FACT else None)
@@ -75,6 +75,12 @@ class Warehouse:
         """Every model that has been stored, by name."""
         return {name: self.model(name) for name in STORED_MODELS if self.table(name).exists()}
 
+    def other_builds(self) -> list[str]:
+        """The folders of replaced and unfinished full refreshes, for a retention policy to expire."""
+        root, _, name = self.folder.rpartition("/")
+        builds = Files(self.spark, root).matching(f"{root}/models*")
+        return [folder for folder in builds if folder.rpartition("/")[2] != name]
+
     def spelled_out(self, rows: DataFrame, dimensions: Iterable[ConformedDimension]) -> DataFrame:
         """Add to rows of the fact what their keys stand for in the given dimensions."""
         for dimension in dimensions:
@@ -122,13 +128,13 @@ class Warehouse:
         Returns one row per repaired key: ``transaction_id``, ``column_name`` and ``resolved_id``.
         """
         fact, key = self.table(FACT), TRANSACTIONS.key
-        resolved = pin(with_match(self._unresolved.read(), self._known_ids(), REFERENCE).distinct())
+        resolved = pin(with_match(self.unresolved.read(), self._known_ids(), REFERENCE).distinct())
         # A note is void if its version has been replaced, or if a stopped repair has dealt with it.
         stored = pin(with_match(fact.read_matching(resolved, [key]), resolved, TRANSACTIONS.version))
         current = with_match(resolved, stored, TRANSACTIONS.version)
         repairs = without_match(current, references_of(stored), [key, "column_name"])
         fact.swap(with_references(stored, repairs), [key])
-        self._unresolved.delete(resolved, resolved.columns)
+        self.unresolved.delete(resolved, resolved.columns)
         return repairs.select(key, "column_name", F.col("id").alias("resolved_id"))
 
     @temporary_pins()
@@ -139,7 +145,7 @@ class Warehouse:
         """
         fact, key = self.table(FACT), TRANSACTIONS.key
         gone = pin(without_match(suspects, self._known_ids(), REFERENCE))
-        dangling = self._unresolved.append(with_match(references_of(fact.read()), gone, REFERENCE))
+        dangling = self.unresolved.append(with_match(references_of(fact.read()), gone, REFERENCE))
         fact.swap(without_references(with_match(fact.read(), dangling, [key]), dangling), [key])
 
     def versions(self) -> dict[str, Version]:
@@ -180,7 +186,7 @@ class Warehouse:
         ids = references.select(*REFERENCE).distinct()
         # By the id alone, one broadcast of a small batch narrows all three dimensions.
         unknown = pin(without_match(ids, with_match(self._known_ids(), ids, ["id"]), REFERENCE))
-        unresolved = self._unresolved.append(with_match(references, unknown, REFERENCE))
+        unresolved = self.unresolved.append(with_match(references, unknown, REFERENCE))
         rows = fact_rows(admitted, dimensions, unresolved, loaded_at)
         self.table(FACT).swap(rows, [TRANSACTIONS.key], **commit)
 

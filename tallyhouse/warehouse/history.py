@@ -53,6 +53,9 @@ class History:
     def read(self) -> DataFrame:
         return self._periods.read()
 
+    def tables(self) -> tuple[Table, Table]:
+        return self._days, self._periods
+
     def apply(self, rows: DataFrame) -> None:
         """Take in source rows, recomputing the periods of only the records that they change."""
         key, change_time = self._dimension.source.version

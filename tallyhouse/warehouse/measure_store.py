@@ -23,23 +23,23 @@ class MeasureStore:
     """Measures by transaction at ``path``, beside the few columns that they are computed from."""
 
     def __init__(self, spark: SparkSession, path: str, measures: Sequence[Measure] = MEASURES):
-        self._table = Table(spark, path, time_column=TIME)
+        self.table = Table(spark, path, time_column=TIME)
         self._measures = measures
         self._names = [measure.name for measure in measures]
         self._inputs = [*TRANSACTIONS.version, *input_columns(measures)]
 
     def exists(self) -> bool:
-        return self._table.exists()
+        return self.table.exists()
 
     def read(self) -> DataFrame:
-        return self._table.read().select(ID, *self._names)
+        return self.table.read().select(ID, *self._names)
 
     @temporary_pins()
     def backfill(self, transactions: DataFrame) -> None:
         """Compute the measures of the whole history, replacing what is stored."""
         current = pin(TRANSACTIONS.current(transactions.select(*self._inputs)))
         measured = current.join(compute_measures(current, self._measures), ID)
-        self._table.replace(measured, cursor_column=TRANSACTIONS.change_time)
+        self.table.replace(measured, cursor_column=TRANSACTIONS.change_time)
 
     def refresh(self, transactions: DataFrame, from_cursor: bool = True) -> DataFrame:
         """Take in the rows from the cursor on, or all, and recompute just the frames that they touch.
@@ -47,13 +47,13 @@ class MeasureStore:
         Returns the transactions that are new or whose measures changed: their measures, the former
         ones in the struct ``old``, and an ``outcome`` of "inserted" or "updated".
         """
-        before = self._table.version().number
+        before = self.table.version().number
         if before:
-            self._apply(pending_rows(self._table, TRANSACTIONS, transactions, from_cursor))
+            self._apply(pending_rows(self.table, TRANSACTIONS, transactions, from_cursor))
         else:
             self.backfill(transactions)
-        written, values = self._table.added_since(before), F.struct(*self._names)
-        former = self._table.read_matching(written, [ID], before)
+        written, values = self.table.added_since(before), F.struct(*self._names)
+        former = self.table.read_matching(written, [ID], before)
         outcome = F.when(F.isnull("old"), "inserted").otherwise("updated").alias("outcome")
         return (
             written.join(former.select(ID, values.alias("old")), ID, "left")
@@ -63,7 +63,7 @@ class MeasureStore:
 
     @temporary_pins()
     def _apply(self, batch: DataFrame) -> None:
-        table, versions = self._table, batch.select(*self._inputs)
+        table, versions = self.table, batch.select(*self._inputs)
         arrivals = pin(newer_than_stored(table, versions, [ID], [TRANSACTIONS.change_time]))
         rows = pin(self._neighbourhood(arrivals))
 
@@ -85,11 +85,11 @@ class MeasureStore:
         An arrival disturbs its keys at its time and, if it is a correction, the keys and time of
         the version that it replaces.
         """
-        superseded = self._table.read_matching(arrivals, [ID])
+        superseded = self.table.read_matching(arrivals, [ID])
         disturbances = pin(arrivals.unionByName(superseded.select(*self._inputs)))
         spans = {key: max(each.span for each in group) for key, group in by_key(self._measures).items()}
 
-        nearby = self._table.read_near(disturbances, max(spans.values()))
+        nearby = self.table.read_near(disturbances, max(spans.values()))
         disturbed = (disturbances.select(key).dropna().distinct() for key in spans)
         stored = stack(with_match(nearby, keys, keys.columns) for keys in disturbed)
         marked = arrivals.withColumn("_arrived", F.lit(True))

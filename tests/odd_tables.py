@@ -134,6 +134,8 @@ def write_odd_tables(folder: Path, seed: int = 0, parts: int = 3) -> None:
     }
     markers = _rows(Random(seed), schemas.DELETION_MARKERS, 90, ("table_name",))
     tables[schemas.DELETION_MARKERS] = _with_repeats(Random(seed), _numbered(markers, "marker_id"))
+    requests = _rows(Random(seed), schemas.ERASURE_REQUESTS, 8, ())
+    tables[schemas.ERASURE_REQUESTS] = _numbered(requests, "erasure_id")
     for source, rows in tables.items():
         random.shuffle(rows)
         for part in range(parts):
