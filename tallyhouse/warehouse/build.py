@@ -97,7 +97,7 @@ class Warehouse:
         """
         transactions = stage_tables[TRANSACTIONS.name]
         batch = pending_rows(self.table(FACT), TRANSACTIONS, transactions, from_cursor)
-        (admitted, dimensions), *_ = run_together(
+        admitted, *_ = run_together(
             self.spark,
             [
                 partial(self._admit, batch),
@@ -105,7 +105,7 @@ class Warehouse:
                 self._store_calendars,
             ],
         )
-        self._store_fact(admitted, dimensions, loaded_at, cursor_column=TRANSACTIONS.change_time)
+        self._store_fact(admitted, loaded_at, cursor_column=TRANSACTIONS.change_time)
 
     def load_entities(self, stage_tables: Mapping[str, DataFrame], from_cursor: bool = True) -> None:
         """Upsert the entity dimensions whose stage tables are given."""
@@ -119,7 +119,7 @@ class Warehouse:
     @temporary_pins()
     def merge_transactions(self, transactions: DataFrame, loaded_at: datetime) -> None:
         """Upsert transaction versions that come in any order, leaving the cursor alone."""
-        self._store_fact(*self._admit(transactions), loaded_at)
+        self._store_fact(self._admit(transactions), loaded_at)
 
     def repair_late_keys(self) -> DataFrame:
         """Fill in fact keys whose master record arrived after the transaction was loaded.
@@ -167,26 +167,27 @@ class Warehouse:
             if not self.table(name).exists():
                 self.table(name).replace(generate(self.spark))
 
-    def _admit(self, transactions: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
-        """The versions that the fact lacks, and the members of the conformed dimensions that they use."""
+    def _admit(self, transactions: DataFrame) -> DataFrame:
+        """The versions that the fact lacks."""
         versions = transactions.select(*FACT_INPUTS)
         key, change_time = TRANSACTIONS.version
-        admitted = pin(newer_than_stored(self.table(FACT), versions, [key], [change_time]))
-        tables = {each: self.table(each.name) for each in TRANSACTION_DIMENSIONS}
-        return admitted, extend_dimensions(tables, admitted)
+        return pin(newer_than_stored(self.table(FACT), versions, [key], [change_time]))
 
     def _known_ids(self) -> DataFrame:
         return stack(as_references(self.model(entity.name), entity.key) for entity in FACT_ENTITIES)
 
-    def _store_fact(
-        self, admitted: DataFrame, dimensions: Mapping[str, DataFrame], loaded_at: datetime, **commit
-    ) -> None:
+    def _note_unresolved(self, admitted: DataFrame) -> DataFrame:
         """Only distinct ids meet the entity dimensions, and only the few unknown ones meet the rows."""
         references = references_of(admitted)
         ids = references.select(*REFERENCE).distinct()
         # By the id alone, one broadcast of a small batch narrows all three dimensions.
         unknown = pin(without_match(ids, with_match(self._known_ids(), ids, ["id"]), REFERENCE))
-        unresolved = self.unresolved.append(with_match(references, unknown, REFERENCE))
+        return self.unresolved.append(with_match(references, unknown, REFERENCE))
+
+    def _store_fact(self, admitted: DataFrame, loaded_at: datetime, **commit) -> None:
+        tables = {each: self.table(each.name) for each in TRANSACTION_DIMENSIONS}
+        lookups = [partial(extend_dimensions, tables, admitted), partial(self._note_unresolved, admitted)]
+        dimensions, unresolved = run_together(self.spark, lookups)
         rows = fact_rows(admitted, dimensions, unresolved, loaded_at)
         self.table(FACT).swap(rows, [TRANSACTIONS.key], **commit)
 
