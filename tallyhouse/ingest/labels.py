@@ -5,6 +5,7 @@ rejects. ``ingest_with_inferred_types`` takes records that may span lines, and t
 """
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.csv_text import is_well_formed, parse_value, split_fields
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.merge import append_missing
+from tallyhouse.session import run_together
 from tallyhouse.sources.literals import literal_frame
 from tallyhouse.sources.schemas import FRAUD_LABELS
 from tallyhouse.sources.scratch import pin, temporary_pins
@@ -97,11 +99,6 @@ def parse_lines(lines: DataFrame, columns: Mapping[str, str] = FRAUD_LABELS.colu
     return typed.withColumn("reason", reason).drop("_values", "header")
 
 
-def valid_records(lines: DataFrame, columns: Mapping[str, str] = FRAUD_LABELS.columns) -> DataFrame:
-    """The typed record of every valid line."""
-    return parse_lines(lines, columns).where("reason IS NULL").select("record.*")
-
-
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The invalid lines, unchanged, each with its ``reason``."""
     return parse_lines(lines).where("reason IS NOT NULL").drop("record")
@@ -118,11 +115,16 @@ def ingest_labels(spark: SparkSession, path: str, labels: Table, quarantine: Tab
     """The daily job: append the valid records that ``labels`` lacks, and return them.
 
     Invalid lines, and all lines of a file whose header lacks a column, go to ``quarantine`` and never
-    fail the run.
+    fail the run. Each line is parsed once, and only the text of the rejected ones is kept.
     """
-    lines = read_lines(spark, path)
-    quarantine_lines(lines, quarantine)
-    return append_missing(labels, pin(valid_records(lines)), LABEL_COLUMNS)
+    is_valid = F.isnull("reason")
+    parsed = parse_lines(read_lines(spark, path))
+    parsed = pin(parsed.withColumn("line_text", F.when(~is_valid, F.col("line_text"))))
+    records, rejected = parsed.where(is_valid).select("record.*"), parsed.where(~is_valid).drop("record")
+    to_labels = partial(append_missing, labels, records, LABEL_COLUMNS)
+    to_quarantine = partial(append_missing, quarantine, rejected, rejected.columns)
+    appended, _ = run_together(spark, [to_labels, to_quarantine])
+    return appended
 
 
 def infer_types(lines: DataFrame, names: Sequence[str] = LABEL_COLUMNS) -> DataFrame:
