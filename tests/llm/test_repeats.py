@@ -110,3 +110,15 @@ def test_query(spark, small_dir):
         (n_spans, kept), n_bytes = results[text], len((text or "").encode())
         expected.append((doc_id, n_bytes, n_bytes - len(kept), n_spans, hashlib.sha256(kept).hexdigest()))
     assert_rows(repeated_passages(spark, small_dir), expected)
+
+
+def test_texts_without_repeats_are_not_sent_to_be_cut(spark, monkeypatch):
+    def cut_all(texts, ranges):
+        for data, covered in zip(texts, ranges):
+            assert covered or not data
+            yield [(0, len(data))] if covered else [], b""
+
+    monkeypatch.setattr("tallyhouse.llm.repeats._cut_out", cut_all)
+    texts = ["said twice over", "said twice over", "nothing like it", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert_like_brute_force(remove_repeats(docs, 8).toArrow().to_pylist(), texts, 8)
