@@ -9,6 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# The bitmap of recurring keys has at most so many words of 64 bits, which bounds its broadcast.
+BITMAP_WORDS = 1 << 19
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Each key's first row in the given sort order. Null keys form groups like any other."""
@@ -21,6 +24,24 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return first_per_key(rows, keys, [F.desc_nulls_last(column) for column in order])
 
 
+def latest_of_mostly_unique(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """``latest_per_key`` for wide rows that can be read again and whose keys seldom recur.
+
+    Only the keys' hashes are counted. Those that recur set a bit in a bitmap, and a row whose bit is
+    clear is its key's only one and needs no shuffle. The others are compared by their true keys, so
+    the result is exact however full the bitmap gets.
+    """
+    hashed = rows.withColumn("_hash", F.xxhash64(*keys))
+    word = F.pmod(F.shiftright("_hash", 6), F.lit(BITMAP_WORDS))
+    bit = F.expr("shiftleft(1L, int(_hash & 63))")
+    recurring = hashed.groupBy("_hash").count().where("count > 1")
+    bitmap = recurring.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    marked = hashed.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    is_single = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) == 0
+    singles, rivals = (marked.where(each).drop("_hash", "_word", "_bits") for each in (is_single, ~is_single))
+    return singles.union(latest_per_key(rivals, keys, order))
+
+
 def improvements(
     rows: DataFrame, stored: DataFrame, keys: Sequence[str], order: Sequence[str] = ()
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.latest import improvements, latest_per_key
+from tallyhouse.operators.latest import improvements, latest_of_mostly_unique, latest_per_key
 from tallyhouse.sources.scratch import pin, temporary_pins
 from tallyhouse.sources.table import Table
 
@@ -25,12 +25,17 @@ def newer_than_target(source: DataFrame, target: DataFrame, column: str) -> Data
     return newer.withColumn("target_max", target_max)
 
 
+def _first_load(table: Table, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's latest row. A table kept by time holds events, few of which come more than once."""
+    return (latest_of_mostly_unique if table.time_column else latest_per_key)(rows, keys, order)
+
+
 def newer_than_stored(
     table: Table, rows: DataFrame, keys: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """Each key's latest row by ``order``, if the table has no row for it that is as late."""
     if not table.exists():
-        return latest_per_key(rows, keys, order)
+        return _first_load(table, rows, keys, order)
     return improvements(rows, table.read_matching(rows, keys), keys, order)
 
 
@@ -40,7 +45,7 @@ def append_missing(table: Table, rows: DataFrame, keys: Sequence[str], **notes)
     If a time is among the keys, only what is stored for the batch's own span of time is read.
     """
     if not table.exists():
-        return table.append(latest_per_key(rows, keys, order=keys), **notes)
+        return table.append(_first_load(table, rows, keys, order=keys), **notes)
     times = [name for name, data_type in rows.dtypes if name in keys and data_type == "timestamp"]
     stored = table.read_near(rows, time=times[0]) if times else table.read_matching(rows, keys)
     return table.append(improvements(rows, stored, keys), **notes)

@@ -168,7 +168,7 @@ class Table:
             return
         base = self._folded(self.version())
         if touched := self._partitions_of(redaction.affected(self._live(base))):
-            base = self._merged(base, touched, redaction)
+            base = self._merged(base, touched, redaction, recluster=False)
         self._publish(replace(base, added=[], redacted=base.number + 1))
 
     def compact(self) -> None:
@@ -244,13 +244,22 @@ class Table:
         return {path: rows for path, rows, _ in found}, [micros for *_, micros in found if micros is not None]
 
     def _merged(
-        self, base: Version, partitions: Collection[str], redaction: Redaction | None = None
+        self,
+        base: Version,
+        partitions: Collection[str],
+        redaction: Redaction | None = None,
+        recluster: bool = True,
     ) -> Version:
-        """``base`` with the live rows of some partitions rewritten together."""
+        """``base`` with the live rows of some partitions rewritten together.
+
+        Stored rows lie by month already, so a rewrite that only takes some out need not ``recluster`` them.
+        """
         rows = self._live(base, partitions).drop(WRITE_ID, MONTH)
-        rows = self._clustered(redaction.applied(rows) if redaction else rows)
+        rows = redaction.applied(rows) if redaction else rows
         if not self.time_column:
             rows = rows.repartitionByRange(*base.keys) if base.keys else rows.hint("rebalance")
+        elif recluster:
+            rows = self._clustered(rows)
         written, _ = self._measure(base, self._write(base, rows))
         kept = {path: count for path, count in base.partitions.items() if path not in partitions}
         return replace(base, partitions=kept | written)
