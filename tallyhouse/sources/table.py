@@ -271,7 +271,7 @@ class Table:
         rows = self._scan(base, base.partitions)
         in_range = rows.where(key_range(rows, self._scan(base, base.pending), base.keys[0]))
         touched = self._partitions_of(self._against_pending(base, in_range, "left_semi"))
-        return replace(self._merged(base, touched) if touched else base, pending=[])
+        return replace(self._merged(base, touched, recluster=False) if touched else base, pending=[])
 
     def _tidied(self, base: Version) -> Version:
         """``base`` in fewer folders, at a cost in proportion to what has been written lately."""
