@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import period_number, span_micros
+from tallyhouse.operators.latest import latest_of_mostly_unique
 from tallyhouse.operators.lookup import lookup, with_match
 from tallyhouse.operators.merge import newer_than_stored
 from tallyhouse.operators.stacking import stack
@@ -37,7 +38,8 @@ class MeasureStore:
     @temporary_pins()
     def backfill(self, transactions: DataFrame) -> None:
         """Compute the measures of the whole history, replacing what is stored."""
-        current = pin(TRANSACTIONS.current(transactions.select(*self._inputs)))
+        versions = transactions.select(*self._inputs)
+        current = pin(latest_of_mostly_unique(versions, [ID], [TRANSACTIONS.change_time]))
         measured = current.join(compute_measures(current, self._measures), ID)
         self.table.replace(measured, cursor_column=TRANSACTIONS.change_time)
 
