@@ -83,8 +83,9 @@ class Warehouse:
 
     def spelled_out(self, rows: DataFrame, dimensions: Iterable[ConformedDimension]) -> DataFrame:
         """Add to rows of the fact what their keys stand for in the given dimensions."""
+        spread_by = TRANSACTIONS.key if TRANSACTIONS.key in rows.columns else None
         for dimension in dimensions:
-            rows = lookup(rows, self.model(dimension.name), [dimension.key])
+            rows = lookup(rows, self.model(dimension.name), [dimension.key], spread_by=spread_by)
         return rows
 
     @temporary_pins()

@@ -60,6 +60,9 @@ def extend_dimensions(tables: Mapping[ConformedDimension, Table], rows: DataFram
 
     Stored members are never renumbered or removed, so keys held by a fact keep their meaning. One sort
     serves all the dimensions. Returns, by name, the part of each that ``rows`` uses.
+
+    Each part is read from files of its own. Spark would take a filter on shared files to be as large as
+    all dimensions together, and shuffle a whole batch to the few tasks of a handful of channels.
     """
     new, matched = _members(rows, [each.member(each.columns) for each in tables]).distinct(), []
     stored = {each: table.read() for each, table in tables.items() if table.exists()}
@@ -76,9 +79,15 @@ def extend_dimensions(tables: Mapping[ConformedDimension, Table], rows: DataFram
         each: each.keyed(numbered, table.version().rows_written + 1 - firsts.get(each.name, 1))
         for each, table in tables.items()
     }
-    changed = [each for each in tables if each.name in firsts or each not in stored]
-    run_together(rows.sparkSession, [partial(tables[each].append, added[each]) for each in changed])
-    return {each.name: stack([added[each], *map(each.keyed, matched)]) for each in tables}
+
+    def extend(dimension: ConformedDimension) -> DataFrame:
+        if dimension not in stored:
+            return tables[dimension].append(added[dimension])
+        appended = [tables[dimension].append(added[dimension])] if dimension.name in firsts else []
+        return stack([*appended, pin(dimension.keyed(matched[0]))])
+
+    used = run_together(rows.sparkSession, [partial(extend, each) for each in tables])
+    return {each.name: members for each, members in zip(tables, used)}
 
 
 def _members(rows: DataFrame, structs: Iterable[Column], *others: Column) -> DataFrame:
