@@ -13,6 +13,7 @@ from tests.support import plan_of, table_of
 LOADS = [
     facts.fact_incremental,
     facts.fact_late_dimension_repair,
+    facts.warehouse_incremental_run,
 ]
 
 
