@@ -14,6 +14,7 @@ LOADS = [
     facts.fact_incremental,
     facts.fact_late_dimension_repair,
     facts.warehouse_incremental_run,
+    quality.check_not_null,
 ]
 
 
