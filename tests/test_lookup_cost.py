@@ -15,6 +15,7 @@ LOADS = [
     facts.fact_late_dimension_repair,
     facts.warehouse_incremental_run,
     quality.check_not_null,
+    facts.fact_transactions,
 ]
 
 
