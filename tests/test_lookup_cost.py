@@ -16,6 +16,7 @@ LOADS = [
     facts.warehouse_incremental_run,
     quality.check_not_null,
     facts.fact_transactions,
+    streams.stream_fact_upsert,
 ]
 
 
