@@ -17,6 +17,7 @@ LOADS = [
     quality.check_not_null,
     facts.fact_transactions,
     streams.stream_fact_upsert,
+    facts.warehouse_full_build,
 ]
 
 
