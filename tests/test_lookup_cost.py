@@ -18,6 +18,7 @@ LOADS = [
     facts.fact_transactions,
     streams.stream_fact_upsert,
     facts.warehouse_full_build,
+    quality.warehouse_quality_report,
 ]
 
 
