@@ -8,7 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.lookup import lookup, with_match, without_match
+from tallyhouse.operators.lookup import broadcast_if_tiny, lookup, with_match, without_match
 from tallyhouse.operators.merge import newer_than_stored
 from tallyhouse.operators.stacking import stack
 from tallyhouse.session import run_together
@@ -85,7 +85,8 @@ class Warehouse:
         """Add to rows of the fact what their keys stand for in the given dimensions."""
         spread_by = TRANSACTIONS.key if TRANSACTIONS.key in rows.columns else None
         for dimension in dimensions:
-            rows = lookup(rows, self.model(dimension.name), [dimension.key], spread_by=spread_by)
+            members = broadcast_if_tiny(self.model(dimension.name))
+            rows = lookup(rows, members, [dimension.key], spread_by=spread_by)
         return rows
 
     @temporary_pins()

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.lookup import lookup, with_match, without_match
+from tallyhouse.operators.lookup import broadcast_if_tiny, lookup, with_match, without_match
 from tallyhouse.operators.numbering import number_rows
 from tallyhouse.operators.stacking import stack
 from tallyhouse.session import run_together
@@ -52,7 +52,8 @@ class ConformedDimension:
 
     def add_key(self, rows: DataFrame, dimension: DataFrame) -> DataFrame:
         """Add each transaction's surrogate key, null on a miss."""
-        return lookup(rows, dimension, self.columns, self.null_matches, spread_by="transaction_id")
+        members = broadcast_if_tiny(dimension)
+        return lookup(rows, members, self.columns, self.null_matches, spread_by="transaction_id")
 
 
 def extend_dimensions(tables: Mapping[ConformedDimension, Table], rows: DataFrame) -> dict[str, DataFrame]:

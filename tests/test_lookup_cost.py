@@ -46,3 +46,25 @@ def test_small_dimensions_are_broadcast_beside_a_large_one(spark, folder, config
     dealt_by = set(re.findall(r"hashpartitioning\(coalesce\((\w+)#", "".join(plans)))
     assert "device_id" in dealt_by
     assert not dealt_by & {"channel", "payment_method"}
+
+
+@pytest.mark.parametrize(
+    "load",
+    [
+        facts.fact_late_dimension_repair,
+    ],
+)
+def test_tiny_dimensions_need_no_automatic_broadcast(spark, folder, configure, monkeypatch, load):
+    plans = []
+
+    def planned(*arguments):
+        rows = fact_rows(*arguments)
+        plans.append(plan_of(rows))
+        return rows
+
+    monkeypatch.setattr("tallyhouse.warehouse.build.fact_rows", planned)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plans.append(plan_of(load(spark, folder)))
+    dealt_by = set(re.findall(r"hashpartitioning\(coalesce\((\w+)#", "".join(plans)))
+    assert "device_id" in dealt_by
+    assert not dealt_by & {"channel", "payment_method", "channel_key", "payment_method_key"}
